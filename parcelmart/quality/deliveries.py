@@ -1,0 +1,38 @@
+"""Business rules that a delivery's amounts and times should satisfy."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from parcelmart.model.entities import COST_PARTS, DELIVERIES, DELIVERY_TIMES
+from parcelmart.model.spec import MONEY_TOTAL
+from parcelmart.plans.staging import latest
+from parcelmart.sources.extracts import Extracts
+
+_UNEXPLAINED = f"total_delivery_cost - ({' + '.join(COST_PARTS)})"
+
+# Each rule with the condition under which it is broken. An unknown value breaks no comparison.
+RULES = {
+    "TOTAL_MISMATCH": f"{_UNEXPLAINED} <> 0",
+    "NEGATIVE_AMOUNT": f"least({', '.join(COST_PARTS)}, total_delivery_cost) < 0",
+    "TIME_ORDER": " OR ".join(
+        f"{later} < {earlier}" for place, later in enumerate(DELIVERY_TIMES) for earlier in DELIVERY_TIMES[:place]
+    ),
+    "NO_DELIVERY_TIME": "delivery_status = 'Delivered' AND delivery_time IS NULL",
+}
+
+
+def broken_rules(deliveries: DataFrame) -> DataFrame:
+    """One row per staged delivery and rule that it breaks."""
+    verdicts = ", ".join(f"if({condition}, '{rule}', NULL)" for rule, condition in RULES.items())
+    difference = f"CAST(if(rule = 'TOTAL_MISMATCH', {_UNEXPLAINED}, NULL) AS {MONEY_TOTAL})"
+    return (
+        deliveries.selectExpr("*", f"explode(array({verdicts})) AS rule")
+        .where("rule IS NOT NULL")
+        .selectExpr("delivery_id", "rule", "extract_date", f"{difference} AS difference")
+    )
+
+
+def delivery_rule_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The deliveries whose latest record has amounts that do not add up, or times that are missing or out of order."""
+    return broken_rules(latest(Extracts(spark, source_dir), DELIVERIES))
