@@ -1,0 +1,48 @@
+"""The customers' type 2 history, maintained from the stream of extract records."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from parcelmart.model.entities import CUSTOMERS
+from parcelmart.model.spec import schema_of
+from parcelmart.model.warehouse import VALIDITY
+from parcelmart.plans.dimensions import history
+from parcelmart.plans.staging import converted, identified
+from parcelmart.sources.extracts import Extracts
+from parcelmart.storage.scratch import work_folder
+from parcelmart.streaming.base import TableStream, superseding
+
+
+class CustomerHistory(TableStream):
+    """Keeps each customer's record of every day, and redraws the history of the customers that a batch changes.
+
+    Versions alone would not do: a late record can split a version, and only the records of the days
+    after it tell where the old values came back.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        record = f"precedence bigint, extract_date date, {schema_of(CUSTOMERS.fields)}"
+        self.records = self.table("records", record, "customer_id", "extract_date")
+        self.versions = self.table("history", schema_of((*CUSTOMERS.fields, *VALIDITY)), "customer_id")
+
+    def prepare(self, records: DataFrame) -> DataFrame:
+        return converted(identified(records, CUSTOMERS), CUSTOMERS).withColumnRenamed("row_id", "precedence")
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        self.records.commit_once(superseding(batch, self.records, batch_id).drop("stored"), batch_id)
+        changed = self.records.changes(after=batch_id - 1).select("customer_id")
+        self.versions.commit_once(history(self.records.read(keys=changed).drop("precedence"), CUSTOMERS), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.versions.read()
+
+
+def stream_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the customer records into a stored history, and return its versions."""
+    versions = CustomerHistory(spark, work_folder(spark)).catch_up(Extracts(spark, source_dir).stream(CUSTOMERS))
+    return versions.select(
+        *("customer_id", "effective_date", "expiry_date", "is_current"),
+        *("customer_name", "email", "province", "customer_type", "loyalty_level", "is_active"),
+    )
