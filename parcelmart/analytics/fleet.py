@@ -164,7 +164,7 @@ def rolling_on_time_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fleet_compliance(spark: SparkSession, source_dir: str) -> DataFrame:
     """The deliveries made with an expired license, lapsed insurance, overdue service or an overloaded vehicle."""
-    return breaches(replay(Extracts(spark, source_dir), DRIVERS, VEHICLES, PACKAGES))
+    return breaches(replay(Extracts(spark, source_dir)))
 
 
 def driver_double_bookings(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from parcelmart.model.spec import Field
 
 # The accepted formats of source text. The calendar has no year 0000.
 EMAIL_PATTERN = r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}"
-DATE_PATTERN = r"(?!0000)\d{4}-\d{2}-\d{2}"
-TIME_PATTERN = DATE_PATTERN + r" \d{2}:\d{2}:\d{2}"
+DATE_PATTERN = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+TIME_PATTERN = DATE_PATTERN + r" \d\d:\d\d:\d\d"
 INTEGER_PATTERN = r"[+-]?\d+"
 DECIMAL_PATTERN = r"[+-]?(\d+(\.\d*)?|\.\d+)"
 NOT_IN_PHONE_PATTERN = r"[^0-9+\-()\s]"
@@ -28,7 +28,7 @@ def trimmed(value: str) -> str:
 
 def matching(value: str, pattern: str) -> str:
     """The trimmed text if all of it matches the pattern."""
-    return rf"CASE WHEN trim({value}) RLIKE r'\A{pattern}\z' THEN trim({value}) END"
+    return rf"CASE WHEN {value} RLIKE r'\A *{pattern} *\z' THEN trim({value}) END"
 
 
 def phone(value: str) -> str:
@@ -56,3 +56,13 @@ def staged_value(field: Field) -> str:
         return truth(field.name)
     type_family = field.type.partition("(")[0]
     return f"try_cast({matching(field.name, _PATTERNS[type_family])} AS {field.type})"
+
+
+def broken_rule(field: Field) -> str | None:
+    """An expression that names the declared limit which a value breaks, if any; None for a field without limits."""
+    cases = []
+    if field.required:
+        cases.append(f"WHEN {field.name} IS NULL THEN 'NOT_NULL'")
+    if field.max_length:
+        cases.append(f"WHEN length({field.name}) > {field.max_length} THEN 'TOO_LONG'")
+    return f"CASE {' '.join(cases)} END" if cases else None

@@ -49,7 +49,7 @@ def upsert_day(table: Table, deliveries: DataFrame) -> int:
         "coalesce(stored.updates + if(stored.updated_on <=> extract_date, 0, 1), 0) AS updates",
         "if(stored IS NULL, NULL, extract_date) AS updated_on",
     )
-    return table.commit(rows)["rows"]
+    return table.commit(rows)
 
 
 def upsert_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ class Roster:
                 "if(opens, NULL, event) AS closed_by",
             )
         )
-        return self.table.commit(rows)["rows"]
+        return self.table.commit(rows)
 
 
 def dim_customer_with_deletes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,21 +5,18 @@ from __future__ import annotations
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from parcelmart.functions.columns import AUDIT_COLUMNS, named, union_all
 from parcelmart.functions.times import date_literal
 from parcelmart.jobs.stage import stage_history
 from parcelmart.model.entities import CUSTOMERS, DELIVERIES, DRIVERS, PACKAGES, ROUTES, VEHICLES, WAREHOUSES, Entity
 from parcelmart.model.warehouse import DIM_DATE, DIMENSION_TABLES
-from parcelmart.operators.dedup import first_per_key
-from parcelmart.operators.history import new_or_changed
-from parcelmart.operators.numbering import number_rows
-from parcelmart.plans.dimensions import as_dimension_rows, delivery_dates, expired, opened
-from parcelmart.plans.staging import staged
+from parcelmart.operators.history import differs
+from parcelmart.operators.numbering import number_ranges
+from parcelmart.plans.dimensions import as_date_rows, as_dimension_rows, delivery_dates, expired, opened
 from parcelmart.sources.extracts import Extracts
-from parcelmart.storage.scratch import materialized, work_folder
+from parcelmart.storage.scratch import measured, work_folder
 from parcelmart.storage.table import Table
 
 
@@ -52,35 +49,49 @@ class Dimension:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def current(self) -> DataFrame:
-        """The current version per id, which every commit that touches the id includes.
-
-        Unlike filtering `read`, this shuffles by business id, and a join on that id needs no further shuffle.
-        """
-        return first_per_key(self.table.changes(), [self.entity.id], ["commit DESC", "is_current DESC"]).drop("commit")
+    def current_keys(self) -> DataFrame:
+        """Each id with the key of its current version. Every commit that touches an id includes that version."""
+        newest = {self.entity.key: f"max_by({self.entity.key}, commit)"}
+        return self.table.changes().where("is_current").groupBy(self.entity.id).agg(*named(**newest))
 
     def merge(self, snapshot: DataFrame, run_day: date) -> LoadCounts:
         """Open a version for every new or changed id in a day's staged rows. Absent ids stay current."""
         entity, day = self.entity, date_literal(run_day)
-        both = [snapshot.select("extract_date"), self.table.changes().select(entity.key, "effective_date", "expiry_date")]
+        changes, added, seen = self._numbered_changes(snapshot)
+        if seen["last_change"] and seen["last_change"] > run_day:
+            raise OutOfOrderError(f"{self.spec.name} is ahead of {run_day}; work that day in as a late extract")
+        inserted, closed = added, 0
+        if added:
+            keyed = changes.selectExpr("*", f"{seen['highest_key']}L + number AS {entity.key}")
+            closed = self.table.commit(as_dimension_rows(opened(keyed), entity).unionByName(expired(keyed))) - added
+        if seen["last_change"] == run_day:
+            all_attempts = self.read().selectExpr(f"count_if(effective_date = {day})", f"count_if(expiry_date = {day})")
+            inserted, closed = all_attempts.first()
+        # Keys are gapless, so the highest one is also the number of versions.
+        return LoadCounts(seen["staged_rows"], inserted, closed, 0, seen["highest_key"] + added)
+
+    def _numbered_changes(self, snapshot: DataFrame) -> tuple[DataFrame, int, dict]:
+        """The records that start a version, with the `stored` one that each ends; their count; figures on both sides.
+
+        Stored and staged rows are shuffled once, into ranges of ids. Sorting a range puts each record
+        right behind its current version, and leaves the changes in the order in which they get their keys.
+        """
+        entity, seen = self.entity, Observation()
+        in_order = f"PARTITION BY {entity.id} ORDER BY commit NULLS LAST, is_current"
         figures = named(
-            staged="count(extract_date)",
-            inserted=f"count(DISTINCT {entity.key}) FILTER (WHERE effective_date = {day})",
-            closed=f"count(DISTINCT {entity.key}) FILTER (WHERE expiry_date = {day})",
+            staged_rows="count(extract_date)",
             highest_key=f"coalesce(max({entity.key}), 0)",
-            last_change=f"coalesce(max(effective_date), {day})",
+            last_change="max(effective_date)",
         )
-        [(staged_rows, inserted, closed, highest_key, last_change)] = union_all(both).agg(*figures).collect()
-        if last_change > run_day:
-            raise OutOfOrderError(f"{self.spec.name} has versions of {last_change}; work {run_day} in as a late extract")
-
-        changes = new_or_changed(snapshot, self.current(), entity.id, entity.tracked)
-        changes, added = number_rows(changes, [entity.id], entity.key, after=highest_key)
-        if added:
-            versions = as_dimension_rows(opened(changes), entity).unionByName(expired(changes))
-            closed += self.table.commit(versions)["rows"] - added
-        # Keys are gapless, so the highest one is also the number of versions.
-        return LoadCounts(staged_rows, inserted + added, closed, 0, highest_key + added)
+        changes = (
+            union_all([self.table.changes(), snapshot.selectExpr("extract_date", *entity.columns)])
+            .repartitionByRange(entity.id)
+            .selectExpr("*", f"lag(struct({', '.join(self.spec.columns)})) OVER ({in_order}) AS stored")
+            .observe(seen, *figures)
+            .where(f"commit IS NULL AND (stored IS NULL OR {differs(entity.tracked, 'stored')})")
+            .selectExpr("extract_date", *entity.columns, "stored")
+        )
+        return *number_ranges(changes, [entity.id], "number"), seen.get
 
 
 class DateDimension:
@@ -95,18 +106,16 @@ class DateDimension:
 
     def extend(self, deliveries: DataFrame, run_day: date) -> LoadCounts:
         """Append the unseen dates of a day's staged deliveries."""
-        dates = delivery_dates(deliveries)
-        stored = self.read().selectExpr("date_key", "effective_date AS stored_on")
-        figures = named(
-            staged="count(full_date)",
-            inserted=f"count_if(stored_on = {date_literal(run_day)})",
+        stored = self.read().selectExpr("full_date", "effective_date AS stored_on")
+        dates, counts = measured(
+            delivery_dates(deliveries).join(stored, "full_date", "full"),
+            staged="count(extract_date)",
+            inserted=f"count_if(coalesce(stored_on, extract_date) = {date_literal(run_day)})",
             unseen="count_if(stored_on IS NULL)",
-            total="count(*)",
         )
-        [(staged_dates, inserted, unseen, total)] = dates.join(stored, "date_key", "full").agg(*figures).collect()
-        if unseen:
-            self.table.commit(dates.join(stored, "date_key", "left_anti"))
-        return LoadCounts(staged_dates, inserted + unseen, 0, 0, total)
+        if counts["unseen"]:
+            self.table.commit(as_date_rows(dates.where("stored_on IS NULL")))
+        return LoadCounts(counts["staged"], counts["inserted"], 0, 0, counts["rows"])
 
 
 def load_dimension(extracts: Extracts, entity: Entity) -> DataFrame:
@@ -150,9 +159,8 @@ def load_dim_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Extend a new date dimension day by day, and return it."""
-    deliveries = staged(Extracts(spark, source_dir), DELIVERIES)
-    shown = materialized(deliveries.select("extract_date", F.to_date("delivery_time").alias("delivery_time")).distinct())
+    staging = stage_history(Extracts(spark, source_dir), [DELIVERIES], ["delivery_time"])
     dimension = DateDimension(spark, work_folder(spark))
-    for (day,) in sorted(shown.select("extract_date").distinct().collect()):
-        dimension.extend(shown.where(f"extract_date = {date_literal(day)}"), day)
+    for day in staging.days():
+        dimension.extend(staging.read(DELIVERIES, day), day)
     return dimension.read().drop(*AUDIT_COLUMNS)

@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from parcelmart.functions.columns import named, stamped
 from parcelmart.functions.times import date_literal
 from parcelmart.jobs.dimensions import LoadCounts
 from parcelmart.model.entities import Entity
 from parcelmart.model.warehouse import FACT_DELIVERY
-from parcelmart.plans.facts import REJECTS_SCHEMA, complete_facts, is_complete, rejects, with_current_keys
-from parcelmart.plans.replay import replay_lookups
+from parcelmart.plans.facts import IS_COMPLETE, REJECTS_SCHEMA, complete_facts, rejects, with_current_keys
+from parcelmart.plans.replay import replay
 from parcelmart.session import concurrently
 from parcelmart.sources.extracts import Extracts
 from parcelmart.storage.daily import DailyFolder
 from parcelmart.storage.scratch import materialized, measured, work_folder
 from parcelmart.storage.table import Table
 
+log = logging.getLogger(__name__)
+
 
 class FactTable:
     """One row per delivery, partitioned by year and month. Stored facts never change."""
@@ -34,45 +36,44 @@ class FactTable:
         return self.table.read().selectExpr(*self.spec.columns)
 
     def load(self, deliveries: DataFrame, current: Mapping[Entity, DataFrame], run_day: date) -> LoadCounts:
-        """Append a day's complete, unseen deliveries with the keys of the `current` versions; set the incomplete aside.
+        """Append a day's complete, unseen deliveries with the keys of the `current` versions; set the others aside.
 
-        The lookups run once, and both outputs and all counts come from their stored result.
+        The lookups run once, and both outputs and the day's counts come from their stored result.
         """
         stored = self.read()
-        figures = named(
-            total="count(*)",
-            inserted=f"count_if(load_date = {date_literal(run_day)})",
-            highest_key="coalesce(max(fact_delivery_id), 0)",
-        )
-        [(total, inserted, highest_key)] = stored.agg(*figures).collect()
+        total, inserted, highest_key = stored.selectExpr(
+            "count(*)", f"count_if(load_date = {date_literal(run_day)})", "coalesce(max(fact_delivery_id), 0)"
+        ).first()
+        known = stored.selectExpr("delivery_id", "true AS known")
         looked_up, counts = measured(
-            with_current_keys(deliveries, current).join(stored.select("delivery_id", "load_date"), "delivery_id", "left"),
-            skipped=F.expr(f"count_if(NOT {is_complete()})"),
-            added=F.expr(f"count_if({is_complete()} AND load_date IS NULL)"),
+            with_current_keys(deliveries, current).join(known, "delivery_id", "left"),
+            skipped=f"count_if(NOT {IS_COMPLETE})",
+            added=f"count_if({IS_COMPLETE} AND known IS NULL)",
         )
         writes = [lambda: self.rejects.replace_days(rejects(looked_up).hint("rebalance"), [run_day])]
         if counts["added"]:
-            writes.append(lambda: self.append(complete_facts(looked_up.where("load_date IS NULL")), highest_key))
+            writes.append(lambda: self.append(complete_facts(looked_up.where("known IS NULL")), highest_key))
         concurrently(self.table.spark, lambda write: write(), writes)
+        if counts["skipped"]:
+            log.warning("%s: skipped %d incomplete deliveries, see %s", run_day, counts["skipped"], self.rejects.path)
         return LoadCounts(counts["rows"], inserted + counts["added"], 0, counts["skipped"], total + counts["added"])
 
     def append(self, facts: DataFrame, highest_key: int = 0) -> int:
         """Store new facts as one commit.
 
-        The writing tasks number their own rows, so fact keys are unique but not gapless. Rebalancing
-        gathers a month's few late facts into one file and splits a large month over many tasks.
+        Ranges of dates gather a month's few late facts into one file and split a busy day over many
+        tasks. The writing tasks number their own rows, so fact keys are unique but not gapless.
         """
-        placed = facts.hint("rebalance", *self.table.partition_by)
+        placed = facts.repartitionByRange("date_key", "delivery_id")
         keyed = placed.selectExpr("*", f"{highest_key + 1}L + monotonically_increasing_id() AS fact_delivery_id")
-        return self.table.commit(self.spec.conform(stamped(keyed)))["rows"]
+        return self.table.commit(self.spec.conform(stamped(keyed)))
 
 
 def fact_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """The staged deliveries that their day's load skips, why, and on which day, if any, the delivery was loaded."""
-    deliveries, found = replay_lookups(Extracts(spark, source_dir), {})
-    deliveries = materialized(deliveries)
+    deliveries = materialized(replay(Extracts(spark, source_dir)).looked_up({}))
     stored = FactTable(spark, work_folder(spark)).rejects
-    stored.replace_days(rejects(deliveries, found).hint("rebalance", "extract_date"))
-    loads = complete_facts(deliveries, found).groupBy("delivery_id").agg(*named(load_date="min(load_date)"))
+    stored.replace_days(rejects(deliveries).hint("rebalance", "extract_date"))
+    loads = complete_facts(deliveries).groupBy("delivery_id").agg(*named(load_date="min(load_date)"))
     listed = stored.read().join(loads, "delivery_id", "left")
     return listed.select("extract_date", "delivery_id", "missing", "missing_count", "load_date")

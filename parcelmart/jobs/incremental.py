@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from parcelmart.functions.columns import named
 from parcelmart.functions.times import date_literal
@@ -55,7 +54,7 @@ def refresh(daily: Table, facts: DataFrame, load_date: date) -> int:
         )
     )
     up_to_date = daily.changes().where(f"refreshed_on >= {day}")
-    return daily.commit(DAILY_FIGURES.conform(recomputed.join(up_to_date, "date_value", "left_anti")))["rows"]
+    return daily.commit(DAILY_FIGURES.conform(recomputed.join(up_to_date, "date_value", "left_anti")))
 
 
 def incremental_mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,7 +63,7 @@ def incremental_mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
         *("load_date", "date_key", "year", "month", "delivery_time"),
         *("driver_key", "vehicle_key", "on_time_flag", "total_delivery_cost"),
     )
-    facts, seen = measured(facts.sortWithinPartitions("load_date", "date_key"), loads=F.collect_set("load_date"))
+    facts, seen = measured(facts.sortWithinPartitions("load_date", "date_key"), loads="collect_set(load_date)")
     daily = daily_figures(spark, work_folder(spark))
     for load_date in sorted(seen["loads"]):
         refresh(daily, facts, load_date)

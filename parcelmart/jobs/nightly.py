@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelmart.functions.columns import named
 from parcelmart.jobs.ingest import ingest
 from parcelmart.jobs.marts import Marts, build_marts
-from parcelmart.jobs.stage import stage_day
+from parcelmart.jobs.stage import StagingArea, stage_day
 from parcelmart.jobs.warehouse import Warehouse, load_warehouse
+from parcelmart.model.entities import ENTITIES
+from parcelmart.model.marts import DEFAULT_REPORT_DATE
 from parcelmart.model.spec import MONEY_TOTAL
-from parcelmart.session import report_frame
+from parcelmart.plans.staging import clean
+from parcelmart.session import concurrently, report_frame
 from parcelmart.sources.base import Source
 from parcelmart.sources.extracts import Extracts
 from parcelmart.storage.daily import DailyFolder
@@ -33,17 +36,18 @@ NIGHTS_SCHEMA = (
 
 @dataclass(frozen=True)
 class Locations:
-    """Where each layer is stored. `journal` holds the chain's own records."""
+    """Where each layer is stored. `journal` holds the chain's own records, and `outbox` what publishing leaves."""
 
     raw: str
     staging: str
     warehouse: str
     marts: str
     journal: str
+    outbox: str
 
     @classmethod
     def under(cls, root: str) -> Locations:
-        return cls(*(f"{root}/{layer}" for layer in ("raw", "staging", "warehouse", "marts", "journal")))
+        return cls(*(f"{root}/{layer.name}" for layer in fields(cls)))
 
     def row_counts(self, spark: SparkSession) -> DailyFolder:
         """The size of every table after every stage."""
@@ -67,6 +71,19 @@ def run_nights(source: Source, locations: Locations, run_days: Iterable[date]) -
     return nights.read()
 
 
+def bootstrap(extracts: Extracts, locations: Locations) -> dict[str, int | None]:
+    """Fill staging, warehouse and marts as the last of all nights would leave them, in one pass over the extracts.
+
+    This is the way to start from years of history. Returns the sizes of the marts.
+    """
+    spark, last_day = extracts.spark, max(extracts.run_days(), default=DEFAULT_REPORT_DATE)
+    staging = StagingArea(spark, locations.staging)
+    last_rows = {entity: clean(extracts.records(entity, [last_day]), entity) for entity in ENTITIES}
+    concurrently(spark, lambda entity: staging.replace(entity, last_rows[entity]), ENTITIES)
+    Warehouse(spark, locations.warehouse).bootstrap(extracts)
+    return build_marts(spark, locations.warehouse, locations.marts, last_day)
+
+
 def _run_stages(source: Source, locations: Locations, day: date) -> None:
     spark = source.spark
     sizes = {"ingest": ingest(source, locations.raw, day)}

@@ -1,168 +1,64 @@
-"""Publish staging, warehouse and marts to relational databases, with their declared types, keys and indexes.
-
-Spark writes each table's rows to an `_incoming` table over many connections. One transaction per
-layer then moves them into the declared tables, which are never dropped, so readers see either the
-old or the new state and a failed run can simply be repeated.
-
-Rows that the declared limits would refuse, and the facts that point at them, are kept whole in a
-Parquet folder and counted in the report. Nothing is cut to fit.
-"""
+"""Publish staging, warehouse and marts to relational databases, with their declared types, keys and indexes."""
 
 from __future__ import annotations
 
 import logging
-import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelmart.functions.columns import labels_where
-from parcelmart.jobs.marts import Marts, build_marts
-from parcelmart.jobs.nightly import Locations
+from parcelmart.jobs.marts import Marts
+from parcelmart.jobs.nightly import Locations, bootstrap
 from parcelmart.jobs.stage import StagingArea
 from parcelmart.jobs.warehouse import Warehouse
 from parcelmart.model.entities import ENTITIES
-from parcelmart.model.marts import DEFAULT_REPORT_DATE, MART_TABLES
-from parcelmart.model.spec import Field, TableSpec, text
+from parcelmart.model.marts import MART_TABLES
+from parcelmart.model.spec import TableSpec
 from parcelmart.model.warehouse import STAGING_TABLES
-from parcelmart.operators.lookup import lookup
-from parcelmart.plans.staging import clean
-from parcelmart.quality.constraints import broken_rule
-from parcelmart.session import concurrently, is_local, report_frame
-from parcelmart.sources.database import SETTING_PREFIX, Database
+from parcelmart.session import concurrently, report_frame
+from parcelmart.sinks.base import Published, Sink
+from parcelmart.sinks.bulk_files import BulkFileSink
+from parcelmart.sinks.jdbc import JdbcSink
+from parcelmart.sources.database import Database
 from parcelmart.sources.extracts import Extracts
-from parcelmart.storage import files
-from parcelmart.storage.scratch import measured, work_folder
+from parcelmart.storage.scratch import work_folder
 
 log = logging.getLogger(__name__)
 
 LAYERS = ("staging", "warehouse", "marts")
-REPORT_SCHEMA = "layer string, table_name string, published_rows bigint, held_back_rows bigint"
-
-# Up to which commit each warehouse table has been published. It changes in the same transaction as they do.
-PUBLISHED_COMMITS = TableSpec(
-    "published_commits", (text("table_name", 50, required=True), Field("last_commit", "bigint")), ("table_name",)
-)
-
-
-class Published(NamedTuple):
-    published_rows: int
-    held_back_rows: int
-
-
-@dataclass(frozen=True)
-class Publisher:
-    database: Database
-    held_back_dir: str
-
-    def replace(self, tables: Mapping[TableSpec, DataFrame]) -> dict[str, Published]:
-        """Make these rows the whole content of their tables."""
-        sent = concurrently(self.database.spark, lambda spec: self._send(spec, tables[spec], spec.name, {}), tables)
-        self._apply(tables, [f"DELETE FROM {spec.name}" for spec in tables])
-        return {spec.name: counts for spec, counts in sent.items()}
-
-    def catch_up(self, warehouse: Warehouse) -> dict[str, Published]:
-        """Send only what the warehouse has committed since it was last published."""
-        database = self.database
-        known = database.has_table(PUBLISHED_COMMITS.name)
-        published = dict(database.read(dbtable=PUBLISHED_COMMITS.name).collect()) if known else {}
-        # Facts are looked at first, so that a load running meanwhile cannot put them ahead of their dimensions.
-        newest = {part.spec: part.table.last_commit() for part in reversed(warehouse.parts)}
-        behind = {part.spec: part for part in warehouse.parts if newest[part.spec] != published.get(part.spec.name)}
-        whole = {part.spec: part.read() for part in warehouse.parts}
-
-        def send(spec: TableSpec) -> Published:
-            rows = behind[spec].table.read(after=published.get(spec.name), before=newest[spec] + 1)
-            return self._send(spec, rows, f"{spec.name}/commit={newest[spec]}", whole)
+REPORT_SCHEMA = "layer string, table_name string, target string, published_rows bigint, held_back_rows bigint"
 
-        sent = concurrently(database.spark, send, behind)
-        name_column = database.dialect.quoted("table_name")
-        statements = []
-        for spec, part in behind.items():
-            if part.table.key and spec.name in published:
-                database.execute([database.dialect.index(_incoming(spec), spec.primary_key)])
-                statements.append(database.dialect.update_known(spec, _incoming(spec)))
-            statements.append(f"DELETE FROM {PUBLISHED_COMMITS.name} WHERE {name_column} = '{spec.name}'")
-            statements.append(f"INSERT INTO {PUBLISHED_COMMITS.name} VALUES ('{spec.name}', {newest[spec]})")
-        self._create(PUBLISHED_COMMITS)
-        self._apply(behind, statements)
-        return {part.spec.name: sent.get(part.spec, Published(0, 0)) for part in warehouse.parts}
 
-    def _send(self, spec: TableSpec, rows: DataFrame, folder: str, parents: Mapping[TableSpec, DataFrame]) -> Published:
-        """Write the acceptable rows to the incoming table and the others to the held-back folder."""
-        checked = _with_refusals(spec.conform(rows), spec, parents)
-        held_back = files.overwrite(checked.where("refused_for <> ''"), f"{self.held_back_dir}/{folder}")["rows"]
-        self.database.overwrite(checked.where("refused_for = ''").drop("refused_for").hint("rebalance"), _incoming(spec))
-        return Published(rows.count() - held_back, held_back)
+def configured_sink(spark: SparkSession, layer: str, outbox: str) -> Sink:
+    """The database in the settings `spark.parcelmart.database.<layer>.*`, else load files in `<outbox>/<layer>`."""
+    if database := Database.configured(spark, layer):
+        return JdbcSink(database, f"{outbox}/held_back")
+    return BulkFileSink(spark, f"{outbox}/{layer}", f"{outbox}/held_back")
 
-    def _apply(self, tables: Mapping[TableSpec, object], first: list[str]) -> None:
-        """Run the `first` statements and take in the incoming rows, all in one transaction."""
-        for spec in tables:
-            self._create(spec)
-        self.database.execute([*first, *(self.database.dialect.insert_missing(spec, _incoming(spec)) for spec in tables)])
-        self.database.execute(f"DROP TABLE {_incoming(spec)}" for spec in tables)
 
-    def _create(self, spec: TableSpec) -> None:
-        if not self.database.has_table(spec.name):
-            self.database.execute(self.database.dialect.create(spec))
-
-
-def _incoming(spec: TableSpec) -> str:
-    return f"{spec.name}_incoming"
-
-
-def _with_refusals(rows: DataFrame, spec: TableSpec, parents: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """Add `refused_for`: the columns that break a limit or point at a row that does; empty if there are none."""
-    faults = {field.name: f"{rule} IS NOT NULL" for field in spec.fields if (rule := broken_rule(field))}
-    marked = rows
-    for parent in spec.parents:
-        [key] = parent.primary_key
-        refused = _with_refusals(parents[parent], parent, parents).where("refused_for <> ''")
-        refused, size = measured(refused.selectExpr(key, f"true AS {key}_refused"))
-        if size["rows"]:
-            marked = lookup(marked, refused, [key], spread_by=spec.primary_key, census=rows)
-            faults[key] += f" OR {key}_refused"
-    return marked.selectExpr(*spec.columns, f"{labels_where(faults)} AS refused_for")
-
-
-def publish(spark: SparkSession, locations: Locations, databases: Mapping[str, Database]) -> DataFrame:
-    """Publish each stored layer that `databases` has a target for, and report the rows per table."""
+def publish(spark: SparkSession, locations: Locations, layers: Sequence[str] = LAYERS) -> DataFrame:
+    """Publish stored layers to their configured targets, and report the rows per table."""
     staging, marts = StagingArea(spark, locations.staging), Marts(spark, locations.marts)
-    steps = {
-        "staging": lambda target: target.replace({STAGING_TABLES[entity]: staging.read(entity) for entity in ENTITIES}),
-        "warehouse": lambda target: target.catch_up(Warehouse(spark, locations.warehouse)),
-        "marts": lambda target: target.replace({mart: marts.read(mart) for mart in MART_TABLES}),
-    }
-    report = []
-    for layer, database in databases.items():
-        counts = steps[layer](Publisher(database, f"{locations.journal}/held_back"))
-        log.info("published %s: %s", layer, counts)
-        report += [(layer, name, *published) for name, published in counts.items()]
+    sinks = {layer: configured_sink(spark, layer, locations.outbox) for layer in layers}
+
+    def send(layer: str) -> dict[TableSpec, Published]:
+        if layer == "staging":
+            return sinks[layer].replace({STAGING_TABLES[entity]: staging.read(entity) for entity in ENTITIES})
+        if layer == "warehouse":
+            return sinks[layer].catch_up({part.spec: part.table for part in Warehouse(spark, locations.warehouse).parts})
+        return sinks[layer].replace({mart: marts.read(mart) for mart in MART_TABLES})
+
+    report = [
+        (layer, spec.name, sinks[layer].name, *counts)
+        for layer, tables in concurrently(spark, send, layers).items()
+        for spec, counts in tables.items()
+    ]
+    log.info("published %s", report)
     return report_frame(spark, report, REPORT_SCHEMA)
 
 
-def configured_databases(spark: SparkSession) -> dict[str, Database]:
-    """The layers' targets from the settings `spark.parcelmart.database.<layer>.*`."""
-    return {layer: database for layer in LAYERS if (database := Database.configured(spark, layer))}
-
-
-def publish_to_database(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the three layers as of the last run day, publish them, and report the rows per table.
-
-    Without configured targets, a local session rehearses on a Derby database inside its own process.
-    """
-    databases = configured_databases(spark)
-    root = work_folder(spark)
-    if not databases:
-        if not is_local(spark):
-            raise ValueError(f"set {SETTING_PREFIX}.<layer>.url to a database that all executors can reach")
-        databases = dict.fromkeys(LAYERS, Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"))
-    extracts, locations = Extracts(spark, source_dir), Locations.under(root)
-    last_day = max(extracts.run_days(), default=DEFAULT_REPORT_DATE)
-    staging = StagingArea(spark, locations.staging)
-    concurrently(spark, lambda entity: staging.replace(entity, clean(extracts.records(entity, [last_day]), entity)), ENTITIES)
-    Warehouse(spark, locations.warehouse).bootstrap(extracts)
-    build_marts(spark, locations.warehouse, locations.marts, last_day)
-    return publish(spark, locations, databases)
+def publish_to_database(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Store the three layers as of the last run day under `root`, publish them, and report the rows per table."""
+    locations = Locations.under(root or work_folder(spark))
+    bootstrap(Extracts(spark, source_dir), locations)
+    return publish(spark, locations)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from parcelmart.functions.columns import union_all
 from parcelmart.functions.times import date_literal
@@ -29,8 +28,8 @@ def repair_history(dimension: Dimension, snapshots: DataFrame, late_day: date) -
     entity = dimension.entity
     compared, seen = measured(
         _compare(dimension.read(), snapshots, entity, late_day),
-        highest_key=F.expr(f"coalesce(max(old.{entity.key}), 0)"),
-        changes=F.expr("count_if(action <> 'KEPT')"),
+        highest_key=f"coalesce(max(old.{entity.key}), 0)",
+        changes="count_if(action <> 'KEPT')",
     )
     if seen["changes"]:
         dimension.table.commit(_repaired_versions(compared, entity, seen["highest_key"]))
@@ -74,5 +73,5 @@ def _repaired_versions(compared: DataFrame, entity: Entity, highest_key: int) ->
         )
     )
     keyless = versions.where(f"{entity.key} IS NULL").drop(entity.key)
-    numbered, _ = number_rows(keyless, ["effective_date", entity.id], entity.key, after=highest_key)
+    numbered = number_rows(keyless, ["effective_date", entity.id], entity.key, after=highest_key)
     return as_dimension_rows(union_all([versions.where(f"{entity.key} IS NOT NULL"), numbered]), entity)

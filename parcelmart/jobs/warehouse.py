@@ -8,14 +8,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelmart.functions.columns import stamped
+from parcelmart.functions.times import date_literal
 from parcelmart.jobs.dimensions import DateDimension, Dimension, LoadCounts, OutOfOrderError
 from parcelmart.jobs.facts import FactTable
 from parcelmart.jobs.stage import StagingArea, stage_history
 from parcelmart.model.entities import DELIVERIES, DELIVERY_DETAILS, DIMENSIONS, Entity
-from parcelmart.plans.dimensions import as_dimension_rows, delivery_dates
-from parcelmart.plans.replay import first_loads, replay_dimensions, replay_lookups
+from parcelmart.operators.history import valid_on
+from parcelmart.plans.dimensions import as_date_rows, as_dimension_rows, delivery_dates
+from parcelmart.plans.replay import ReplayedStar, replay, replay_dimension
 from parcelmart.plans.staging import staged
-from parcelmart.plans.star import Star
+from parcelmart.plans.star import Star, StoredStar
 from parcelmart.session import concurrently, report_frame
 from parcelmart.sources.extracts import Extracts
 from parcelmart.storage.daily import DailyFolder
@@ -48,7 +50,7 @@ class Warehouse:
     def star(self) -> Star:
         """The facts with those dimensions that exist."""
         present = {entity: part.read() for entity, part in self.dimensions.items() if part.table.exists()}
-        return Star(self.facts.read(), present)
+        return StoredStar(self.facts.read(), present)
 
     def load(self, staging: StagingArea, run_day: date) -> dict[str, LoadCounts]:
         """Merge one staged day and store its summary. Days must come in order; the latest may be repeated."""
@@ -62,7 +64,7 @@ class Warehouse:
         counts = {self.dimensions[entity].spec.name: merged[entity] for entity in DIMENSIONS}
         deliveries = staging.read(DELIVERIES, run_day)
         counts[self.dates.spec.name] = self.dates.extend(deliveries, run_day)
-        current = {entity: dimension.current() for entity, dimension in self.dimensions.items()}
+        current = {entity: dimension.current_keys() for entity, dimension in self.dimensions.items()}
         counts[self.facts.spec.name] = self.facts.load(deliveries, current, run_day)
 
         for part in self.parts:
@@ -70,6 +72,8 @@ class Warehouse:
         summary = [(run_day, name, *figures) for name, figures in counts.items()]
         self.summaries.replace_days(report_frame(self.spark, summary, SUMMARY_SCHEMA))
         log.info("loaded %s: %s", run_day, counts)
+        # Facts are only appended, and gain nothing from being compacted.
+        concurrently(self.spark, lambda part: part.table.compact(), [*self.dimensions.values(), self.dates])
         return counts
 
     def bootstrap(self, extracts: Extracts) -> None:
@@ -81,19 +85,14 @@ class Warehouse:
         def store(entity: Entity) -> DataFrame:
             dimension = self.dimensions[entity]
             if not dimension.table.exists():
-                versions = replay_dimensions(extracts, entity)[entity]
-                dimension.table.commit(as_dimension_rows(stamped(versions), entity))
+                dimension.table.commit(as_dimension_rows(stamped(replay_dimension(extracts, entity)), entity))
             return dimension.read()
 
         dimensions = concurrently(self.spark, store, DIMENSIONS)
         if not self.dates.table.exists():
-            self.dates.table.commit(delivery_dates(staged(extracts, DELIVERIES)))
+            self.dates.table.commit(as_date_rows(delivery_dates(staged(extracts, DELIVERIES))))
         if not self.facts.table.exists():
-            self.facts.append(first_loads(*replay_lookups(extracts, dimensions)))
-
-    def compact(self) -> None:
-        """Fold each dimension's commits into one. Facts are only appended, and gain nothing from it."""
-        concurrently(self.spark, lambda part: part.table.compact(), [*self.dimensions.values(), self.dates])
+            self.facts.append(ReplayedStar(extracts, dimensions).facts)
 
 
 def load_warehouse(spark: SparkSession, staging_dir: str, warehouse_dir: str, run_day: date) -> dict[str, LoadCounts]:
@@ -104,32 +103,35 @@ def load_warehouse(spark: SparkSession, staging_dir: str, warehouse_dir: str, ru
     return Warehouse(spark, warehouse_dir).load(staging, run_day)
 
 
-def load_history(extracts: Extracts) -> Warehouse:
-    """Load all run days, one at a time, into a new warehouse."""
-    staging = stage_history(extracts)
-    warehouse = Warehouse(extracts.spark, work_folder(extracts.spark))
-    for day in extracts.run_days():
-        warehouse.load(staging, day)
-    return warehouse
-
-
 def readable_facts(star: Star) -> DataFrame:
     """Facts with each surrogate key spelled out as a business id and the effective date of its version."""
-    version = {entity: f"{entity.singular}_version" for entity in DIMENSIONS}
-    facts = star.facts_with({entity: [entity.id, f"effective_date AS {version[entity]}"] for entity in DIMENSIONS})
+    facts = star.facts_with({entity: [entity.id, f"effective_date AS {entity.version}"] for entity in DIMENSIONS})
     return facts.selectExpr(
         *("delivery_id", "load_date", "date_key"),
-        *(column for entity in DIMENSIONS for column in (entity.id, version[entity])),
+        *(column for entity in DIMENSIONS for column in (entity.id, entity.version)),
         *(field.name for field in DELIVERY_DETAILS),
         *("delivery_duration_min", "year", "month"),
     )
 
 
 def staging_to_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load all run days in order, and return what each load did to each table."""
-    return load_history(Extracts(spark, source_dir)).summaries.read()
+    """Load all run days, one at a time, into a new warehouse, and return what each load did to each table."""
+    extracts = Extracts(spark, source_dir)
+    staging, warehouse = stage_history(extracts), Warehouse(spark, work_folder(spark))
+    for day in extracts.run_days():
+        warehouse.load(staging, day)
+    return warehouse.summaries.read()
 
 
 def load_fact_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load all run days in order, and return the stored facts with the versions that they point at."""
-    return readable_facts(load_history(Extracts(spark, source_dir)).star())
+    """Fill a new fact table day by day, and return the stored facts with the versions that they point at.
+
+    The dimensions' histories are built once; a day's current versions are those valid on that day.
+    """
+    extracts = Extracts(spark, source_dir)
+    dimensions = replay(extracts, *DIMENSIONS).dimensions
+    staging, facts = stage_history(extracts, [DELIVERIES]), FactTable(spark, work_folder(spark))
+    for day in staging.days():
+        current = {entity: versions.where(valid_on(date_literal(day))) for entity, versions in dimensions.items()}
+        facts.load(staging.read(DELIVERIES, day), current, day)
+    return readable_facts(StoredStar(facts.read(), dimensions))

@@ -34,6 +34,11 @@ class Entity:
         """Name of the surrogate key column."""
         return f"{self.singular}_key"
 
+    @property
+    def version(self) -> str:
+        """Name of the column that tells a delivery's version of the entity by its effective date."""
+        return f"{self.singular}_version"
+
     @property
     def fields(self) -> tuple[Field, ...]:
         return (text(self.id, 50, required=True), *self.attributes)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from parcelmart.functions.columns import named
 from parcelmart.operators.lookup import lookup
@@ -69,21 +68,20 @@ def shortest_paths(legs: DataFrame, hops_per_pass: int = 6) -> DataFrame:
         extended = paths.repartition("origin")
         for _ in range(hops_per_pass):
             extended = _hop(extended, moves, census=paths)
-        paths, last_hop = measured(extended, improved=F.count_if("improved"))
+        paths, last_hop = measured(extended, improved="count_if(improved)")
         if not last_hop["improved"]:
             return paths.drop("improved")
 
 
 def _hop(paths: DataFrame, moves: DataFrame, census: DataFrame) -> DataFrame:
-    return (
-        lookup(paths, moves, ["destination"], how="inner", where="onward <> origin", spread_by=["origin"], census=census)
-        .groupBy("origin", F.col("onward").alias("destination"))
-        .agg(
-            *named(
-                improved="NOT min(length + step) <=> min(length) FILTER (WHERE moved = 0)",
-                length="min(length + step)",
-                fewest_legs="min(fewest_legs + moved)",
-                direct="min(direct) FILTER (WHERE moved = 0)",
-            )
+    extended = lookup(
+        paths, moves, ["destination"], how="inner", where="onward <> origin", spread_by=["origin"], census=census
+    )
+    return extended.groupBy("origin", *named(destination="onward")).agg(
+        *named(
+            improved="NOT min(length + step) <=> min(length) FILTER (WHERE moved = 0)",
+            length="min(length + step)",
+            fewest_legs="min(fewest_legs + moved)",
+            direct="min(direct) FILTER (WHERE moved = 0)",
         )
     )

@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Only the most frequent keys are split, which bounds the broadcast list of them. Every other key
-# holds less than 1 / HOT_KEYS of the rows and is joined as it is.
-HOT_KEYS = 10_000
+# A key is hot if it has rows for two slices. A slice is at least 1 / MAX_SLICES of all rows, so neither
+# the broadcast list of hot keys nor the number of their slices can exceed MAX_SLICES.
+MAX_SLICES = 100_000
 MIN_SLICE_ROWS = 1_000
-MAX_SLICES = 50_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -56,15 +55,9 @@ def lookup(
 
 def _hot_keys(census: DataFrame, key_hash: str) -> DataFrame:
     """Keys are counted by hash: that is narrow, covers null, and a collision only splits one key more."""
-    return (
-        census.selectExpr(f"{key_hash} AS _hot")
-        .groupBy("_hot")
-        .count()
-        .where(f"count >= {2 * MIN_SLICE_ROWS}")
-        .orderBy(F.desc("count"), "_hot")
-        .limit(HOT_KEYS)
-        .selectExpr("_hot", f"least(count DIV {MIN_SLICE_ROWS}, {MAX_SLICES}) AS _slices")
-    )
+    counts = census.selectExpr(f"{key_hash} AS _hot").groupBy("_hot").count()
+    slice_rows = counts.selectExpr(f"greatest(ceil(sum(count) / {MAX_SLICES}), {MIN_SLICE_ROWS})").scalar()
+    return counts.select("_hot", F.floor(F.col("count") / slice_rows).alias("_slices")).where("_slices > 1")
 
 
 def _sliced(side: DataFrame, hot: DataFrame, key_hash: str, slices: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from parcelmart.functions.columns import named
 
-# Buckets per doubling of the value; neighbouring buckets are a thousandth of a percent apart.
-_RESOLUTION = 65_536
+# Buckets per doubling of the value. It balances the size of a group's histogram against that of one bucket.
+_RESOLUTION = 2_048
 
 
 def exact_medians(rows: DataFrame, by: str, value: str) -> DataFrame:

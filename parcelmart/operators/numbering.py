@@ -7,29 +7,32 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from parcelmart.storage.scratch import checkpointed
+from parcelmart.storage.scratch import measured
 
 # `monotonically_increasing_id` keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> tuple[DataFrame, int]:
-    """Number the rows `after + 1`, `after + 2` and so on by `order`, and say how many there are.
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+    """Number the rows `after + 1`, `after + 2` and so on by `order`.
 
-    Each task sorts and numbers one range of the order; only the ranges' sizes are collected, to
-    shift the numbers. Range bounds differ from run to run, so the ranges are checkpointed before
-    they are counted. If `order` is unique, the numbers do not depend on how the input is split.
+    If `order` is unique, the numbers do not depend on how the input is split.
     """
-    ranges = checkpointed(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .selectExpr(
-            "*",
-            "spark_partition_id() AS _range",
-            f"monotonically_increasing_id() & {(1 << _PLACE_BITS) - 1} AS _place",
-        )
+    return number_ranges(rows.repartitionByRange(*order), order, name, after)[0]
+
+
+def number_ranges(ranges: DataFrame, order: Sequence[str], name: str, after: int = 0) -> tuple[DataFrame, int]:
+    """`number_rows` for rows that are partitioned by ranges of `order` already; also says how many there are.
+
+    Each task sorts and numbers one range, and only the ranges' sizes are collected, to shift the
+    numbers. Range bounds differ from run to run, so the rows are stored before they are counted.
+    """
+    place = f"monotonically_increasing_id() & {(1 << _PLACE_BITS) - 1}"
+    placed, seen = measured(
+        ranges.sortWithinPartitions(*order).selectExpr("*", "spark_partition_id() AS _range", f"{place} AS _place"),
+        last_range="coalesce(max(_range), 0)",
     )
-    sizes = dict(ranges.groupBy("_range").count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
+    sizes = dict(placed.groupBy("_range").count().collect()) if seen["last_range"] else {}
+    starts = accumulate((sizes.get(index, 0) for index in range(seen["last_range"])), initial=after + 1)
     number = f"array({', '.join(f'{start}L' for start in starts)})[_range] + _place"
-    return ranges.selectExpr(f"{number} AS {name}", "*").drop("_range", "_place"), sum(sizes.values())
+    return placed.selectExpr(f"{number} AS {name}", "* EXCEPT (_range, _place)"), seen["rows"]

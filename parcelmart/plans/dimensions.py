@@ -43,16 +43,20 @@ def history(snapshots: DataFrame, entity: Entity) -> DataFrame:
 
 def with_keys(all_versions: DataFrame, entity: Entity) -> DataFrame:
     """Give a history the surrogate keys that the nightly merges hand out: by run day, then by business id."""
-    return number_rows(all_versions, ["effective_date", entity.id], entity.key)[0]
+    return number_rows(all_versions, ["effective_date", entity.id], entity.key)
 
 
 def delivery_dates(deliveries: DataFrame) -> DataFrame:
-    """The date dimension's rows for staged deliveries. A date is effective from the first run day that shows it."""
-    dates = (
+    """Each `full_date` of staged deliveries, with the first run day that shows it as `extract_date`."""
+    return (
         deliveries.where("delivery_time IS NOT NULL")
         .groupBy(*named(full_date="to_date(delivery_time)"))
         .agg(*named(extract_date="min(extract_date)"))
     )
+
+
+def as_date_rows(dates: DataFrame) -> DataFrame:
+    """The date dimension's rows for `delivery_dates`."""
     return stamped(
         dates.selectExpr(
             f"{date_key('full_date')} AS date_key",

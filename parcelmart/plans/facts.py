@@ -1,7 +1,7 @@
 """From staged deliveries to facts and rejects.
 
-A delivery is complete if it has a delivery time and all six dimensions know its ids. The functions
-here take deliveries on which each dimension's lookup has left a column, null where it found nothing.
+A delivery is complete if it has a delivery time and all six dimensions know its ids. Looking the ids
+up leaves a column `missing` that lists what a delivery lacks; it is empty for a complete one.
 """
 
 from __future__ import annotations
@@ -10,61 +10,59 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from parcelmart.functions.columns import all_present, labels_where
+from parcelmart.functions.columns import labels_where
 from parcelmart.functions.times import date_key, minutes_between
-from parcelmart.model.entities import DELIVERIES, DELIVERY_DETAILS, DIMENSIONS, Entity
+from parcelmart.model.entities import DELIVERIES, DIMENSIONS, Entity
 from parcelmart.model.spec import schema_of
 from parcelmart.operators.history import valid_on
 from parcelmart.operators.lookup import lookup
 
-SURROGATE_KEYS = {entity: entity.key for entity in DIMENSIONS}
+IS_COMPLETE = "missing = ''"
 
-REJECTS_SCHEMA = f"extract_date date, {schema_of(DELIVERIES.fields)}, source_file string, missing string, missing_count int"
+REJECTS_SCHEMA = (
+    f"extract_date date, {schema_of(DELIVERIES.fields)}, source_file string, missing string, missing_count int"
+)
 
 
 def with_current_keys(deliveries: DataFrame, current: Mapping[Entity, DataFrame]) -> DataFrame:
-    """Look up the surrogate key of each dimension's current version."""
+    """Add the surrogate key of each dimension's current version, and what is `missing`."""
     rows = deliveries
-    for entity, versions in current.items():
-        keys = versions.select(entity.id, entity.key)
+    for entity in DIMENSIONS:
+        keys = current[entity].select(entity.id, entity.key)
         rows = lookup(rows, keys, [entity.id], spread_by=["delivery_id"], census=deliveries)
-    return rows
+    return with_missing(rows, {entity: entity.key for entity in DIMENSIONS})
 
 
 def with_version_valid_on(
     deliveries: DataFrame, day: str, entity: Entity, versions: DataFrame, *columns: str, census: DataFrame
 ) -> DataFrame:
-    """Add `columns` (SQL select items) of the version that was valid on the day in column `day`."""
+    """Add the version that was valid on the day in column `day`: its effective date and `columns` (select items)."""
     table = versions.selectExpr(entity.id, "effective_date", "expiry_date", *columns)
     found = lookup(deliveries, table, [entity.id], where=valid_on(day), spread_by=["delivery_id"], census=census)
-    return found.drop("effective_date", "expiry_date")
+    return found.selectExpr("* EXCEPT (effective_date, expiry_date)", f"effective_date AS {entity.version}")
 
 
-def is_complete(found: Mapping[Entity, str] = SURROGATE_KEYS) -> str:
-    return f"({all_present('delivery_time', *found.values())})"
+def with_missing(deliveries: DataFrame, found: Mapping[Entity, str]) -> DataFrame:
+    """Add `missing`, given the column that each dimension's lookup left null where it found nothing."""
+    needed = {"date": "delivery_time"} | {entity.singular: found[entity] for entity in DIMENSIONS}
+    missing = labels_where({word: f"{column} IS NULL" for word, column in needed.items()})
+    return deliveries.selectExpr("*", f"{missing} AS missing")
 
 
-def complete_facts(deliveries: DataFrame, found: Mapping[Entity, str] = SURROGATE_KEYS) -> DataFrame:
-    """The complete deliveries as fact rows, with the surrogate keys among the `found` columns."""
-    return deliveries.where(is_complete(found)).selectExpr(
-        "delivery_id",
+def complete_facts(deliveries: DataFrame) -> DataFrame:
+    """The complete deliveries as facts, with everything that was looked up for them."""
+    return deliveries.where(IS_COMPLETE).selectExpr(
+        "* EXCEPT (extract_date, source_file, missing)",
         "extract_date AS load_date",
         f"{date_key('delivery_time')} AS date_key",
-        *(column for entity, column in found.items() if column == entity.key),
-        *(field.name for field in DELIVERY_DETAILS),
         f"try_cast({minutes_between('departure_time', 'delivery_time')} AS int) AS delivery_duration_min",
         "year(delivery_time) AS year",
         "month(delivery_time) AS month",
     )
 
 
-def rejects(deliveries: DataFrame, found: Mapping[Entity, str] = SURROGATE_KEYS) -> DataFrame:
+def rejects(deliveries: DataFrame) -> DataFrame:
     """The incomplete deliveries, whole, with what each one is missing."""
-    needed = {"date": "delivery_time"} | {entity.singular: found[entity] for entity in DIMENSIONS}
-    return deliveries.where(f"NOT {is_complete(found)}").selectExpr(
-        "extract_date",
-        *DELIVERIES.columns,
-        "source_file",
-        f"{labels_where({word: f'{column} IS NULL' for word, column in needed.items()})} AS missing",
-        f"{' + '.join(f'CAST({column} IS NULL AS int)' for column in needed.values())} AS missing_count",
+    return deliveries.where(f"NOT {IS_COMPLETE}").selectExpr(
+        "extract_date", *DELIVERIES.columns, "source_file", "missing", "size(split(missing, ',')) AS missing_count"
     )

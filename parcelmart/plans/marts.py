@@ -1,8 +1,9 @@
 """The four marts.
 
-Facts are aggregated before they meet a dimension, so a customer or route with a third of all
-deliveries is reduced on the executors that read it. Marts list current versions and count the facts
-that point at those very versions; `Star.on_current_versions` brings the earlier history in.
+Each mart makes one pass over the facts, with aggregates that Spark combines before the shuffle, so a
+customer or route with a third of all deliveries is reduced on the executors that read it. Marts list
+current versions and count the facts that point at those very versions; `Star.on_current_versions`
+brings the earlier history in.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from parcelmart.functions.times import date_literal
 from parcelmart.model.entities import CUSTOMERS, DRIVERS, ROUTES, VEHICLES, Entity
 from parcelmart.model.marts import CUSTOMER_MART, FINANCIAL_MART, PERFORMANCE_MART, PLACEHOLDERS, RESOURCE_MART
 from parcelmart.model.spec import TableSpec
-from parcelmart.operators.lookup import lookup
 from parcelmart.plans.star import Star
 
 # The measures that marts and reports share, as aggregates over facts.
@@ -208,21 +208,17 @@ def financial_analytics(star: Star) -> DataFrame:
     """
     additive = ["total_deliveries", "completed_deliveries", "total_revenue", "base_revenue"]
     additive += ["total_fuel_cost", "total_toll_cost", "total_insurance_cost"]
-    grain = ["customer_key", "route_key", "year", "month"]
-    rows = partial = star.facts.groupBy(*grain).agg(*measures(*additive))
-    groupings = []
+    attributes, groupings = {}, []
     for entity, labels in FINANCIAL_LABELS.items():
-        if entity in star.dimensions:
-            current = star.current(entity).select(entity.key, *labels)
-            rows = lookup(rows, current, [entity.key], spread_by=grain, census=partial)
-        else:
-            rows = rows.selectExpr("*", *(f"CAST(NULL AS string) AS {label}" for label in labels))
-        groupings += [f"'{label.upper()}', {label}" for label in labels]
+        if present := entity in star.dimensions:
+            attributes[entity] = [f"if(is_current, {label}, NULL) AS {label}" for label in labels]
+        groupings += [f"'{label.upper()}', {label if present else 'string(NULL)'}" for label in labels]
     by_label = (
-        rows.selectExpr("*", f"stack({len(groupings)}, {', '.join(groupings)}) AS (analysis_dimension, dimension_key)")
+        star.facts_with(attributes)
+        .selectExpr("*", f"stack({len(groupings)}, {', '.join(groupings)}) AS (analysis_dimension, dimension_key)")
         .where("dimension_key IS NOT NULL")
         .groupBy(*FINANCIAL_MART.primary_key)
-        .agg(*_totals(*additive), *named(customer_count="count(DISTINCT customer_key)"))
+        .agg(*measures(*additive), *named(customer_count="count(DISTINCT customer_key)"))
     )
     cost = "(total_fuel_cost + total_toll_cost + total_insurance_cost)"
     profit = f"total_revenue - {cost}"

@@ -1,7 +1,7 @@
 """The warehouse after all run days, computed from the extracts in one pass instead of night by night.
 
 A version starts wherever a staged row differs from the one before, and a delivery is loaded on the
-first day on which it is complete. The outcome, surrogate keys included, is that of the nightly loads,
+first day on which it is complete. The outcome, dimension keys included, is that of the nightly loads,
 but the work does not multiply with the number of days.
 """
 
@@ -11,54 +11,58 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from parcelmart.functions.times import END_OF_TIME
 from parcelmart.model.entities import DELIVERIES, DIMENSIONS, Entity
 from parcelmart.operators.dedup import first_per_key
-from parcelmart.operators.lookup import lookup
 from parcelmart.plans.dimensions import history, with_keys
-from parcelmart.plans.facts import complete_facts, with_version_valid_on
+from parcelmart.plans.facts import complete_facts, with_missing, with_version_valid_on
 from parcelmart.plans.staging import converted, first_seen, staged
-from parcelmart.plans.star import Star
+from parcelmart.plans.star import Attributes, Star
 from parcelmart.session import concurrently
 from parcelmart.sources.extracts import Extracts
 
 
+class ReplayedStar(Star):
+    """Facts that pick up keys and attributes while their ids are looked up, so that no dimension is joined twice."""
+
+    def __init__(self, extracts: Extracts, dimensions: Mapping[Entity, DataFrame]):
+        super().__init__(dimensions)
+        self.extracts = extracts
+
+    def facts_with(self, attributes: Attributes) -> DataFrame:
+        unwanted_ids = [entity.id for entity in DIMENSIONS if entity.id not in attributes.get(entity, ())]
+        facts = complete_facts(self.looked_up(attributes)).drop(*unwanted_ids)
+        return first_per_key(facts, ["delivery_id"], ["load_date"])
+
+    def looked_up(self, attributes: Attributes) -> DataFrame:
+        """Every staged delivery with what its own day's load found for its ids, and what was `missing` then."""
+        rows, census = staged(self.extracts, DELIVERIES), delivery_census(self.extracts)
+        for entity in DIMENSIONS:
+            columns = [column for column in attributes.get(entity, ()) if column != entity.id]
+            if entity in self.dimensions:
+                versions, columns = self.dimensions[entity], [entity.key, *columns]
+            elif columns:
+                versions = history(staged(self.extracts, entity), entity)
+            else:
+                # It is enough to know since when an id exists, which spares reading and comparing its attributes.
+                lifetime = ("first_seen AS effective_date", f"{END_OF_TIME} AS expiry_date")
+                versions = first_seen(self.extracts, entity).selectExpr(entity.id, *lifetime)
+            rows = with_version_valid_on(rows, "extract_date", entity, versions, *columns, census=census)
+        found = {entity: entity.version for entity in DIMENSIONS}
+        return with_missing(rows, found).drop(*found.values())
+
+
 def delivery_census(extracts: Extracts) -> DataFrame:
     """All delivery records without deduplication: a plain scan in which lookups can find the hot ids."""
     return converted(extracts.records(DELIVERIES), DELIVERIES)
 
 
-def replay_dimensions(extracts: Extracts, *entities: Entity) -> dict[Entity, DataFrame]:
-    return concurrently(
-        extracts.spark, lambda entity: with_keys(history(staged(extracts, entity), entity), entity), entities
-    )
-
-
-def replay_lookups(extracts: Extracts, dimensions: Mapping[Entity, DataFrame]) -> tuple[DataFrame, dict[Entity, str]]:
-    """Every staged delivery with what its own day's load found for its ids, and the names of those columns.
-
-    The given dimensions yield their surrogate key. Of the others it is enough to know whether the id
-    had been staged by then, which spares building their history.
-    """
-    rows, census, found = staged(extracts, DELIVERIES), delivery_census(extracts), {}
-    for entity in DIMENSIONS:
-        if entity in dimensions:
-            found[entity] = entity.key
-            rows = with_version_valid_on(rows, "extract_date", entity, dimensions[entity], entity.key, census=census)
-        else:
-            since = found[entity] = f"{entity.singular}_known_since"
-            known = first_seen(extracts, entity).withColumnRenamed("first_seen", since)
-            rows = lookup(
-                rows, known, [entity.id], where=f"{since} <= extract_date", spread_by=["delivery_id"], census=census
-            )
-    return rows, found
-
-
-def first_loads(deliveries: DataFrame, found: Mapping[Entity, str]) -> DataFrame:
-    """Each delivery's fact, as of the first day on which it was complete."""
-    return first_per_key(complete_facts(deliveries, found), ["delivery_id"], ["load_date"])
+def replay_dimension(extracts: Extracts, entity: Entity) -> DataFrame:
+    """All of an entity's versions, with their surrogate keys."""
+    return with_keys(history(staged(extracts, entity), entity), entity)
 
 
-def replay(extracts: Extracts, *entities: Entity) -> Star:
+def replay(extracts: Extracts, *entities: Entity) -> ReplayedStar:
     """The final facts, with the dimensions and surrogate keys of the given entities."""
-    dimensions = replay_dimensions(extracts, *entities)
-    return Star(first_loads(*replay_lookups(extracts, dimensions)), dimensions)
+    dimensions = concurrently(extracts.spark, lambda entity: replay_dimension(extracts, entity), entities)
+    return ReplayedStar(extracts, dimensions)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -11,33 +12,35 @@ from parcelmart.model.entities import Entity
 from parcelmart.operators.lookup import lookup
 from parcelmart.storage.scratch import materialized
 
+# Per dimension, SQL select items over its versions.
+Attributes = Mapping[Entity, Sequence[str]]
 
-@dataclass(frozen=True)
-class Star:
-    """Facts, and all versions of the dimensions that they have surrogate keys for."""
 
-    facts: DataFrame
-    dimensions: Mapping[Entity, DataFrame]
+class Star(ABC):
+    """Facts, and all versions of the `dimensions` that they have surrogate keys for."""
+
+    def __init__(self, dimensions: Mapping[Entity, DataFrame]):
+        self.dimensions = dimensions
+
+    @abstractmethod
+    def facts_with(self, attributes: Attributes) -> DataFrame:
+        """The facts with attributes of the versions that they point at, expired or not."""
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        return self.facts_with({})
 
     def current(self, entity: Entity) -> DataFrame:
         return self.dimensions[entity].where("is_current")
 
-    def facts_with(self, attributes: Mapping[Entity, Sequence[str]]) -> DataFrame:
-        """The facts with attributes (SQL select items) of the versions that they point at, expired or not."""
-        rows = self.facts
-        for entity, columns in attributes.items():
-            versions = self.dimensions[entity].selectExpr(entity.key, *columns)
-            rows = lookup(rows, versions, [entity.key], spread_by=["delivery_id"], census=self.facts)
-        return rows
-
     def materialized(self, *columns: str) -> Star:
         """Compute these columns of the facts, and their keys, once for a report that reads them several times."""
         keys = [entity.key for entity in self.dimensions]
-        return replace(self, facts=materialized(self.facts.selectExpr(*keys, *columns)))
+        return StoredStar(materialized(self.facts.selectExpr(*keys, *columns)), self.dimensions)
 
     def with_status_aliases(self, aliases: Mapping[str, str]) -> Star:
         """Count a source's own status words as the marts' ones, such as Completed as Delivered."""
-        return replace(self, facts=self.facts.replace(dict(aliases), subset=["delivery_status"]))
+        return StoredStar(self.facts.replace(dict(aliases), subset=["delivery_status"]), self.dimensions)
 
     def on_current_versions(self, *entities: Entity) -> Star:
         """Point all facts at the current version of their business ids, so that no history drops out of the marts."""
@@ -46,4 +49,20 @@ class Star:
             for entity in entities
         }
         facts = self.facts_with(successors).drop(*(entity.key for entity in entities))
-        return replace(self, facts=facts.withColumnsRenamed({f"_{entity.key}": entity.key for entity in entities}))
+        renamed = {f"_{entity.key}": entity.key for entity in entities}
+        return StoredStar(facts.withColumnsRenamed(renamed), self.dimensions)
+
+
+class StoredStar(Star):
+    """A fact table, which reaches its dimensions by surrogate key."""
+
+    def __init__(self, facts: DataFrame, dimensions: Mapping[Entity, DataFrame]):
+        super().__init__(dimensions)
+        self._facts = facts
+
+    def facts_with(self, attributes: Attributes) -> DataFrame:
+        rows = self._facts
+        for entity, columns in attributes.items():
+            versions = self.dimensions[entity].selectExpr(entity.key, *columns)
+            rows = lookup(rows, versions, [entity.key], spread_by=["delivery_id"], census=self._facts)
+        return rows

@@ -5,23 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelmart.functions.columns import named, union_all
-from parcelmart.functions.conversions import staged_value, trimmed
+from parcelmart.functions.conversions import broken_rule, staged_value, trimmed
 from parcelmart.model.entities import CUSTOMERS, DELIVERIES, DRIVERS, ENTITIES, Entity
 from parcelmart.model.spec import Field
 from parcelmart.plans.staging import first_of_day, staged
 from parcelmart.sources.extracts import Extracts
 
 
-def broken_rule(field: Field) -> str | None:
-    """An expression that names the limit which a value breaks, if any; None for a field without limits."""
-    cases = []
-    if field.required:
-        cases.append(f"WHEN {field.name} IS NULL THEN 'NOT_NULL'")
-    if field.max_length:
-        cases.append(f"WHEN length({field.name}) > {field.max_length} THEN 'TOO_LONG'")
-    return f"CASE {' '.join(cases)} END" if cases else None
-
-
 def limit_violations(rows: DataFrame, entity: Entity) -> DataFrame:
     """One row per staged value that is missing though required, or too long. Sound rows are not unpivoted."""
     rules = {field: rule for field in entity.fields if (rule := broken_rule(field))}

@@ -16,7 +16,7 @@ from parcelmart.sources.json_documents import (
     parse_document,
 )
 from parcelmart.storage.daily import DailyFolder
-from parcelmart.storage.scratch import checkpointed, work_folder
+from parcelmart.storage.scratch import materialized, work_folder
 
 _VERDICT = """CASE WHEN NOT readable THEN 'UNREADABLE'
                    WHEN found IS NULL THEN 'NO_ARRAY'
@@ -69,7 +69,7 @@ def field_usage(responses: DataFrame) -> DataFrame:
         .groupBy("extract_date", "field_name")
         .agg(*named(present="count(*)", null_values="count_if(value IS NULL)"))
     )
-    counted = checkpointed(counted)
+    counted = materialized(counted)
     vehicles_per_day = counted.where("field_name IS NULL").selectExpr("extract_date", "present AS records")
     fields = counted.where("field_name IS NOT NULL")
     return lookup(fields, vehicles_per_day, ["extract_date"], spread_by=["field_name"]).selectExpr(

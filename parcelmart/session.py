@@ -20,7 +20,10 @@ SETTINGS = {
     # With thousands of partitions, Spark only sees a skewed shuffle block if it records its true size.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The streams remember every pickup, which is more than fits on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A backfill runs the same few hundred generated classes for every day.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

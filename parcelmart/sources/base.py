@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
 
@@ -19,6 +20,19 @@ class Source(Protocol):
         """The entity's unchanged records of these run days, with `extract_date` and their read order."""
 
 
+@dataclass(frozen=True)
+class SourceSystems:
+    """Several sources as one, each entity coming from its own."""
+
+    spark: SparkSession
+    sources: Mapping[Entity, Source]
+
+    def records(self, entity: Entity, days: Sequence[date]) -> DataFrame:
+        if entity not in self.sources:
+            raise ValueError(f"no source is given for {entity.name}")
+        return self.sources[entity].records(entity, days)
+
+
 def as_extract(rows: DataFrame, day: date) -> DataFrame:
     """Mark rows as read on a run day. Rows without a `row_id` are numbered in reading order."""
     row_id = [] if "row_id" in rows.columns else ["monotonically_increasing_id() AS row_id"]

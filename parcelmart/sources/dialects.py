@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from parcelmart.model.spec import Field, TableSpec
@@ -18,6 +18,7 @@ class Dialect:
     quote: str = '"'
     unlimited_text: str = "TEXT"
     timestamp: str = "TIMESTAMP"
+    if_absent: str = " IF NOT EXISTS"
     casts_text: bool = False
 
     def quoted(self, *columns: str) -> str:
@@ -40,10 +41,12 @@ class Dialect:
             key = self.quoted(*parent.primary_key)
             parts.append(f"FOREIGN KEY ({key}) REFERENCES {parent.name} ({key})")
         body = ",\n    ".join(parts)
-        return [f"CREATE TABLE {table.name} (\n    {body}\n)", *(self.index(table.name, on) for on in table.indexes)]
+        indexes = [self.index(table.name, columns) for columns in table.indexes]
+        return [f"CREATE TABLE{self.if_absent} {table.name} (\n    {body}\n)", *indexes]
 
-    def index(self, table_name: str, columns: Iterable[str]) -> str:
-        return f"CREATE INDEX {table_name}_by_{'_'.join(columns)} ON {table_name} ({self.quoted(*columns)})"
+    def index(self, table_name: str, columns: Sequence[str]) -> str:
+        name = f"{table_name}_by_{'_'.join(columns)}"
+        return f"CREATE INDEX{self.if_absent} {name} ON {table_name} ({self.quoted(*columns)})"
 
     def insert_missing(self, table: TableSpec, incoming: str) -> str:
         """Copy the rows with unknown keys from table `incoming`. DISTINCT drops what a retried task wrote twice."""
@@ -72,12 +75,12 @@ class Dialect:
         return " AND ".join(f"{table.name}.{self.quoted(key.name)} = {self._value(incoming, key)}" for key in keys)
 
 
-_MYSQL = Dialect(quote="`", unlimited_text="LONGTEXT", timestamp="DATETIME(6)")
+_MYSQL = Dialect(quote="`", unlimited_text="LONGTEXT", timestamp="DATETIME(6)", if_absent="")
 DIALECTS = {
     "postgresql": Dialect(),
     "mysql": _MYSQL,
     "mariadb": _MYSQL,
-    "derby": Dialect(unlimited_text="VARCHAR(32672)", casts_text=True),
+    "derby": Dialect(unlimited_text="VARCHAR(32672)", if_absent="", casts_text=True),
 }
 
 

@@ -7,9 +7,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from parcelmart.functions.times import date_literal
 from parcelmart.session import empty_frame
 from parcelmart.storage import files
 
@@ -27,12 +25,11 @@ class DailyFolder:
         No other day is touched, and the new files are swapped in only after all of them are written.
         """
         written = files.overwrite(
-            rows, self.path, self.day_column, only_written_partitions=True, days=F.collect_set(self.day_column)
+            rows, self.path, self.day_column, only_written_partitions=True, days=f"collect_set({self.day_column})"
         )
         for day in set(days) - set(written["days"]):
-            stale = f"{self.path}/{self.day_column}={day}"
-            if files.exists(self.spark, stale):
-                files.overwrite(rows.drop(self.day_column).limit(0), stale)
+            if files.exists(self.spark, self.partition(day)):
+                files.overwrite(rows.drop(self.day_column).limit(0), self.partition(day))
         return written["rows"]
 
     def days(self) -> list[date]:
@@ -40,9 +37,13 @@ class DailyFolder:
         return sorted(date.fromisoformat(partition.rpartition("=")[2]) for partition in partitions)
 
     def read(self, day: date | None = None) -> DataFrame:
-        """All days, or the partition of one. An absent folder counts as empty."""
+        """All days, or one, in which case no other day's files are even listed. An absent folder counts as empty."""
         declared = empty_frame(self.spark, self.schema)
-        if not files.exists(self.spark, self.path):
+        folder = self.path if day is None else self.partition(day)
+        if not files.exists(self.spark, folder):
             return declared
-        rows = self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*declared.columns)
-        return rows if day is None else rows.where(f"{self.day_column} = {date_literal(day)}")
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(folder)
+        return rows.selectExpr(*declared.columns)
+
+    def partition(self, day: date) -> str:
+        return f"{self.path}/{self.day_column}={day}"

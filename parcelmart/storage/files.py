@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from parcelmart.functions.columns import named
 
 # Spark writes this file last, so a folder without it is unfinished.
 SUCCESS_MARKER = "_SUCCESS"
@@ -40,17 +42,23 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
 def overwrite(
-    rows: DataFrame, path: str, *partition_by: str, only_written_partitions: bool = False, **metrics: Column
+    rows: DataFrame, path: str, *partition_by: str, only_written_partitions: bool = False, **metrics: str
 ) -> dict:
-    """Replace a Parquet folder and return `metrics` of the written rows, plus their number as `rows`.
+    """Replace a Parquet folder and return `metrics` (SQL aggregates) of the written rows, plus their number as `rows`.
 
     The metrics are observed in the writing stage, where a retried task counts only once.
     """
     observation = Observation()
-    observed = rows.observe(observation, F.expr("count(*) AS rows"), *(v.alias(k) for k, v in metrics.items()))
     (
-        observed.write.mode("overwrite")
+        rows.observe(observation, *named(rows="count(*)", **metrics))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if only_written_partitions else "static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         .partitionBy(*partition_by)

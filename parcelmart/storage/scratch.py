@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from parcelmart.session import is_local
 from parcelmart.storage import files
@@ -14,34 +14,24 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root is None:
-        if not is_local(spark):
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        root = tempfile.mkdtemp(prefix="parcelmart-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
-    return root
+    if root := spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return root.rstrip("/")
+    if not is_local(spark):
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    return tempfile.gettempdir()
 
 
 def work_folder(spark: SparkSession) -> str:
     """Make a new, empty folder that lasts until the application ends."""
-    path = f"{_shared_root(spark).rstrip('/')}/parcelmart-{uuid.uuid4().hex}"
+    path = f"{_shared_root(spark)}/parcelmart-{uuid.uuid4().hex}"
     file_system, location = files.locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute rows now and keep them exactly as they are partitioned and ordered."""
-    _shared_root(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
-    """`materialized`, together with aggregates over the rows that cost no pass of their own."""
+def measured(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict]:
+    """`materialized`, together with the number of `rows` and other SQL aggregates that cost no pass of their own."""
     spark = rows.sparkSession
     path = f"{work_folder(spark)}/rows"
     observed = files.overwrite(rows, path, **metrics)

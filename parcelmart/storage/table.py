@@ -11,13 +11,16 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelmart.model.spec import TableSpec
 from parcelmart.session import empty_frame
 from parcelmart.storage import files
 
+# A table is compacted once it has gathered this many commits.
+COMPACT_AT_COMMITS = 30
+
 _FINISHED = re.compile(rf"generation=(\d+)/commit=(\d+)/{files.SUCCESS_MARKER}$")
 
 
@@ -49,17 +52,7 @@ class Table:
 
     def changes(self, after: int | None = None, before: int | None = None) -> DataFrame:
         """Every row committed between two commits, replaced or not, with the number of its `commit`."""
-        generation, numbers = self._commits()
-        folders = [
-            self._folder(generation, number)
-            for number in numbers
-            if (after is None or number > after) and (before is None or number < before)
-        ]
-        schema = f"{self.schema}, commit bigint"
-        if not folders:
-            return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/generation={generation}")
-        return reader.parquet(*folders)
+        return self._scan(*self._commits(after, before))
 
     def read(self, after: int | None = None, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table's rows; an absent table counts as empty.
@@ -67,18 +60,19 @@ class Table:
         `before` gives the state before that commit, and `after` what changed after that one. `keys`
         has some or all key columns; only the rows that match one of its rows are sorted out and returned.
         """
-        rows = self.changes(after, before)
+        generation, numbers = self._commits(after, before)
+        rows = self._scan(generation, numbers)
         if keys is not None:
             rows = rows.join(keys.distinct(), keys.columns, "left_semi")
-        if self.key:
+        if self.key and len(numbers) > 1:
             newest = F.expr(f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY commit DESC)")
             rows = rows.withColumn("_newest", newest).where("_newest = 1")
         return rows.drop("commit", "_newest")
 
-    def commit(self, rows: DataFrame, **metrics: Column) -> dict:
-        """Store a change, and return the number of its `rows` and the given metrics."""
+    def commit(self, rows: DataFrame) -> int:
+        """Store a change, and return the number of its rows."""
         generation, numbers = self._commits()
-        return self._write(rows, self._folder(generation, max(numbers, default=-1) + 1), **metrics)
+        return self._write(rows, self._folder(generation, max(numbers, default=-1) + 1))
 
     def commit_once(self, rows: DataFrame, number: int) -> bool:
         """Store a change under a number of the caller's, such as a batch id. False if it was stored already."""
@@ -87,24 +81,35 @@ class Table:
             self._write(rows, self._folder(generation, number))
         return is_new
 
-    def compact(self) -> None:
-        """Rewrite the table as a new generation of a single commit, which is cheaper to read.
+    def compact(self, at_commits: int = COMPACT_AT_COMMITS) -> None:
+        """If it has that many commits, rewrite the table as a new generation of a single one, which is cheaper to read.
 
         Running readers keep the older generation. It is left to the storage's retention rules.
         """
         generation, numbers = self._commits()
-        if len(numbers) > 1:
+        if len(numbers) >= at_commits:
             self._write(self.read().hint("rebalance", *self.partition_by), self._folder(generation + 1, numbers[-1]))
 
-    def _write(self, rows: DataFrame, folder: str, **metrics: Column) -> dict:
-        return files.overwrite(rows, folder, *self.partition_by, **metrics)
+    def _write(self, rows: DataFrame, folder: str) -> int:
+        return files.overwrite(rows, folder, *self.partition_by)["rows"]
+
+    def _scan(self, generation: int, numbers: list[int]) -> DataFrame:
+        schema = f"{self.schema}, commit bigint"
+        if not numbers:
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/generation={generation}")
+        return reader.parquet(*(self._folder(generation, number) for number in numbers))
 
     def _folder(self, generation: int, number: int) -> str:
         return f"{self.path}/generation={generation}/commit={number}"
 
-    def _commits(self) -> tuple[int, list[int]]:
+    def _commits(self, after: int | None = None, before: int | None = None) -> tuple[int, list[int]]:
         """The newest generation and its finished commits, in order."""
         markers = files.find(self.spark, self.path, f"generation=*/commit=*/{files.SUCCESS_MARKER}")
         finished = sorted(tuple(map(int, _FINISHED.search(marker).groups())) for marker in markers)
         newest = finished[-1][0] if finished else 0
-        return newest, [number for generation, number in finished if generation == newest]
+        return newest, [
+            number
+            for generation, number in finished
+            if generation == newest and (after is None or number > after) and (before is None or number < before)
+        ]

@@ -9,19 +9,11 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from parcelmart.operators.dedup import first_per_key
 from parcelmart.storage.table import Table
 
-COMPACT_EVERY_BATCHES = 100
-
-
-def writer(rows: DataFrame, checkpoint_dir: str, interval: str | None) -> DataStreamWriter:
-    """With an `interval` such as "5 minutes" the query keeps running; without, it stops once it has caught up."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return rows.writeStream.option("checkpointLocation", checkpoint_dir).trigger(**trigger)
-
 
 class TableStream(ABC):
     """A stream that keeps stored tables up to date, exactly once.
@@ -50,9 +42,19 @@ class TableStream(ABC):
         """The result so far."""
 
     def start(self, *records: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start the job, or resume it where it stopped."""
-        batches = writer(self.prepare(*records), f"{self.folder}/checkpoint", interval).outputMode(self.output_mode)
-        return batches.foreachBatch(self._process).start()
+        """Start the job, or resume it where it stopped.
+
+        With an `interval` such as "5 minutes" the query keeps running; without, it stops once it has caught up.
+        """
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        return (
+            self.prepare(*records)
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+            .outputMode(self.output_mode)
+            .trigger(**trigger)
+            .foreachBatch(self._process)
+            .start()
+        )
 
     def catch_up(self, *records: DataFrame) -> DataFrame:
         """Process all that has arrived, and return the result."""
@@ -64,16 +66,15 @@ class TableStream(ABC):
         return self._tables[-1]
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id and batch_id % COMPACT_EVERY_BATCHES == 0:
-            for table in self._tables:
-                # A table that has this batch already must keep it apart from the state before.
-                if table.last_commit() != batch_id:
-                    table.compact()
+        for table in self._tables:
+            # A table that has this batch already must keep it apart from the state before.
+            if table.last_commit() != batch_id:
+                table.compact()
         self.merge(batch, batch_id)
 
 
 def superseding(batch: DataFrame, table: Table, batch_id: int) -> DataFrame:
-    """Per key, the batch's record that comes before all seen so far by `precedence`, and as `stored` the one it replaces."""
+    """Per key, the batch's record that precedes all seen so far by `precedence`; `stored` is the one it replaces."""
     stored = table.read(before=batch_id, keys=batch.select(*table.key)).selectExpr(*table.key, "struct(*) AS stored")
     contenders = first_per_key(batch, table.key, ["precedence"]).join(stored, list(table.key), "left")
     return contenders.where("stored IS NULL OR precedence < stored.precedence")

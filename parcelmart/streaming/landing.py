@@ -2,54 +2,55 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
 from parcelmart.functions.columns import union_all
 from parcelmart.jobs.ingest import as_raw, raw_folder
 from parcelmart.model.entities import DELIVERIES
+from parcelmart.operators.dedup import first_per_key
 from parcelmart.plans.staging import has_id
+from parcelmart.session import concurrently
 from parcelmart.sources.extracts import Extracts
+from parcelmart.storage import files
 from parcelmart.storage.daily import DailyFolder
 from parcelmart.storage.scratch import work_folder
-from parcelmart.streaming.base import writer
+from parcelmart.streaming.base import TableStream
 
 # Where a record goes, and on what condition.
 DESTINATIONS = {"RAW": has_id(DELIVERIES), "QUARANTINE": f"NOT {has_id(DELIVERIES)}"}
 
 
-@dataclass(frozen=True)
-class DeliveryLanding:
+class DeliveryLanding(TableStream):
     """Lands each record once and unchanged: in `<folder>/raw`, which staging can read, or in `<folder>/quarantine`.
 
-    The state store drops retried copies by `row_id`, and the file sink's log hides unfinished batches.
+    A retried copy has the run day of its original, so a batch is held against the row ids of its own
+    days only, and no state grows with the history. Each batch writes partitions of its own below the
+    days, which a repeated batch writes over.
     """
 
-    spark: SparkSession
-    folder: str
-
     def destination(self, name: str) -> DailyFolder:
         return raw_folder(self.spark, f"{self.folder}/{name.lower()}", DELIVERIES)
 
-    def start(self, records: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        """Start or resume one query per destination."""
-        queries = []
-        for name, condition in DESTINATIONS.items():
-            rows = as_raw(records.where(condition).dropDuplicates(["row_id"]), DELIVERIES)
-            sink = writer(rows, f"{self.folder}/checkpoint/{name.lower()}", interval).partitionBy("ingestion_date")
-            queries.append(sink.start(self.destination(name).path, "parquet"))
-        return queries
-
-    def catch_up(self, records: DataFrame) -> DataFrame:
-        """Land all that has arrived, and return everything landed so far."""
-        for query in self.start(records):
-            query.awaitTermination()
-        return self.read()
+    def prepare(self, records: DataFrame) -> DataFrame:
+        return as_raw(records, DELIVERIES)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        def land(name: str) -> None:
+            target = self.destination(name)
+            records = first_per_key(batch.where(DESTINATIONS[name]), ["row_id"], ["row_id"])
+            if target.days():
+                days = [day for (day,) in batch.select("ingestion_date").distinct().collect()]
+                landed = self.spark.read.schema("row_id bigint, ingestion_date date, batch bigint").parquet(target.path)
+                earlier = landed.where(F.col("ingestion_date").isin(days)).where(f"batch < {batch_id}")
+                records = records.join(earlier, "row_id", "left_anti")
+            numbered = records.withColumn("batch", F.lit(batch_id))
+            files.overwrite(numbered, target.path, "ingestion_date", "batch", only_written_partitions=True)
+
+        concurrently(self.spark, land, DESTINATIONS)
 
     def read(self) -> DataFrame:
-        return union_all(self.destination(name).read().selectExpr("*", f"'{name}' AS destination") for name in DESTINATIONS)
+        return union_all(self.destination(name).read().withColumn("destination", F.lit(name)) for name in DESTINATIONS)
 
 
 def stream_delivery_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

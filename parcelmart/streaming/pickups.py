@@ -2,34 +2,72 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelmart.functions.columns import named
-from parcelmart.functions.times import epoch_seconds, seconds_between
+from parcelmart.functions.times import seconds_between
 from parcelmart.model.entities import DELIVERIES
 from parcelmart.plans.staging import converted, identified
 from parcelmart.sources.extracts import Extracts
 from parcelmart.storage import files
 from parcelmart.storage.scratch import work_folder
+from parcelmart.storage.table import Table
 from parcelmart.streaming.base import TableStream
 
 # A longer pause between two pickups ends a shift.
 MAX_GAP_SECONDS = 4 * 3600
 
-_SHIFTS_SCHEMA = "driver_id string, shift_start timestamp_ntz, shift_end timestamp_ntz, pickups bigint"
 
+class PickupStream(TableStream):
+    """Adds each pickup, a combination of delivery, `owner` id and time, to a `summary` once, however often it is sent.
 
-def distinct_pickups(records: DataFrame, owner: str) -> DataFrame:
-    """Each combination of delivery, `owner` id and pickup time once, however often it is sent."""
-    deliveries = converted(identified(records, DELIVERIES), DELIVERIES)
-    return deliveries.select("delivery_id", owner, "pickup_time").dropna().dropDuplicates()
+    The state store remembers the pickups. They go through an aggregate instead of `dropDuplicates`,
+    because Spark combines an aggregate before the shuffle, so a flood of copies never meets in one task.
+    """
 
+    output_mode = "update"
+    owner: str
+    summary: Table
 
-class HourlyPickups(TableStream):
-    """Counts in Spark's state store, and upserts the hours that a batch changed."""
+    @abstractmethod
+    def summarize(self, pickups: DataFrame) -> DataFrame:
+        """New pickups as rows of the summary."""
 
-    output_mode = "update"
+    @abstractmethod
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Stored and new rows of the summary as one."""
+
+    def prepare(self, records: DataFrame) -> DataFrame:
+        pickup = ["delivery_id", self.owner, "pickup_time"]
+        return (
+            converted(identified(records, DELIVERIES), DELIVERIES)
+            .dropna(subset=pickup)
+            # In a stream this is the time of the batch, which Spark logs and keeps when it repeats the batch.
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy(*pickup)
+            .agg(*named(is_new="min(batch_time) = max(batch_time)"))
+            .where("is_new")
+        )
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        # Spark saves the state while the batch is computed, which must happen exactly once, even in a repeat.
+        spool = f"{self.folder}/last_batch"
+        files.overwrite(self.summarize(batch), spool)
+        arrived = self.spark.read.schema(self.summary.schema).parquet(spool)
+        known = self.summary.read(before=batch_id, keys=arrived.select(*self.summary.key))
+        self.summary.commit_once(self.combine(known.unionByName(arrived)), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.summary.read()
+
+
+class HourlyPickups(PickupStream):
+    """Pickups per warehouse and clock hour. A batch rewrites only the hours that it adds to."""
+
+    owner = "warehouse_id"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -37,51 +75,44 @@ class HourlyPickups(TableStream):
             "warehouse_id string, window_start timestamp_ntz, window_end timestamp_ntz, "
             "pickups bigint, first_pickup timestamp_ntz, last_pickup timestamp_ntz"
         )
-        self.hours = self.table("hourly_pickups", schema, "warehouse_id", "window_start")
+        self.summary = self.table("hourly_pickups", schema, "warehouse_id", "window_start")
 
-    def prepare(self, records: DataFrame) -> DataFrame:
+    def summarize(self, pickups: DataFrame) -> DataFrame:
         return (
-            distinct_pickups(records, "warehouse_id")
-            .groupBy("warehouse_id", F.window("pickup_time", "1 hour"))
+            pickups.groupBy("warehouse_id", F.window("pickup_time", "1 hour"))
             .agg(*named(pickups="count(*)", first_pickup="min(pickup_time)", last_pickup="max(pickup_time)"))
             .selectExpr("* EXCEPT (window)", "window.start AS window_start", "window.end AS window_end")
         )
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.hours.commit_once(batch, batch_id):
-            # A repeated batch must still be computed, or Spark would not save its state.
-            batch.write.format("noop").mode("append").save()
-
-    def read(self) -> DataFrame:
-        return self.hours.read()
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("warehouse_id", "window_start", "window_end").agg(
+            *named(pickups="sum(pickups)", first_pickup="min(first_pickup)", last_pickup="max(last_pickup)")
+        )
 
 
-class DriverShifts(TableStream):
+class DriverShifts(PickupStream):
     """Merges new pickups into the stored shifts of their drivers; a late pickup can unite two shifts.
 
     Pickups within one stretch of the clock as long as the allowed gap always share a shift, so they
     are summed first. That leaves at most six rows per driver and day, however busy the driver is.
     """
 
+    owner = "driver_id"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.shifts = self.table("driver_shifts", _SHIFTS_SCHEMA, "driver_id")
+        schema = "driver_id string, shift_start timestamp_ntz, shift_end timestamp_ntz, pickups bigint"
+        self.summary = self.table("driver_shifts", schema, "driver_id")
 
-    def prepare(self, records: DataFrame) -> DataFrame:
-        return distinct_pickups(records, "driver_id")
-
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        stretches = batch.groupBy("driver_id", *named(stretch=f"floor({epoch_seconds('pickup_time')} / {MAX_GAP_SECONDS})"))
-        summed = stretches.agg(*named(shift_start="min(pickup_time)", shift_end="max(pickup_time)", pickups="count(*)"))
-        # A batch with state must be computed exactly once, and it is read twice below.
-        spool = f"{self.folder}/last_batch"
-        files.overwrite(summed.drop("stretch"), spool)
-        arrived = self.spark.read.schema(_SHIFTS_SCHEMA).parquet(spool)
-        known = self.shifts.read(before=batch_id, keys=arrived.select("driver_id"))
-        self.shifts.commit_once(united(known.unionByName(arrived)), batch_id)
+    def summarize(self, pickups: DataFrame) -> DataFrame:
+        return (
+            pickups.groupBy("driver_id", F.window("pickup_time", f"{MAX_GAP_SECONDS} seconds"))
+            .agg(*named(shift_start="min(pickup_time)", shift_end="max(pickup_time)", pickups="count(*)"))
+            .drop("window")
+        )
 
-    def read(self) -> DataFrame:
-        return self.shifts.read()
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return united(rows)
 
 
 def united(pieces: DataFrame) -> DataFrame:
