@@ -26,7 +26,8 @@ _ORDERS_AND_REVENUE = {"deliveries": "count(*)", "revenue": money("sum(total_del
 def lifetime_totals(star: Star) -> DataFrame:
     """Each customer's deliveries and spending over all versions, and the part that lies on expired ones."""
     by_version = star.facts.groupBy("customer_key").agg(
-        *named(orders="count(*)", spent="sum(total_delivery_cost)", first="min(delivery_time)", last="max(delivery_time)")
+        *named(orders="count(*)", spent="sum(total_delivery_cost)"),
+        *named(first="min(delivery_time)", last="max(delivery_time)"),
     )
     return (
         star.dimensions[CUSTOMERS]
@@ -108,7 +109,8 @@ def level_moves(snapshots: DataFrame) -> DataFrame:
 def province_leaders(deliveries: DataFrame, customers: DataFrame, count: int = 10) -> DataFrame:
     """The customers with the most revenue in each province, with their share of all the province's revenue."""
     located = customers.where("province IS NOT NULL").select("customer_id", "customer_name", "province")
-    earned = materialized(deliveries.groupBy("customer_id").agg(*named(**_ORDERS_AND_REVENUE)).join(located, "customer_id"))
+    by_customer = deliveries.groupBy("customer_id").agg(*named(**_ORDERS_AND_REVENUE))
+    earned = materialized(by_customer.join(located, "customer_id"))
     totals = earned.groupBy("province").agg(*named(province_revenue="sum(revenue)"))
     leaders = top_per_key(earned, ["province"], ["revenue DESC", "customer_id"], count, "position")
     return leaders.join(totals, "province").selectExpr(

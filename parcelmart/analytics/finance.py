@@ -1,4 +1,4 @@
-"""Reports on money: growth, market share and unpaid charges."""
+"""Reports on money: growth, market share, fiscal periods and unpaid charges."""
 
 from __future__ import annotations
 
@@ -6,20 +6,28 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelmart.functions.arithmetic import money, percentage
+from parcelmart.functions.arithmetic import money, percentage, ratio
 from parcelmart.functions.columns import all_present, named
-from parcelmart.functions.times import date_literal
+from parcelmart.functions.times import date_literal, is_weekend
 from parcelmart.model.entities import CUSTOMERS, DELIVERIES, ROUTES
 from parcelmart.model.marts import DEFAULT_REPORT_DATE, FINANCIAL_MART
 from parcelmart.operators.lookup import lookup
-from parcelmart.plans.marts import financial_analytics
+from parcelmart.plans.dimensions import with_company_calendar
+from parcelmart.plans.marts import FACT_COLUMNS, financial_analytics, measures
 from parcelmart.plans.replay import replay
 from parcelmart.plans.staging import latest
 from parcelmart.sources.extracts import Extracts
 from parcelmart.storage.scratch import materialized
 
 # The measure that each growth column is about.
-GROWTH = {"revenue_growth_pct": "total_revenue", "volume_growth_pct": "total_deliveries", "cost_growth_pct": "total_cost"}
+GROWTH = {
+    "revenue_growth_pct": "total_revenue",
+    "volume_growth_pct": "total_deliveries",
+    "cost_growth_pct": "total_cost",
+}
+
+# The month in which the fiscal year begins, unless the caller names another.
+DEFAULT_FISCAL_START = 7
 
 # The bands of an unpaid charge's age in days.
 AGE_BANDS = {
@@ -64,12 +72,39 @@ def aged_receivables(deliveries: DataFrame, customers: DataFrame, report_date: d
     )
 
 
+def revenue_by_fiscal_quarter(facts: DataFrame, holidays: DataFrame, start_month: int) -> DataFrame:
+    """Deliveries and revenue per fiscal quarter and kind of day. `days` counts the dates with deliveries."""
+    by_date = facts.groupBy(*named(full_date="to_date(delivery_time)"))
+    daily = by_date.agg(*measures("total_deliveries", "total_revenue"))
+    kind = f"CASE WHEN is_holiday THEN 'HOLIDAY' WHEN {is_weekend('full_date')} THEN 'WEEKEND' ELSE 'WORKDAY' END"
+    return (
+        with_company_calendar(daily, holidays, start_month)
+        .groupBy("fiscal_year", "fiscal_quarter", *named(day_kind=kind))
+        .agg(*named(days="count(*)", deliveries="sum(total_deliveries)", revenue=money("sum(total_revenue)")))
+        .selectExpr("*", f"{money(ratio('revenue', 'days'))} AS revenue_per_day")
+    )
+
+
 def financial_growth_and_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """The month-on-month growth and market share that the financial mart declares but leaves empty."""
     financials = financial_analytics(replay(Extracts(spark, source_dir), CUSTOMERS, ROUTES))
     return growth_and_share(materialized(financials.select(*FINANCIAL_MART.primary_key, *GROWTH.values())))
 
 
+def financial_whole_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The financial mart's main figures with all facts under today's labels, so that past months do not shrink."""
+    star = replay(Extracts(spark, source_dir), CUSTOMERS, ROUTES).on_current_versions(CUSTOMERS, ROUTES)
+    return financial_analytics(star.materialized("delivery_id", *FACT_COLUMNS)).select(
+        *FINANCIAL_MART.primary_key, "total_deliveries", "customer_count", "total_revenue", "total_cost", "gross_profit"
+    )
+
+
+def fiscal_quarter_revenue(spark: SparkSession, source_dir: str, start_month: int = DEFAULT_FISCAL_START) -> DataFrame:
+    """What workdays, weekends and holidays earn in each fiscal quarter."""
+    extracts = Extracts(spark, source_dir)
+    return revenue_by_fiscal_quarter(replay(extracts).facts, extracts.holidays(), start_month)
+
+
 def receivables_aging(spark: SparkSession, source_dir: str, report_date: date = DEFAULT_REPORT_DATE) -> DataFrame:
     """What each customer still owes according to the latest delivery records, by age."""
     extracts = Extracts(spark, source_dir)

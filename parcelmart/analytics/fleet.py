@@ -26,6 +26,8 @@ from parcelmart.storage.scratch import materialized
 # The breaches that consist in a passed date, and that date.
 DEADLINES = {"LICENSE": "license_expiry", "INSURANCE": "insurance_expiry", "SERVICE": "next_service_date"}
 
+FUEL_MEASURES = ("distance_km", "fuel_used_liters")
+
 # Distances and fuel quantities from here on are entry errors, not measurements.
 IMPLAUSIBLE_MEASURE = 100_000_000
 
@@ -52,7 +54,8 @@ def utilization(star: Star, report_date: date) -> DataFrame:
     The facts of all its versions count.
     """
     resource = ["resource_type", "resource_identifier"]
-    closing = epoch_seconds(f"CAST({date_literal(report_date + timedelta(days=1))} AS timestamp_ntz)")
+    day_after = date_literal(report_date + timedelta(days=1))
+    closing = epoch_seconds(f"CAST({day_after} AS timestamp_ntz)")
     trips = star.facts_with({entity: [entity.id] for entity in RESOURCES}).selectExpr(
         "stack(2, 'DRIVER', driver_id, 'VEHICLE', vehicle_id) AS (resource_type, resource_identifier)",
         f"{epoch_seconds('departure_time')} AS start",
@@ -71,7 +74,7 @@ def utilization(star: Star, report_date: date) -> DataFrame:
             f"least(listed_on, date_from_unix_date(int(floor(first_moment / {SECONDS_PER_DAY})))) AS available_from",
             "coalesce(seconds, 0) AS seconds",
         )
-        .selectExpr("*", f"24L * greatest(datediff({date_literal(report_date)}, available_from) + 1, 0) AS available_hours")
+        .selectExpr("*", f"24L * greatest(datediff({day_after}, available_from), 0) AS available_hours")
         .selectExpr(
             "* EXCEPT (seconds)",
             f"CAST({ratio('seconds', '3600')} AS decimal(15,2)) AS working_hours",
@@ -105,7 +108,7 @@ def breaches(star: Star) -> DataFrame:
             PACKAGES: ["weight_kg"],
         }
     )
-    excesses = [f"'{breach}', datediff(to_date(delivery_time), {deadline}), NULL" for breach, deadline in DEADLINES.items()]
+    excesses = [f"'{breach}', datediff(to_date(delivery_time), {due}), NULL" for breach, due in DEADLINES.items()]
     excesses.append("'OVERLOAD', NULL, CAST(weight_kg - capacity_kg AS decimal(15,2))")
     return (
         facts.selectExpr("*", f"stack({len(excesses)}, {', '.join(excesses)}) AS (breach, days_over, kg_over)")
@@ -130,7 +133,7 @@ def double_bookings(deliveries: DataFrame) -> DataFrame:
 
 def excessive_fuel_use(deliveries: DataFrame, factor: float = 2.0) -> DataFrame:
     """The deliveries that used more than `factor` times their vehicle's median fuel per kilometer."""
-    plausible = [f"{measure} > 0 AND {measure} < {IMPLAUSIBLE_MEASURE}" for measure in ("distance_km", "fuel_used_liters")]
+    plausible = [f"{measure} > 0 AND {measure} < {IMPLAUSIBLE_MEASURE}" for measure in FUEL_MEASURES]
     measured = materialized(
         deliveries.where(" AND ".join(["vehicle_id IS NOT NULL", *plausible])).selectExpr(
             "delivery_id", "vehicle_id", "double(fuel_used_liters) / double(distance_km) AS liters_per_km"
@@ -138,9 +141,8 @@ def excessive_fuel_use(deliveries: DataFrame, factor: float = 2.0) -> DataFrame:
     )
     medians = materialized(exact_medians(measured, "vehicle_id", "liters_per_km"))
     excessive = f"liters_per_km > {factor} * median"
-    return lookup(measured, medians, ["vehicle_id"], how="inner", where=excessive, spread_by=["delivery_id"]).selectExpr(
-        *measured.columns, "median AS median_liters_per_km", "size AS measured_deliveries"
-    )
+    outliers = lookup(measured, medians, ["vehicle_id"], how="inner", where=excessive, spread_by=["delivery_id"])
+    return outliers.selectExpr(*measured.columns, "median AS median_liters_per_km", "size AS measured_deliveries")
 
 
 def resource_rank_and_hours(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -152,7 +154,9 @@ def resource_rank_and_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     return ranked(materialized(resources))
 
 
-def resource_utilization_rate(spark: SparkSession, source_dir: str, report_date: date = DEFAULT_REPORT_DATE) -> DataFrame:
+def resource_utilization_rate(
+    spark: SparkSession, source_dir: str, report_date: date = DEFAULT_REPORT_DATE
+) -> DataFrame:
     """The utilization rate that the resource mart declares but leaves empty."""
     return utilization(replay(Extracts(spark, source_dir), DRIVERS, VEHICLES), report_date)
 
@@ -174,4 +178,4 @@ def driver_double_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fuel_use_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The deliveries that used more than twice their vehicle's usual fuel per kilometer, by unrounded measures."""
-    return excessive_fuel_use(latest(Extracts(spark, source_dir), DELIVERIES, as_given=("distance_km", "fuel_used_liters")))
+    return excessive_fuel_use(latest(Extracts(spark, source_dir), DELIVERIES, as_given=FUEL_MEASURES))

@@ -63,8 +63,9 @@ def waiting_peaks(deliveries: DataFrame, warehouses: DataFrame) -> DataFrame:
             "warehouse_id", "pickup_time", "if(departure_time > pickup_time, departure_time, NULL) AS waits_until"
         )
     )
-    arrives_and_leaves = f"""stack(2, {epoch_seconds("pickup_time")}, int(waits_until IS NOT NULL), 0, to_date(pickup_time),
-                                      {epoch_seconds("waits_until")}, 0, 1, NULL) AS (moment, opens, closes, pickup_date)"""
+    arrives = f"{epoch_seconds('pickup_time')}, int(waits_until IS NOT NULL), 0, to_date(pickup_time)"
+    leaves = f"{epoch_seconds('waits_until')}, 0, 1, NULL"
+    arrives_and_leaves = f"stack(2, {arrives}, {leaves}) AS (moment, opens, closes, pickup_date)"
     events = picked_up.selectExpr("warehouse_id", arrives_and_leaves).where("moment IS NOT NULL")
     return (
         sweep(events, ["warehouse_id"], pickups="count(pickup_date)", pickup_date="max(pickup_date)")

@@ -49,6 +49,7 @@ def active_counts(sketches: DataFrame) -> DataFrame:
 def duration_percentiles(deliveries: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Per route and month, the exact range and estimated percentiles of the minutes from departure to delivery."""
     fractions = ", ".join(f"{percent / 100}d" for percent in percents)
+    columns = [f"estimates[{place}] AS p{percent}_min" for place, percent in enumerate(percents)]
     return (
         deliveries.where(all_present("route_id", "departure_time", "delivery_time"))
         .selectExpr("*", f"{minutes_between('departure_time', 'delivery_time')} AS minutes")
@@ -61,7 +62,7 @@ def duration_percentiles(deliveries: DataFrame, percents: Sequence[int] = (50, 9
                 estimates=f"percentile_approx(minutes, array({fractions}), {PERCENTILE_ACCURACY})",
             )
         )
-        .selectExpr("* EXCEPT (estimates)", *(f"estimates[{i}] AS p{percent}_min" for i, percent in enumerate(percents)))
+        .selectExpr("* EXCEPT (estimates)", *columns)
     )
 
 

@@ -12,9 +12,14 @@ from pathlib import Path
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def sql_files(*more_folders: Path) -> dict[str, Path]:
+    """The files of all statements, by name."""
+    return {path.stem: path for folder in (Path(__file__).parent, *more_folders) for path in folder.rglob("*.sql")}
+
+
 def sql_definition(name: str, *more_folders: Path) -> str:
     """The named statement, self-contained: what it uses is put before it as common table expressions."""
-    paths = {path.stem: path for folder in (Path(__file__).parent, *more_folders) for path in folder.rglob("*.sql")}
+    paths = sql_files(*more_folders)
     texts: dict[str, str] = {}
 
     def include(part: str) -> None:

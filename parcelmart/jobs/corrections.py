@@ -42,7 +42,8 @@ def upsert_day(table: Table, deliveries: DataFrame) -> int:
     A day never overrides what a later one stored, so applying any day again changes nothing.
     """
     changes = new_or_changed(deliveries, table.read(), "delivery_id", CORRECTABLE)
-    rows = changes.where("stored IS NULL OR extract_date >= coalesce(stored.updated_on, stored.inserted_on)").selectExpr(
+    in_time = "stored IS NULL OR extract_date >= coalesce(stored.updated_on, stored.inserted_on)"
+    rows = changes.where(in_time).selectExpr(
         "delivery_id",
         *CORRECTABLE,
         "coalesce(stored.inserted_on, extract_date) AS inserted_on",
@@ -86,7 +87,8 @@ class Roster:
                          WHEN NOT stored.is_current THEN 'RETURNED'
                          WHEN {differs(entity.tracked, "stored")} THEN 'CHANGED' END"""
         # A change closes one version and opens another, unless it corrects a version of the same day.
-        outcomes = f"if(event = 'CHANGED' AND stored.effective_date < {day}, array(false, true), array(event <> 'DELETED'))"
+        does_both = f"event = 'CHANGED' AND stored.effective_date < {day}"
+        outcomes = f"if({does_both}, array(false, true), array(event <> 'DELETED'))"
         rows = (
             with_stored(snapshot, newest, entity.id, "full")
             .selectExpr("*", f"{event} AS event")

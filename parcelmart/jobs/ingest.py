@@ -20,11 +20,15 @@ log = logging.getLogger(__name__)
 
 
 def raw_folder(spark: SparkSession, raw_dir: str, entity: Entity) -> DailyFolder:
-    order = "row_id bigint, position int" if entity.nested else "row_id bigint"
-    schema = f"{order}, {entity.source_schema}, ingestion_timestamp timestamp, source_system string, ingestion_date date"
+    schema = f"{entity.record_schema}, ingestion_timestamp timestamp, source_system string, ingestion_date date"
     return DailyFolder(spark, f"{raw_dir}/{entity.name}", schema, "ingestion_date")
 
 
+def raw_records(spark: SparkSession, raw_dir: str, entity: Entity, day: date | None = None) -> DataFrame:
+    """The landed records of one run day or of all, as staging takes them."""
+    return raw_folder(spark, raw_dir, entity).read(day).withColumnRenamed("ingestion_date", "extract_date")
+
+
 def as_raw(records: DataFrame, entity: Entity) -> DataFrame:
     """Source records with when, from where and for which run day they were ingested."""
     return records.selectExpr(

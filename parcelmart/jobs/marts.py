@@ -39,7 +39,7 @@ MART_DIMENSIONS = (CUSTOMERS, DRIVERS, VEHICLES, ROUTES)
 
 
 class Recipe(NamedTuple):
-    """How a mart is built, whose surrogate `keys` it reads from the facts, and which dimensions it cannot do without."""
+    """How a mart is built, whose surrogate `keys` it reads from the facts, and which dimensions it needs."""
 
     build: Callable[[Star, date], DataFrame]
     keys: tuple[Entity, ...]

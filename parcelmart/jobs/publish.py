@@ -39,13 +39,14 @@ def configured_sink(spark: SparkSession, layer: str, outbox: str) -> Sink:
 def publish(spark: SparkSession, locations: Locations, layers: Sequence[str] = LAYERS) -> DataFrame:
     """Publish stored layers to their configured targets, and report the rows per table."""
     staging, marts = StagingArea(spark, locations.staging), Marts(spark, locations.marts)
+    warehouse = Warehouse(spark, locations.warehouse)
     sinks = {layer: configured_sink(spark, layer, locations.outbox) for layer in layers}
 
     def send(layer: str) -> dict[TableSpec, Published]:
         if layer == "staging":
             return sinks[layer].replace({STAGING_TABLES[entity]: staging.read(entity) for entity in ENTITIES})
         if layer == "warehouse":
-            return sinks[layer].catch_up({part.spec: part.table for part in Warehouse(spark, locations.warehouse).parts})
+            return sinks[layer].catch_up({part.spec: part.table for part in warehouse.parts})
         return sinks[layer].replace({mart: marts.read(mart) for mart in MART_TABLES})
 
     report = [

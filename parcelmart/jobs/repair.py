@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelmart.functions.columns import union_all
 from parcelmart.functions.times import date_literal
 from parcelmart.jobs.dimensions import Dimension
+from parcelmart.jobs.ingest import raw_folder, raw_records
+from parcelmart.jobs.warehouse import Warehouse
 from parcelmart.model.entities import Entity
 from parcelmart.operators.numbering import number_rows
 from parcelmart.plans.dimensions import as_dimension_rows, history
+from parcelmart.plans.staging import clean
 from parcelmart.storage.scratch import measured
 
 
@@ -43,6 +47,18 @@ def repair_history(dimension: Dimension, snapshots: DataFrame, late_day: date) -
     )
 
 
+def repair_from_raw(spark: SparkSession, raw_dir: str, warehouse_dir: str, entity: Entity, late_day: date) -> DataFrame:
+    """`repair_history` for a late extract that has been ingested. The raw zone must still hold the days after it."""
+    warehouse, raw = Warehouse(spark, warehouse_dir), raw_folder(spark, raw_dir, entity)
+    dimension = warehouse.dimensions[entity]
+    version_days = dimension.table.changes().select("effective_date").distinct().collect()
+    needed = {late_day} | {day for (day,) in version_days if day > late_day}
+    if gone := needed - set(raw.days()):
+        raise FileNotFoundError(f"{raw.path} lacks {', '.join(map(str, sorted(gone)))}")
+    merged = F.col("extract_date").isin([*needed, *warehouse.summaries.days()])
+    return repair_history(dimension, clean(raw_records(spark, raw_dir, entity).where(merged), entity), late_day)
+
+
 def _compare(stored: DataFrame, snapshots: DataFrame, entity: Entity, late_day: date) -> DataFrame:
     """Each version as it is stored (`old`) and as it should be (`new`)."""
     day = date_literal(late_day)
@@ -55,7 +71,8 @@ def _compare(stored: DataFrame, snapshots: DataFrame, entity: Entity, late_day:
                      WHEN new IS NULL THEN 'REMOVED'
                      WHEN old.expiry_date <> new.expiry_date THEN 'REDATED'
                      ELSE 'KEPT' END"""
-    return stored.selectExpr(*version, "struct(*) AS old").join(new, version, "full").selectExpr("*", f"{action} AS action")
+    old = stored.selectExpr(*version, "struct(*) AS old")
+    return old.join(new, version, "full").selectExpr("*", f"{action} AS action")
 
 
 def _repaired_versions(compared: DataFrame, entity: Entity, highest_key: int) -> DataFrame:

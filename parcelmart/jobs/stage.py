@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from parcelmart.functions.arithmetic import percentage
 from parcelmart.functions.columns import named, union_all
-from parcelmart.jobs.ingest import ingest_history, raw_folder
+from parcelmart.jobs.ingest import ingest_history, raw_records
 from parcelmart.model.entities import ENTITIES, Entity
 from parcelmart.model.warehouse import STAGING_TABLES
 from parcelmart.plans.staging import clean, has_id, staged
@@ -54,18 +54,15 @@ class StagingArea:
 
     def _table(self, entity: Entity) -> DailyFolder:
         spec = STAGING_TABLES[entity]
-        return DailyFolder(self.spark, f"{self.folder}/{spec.name}", f"extract_date date, {spec.schema}", "extract_date")
+        schema = f"extract_date date, {spec.schema}"
+        return DailyFolder(self.spark, f"{self.folder}/{spec.name}", schema, "extract_date")
 
 
 def stage_day(spark: SparkSession, raw_dir: str, staging_dir: str, run_day: date) -> dict[str, int]:
     """Replace all staging tables with one raw day, store that day's quality report, and return the tables' sizes."""
     staging = StagingArea(spark, staging_dir)
-
-    def raw_records(entity: Entity) -> DataFrame:
-        return raw_folder(spark, raw_dir, entity).read(run_day).withColumnRenamed("ingestion_date", "extract_date")
-
     files.require(spark, raw_dir)
-    raw = concurrently(spark, raw_records, ENTITIES)
+    raw = concurrently(spark, lambda entity: raw_records(spark, raw_dir, entity, run_day), ENTITIES)
     sizes = concurrently(spark, lambda entity: staging.replace(entity, clean(raw[entity], entity)), ENTITIES)
     staging.quality_reports.replace_days(quality_report(raw, sizes), [run_day])
     return {STAGING_TABLES[entity].name: size for entity, size in sizes.items()}

@@ -71,7 +71,8 @@ def forecast(volumes: DataFrame) -> DataFrame:
         shaped.where("age < 0")
         .join(levels, "region")
         .selectExpr(
-            "region", "day AS forecast_date", "pickups AS actual_pickups", "level * shape AS predicted_pickups", "baseline_pickups"
+            *("region", "day AS forecast_date", "pickups AS actual_pickups"),
+            *("level * shape AS predicted_pickups", "baseline_pickups"),
         )
     )
 

@@ -21,12 +21,13 @@ from parcelmart.storage.scratch import materialized, work_folder
 # The day as of which customers are judged, unless the caller names another.
 DEFAULT_CUTOFF = date(2025, 3, 31)
 
+_SILENCE = "datediff(cutoff, last_order_date)"
 FEATURES = {
-    "log_silence": "ln(1 + datediff(cutoff, last_order_date))",
+    "log_silence": f"ln(1 + {_SILENCE})",
     "log_order_rate": "ln(orders / (datediff(cutoff, first_order_date) + 30))",
     "log_last_month": "ln(1 + last_month)",
     "log_last_quarter": "ln(1 + last_quarter)",
-    "log_missed_orders": "ln(1 + orders * datediff(cutoff, last_order_date) / (datediff(last_order_date, first_order_date) + 30))",
+    "log_missed_orders": f"ln(1 + orders * {_SILENCE} / (datediff(last_order_date, first_order_date) + 30))",
 }
 
 

@@ -63,7 +63,8 @@ def segmented(profiles: DataFrame, store: ModelStore, count: int = 4) -> DataFra
     if size["rows"] > 1:
 
         def fit(seed: int):
-            return KMeans(k=count, seed=seed, weightCol="customers", tol=0.01).fit(_as_features(cells))
+            # The default solver fails if there are fewer different points than segments.
+            return KMeans(k=count, seed=seed, weightCol="customers", tol=0.01, solver="row").fit(_as_features(cells))
 
         best = min(concurrently(store.spark, fit, SEEDS).values(), key=lambda model: model.summary.trainingCost)
         assigned = best.transform(_as_features(points)).withColumnRenamed("prediction", "segment")

@@ -35,20 +35,24 @@ NUMBERS = {
 TRAITS = {"route": "route_id", "hour": "hour(pickup_time)", "road": "road_type", "traffic": "traffic_level"}
 
 
-def trip_features(deliveries: DataFrame, routes: DataFrame, drivers: DataFrame, census: DataFrame | None = None) -> DataFrame:
+def trip_features(
+    deliveries: DataFrame, routes: DataFrame, drivers: DataFrame, census: DataFrame | None = None
+) -> DataFrame:
     """Picked-up deliveries with their features and, where known, their outcomes `actual_min` and `is_late`."""
     census = deliveries if census is None else census
     routes = routes.selectExpr("route_id", "distance_km AS route_km", "average_time_min", "road_type", "traffic_level")
+    drivers = drivers.select("driver_id", "rating")
+    seconds = seconds_between("departure_time", "delivery_time")
     trips = deliveries.where("pickup_time IS NOT NULL")
     trips = lookup(trips, routes, ["route_id"], spread_by=["delivery_id"], census=census)
-    trips = lookup(trips, drivers.select("driver_id", "rating"), ["driver_id"], spread_by=["delivery_id"], census=census)
+    trips = lookup(trips, drivers, ["driver_id"], spread_by=["delivery_id"], census=census)
     traits = [f"concat_ws('=', '{name}', string({value}))" for name, value in TRAITS.items()]
     traits += [f"if({value} IS NULL, 'no {name}', NULL)" for name, value in NUMBERS.items()]
     return trips.select(
         "delivery_id",
         "pickup_time",
         *named(
-            actual_min=f"if(delivery_time > departure_time, {seconds_between('departure_time', 'delivery_time')} / 60, NULL)",
+            actual_min=f"if(delivery_time > departure_time, {seconds} / 60, NULL)",
             is_late="NOT on_time_flag",
             traits=f"array_compact(array({', '.join(traits)}))",
             **{name: f"coalesce({value}, 0)" for name, value in NUMBERS.items()},

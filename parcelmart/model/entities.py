@@ -68,6 +68,11 @@ class Entity:
         """The columns that tell which of two records was read first."""
         return ["row_id", "position"] if self.nested else ["row_id"]
 
+    @property
+    def record_schema(self) -> str:
+        """A source record with its read order."""
+        return f"row_id bigint, {'position int, ' if self.nested else ''}{self.source_schema}"
+
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 

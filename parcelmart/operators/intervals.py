@@ -8,7 +8,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from parcelmart.functions.columns import named
 from parcelmart.functions.times import SECONDS_PER_DAY
@@ -51,7 +50,7 @@ def conflicts(intervals: DataFrame, id_column: str, group: str, side: str) -> Da
     intervals that all overlap, the work is n log n, not n squared.
     """
     conflicting, seen = measured(
-        _count_conflicts(intervals, id_column, group, side), widest=F.expr("coalesce(max(end_slot - start_slot), 1)")
+        _count_conflicts(intervals, id_column, group, side), widest="coalesce(max(end_slot - start_slot), 1)"
     )
     return _add_first_conflict(conflicting, id_column, group, side, seen["widest"].bit_length())
 

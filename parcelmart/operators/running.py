@@ -20,11 +20,12 @@ def running_totals(steps: DataFrame, by: Sequence[str], order: str, bucket: str,
     group = ", ".join(by)
     earlier_buckets = f"PARTITION BY {group} ORDER BY _bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     same_bucket = f"PARTITION BY {group}, _bucket ORDER BY {order} ROWS UNBOUNDED PRECEDING"
+    before = [f"coalesce(sum({name}) OVER ({earlier_buckets}), 0) AS _{name}" for name in totals]
     bucketed = steps.selectExpr("*", f"{bucket} AS _bucket")
     carried = (
         bucketed.groupBy(*by, "_bucket")
         .agg(*named(**{name: f"sum({column})" for name, column in totals.items()}))
-        .selectExpr(*by, "_bucket", *(f"coalesce(sum({name}) OVER ({earlier_buckets}), 0) AS _{name}" for name in totals))
+        .selectExpr(*by, "_bucket", *before)
     )
     return bucketed.join(carried, [*by, "_bucket"]).selectExpr(
         *steps.columns, *(f"_{name} + sum({column}) OVER ({same_bucket}) AS {name}" for name, column in totals.items())

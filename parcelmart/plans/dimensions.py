@@ -79,6 +79,25 @@ def as_date_rows(dates: DataFrame) -> DataFrame:
     )
 
 
+def with_company_calendar(dates: DataFrame, holidays: DataFrame, fiscal_start_month: int) -> DataFrame:
+    """Fill in the holiday flag and the fiscal periods, for which the date dimension only stores defaults.
+
+    A fiscal year is named after the calendar year in which it ends.
+    """
+    shifted = f"add_months(full_date, {(13 - fiscal_start_month) % 12})"
+    listed = holidays.selectExpr("holiday_date AS full_date", "true AS listed").distinct()
+    return (
+        dates.drop("is_holiday", "fiscal_year", "fiscal_quarter")
+        .join(listed, "full_date", "left")
+        .selectExpr(
+            "* EXCEPT (listed)",
+            "listed IS NOT NULL AS is_holiday",
+            f"year({shifted}) AS fiscal_year",
+            f"quarter({shifted}) AS fiscal_quarter",
+        )
+    )
+
+
 def detect_changes(snapshots: DataFrame, entity: Entity, days: DataFrame) -> DataFrame:
     """Per run day and id known by then: NEW, CHANGED (with the attributes), SAME or MISSING.
 

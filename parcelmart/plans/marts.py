@@ -164,7 +164,9 @@ def delivery_performance(star: Star) -> DataFrame:
 def current_resources(star: Star) -> DataFrame:
     """The current drivers and vehicles in one list."""
     return union_all(
-        star.current(entity).select("status", *named(resource_key=entity.key, resource_identifier=entity.id, **described))
+        star.current(entity).select(
+            "status", *named(resource_key=entity.key, resource_identifier=entity.id, **described)
+        )
         for entity, described in RESOURCES.items()
     )
 

@@ -11,9 +11,9 @@ from parcelmart.sources.extracts import LAYOUTS, Extracts
 from parcelmart.sources.json_documents import (
     RESPONSE_SCHEMA,
     is_complete_object,
-    object_elements,
     parse,
     parse_document,
+    response_elements,
 )
 from parcelmart.storage.daily import DailyFolder
 from parcelmart.storage.scratch import materialized, work_folder
@@ -63,7 +63,8 @@ def field_usage(responses: DataFrame) -> DataFrame:
         NOT array_contains(slice(map_keys(fields), place + 2, size(fields)), field.key))"""
     nameless = "named_struct('key', string(NULL), 'value', string(NULL))"
     counted = (
-        object_elements(responses)
+        response_elements(responses)
+        .where("element IS NOT NULL")
         .selectExpr("extract_date", f"{parse('element', 'map<string,string>')} AS fields")
         .selectExpr("extract_date", f"inline(array_append({last_of_each_name}, {nameless})) AS (field_name, value)")
         .groupBy("extract_date", "field_name")

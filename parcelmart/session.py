@@ -20,6 +20,8 @@ SETTINGS = {
     # With thousands of partitions, Spark only sees a skewed shuffle block if it records its true size.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark 4.1.2 can skip a shuffle that it needs after a union of equally partitioned inputs, which splits groups.
+    "spark.sql.unionOutputPartitioning": "false",
     # The streams remember every pickup, which is more than fits on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -16,20 +16,11 @@ from parcelmart.model.spec import TableSpec
 from parcelmart.session import concurrently
 from parcelmart.sinks.base import Published, screened
 from parcelmart.sources.dialects import DIALECTS
-from parcelmart.sources.drop_folder import CSV_DIALECT
 from parcelmart.storage import files
 from parcelmart.storage.table import Table
 
 SCRIPT_NAME = "load.sql"
 
-# Null is an empty field and empty text is "". With this line end, a field with either of its characters is quoted.
-_COPY_FORMAT = {
-    **CSV_DIALECT,
-    "lineSep": "\r\n",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-}
-
 
 @dataclass(frozen=True)
 class BulkFileSink:
@@ -41,7 +32,7 @@ class BulkFileSink:
     def replace(self, tables: Mapping[TableSpec, DataFrame]) -> dict[TableSpec, Published]:
         def export(spec: TableSpec) -> Published:
             accepted, counts = screened(tables[spec], spec, tables, f"{self.held_back_dir}/{spec.name}")
-            accepted.write.mode("overwrite").options(**_COPY_FORMAT).csv(f"{self.folder}/{spec.name}")
+            accepted.selectExpr(_csv_line(spec)).write.mode("overwrite").text(f"{self.folder}/{spec.name}")
             return counts
 
         exported = concurrently(self.spark, export, tables)
@@ -57,6 +48,13 @@ class BulkFileSink:
         lines += [f"{statement};" for spec in tables for statement in DIALECTS["postgresql"].create(spec)]
         lines += [f"DELETE FROM {spec.name};" for spec in reversed(tables)]
         for spec in tables:
-            parts = sorted(path.rpartition("/")[2] for path in files.find(self.spark, self.folder, f"{spec.name}/*.csv"))
-            lines += [f"\\copy {spec.name} FROM '{spec.name}/{part}' WITH (FORMAT csv, HEADER true)" for part in parts]
+            for path in sorted(files.find(self.spark, self.folder, f"{spec.name}/part-*")):
+                part = f"{spec.name}/{path.rpartition('/')[2]}"
+                lines.append(f"\\copy {spec.name} FROM '{part}' WITH (FORMAT csv)")
         return "\n".join([*lines, "COMMIT;", ""])
+
+
+def _csv_line(spec: TableSpec) -> str:
+    """A row as COPY wants it: null is an empty field and all else is quoted. Spark's CSV writer cannot do both."""
+    values = [f"""coalesce('"' || replace(string({column}), '"', '""') || '"', '')""" for column in spec.columns]
+    return f"concat_ws(',', {', '.join(values)})"

@@ -30,8 +30,8 @@ class Database:
     @classmethod
     def configured(cls, spark: SparkSession, name: str, url: str | None = None) -> Database | None:
         """The database that the settings `spark.parcelmart.database.<name>.<option>` describe, if it has a url."""
-        prefix = f"{SETTING_PREFIX}.{name}."
-        options = {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
+        prefix, settings = f"{SETTING_PREFIX}.{name}.", spark.conf.getAll
+        options = {key.removeprefix(prefix): value for key, value in settings.items() if key.startswith(prefix)}
         configured_url = options.pop("url", None)
         return cls(spark, url or configured_url, options) if url or configured_url else None
 
@@ -63,7 +63,8 @@ class Database:
         with self._connection() as connection:
             catalog = connection.getMetaData()
             stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
-            with closing(catalog.getTables(connection.getCatalog(), connection.getSchema(), stored_name, None)) as found:
+            found = catalog.getTables(connection.getCatalog(), connection.getSchema(), stored_name, None)
+            with closing(found):
                 return found.next()
 
     def execute(self, statements: Iterable[str]) -> None:

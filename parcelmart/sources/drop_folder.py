@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelmart.functions.columns import union_all
 from parcelmart.model.entities import CUSTOMERS, DRIVERS, PACKAGES, VEHICLES, Entity
+from parcelmart.session import empty_frame
 from parcelmart.sources.base import as_extract
 from parcelmart.sources.json_documents import PACKAGE_DOCUMENT_SCHEMA, package_records, vehicle_records
 from parcelmart.storage import files
@@ -47,6 +49,8 @@ class DropFolder:
     multiline_csv: bool = True
 
     def records(self, entity: Entity, days: Sequence[date]) -> DataFrame:
+        if not days:
+            return empty_frame(self.spark, f"{entity.record_schema}, extract_date date")
         if len(days) > 1 and DAY_PLACEHOLDER not in self.folder:
             raise ValueError(f"{self.folder} holds a single day's files; put {DAY_PLACEHOLDER} into the path")
         return union_all(self._records_of_day(entity, day) for day in days)
@@ -65,9 +69,13 @@ class DropFolder:
 
     def _read_csv(self, entity: Entity, path: str) -> DataFrame:
         """Declared fields are found by their header names and stay text; no type is guessed."""
-        reader = self.spark.read.options(**CSV_DIALECT, multiLine=self.multiline_csv, enforceSchema=False)
-        header = reader.csv(path).columns or entity.source_columns
+        first = self.spark.read.text(path, lineSep="\n").first()
+        header_line = first.value if first else ",".join(entity.source_columns)
+        [header] = csv.reader([header_line])
         if missing := [name for name in entity.source_columns if name not in header]:
             raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
         schema = ", ".join(f"`{name}` {'bigint' if name == 'row_id' else 'string'}" for name in header)
-        return reader.schema(schema).csv(path)
+        # Left to detect the line end itself, Spark would also rewrite the line breaks inside quoted fields.
+        line_end = "\r\n" if header_line.endswith("\r") else "\n"
+        options = {**CSV_DIALECT, "multiLine": self.multiline_csv, "lineSep": line_end, "enforceSchema": False}
+        return self.spark.read.options(**options).schema(schema).csv(path)

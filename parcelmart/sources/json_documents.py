@@ -34,26 +34,24 @@ def parse_document(text: str, schema: str) -> str:
     return f"CASE WHEN {is_complete_object(text)} THEN {parse(text, schema)} END"
 
 
-def _elements(body: str) -> str:
-    return f"({parse_document(body, RESPONSE_SCHEMA)}).data"
+def response_elements(responses: DataFrame) -> DataFrame:
+    """The `position` and text of every `element` of every readable response; the text is null unless it is an object.
 
-
-def object_elements(responses: DataFrame) -> DataFrame:
-    """The text of every `element` of every readable response that is a JSON object.
-
-    Read as text, an element that is a string holding JSON looks like an object. A second reading, in
-    which no string starts with a brace or an escape, tells them apart.
+    Read as text, an element that is a string holding JSON looks like an object. Where a body could
+    have one, a second reading, in which no string starts with a brace or an escape, tells them apart.
     """
     defused = r"""regexp_replace(body, r'"(?=[{\\])', '"_')"""
-    pairs = f"inline(arrays_zip({_elements('body')}, ({parse(defused, RESPONSE_SCHEMA)}).data)) AS (element, kind)"
-    return responses.selectExpr("row_id", "extract_date", pairs).where("element IS NOT NULL AND kind LIKE '{%'")
+    suspect = r"""contains(body, '"{') OR contains(body, '"\\')"""
+    texts = f"({parse_document('body', RESPONSE_SCHEMA)}).data"
+    second_reading = f"if({suspect}, ({parse(defused, RESPONSE_SCHEMA)}).data, array())"
+    objects = f"zip_with({texts}, {second_reading}, (text, again) -> if(coalesce(again, text) LIKE '{{%', text, NULL))"
+    return responses.selectExpr("row_id", "extract_date", f"posexplode({objects}) AS (position, element)")
 
 
 def vehicle_records(responses: DataFrame) -> DataFrame:
-    elements = responses.selectExpr("row_id", "extract_date", f"posexplode({_elements('body')}) AS (position, element)")
     # `inline` parses an element once; with `.*`, a filter on one field would parse it again.
     record = f"inline(array({parse('element', VEHICLES.source_schema)}))"
-    return elements.selectExpr("row_id", "extract_date", "position", record)
+    return response_elements(responses).selectExpr("row_id", "extract_date", "position", record)
 
 
 def package_records(documents: DataFrame) -> DataFrame:

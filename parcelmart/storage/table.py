@@ -74,12 +74,11 @@ class Table:
         generation, numbers = self._commits()
         return self._write(rows, self._folder(generation, max(numbers, default=-1) + 1))
 
-    def commit_once(self, rows: DataFrame, number: int) -> bool:
-        """Store a change under a number of the caller's, such as a batch id. False if it was stored already."""
+    def commit_once(self, rows: DataFrame, number: int) -> None:
+        """Store a change under a number of the caller's, such as a batch id, unless that is stored already."""
         generation, numbers = self._commits()
-        if is_new := number > max(numbers, default=-1):
+        if number > max(numbers, default=-1):
             self._write(rows, self._folder(generation, number))
-        return is_new
 
     def compact(self, at_commits: int = COMPACT_AT_COMMITS) -> None:
         """If it has that many commits, rewrite the table as a new generation of a single one, which is cheaper to read.

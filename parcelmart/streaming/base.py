@@ -11,7 +11,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from parcelmart.model.entities import DELIVERIES, Entity
 from parcelmart.operators.dedup import first_per_key
+from parcelmart.sources.extracts import Extracts
 from parcelmart.storage.table import Table
 
 
@@ -22,6 +24,7 @@ class TableStream(ABC):
     Spark repeats a batch after a stop, the tables that have it skip it and the others catch up.
     """
 
+    inputs: tuple[Entity, ...] = (DELIVERIES,)
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -31,7 +34,7 @@ class TableStream(ABC):
 
     @abstractmethod
     def prepare(self, *records: DataFrame) -> DataFrame:
-        """The streaming part of the job, from streams of source records."""
+        """The streaming part of the job, from a stream of source records for each of its `inputs`."""
 
     @abstractmethod
     def merge(self, batch: DataFrame, batch_id: int) -> None:
@@ -41,14 +44,15 @@ class TableStream(ABC):
     def read(self) -> DataFrame:
         """The result so far."""
 
-    def start(self, *records: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, extracts: Extracts, interval: str | None = None, **options: str) -> StreamingQuery:
         """Start the job, or resume it where it stopped.
 
         With an `interval` such as "5 minutes" the query keeps running; without, it stops once it has caught up.
+        `options` are those of Spark's file source, such as maxBytesPerTrigger.
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.prepare(*records)
+            self.prepare(*(extracts.stream(entity, **options) for entity in self.inputs))
             .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .outputMode(self.output_mode)
             .trigger(**trigger)
@@ -56,9 +60,9 @@ class TableStream(ABC):
             .start()
         )
 
-    def catch_up(self, *records: DataFrame) -> DataFrame:
+    def catch_up(self, extracts: Extracts, **options: str) -> DataFrame:
         """Process all that has arrived, and return the result."""
-        self.start(*records).awaitTermination()
+        self.start(extracts, **options).awaitTermination()
         return self.read()
 
     def table(self, name: str, schema: str, *key: str) -> Table:

@@ -21,6 +21,8 @@ class CustomerHistory(TableStream):
     after it tell where the old values came back.
     """
 
+    inputs = (CUSTOMERS,)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         record = f"precedence bigint, extract_date date, {schema_of(CUSTOMERS.fields)}"
@@ -41,7 +43,7 @@ class CustomerHistory(TableStream):
 
 def stream_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the customer records into a stored history, and return its versions."""
-    versions = CustomerHistory(spark, work_folder(spark)).catch_up(Extracts(spark, source_dir).stream(CUSTOMERS))
+    versions = CustomerHistory(spark, work_folder(spark)).catch_up(Extracts(spark, source_dir))
     return versions.select(
         *("customer_id", "effective_date", "expiry_date", "is_current"),
         *("customer_name", "email", "province", "customer_type", "loyalty_level", "is_active"),

@@ -55,7 +55,7 @@ class DeliveryLanding(TableStream):
 
 def stream_delivery_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the delivery records into a raw zone and a quarantine, and list what each then holds."""
-    landed = DeliveryLanding(spark, work_folder(spark)).catch_up(Extracts(spark, source_dir).stream(DELIVERIES))
+    landed = DeliveryLanding(spark, work_folder(spark)).catch_up(Extracts(spark, source_dir))
     return landed.select(
         "row_id", "destination", "ingestion_date", "delivery_id", "customer_id", "delivery_time", "total_delivery_cost"
     )

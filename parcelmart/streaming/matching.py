@@ -27,6 +27,8 @@ class PackageMatch(TableStream):
     watermark, nor take a match back when an earlier record turns up.
     """
 
+    inputs = (DELIVERIES, PACKAGES)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         package = "package_id string, package_type string, fragile boolean"
@@ -42,7 +44,8 @@ class PackageMatch(TableStream):
                     "struct(extract_date AS seen, row_id, 0 AS position) AS precedence", "delivery_id", "package_id"
                 ),
                 converted(identified(packages, PACKAGES), PACKAGES).selectExpr(
-                    "struct(extract_date AS seen, row_id, position) AS precedence", "package_id", "package_type", "fragile"
+                    "struct(extract_date AS seen, row_id, position) AS precedence",
+                    *("package_id", "package_type", "fragile"),
                 ),
             ]
         )
@@ -66,11 +69,11 @@ class PackageMatch(TableStream):
 
     def read(self) -> DataFrame:
         return self.matches.read().selectExpr(
-            "delivery_id", "package_id", "precedence.seen AS delivery_seen", "package_seen", "package_type", "fragile", "state"
+            *("delivery_id", "package_id", "precedence.seen AS delivery_seen"),
+            *("package_seen", "package_type", "fragile", "state"),
         )
 
 
 def stream_delivery_package_match(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream deliveries and packages, and return every delivery with its package or what it is waiting for."""
-    extracts = Extracts(spark, source_dir)
-    return PackageMatch(spark, work_folder(spark)).catch_up(extracts.stream(DELIVERIES), extracts.stream(PACKAGES))
+    return PackageMatch(spark, work_folder(spark)).catch_up(Extracts(spark, source_dir))

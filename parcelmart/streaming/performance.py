@@ -27,15 +27,16 @@ DAILY = TableSpec(
     primary_key=("date_value",),
 )
 
+_PRECEDENCE = "struct<age: int, row_id: bigint>"
 _COUNTED = f"struct<date_value: date, status: string, on_time: boolean, revenue: {MONEY}>"
 
 
 class DailyPerformance(TableStream):
-    """Keeps what each delivery counts as. A batch adds its new records to their dates and takes the replaced ones off."""
+    """Keeps what each delivery counts as. A batch adds its records to their dates and takes replaced ones off."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = f"delivery_id string, precedence struct<age: int, row_id: bigint>, counted {_COUNTED}, replaced {_COUNTED}"
+        schema = f"delivery_id string, precedence {_PRECEDENCE}, counted {_COUNTED}, replaced {_COUNTED}"
         self.deliveries = self.table("deliveries", schema, "delivery_id")
         self.daily = self.table(DAILY.name, DAILY.schema, "date_value")
 
@@ -63,7 +64,8 @@ class DailyPerformance(TableStream):
         )
         before = self.daily.read(before=batch_id, keys=differences.select("date_value"))
         sums = named(**{name: f"sum({name})" for name in (*COUNTS, "total_revenue")})
-        self.daily.commit_once(DAILY.conform(before.unionByName(differences).groupBy("date_value").agg(*sums)), batch_id)
+        after = before.unionByName(differences).groupBy("date_value").agg(*sums)
+        self.daily.commit_once(DAILY.conform(after), batch_id)
 
     def read(self) -> DataFrame:
         return self.daily.read().where("total_deliveries > 0")
@@ -71,4 +73,4 @@ class DailyPerformance(TableStream):
 
 def stream_daily_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the delivery records into daily figures, and return them."""
-    return DailyPerformance(spark, work_folder(spark)).catch_up(Extracts(spark, source_dir).stream(DELIVERIES))
+    return DailyPerformance(spark, work_folder(spark)).catch_up(Extracts(spark, source_dir))

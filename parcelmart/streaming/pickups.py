@@ -131,9 +131,9 @@ def united(pieces: DataFrame) -> DataFrame:
 
 def stream_hourly_pickups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the delivery records into pickup counts per warehouse and clock hour, and return them."""
-    return HourlyPickups(spark, work_folder(spark)).catch_up(Extracts(spark, source_dir).stream(DELIVERIES))
+    return HourlyPickups(spark, work_folder(spark)).catch_up(Extracts(spark, source_dir))
 
 
 def stream_driver_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the delivery records into drivers' working shifts, and return them."""
-    return DriverShifts(spark, work_folder(spark)).catch_up(Extracts(spark, source_dir).stream(DELIVERIES))
+    return DriverShifts(spark, work_folder(spark)).catch_up(Extracts(spark, source_dir))
