@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelmart.functions.arithmetic import percentage, ratio
 from parcelmart.functions.columns import all_present, named, union_all
-from parcelmart.functions.times import SECONDS_PER_DAY, date_literal, epoch_seconds
+from parcelmart.functions.times import date_at, date_literal, epoch_seconds
 from parcelmart.model.entities import DELIVERIES, DRIVERS, PACKAGES, VEHICLES
 from parcelmart.model.marts import DEFAULT_REPORT_DATE
 from parcelmart.operators.intervals import conflicts, covered_seconds
@@ -38,12 +38,14 @@ def ranked(resources: DataFrame) -> DataFrame:
     A rank window would put all drivers into one task. Instead, the different scores are counted, and
     a score's rank follows from the running total of the better ones.
     """
-    score = ["resource_type", "total_deliveries", "punctuality"]
-    scored = resources.selectExpr("* EXCEPT (performance_rank)", "coalesce(on_time_percentage, 0) AS punctuality")
-    ranks = running_totals(
-        scored.groupBy(*score).count(), ["resource_type"], "punctuality DESC", "-total_deliveries", reached="count"
-    ).selectExpr(*score, "int(reached - count + 1) AS performance_rank")
-    return lookup(scored, ranks, score, spread_by=["resource_identifier"]).select(resources.columns)
+    # One number that is lower the better the resource is. A percentage has 10,001 possible values.
+    score = "-total_deliveries * 10001 - bigint(round(100 * coalesce(on_time_percentage, 0)))"
+    scored = resources.selectExpr("* EXCEPT (performance_rank)", f"{score} AS score", "1 AS tied")
+    ranks = running_totals(scored, ["resource_type"], "score", 100_000, {"reached": "tied"}).selectExpr(
+        "resource_type", "score", "int(reached - tied + 1) AS performance_rank"
+    )
+    placed = lookup(scored, ranks, ["resource_type", "score"], spread_by=["resource_identifier"])
+    return placed.select(resources.columns)
 
 
 def utilization(star: Star, report_date: date) -> DataFrame:
@@ -71,7 +73,7 @@ def utilization(star: Star, report_date: date) -> DataFrame:
         listed.join(covered_seconds(materialized(trips.where("start < end")), resource), resource, "left")
         .selectExpr(
             *resource,
-            f"least(listed_on, date_from_unix_date(int(floor(first_moment / {SECONDS_PER_DAY})))) AS available_from",
+            f"least(listed_on, {date_at('first_moment')}) AS available_from",
             "coalesce(seconds, 0) AS seconds",
         )
         .selectExpr("*", f"24L * greatest(datediff({day_after}, available_from), 0) AS available_hours")

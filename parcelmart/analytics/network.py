@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelmart.functions.arithmetic import money, share
 from parcelmart.functions.columns import all_present, named
-from parcelmart.functions.times import epoch_seconds, seconds_between
+from parcelmart.functions.times import date_at, epoch_seconds, seconds_between
 from parcelmart.model.entities import DELIVERIES, ROUTES, WAREHOUSES
 from parcelmart.operators.graphs import shortest_paths
 from parcelmart.operators.intervals import sweep
@@ -63,14 +63,13 @@ def waiting_peaks(deliveries: DataFrame, warehouses: DataFrame) -> DataFrame:
             "warehouse_id", "pickup_time", "if(departure_time > pickup_time, departure_time, NULL) AS waits_until"
         )
     )
-    arrives = f"{epoch_seconds('pickup_time')}, int(waits_until IS NOT NULL), 0, to_date(pickup_time)"
-    leaves = f"{epoch_seconds('waits_until')}, 0, 1, NULL"
-    arrives_and_leaves = f"stack(2, {arrives}, {leaves}) AS (moment, opens, closes, pickup_date)"
-    events = picked_up.selectExpr("warehouse_id", arrives_and_leaves).where("moment IS NOT NULL")
+    arrives = f"{epoch_seconds('pickup_time')}, 1, int(waits_until IS NOT NULL), 0"
+    leaves = f"{epoch_seconds('waits_until')}, 0, 0, 1"
+    events = picked_up.selectExpr("warehouse_id", f"stack(2, {arrives}, {leaves}) AS (moment, pickups, opens, closes)")
     return (
-        sweep(events, ["warehouse_id"], pickups="count(pickup_date)", pickup_date="max(pickup_date)")
+        sweep(events.where("moment IS NOT NULL"), ["warehouse_id"], picked_up="pickups")
         .where("pickups > 0")
-        .groupBy("warehouse_id", "pickup_date")
+        .groupBy("warehouse_id", *named(pickup_date=date_at("moment")))
         .agg(*named(pickups="sum(pickups)", peak_waiting="max(opened - closed)"))
         .join(warehouses.select("warehouse_id", "capacity_packages"), "warehouse_id", "left")
         .selectExpr("*", f"{share('peak_waiting', 'capacity_packages')} AS peak_load")

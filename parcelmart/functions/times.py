@@ -38,6 +38,11 @@ def epoch_seconds(time: str) -> str:
     return seconds_between("TIMESTAMP_NTZ '1970-01-01 00:00:00'", time)
 
 
+def date_at(moment: str) -> str:
+    """The date of a time that is given in `epoch_seconds`."""
+    return f"date_from_unix_date(int(floor({moment} / {SECONDS_PER_DAY})))"
+
+
 def periods_of(day: str, *date_types: str) -> str:
     """A generator of one (date_type, date_value) row per period type: the first day of the day's period."""
     starts = {"DAILY": day} | {name: f"trunc({day}, '{unit}')" for name, unit in _PERIOD_UNITS.items()}

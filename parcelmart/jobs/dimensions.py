@@ -16,7 +16,7 @@ from parcelmart.operators.history import differs
 from parcelmart.operators.numbering import number_ranges
 from parcelmart.plans.dimensions import as_date_rows, as_dimension_rows, delivery_dates, expired, opened
 from parcelmart.sources.extracts import Extracts
-from parcelmart.storage.scratch import measured, work_folder
+from parcelmart.storage.scratch import measured, scratch_scope, work_folder
 from parcelmart.storage.table import Table
 
 
@@ -54,6 +54,7 @@ class Dimension:
         newest = {self.entity.key: f"max_by({self.entity.key}, commit)"}
         return self.table.changes().where("is_current").groupBy(self.entity.id).agg(*named(**newest))
 
+    @scratch_scope()
     def merge(self, snapshot: DataFrame, run_day: date) -> LoadCounts:
         """Open a version for every new or changed id in a day's staged rows. Absent ids stay current."""
         entity, day = self.entity, date_literal(run_day)
@@ -104,6 +105,7 @@ class DateDimension:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    @scratch_scope()
     def extend(self, deliveries: DataFrame, run_day: date) -> LoadCounts:
         """Append the unseen dates of a day's staged deliveries."""
         stored = self.read().selectExpr("full_date", "effective_date AS stored_on")

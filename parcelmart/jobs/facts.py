@@ -18,7 +18,7 @@ from parcelmart.plans.replay import replay
 from parcelmart.session import concurrently
 from parcelmart.sources.extracts import Extracts
 from parcelmart.storage.daily import DailyFolder
-from parcelmart.storage.scratch import materialized, measured, work_folder
+from parcelmart.storage.scratch import materialized, measured, scratch_scope, work_folder
 from parcelmart.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -35,6 +35,7 @@ class FactTable:
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(*self.spec.columns)
 
+    @scratch_scope()
     def load(self, deliveries: DataFrame, current: Mapping[Entity, DataFrame], run_day: date) -> LoadCounts:
         """Append a day's complete, unseen deliveries with the keys of the `current` versions; set the others aside.
 

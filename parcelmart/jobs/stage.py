@@ -40,8 +40,12 @@ class StagingArea:
 
     def replace(self, entity: Entity, rows: DataFrame) -> int:
         """Replace the entity's whole table, and return its new size."""
-        loaded = rows.withColumn("load_timestamp", F.current_timestamp())
-        return files.overwrite(loaded, self._table(entity).path, "extract_date")["rows"]
+        loaded, path = rows.withColumn("load_timestamp", F.current_timestamp()), self._table(entity).path
+        size = files.overwrite(loaded, path, "extract_date")["rows"]
+        if not size:
+            # A partitioned write of no rows leaves no file, and other tools need one to see the columns.
+            files.overwrite(loaded.limit(0), path)
+        return size
 
     def read(self, entity: Entity, day: date | None = None) -> DataFrame:
         table = self._table(entity)

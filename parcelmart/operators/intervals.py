@@ -14,7 +14,10 @@ from parcelmart.functions.times import SECONDS_PER_DAY
 from parcelmart.operators.dedup import top_per_key
 from parcelmart.operators.lookup import lookup
 from parcelmart.operators.running import running_totals
-from parcelmart.storage.scratch import measured
+from parcelmart.storage.scratch import materialized, measured
+
+# A group's moments are sorted a week at a time. That is at most 604,800, however many intervals it has.
+_BUCKET_SECONDS = 7 * SECONDS_PER_DAY
 
 
 def endpoints(intervals: DataFrame) -> DataFrame:
@@ -22,17 +25,10 @@ def endpoints(intervals: DataFrame) -> DataFrame:
     return intervals.selectExpr("*", "stack(2, start, 1, 0, end, 0, 1) AS (moment, opens, closes)")
 
 
-def sweep(events: DataFrame, by: Sequence[str], **aggregates: str) -> DataFrame:
-    """One row per group and moment, with how many intervals have `opened` and `closed` up to and at it.
-
-    `opening_moments` counts the different moments so far at which any opened. A day has at most
-    86,400 moments, however many intervals a group has.
-    """
-    steps = events.groupBy(*by, "moment").agg(
-        *named(any_opens="max(opens)", opens="sum(opens)", closes="sum(closes)", **aggregates)
-    )
-    day = f"moment DIV {SECONDS_PER_DAY}"
-    return running_totals(steps, by, "moment", day, opened="opens", closed="closes", opening_moments="any_opens")
+def sweep(events: DataFrame, by: Sequence[str], **more_totals: str) -> DataFrame:
+    """One row per group and moment, with how many intervals have `opened` and `closed` up to and at it."""
+    totals = {"opened": "opens", "closed": "closes", **more_totals}
+    return running_totals(events, by, "moment", _BUCKET_SECONDS, totals)
 
 
 def covered_seconds(intervals: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -49,39 +45,38 @@ def conflicts(intervals: DataFrame, id_column: str, group: str, side: str) -> Da
     Adds how many such `conflicts` each has, and the lowest id among them as `first_conflict`. With n
     intervals that all overlap, the work is n log n, not n squared.
     """
-    conflicting, seen = measured(
-        _count_conflicts(intervals, id_column, group, side), widest="coalesce(max(end_slot - start_slot), 1)"
-    )
-    return _add_first_conflict(conflicting, id_column, group, side, seen["widest"].bit_length())
+    conflicting = materialized(_count_conflicts(intervals, id_column, group, side))
+    return conflicting.join(_first_conflicts(conflicting, id_column, group, side), id_column)
 
 
 def _count_conflicts(intervals: DataFrame, id_column: str, group: str, side: str) -> DataFrame:
     """An interval overlaps those that open before it closes, less those that have closed when it opens.
 
-    Its conflicts are that number in the whole group (the empty `scope`) less that number on its own
-    side. The group's opening moments are also numbered as slots, and each interval gets the slots in it.
+    Its conflicts are that number in the whole group (the empty `scope`) less that number on its own side.
     """
     events = endpoints(intervals.selectExpr("*", f"explode(array('', {side})) AS scope"))
-    counts = sweep(events, [group, "scope"]).selectExpr(
-        *(group, "scope", "moment", "closed"),
-        "opened - opens AS opened_before",
-        "opening_moments - any_opens AS slot",
-    )
+    place = [group, "scope", "moment"]
+    counts = sweep(events, [group, "scope"]).selectExpr(*place, "closed", "opened - opens AS opened_before")
     return (
-        lookup(events, counts, [group, "scope", "moment"], spread_by=[id_column])
+        lookup(events, counts, place, spread_by=[id_column])
         .groupBy(*intervals.columns)
-        .agg(
-            *named(
-                conflicts="sum(if(scope = '', 1, -1) * if(closes = 1, opened_before, -closed))",
-                start_slot="max(slot) FILTER (WHERE scope = '' AND opens = 1)",
-                end_slot="max(slot) FILTER (WHERE scope = '' AND closes = 1)",
-            )
-        )
+        .agg(*named(conflicts="sum(if(scope = '', 1, -1) * if(closes = 1, opened_before, -closed))"))
         .where("conflicts > 0")
     )
 
 
-def _add_first_conflict(intervals: DataFrame, id_column: str, group: str, side: str, levels: int) -> DataFrame:
+def _as_slots(intervals: DataFrame, id_column: str, group: str, side: str) -> DataFrame:
+    """The intervals on a shorter axis, on which a moment's slot is the number of intervals that opened before it."""
+    events, place = endpoints(intervals), [group, "moment"]
+    slots = sweep(events, [group]).selectExpr(*place, "opened - opens AS slot")
+    return (
+        lookup(events, slots, place, spread_by=[id_column])
+        .groupBy(id_column, group, side)
+        .agg(*named(start_slot="min(slot)", end_slot="max(slot)"))
+    )
+
+
+def _first_conflicts(intervals: DataFrame, id_column: str, group: str, side: str) -> DataFrame:
     """Two intervals overlap exactly if the start slot of one lies among the slots of the other.
 
     Slots are grouped into aligned blocks of 1, 2, 4 and so on. An interval is tiled by at most two
@@ -89,13 +84,15 @@ def _add_first_conflict(intervals: DataFrame, id_column: str, group: str, side:
     block that the one is tiled by and the other starts in. Each block keeps only its two lowest ids
     of different sides, of which at least one is from another side than the interval that asks.
     """
+    slotted, seen = measured(_as_slots(intervals, id_column, group, side), widest="max(end_slot - start_slot)")
+    levels = (seen["widest"] or 1).bit_length()
     low, high = "shiftright(start_slot - 1, level) + 1", "shiftright(end_slot, level)"
     blocks = f"""stack(3, if({low} < {high} AND ({low}) & 1 = 1, {low}, NULL), true,
                           if({low} < {high} AND {high} & 1 = 1, {high} - 1, NULL), true,
                           shiftright(start_slot, level), false) AS (block, tiled)"""
     members = (
-        intervals.selectExpr("*", f"explode(sequence(0, {levels - 1})) AS level")
-        .selectExpr("*", blocks)
+        slotted.selectExpr("*", f"explode(sequence(0, {levels - 1})) AS level")
+        .selectExpr(id_column, group, side, "level", blocks)
         .where("block IS NOT NULL")
     )
     place = [group, "level", "block", "tiled"]
@@ -105,6 +102,6 @@ def _add_first_conflict(intervals: DataFrame, id_column: str, group: str, side:
     )
     return (
         lookup(members, offers, place, how="inner", where=f"other_side <> {side}", spread_by=[id_column])
-        .groupBy(*intervals.drop("start_slot", "end_slot").columns)
+        .groupBy(id_column)
         .agg(*named(first_conflict="min(other_id)"))
     )

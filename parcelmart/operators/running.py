@@ -2,31 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from parcelmart.functions.columns import named
 
 
-def running_totals(steps: DataFrame, by: Sequence[str], order: str, bucket: str, **totals: str) -> DataFrame:
-    """Add, per keyword, the sum of that column over the group's steps up to and including each one.
+def running_totals(
+    rows: DataFrame, by: Sequence[str], step: str, bucket_width: int, totals: Mapping[str, str]
+) -> DataFrame:
+    """One row per group and value of the whole number `step`, with the sums of some columns and their running totals.
 
-    A window over a whole group would send the group to one task. Instead, steps are summed within
-    buckets, and only the buckets' totals are carried along the group. `steps` must have one row per
-    group and `order` value, and `bucket` is an expression that is never null and never falls as
-    `order` rises, such as the day of a time. That bounds the rows of a bucket by the values in it.
+    `totals` maps the name of each running total, which includes the step itself, to the summed column.
+    Neither the group nor the step may be null.
+
+    A window over a whole group would send the group to one task. Here it covers one bucket of
+    `bucket_width` steps, and only the buckets' totals are carried along the group.
     """
     group = ", ".join(by)
     earlier_buckets = f"PARTITION BY {group} ORDER BY _bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    same_bucket = f"PARTITION BY {group}, _bucket ORDER BY {order} ROWS UNBOUNDED PRECEDING"
-    before = [f"coalesce(sum({name}) OVER ({earlier_buckets}), 0) AS _{name}" for name in totals]
-    bucketed = steps.selectExpr("*", f"{bucket} AS _bucket")
-    carried = (
-        bucketed.groupBy(*by, "_bucket")
-        .agg(*named(**{name: f"sum({column})" for name, column in totals.items()}))
-        .selectExpr(*by, "_bucket", *before)
-    )
-    return bucketed.join(carried, [*by, "_bucket"]).selectExpr(
-        *steps.columns, *(f"_{name} + sum({column}) OVER ({same_bucket}) AS {name}" for name, column in totals.items())
-    )
+    same_bucket = f"PARTITION BY {group}, _bucket ORDER BY {step} ROWS UNBOUNDED PRECEDING"
+    sums = {column: f"sum({column})" for column in totals.values()}
+    bucket = named(_bucket=f"{step} - pmod({step}, {bucket_width})")
+    before = [f"coalesce({total} OVER ({earlier_buckets}), 0) AS _{column}" for column, total in sums.items()]
+    running = [f"_{column} + {sums[column]} OVER ({same_bucket}) AS {name}" for name, column in totals.items()]
+    carried = rows.groupBy(*by, *bucket).agg(*named(**sums)).selectExpr(*by, "_bucket", *before)
+    steps = rows.groupBy(*by, step).agg(*named(**sums)).select("*", *bucket)
+    return steps.join(carried, [*by, "_bucket"]).selectExpr(*by, step, *sums, *running)

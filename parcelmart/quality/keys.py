@@ -15,7 +15,9 @@ from parcelmart.model.spec import TableSpec
 from parcelmart.model.warehouse import DIM_DATE, DIMENSION_TABLES, FACT_DELIVERY
 from parcelmart.operators.lookup import lookup
 from parcelmart.plans.staging import first_seen, identified, staged
+from parcelmart.session import concurrently
 from parcelmart.sources.extracts import Extracts
+from parcelmart.storage.scratch import materialized
 
 # For each warehouse table: its business id, whether a row is current, and the day that added the row.
 _AUDITED = {spec: (entity.id, "is_current", "effective_date") for entity, spec in DIMENSION_TABLES.items()} | {
@@ -27,12 +29,14 @@ _AUDITED = {spec: (entity.id, "is_current", "effective_date") for entity, spec i
 def repeated_ids(records: DataFrame, entity: Entity) -> DataFrame:
     """The business ids with several records on one day, and in how many `variants` of content they come.
 
-    Records with the same `row_id` are copies, so they fall into the same variant, and the variants'
-    distinct row ids add up.
+    The ids are counted on their own first, so only the few repeated records are compared. Records
+    with the same `row_id` are copies and fall into the same variant, so the variants' row ids add up.
     """
+    records, key = identified(records, entity), ["extract_date", entity.id]
+    repeated = materialized(records.groupBy(*key).count().where("count > 1").drop("count"))
     content = [trimmed(field.name) if field.source_type == "string" else field.name for field in entity.source_fields]
     variants = (
-        identified(records, entity)
+        lookup(records, repeated, key, how="inner", spread_by=["row_id", "spark_partition_id()"])
         .groupBy("extract_date", *named(business_id=entity.id, content=f"struct({', '.join(content[1:])})"))
         .agg(*named(records="count(*)", row_ids="count(DISTINCT row_id)", first_row_id="min(row_id)"))
     )
@@ -122,7 +126,8 @@ def audit_warehouse(tables: Mapping[TableSpec, DataFrame], run_day: date) -> Dat
 def duplicate_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ids that come more than once in a day's CSV or database extract, harmless copies and conflicts alike."""
     extracts = Extracts(spark, source_dir)
-    return union_all(repeated_ids(extracts.records(entity), entity) for entity in ENTITIES if not entity.nested)
+    flat = [entity for entity in ENTITIES if not entity.nested]
+    return union_all(concurrently(spark, lambda entity: repeated_ids(extracts.records(entity), entity), flat).values())
 
 
 def referential_check(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,8 @@ from parcelmart.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     if root := spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():
@@ -22,14 +27,25 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder that lasts until the application ends."""
+    """Make a new, empty folder that lasts until the enclosing `scratch_scope` or else the application ends."""
     path = f"{_shared_root(spark)}/parcelmart-{uuid.uuid4().hex}"
     file_system, location = files.locate(spark, path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if cleanup := _cleanup.get():
+        cleanup.callback(file_system.delete, location, True)
+    else:
+        file_system.deleteOnExit(location)
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the work folders that this thread makes inside, so that a backfill does not pile up every night's."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def measured(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict]:
     """`materialized`, together with the number of `rows` and other SQL aggregates that cost no pass of their own."""
     spark = rows.sparkSession

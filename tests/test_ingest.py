@@ -122,3 +122,4 @@ def test_staging_replaces_all_tables_with_one_raw_day(spark, tmp_path):
     assert staging.read(CUSTOMERS).columns == ["extract_date", *STAGING_TABLES[CUSTOMERS].columns]
     assert values(staging.quality_reports.read(DAY_2)) == [("customers", DAY_2, 3, 1, 1, 1, 33.33)]
     assert not any(stage_day(spark, raw_dir, staging.folder, DAY_3).values())
+    assert "delivery_id" in spark.read.parquet(f"{staging.folder}/stg_delivery").columns

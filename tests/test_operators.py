@@ -70,9 +70,9 @@ def test_numbering_no_rows(spark):
 def test_running_totals_carry_over_buckets(spark):
     amounts = [random.Random(step).randint(-5, 9) for step in range(60)]
     rows = [(group, step - 30, amount) for group in "ab" for step, amount in enumerate(amounts)]
-    steps = frame(spark, "name string, step int, amount int", rows)
-    totals = running_totals(steps, ["name"], "step", "step DIV 7", total="amount")
-    assert [total for *_, total in values(totals)] == list(accumulate(amounts)) * 2
+    steps = frame(spark, "name string, step int, amount int", rows * 2)
+    totals = running_totals(steps, ["name"], "step", 7, {"total": "amount"})
+    assert [total for *_, total in values(totals)] == [2 * total for total in accumulate(amounts)] * 2
 
 
 def test_medians_are_exact(spark):

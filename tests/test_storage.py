@@ -86,3 +86,11 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark, configur
     rows, seen = scratch.measured(spark.range(4), highest="max(id)")
     assert seen == {"rows": 4, "highest": 3}
     assert all(str(tmp_path) in path for path in rows.inputFiles())
+
+
+def test_a_scope_removes_only_the_work_folders_made_inside_it(spark):
+    before = scratch.work_folder(spark)
+    with scratch.scratch_scope():
+        inside = scratch.work_folder(spark)
+    after = scratch.work_folder(spark)
+    assert [files.exists(spark, folder) for folder in (before, inside, after)] == [True, False, True]
