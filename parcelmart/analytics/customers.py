@@ -64,7 +64,7 @@ def favourite_methods(deliveries: DataFrame) -> DataFrame:
         .selectExpr(
             "customer_id",
             f"row_number() OVER ({of_customer} ORDER BY payment_method NULLS FIRST) AS choice",
-            *("payment_method", "payment_count", "total_deliveries"),
+            "payment_method", "payment_count", "total_deliveries",
             f"int(count(*) OVER ({of_customer})) AS tied_methods",
         )
     )
@@ -82,9 +82,9 @@ def cohorts(deliveries: DataFrame) -> DataFrame:
         # Everybody is active in month 0, so no later month has more.
         .selectExpr("*", "max(active_customers) OVER (PARTITION BY cohort_month) AS cohort_size")
         .selectExpr(
-            *("cohort_month", "months_since", "cohort_size", "active_customers"),
+            "cohort_month", "months_since", "cohort_size", "active_customers",
             "active_customers / cohort_size AS retention",
-            *("deliveries", "revenue"),
+            "deliveries", "revenue",
         )
     )
 
@@ -114,7 +114,7 @@ def province_leaders(deliveries: DataFrame, customers: DataFrame, count: int = 1
     totals = earned.groupBy("province").agg(*named(province_revenue="sum(revenue)"))
     leaders = top_per_key(earned, ["province"], ["revenue DESC", "customer_id"], count, "position")
     return leaders.join(totals, "province").selectExpr(
-        *("province", "position", "customer_id", "customer_name", "deliveries", "revenue"),
+        "province", "position", "customer_id", "customer_name", "deliveries", "revenue",
         f"{share('revenue', 'province_revenue')} AS revenue_share",
     )
 

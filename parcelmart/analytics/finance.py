@@ -38,21 +38,19 @@ AGE_BANDS = {
 }
 
 
-def growth_and_share(financials: DataFrame) -> DataFrame:
-    """For each row of the financial mart, its growth over the calendar month before and its share of the month."""
+def with_growth_and_share(financials: DataFrame) -> DataFrame:
+    """Fill the financial mart's growth over the calendar month before, and each row's share of its month."""
     market = ["analysis_dimension", "year", "month"]
+    financials = materialized(financials)
     totals = financials.groupBy(*market).agg(*named(market_revenue="sum(total_revenue)"))
     month_before = """OVER (PARTITION BY analysis_dimension, dimension_key ORDER BY year * 12 + month
                             RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"""
+    filled = {name: percentage(f"{now} - {now}_before", f"{now}_before") for name, now in GROWTH.items()}
+    filled["market_share_pct"] = percentage("total_revenue", "market_revenue")
     return (
         lookup(financials, totals, market, spread_by=["dimension_key"])
         .selectExpr("*", *(f"max({measure}) {month_before} AS {measure}_before" for measure in GROWTH.values()))
-        .select(
-            *FINANCIAL_MART.primary_key,
-            "total_revenue",
-            *named(**{name: percentage(f"{now} - {now}_before", f"{now}_before") for name, now in GROWTH.items()}),
-            *named(market_share_pct=percentage("total_revenue", "market_revenue")),
-        )
+        .selectExpr(*(f"{filled.get(column, column)} AS {column}" for column in financials.columns))
     )
 
 
@@ -88,7 +86,8 @@ def revenue_by_fiscal_quarter(facts: DataFrame, holidays: DataFrame, start_month
 def financial_growth_and_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """The month-on-month growth and market share that the financial mart declares but leaves empty."""
     financials = financial_analytics(replay(Extracts(spark, source_dir), CUSTOMERS, ROUTES))
-    return growth_and_share(materialized(financials.select(*FINANCIAL_MART.primary_key, *GROWTH.values())))
+    shown = [*FINANCIAL_MART.primary_key, "total_revenue", *GROWTH, "market_share_pct"]
+    return with_growth_and_share(financials.select(*shown, "total_deliveries", "total_cost")).select(*shown)
 
 
 def financial_whole_history(spark: SparkSession, source_dir: str) -> DataFrame:

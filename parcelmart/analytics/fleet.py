@@ -32,7 +32,7 @@ FUEL_MEASURES = ("distance_km", "fuel_used_liters")
 IMPLAUSIBLE_MEASURE = 100_000_000
 
 
-def ranked(resources: DataFrame) -> DataFrame:
+def with_rank(resources: DataFrame) -> DataFrame:
     """Fill the resource mart's `performance_rank`: by deliveries, then punctuality, within each resource type.
 
     A rank window would put all drivers into one task. Instead, the different scores are counted, and
@@ -40,7 +40,7 @@ def ranked(resources: DataFrame) -> DataFrame:
     """
     # One number that is lower the better the resource is. A percentage has 10,001 possible values.
     score = "-total_deliveries * 10001 - bigint(round(100 * coalesce(on_time_percentage, 0)))"
-    scored = resources.selectExpr("* EXCEPT (performance_rank)", f"{score} AS score", "1 AS tied")
+    scored = materialized(resources).selectExpr("* EXCEPT (performance_rank)", f"{score} AS score", "1 AS tied")
     ranks = running_totals(scored, ["resource_type"], "score", 100_000, {"reached": "tied"}).selectExpr(
         "resource_type", "score", "int(reached - tied + 1) AS performance_rank"
     )
@@ -116,8 +116,8 @@ def breaches(star: Star) -> DataFrame:
         facts.selectExpr("*", f"stack({len(excesses)}, {', '.join(excesses)}) AS (breach, days_over, kg_over)")
         .where("days_over > 0 OR kg_over > 0")
         .selectExpr(
-            *("delivery_id", "breach", "to_date(delivery_time) AS delivered_on"),
-            *("driver_id", "vehicle_id", "days_over", "kg_over"),
+            "delivery_id", "breach", "to_date(delivery_time) AS delivered_on",
+            "driver_id", "vehicle_id", "days_over", "kg_over",
         )
     )
 
@@ -150,10 +150,10 @@ def excessive_fuel_use(deliveries: DataFrame, factor: float = 2.0) -> DataFrame:
 def resource_rank_and_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rank and working hours that the resource mart declares but leaves empty."""
     resources = resource_performance(replay(Extracts(spark, source_dir), DRIVERS, VEHICLES), working_hours=True).select(
-        *("resource_type", "resource_identifier", "total_deliveries", "on_time_percentage"),
-        *("performance_rank", "total_working_hours"),
+        "resource_type", "resource_identifier", "total_deliveries", "on_time_percentage",
+        "performance_rank", "total_working_hours",
     )
-    return ranked(materialized(resources))
+    return with_rank(resources)
 
 
 def resource_utilization_rate(

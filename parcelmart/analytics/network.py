@@ -28,7 +28,7 @@ def plan_against_actual(deliveries: DataFrame, routes: DataFrame) -> DataFrame:
         )
     )
     return routes.join(observed, "route_id", "left").selectExpr(
-        *("route_id", "origin_province", "destination_province"),
+        "route_id", "origin_province", "destination_province",
         "double(average_time_min) AS planned_min",
         "coalesce(deliveries, 0) AS deliveries",
         "coalesce(timed_deliveries, 0) AS timed_deliveries",

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelmart.catalog import REPORTS, STREAM_JOBS
 from parcelmart.functions.columns import union_all
-from parcelmart.jobs import ingest, marts, nightly, publish, repair, stage, warehouse
+from parcelmart.jobs import corrections, incremental, ingest, marts, nightly, publish, repair, stage, warehouse
 from parcelmart.jobs.nightly import Locations
 from parcelmart.model.entities import CSV_ENTITIES, DATABASE_ENTITIES, DIMENSIONS, ENTITIES, JSON_ENTITIES
 from parcelmart.quality.histories import broken_versions
@@ -34,6 +34,7 @@ class AuditError(Exception):
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and print its outcome. A failure raises, which ends the process with a non-zero status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("parcelmart").setLevel(logging.INFO)
@@ -66,8 +67,23 @@ def _warehouse(spark: SparkSession, options: Namespace) -> dict:
 
 def _marts(spark: SparkSession, options: Namespace) -> dict:
     """Rebuild the four marts."""
-    locations, aliases = _locations(options), dict(options.count_as)
-    return marts.build_marts(spark, locations.warehouse, locations.marts, options.day, aliases, options.whole_history)
+    locations = _locations(options)
+    choices = dict(options.count_as), options.whole_history, options.enriched
+    return marts.build_marts(spark, locations.warehouse, locations.marts, options.day, *choices)
+
+
+def _corrections(spark: SparkSession, options: Namespace) -> dict:
+    """Apply the staged day to the table of current deliveries and to the customer history with deletions."""
+    locations = _locations(options)
+    return corrections.apply_corrections(spark, locations.staging, locations.warehouse, options.day)
+
+
+def _refresh(spark: SparkSession, options: Namespace) -> dict:
+    """Refresh the daily figures for the dates that a day's load brought facts for."""
+    locations = _locations(options)
+    facts = warehouse.Warehouse(spark, locations.warehouse).facts.read()
+    daily = incremental.daily_figures(spark, locations.marts)
+    return {incremental.DAILY_FIGURES.name: incremental.refresh(daily, facts, options.day)}
 
 
 def _nightly(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -182,6 +198,9 @@ def _parser() -> ArgumentParser:
     building = command("marts", _marts, stored, dated)
     building.add_argument("--count-as", nargs=2, metavar=("STATUS", "AS"), action="append", default=[])
     building.add_argument("--whole-history", action="store_true", help="also count the facts of expired versions")
+    building.add_argument("--enriched", action="store_true", help="add longer periods, ranks, growth and shares")
+    command("corrections", _corrections, stored, dated)
+    command("refresh", _refresh, stored, dated)
     chain = command("nightly", _nightly, stored, dated, sourced)
     chain.add_argument("--since", type=date.fromisoformat, help="the first run day of a backfill")
     command("bootstrap", _bootstrap, stored, extracted)
@@ -191,7 +210,9 @@ def _parser() -> ArgumentParser:
     publishing = command("publish", _publish, stored)
     publishing.add_argument("--layers", nargs="+", choices=publish.LAYERS, default=publish.LAYERS)
     reporting = command("report", _report, extracted)
-    reporting.add_argument("name", metavar="NAME", choices=REPORTS, help=", ".join(REPORTS))
+    reporting.add_argument("name", metavar="NAME", choices=REPORTS, help="one of the reports below")
+    reporting.formatter_class = RawDescriptionHelpFormatter
+    reporting.epilog = "\n".join(f"{name}\n    {report.__doc__.splitlines()[0]}" for name, report in REPORTS.items())
     reporting.add_argument("--output", metavar="FOLDER", help="a new folder for the whole result, as Parquet")
     streaming = command("stream", _stream, extracted)
     streaming.add_argument("name", choices=STREAM_JOBS)

@@ -23,6 +23,7 @@ def labels_where(conditions: Mapping[str, str]) -> str:
 
 
 def all_present(*columns: str) -> str:
+    """Whether none of the columns is null."""
     return " AND ".join(f"{column} IS NOT NULL" for column in columns)
 
 

@@ -32,10 +32,12 @@ def matching(value: str, pattern: str) -> str:
 
 
 def phone(value: str) -> str:
+    """The trimmed text with only the characters of a phone number, which may be none."""
     return f"regexp_replace({trimmed(value)}, r'{NOT_IN_PHONE_PATTERN}', '')"
 
 
 def truth(value: str) -> str:
+    """What a word for true or false means, in any case; null for any other text."""
     word = f"lower(trim({value}))"
     return f"CASE WHEN {word} IN {TRUE_WORDS} THEN true WHEN {word} IN {FALSE_WORDS} THEN false END"
 

@@ -26,6 +26,7 @@ def is_weekend(day: str) -> str:
 
 
 def seconds_between(start: str, end: str) -> str:
+    """Negative if the end comes first."""
     return f"CAST({end} - {start} AS bigint)"
 
 
@@ -35,6 +36,7 @@ def minutes_between(start: str, end: str) -> str:
 
 
 def epoch_seconds(time: str) -> str:
+    """A time as a whole number, for sorting and bucketing."""
     return seconds_between("TIMESTAMP_NTZ '1970-01-01 00:00:00'", time)
 
 

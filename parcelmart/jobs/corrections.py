@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelmart.functions.times import END_OF_TIME, date_literal
-from parcelmart.jobs.stage import stage_history
+from parcelmart.jobs.stage import StagingArea, stage_history
 from parcelmart.model.entities import CUSTOMERS, DELIVERIES, Entity
 from parcelmart.model.spec import Field, TableSpec, fields
 from parcelmart.model.warehouse import VALIDITY
@@ -33,6 +33,7 @@ CURRENT_DELIVERIES = TableSpec(
 
 
 def current_deliveries(spark: SparkSession, warehouse_dir: str) -> Table:
+    """The stored table with the latest state of every delivery, complete or not."""
     return Table.keyed(spark, warehouse_dir, CURRENT_DELIVERIES)
 
 
@@ -106,6 +107,16 @@ class Roster:
         return self.table.commit(rows)
 
 
+def apply_corrections(spark: SparkSession, staging_dir: str, warehouse_dir: str, run_day: date) -> dict[str, int]:
+    """Bring the current deliveries and the customer roster up to the staged run day; return the rows written."""
+    staging = StagingArea(spark, staging_dir).holding(run_day)
+    deliveries, roster = current_deliveries(spark, warehouse_dir), Roster(spark, warehouse_dir, CUSTOMERS)
+    return {
+        DELIVERIES.name: upsert_day(deliveries, staging.read(DELIVERIES, run_day)),
+        CUSTOMERS.name: roster.merge(staging.read(CUSTOMERS, run_day), run_day),
+    }
+
+
 def dim_customer_with_deletes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customers' history with leavers closed and returners reopened, and why each version began and ended."""
     staging = stage_history(Extracts(spark, source_dir), [CUSTOMERS])
@@ -113,6 +124,6 @@ def dim_customer_with_deletes(spark: SparkSession, source_dir: str) -> DataFrame
     for day in staging.days():
         roster.merge(staging.read(CUSTOMERS, day), day)
     return roster.table.read().select(
-        *("customer_id", "effective_date", "expiry_date", "is_current"),
-        *("opened_by", "closed_by", "province", "loyalty_level"),
+        "customer_id", "effective_date", "expiry_date", "is_current",
+        "opened_by", "closed_by", "province", "loyalty_level",
     )

@@ -31,7 +31,7 @@ class LoadCounts(NamedTuple):
 
 
 class OutOfOrderError(ValueError):
-    """A run day arrived after a later one was loaded."""
+    """A run day comes after a later one, or before an earlier one is finished."""
 
 
 class Dimension:

@@ -30,6 +30,7 @@ DAILY_FIGURES = TableSpec(
 
 
 def daily_figures(spark: SparkSession, mart_dir: str) -> Table:
+    """The stored table that `refresh` keeps, with one row per delivery date."""
     return Table.keyed(spark, mart_dir, DAILY_FIGURES)
 
 
@@ -60,8 +61,8 @@ def refresh(daily: Table, facts: DataFrame, load_date: date) -> int:
 def incremental_mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh a new daily table after each load of the facts, and return it."""
     facts = replay(Extracts(spark, source_dir), DRIVERS, VEHICLES).facts.select(
-        *("load_date", "date_key", "year", "month", "delivery_time"),
-        *("driver_key", "vehicle_key", "on_time_flag", "total_delivery_cost"),
+        "load_date", "date_key", "year", "month", "delivery_time",
+        "driver_key", "vehicle_key", "on_time_flag", "total_delivery_cost",
     )
     facts, seen = measured(facts.sortWithinPartitions("load_date", "date_key"), loads="collect_set(load_date)")
     daily = daily_figures(spark, work_folder(spark))

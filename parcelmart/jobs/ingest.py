@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 
 
 def raw_folder(spark: SparkSession, raw_dir: str, entity: Entity) -> DailyFolder:
+    """The entity's part of the raw zone."""
     schema = f"{entity.record_schema}, ingestion_timestamp timestamp, source_system string, ingestion_date date"
     return DailyFolder(spark, f"{raw_dir}/{entity.name}", schema, "ingestion_date")
 

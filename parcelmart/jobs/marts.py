@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelmart.analytics.finance import with_growth_and_share
+from parcelmart.analytics.fleet import utilization, with_rank
 from parcelmart.functions.arithmetic import money
 from parcelmart.functions.columns import AUDIT_COLUMNS, named, union_all
 from parcelmart.jobs.warehouse import Warehouse
@@ -55,6 +57,21 @@ RECIPES = {
 }
 
 
+def _enriched_resources(star: Star, report_date: date) -> DataFrame:
+    resources = with_rank(marts.resource_performance(star, working_hours=True)).drop("utilization_rate")
+    rates = utilization(star, report_date)
+    return RESOURCE_MART.conform(resources.join(rates, ["resource_type", "resource_identifier"], "left"))
+
+
+# The marts with all that they declare and the data supports, at the price of more passes.
+_ENRICHED = {
+    PERFORMANCE_MART: lambda star, _: marts.delivery_performance(star, ["DAILY", "MONTHLY", "QUARTERLY"]),
+    RESOURCE_MART: _enriched_resources,
+    FINANCIAL_MART: lambda star, _: with_growth_and_share(marts.financial_analytics(star)),
+}
+ENRICHED_RECIPES = RECIPES | {mart: RECIPES[mart]._replace(build=build) for mart, build in _ENRICHED.items()}
+
+
 @dataclass(frozen=True)
 class Marts:
     """The stored marts: one plain Parquet folder each, which any reporting tool can read."""
@@ -62,17 +79,19 @@ class Marts:
     spark: SparkSession
     folder: str
 
-    def build(self, star: Star, report_date: date, tables: Sequence[TableSpec] = MART_TABLES) -> dict[str, int | None]:
+    def build(
+        self, star: Star, report_date: date, recipes: Mapping[TableSpec, Recipe] = RECIPES
+    ) -> dict[str, int | None]:
         """Replace marts and return their sizes; None for one that is skipped for lack of a dimension."""
 
         def replace(mart: TableSpec) -> int | None:
-            recipe = RECIPES[mart]
+            recipe = recipes[mart]
             if missing := [entity.singular for entity in recipe.required if entity not in star.dimensions]:
                 log.warning("skipped %s: there is no %s dimension", mart.name, " or ".join(missing))
                 return None
             return files.overwrite(recipe.build(star, report_date), self._path(mart))["rows"]
 
-        return {mart.name: size for mart, size in concurrently(self.spark, replace, tables).items()}
+        return {mart.name: size for mart, size in concurrently(self.spark, replace, recipes).items()}
 
     def read(self, mart: TableSpec) -> DataFrame:
         return self.spark.read.schema(mart.schema).parquet(files.require_finished(self.spark, self._path(mart)))
@@ -102,11 +121,13 @@ def build_marts(
     report_date: date,
     status_aliases: Mapping[str, str] | None = None,
     whole_history: bool = False,
+    enriched: bool = False,
 ) -> dict[str, int | None]:
     """Rebuild the marts from the stored warehouse, and return their sizes; None for a skipped one.
 
     `status_aliases` translates a source's delivery statuses. With `whole_history`, facts of expired
-    versions count toward the current version of the same business id.
+    versions count toward the current version of the same business id. `enriched` adds monthly and
+    quarterly performance, and fills in rank, working hours, utilization, growth and market share.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     if not warehouse.facts.table.exists():
@@ -117,7 +138,7 @@ def build_marts(
         star = star.with_status_aliases(status_aliases)
     if whole_history:
         star = star.on_current_versions(*(entity for entity in MART_DIMENSIONS if entity in star.dimensions))
-    return Marts(spark, mart_dir).build(star, report_date)
+    return Marts(spark, mart_dir).build(star, report_date, ENRICHED_RECIPES if enriched else RECIPES)
 
 
 def control_totals(stored: Marts) -> DataFrame:
@@ -149,7 +170,7 @@ def warehouse_to_marts(spark: SparkSession, source_dir: str, report_date: date =
 def _stored_mart(extracts: Extracts, mart: TableSpec, report_date: date = DEFAULT_REPORT_DATE) -> DataFrame:
     """Build and store one mart from the extracts, and return its computed columns."""
     stored = Marts(extracts.spark, work_folder(extracts.spark))
-    stored.build(replay(extracts, *RECIPES[mart].keys), report_date, [mart])
+    stored.build(replay(extracts, *RECIPES[mart].keys), report_date, {mart: RECIPES[mart]})
     return stored.read(mart).drop(*PLACEHOLDERS, *AUDIT_COLUMNS)
 
 

@@ -13,10 +13,9 @@ from parcelmart.jobs.stage import StagingArea
 from parcelmart.jobs.warehouse import Warehouse
 from parcelmart.model.entities import ENTITIES
 from parcelmart.model.marts import MART_TABLES
-from parcelmart.model.spec import TableSpec
 from parcelmart.model.warehouse import STAGING_TABLES
-from parcelmart.session import concurrently, report_frame
-from parcelmart.sinks.base import Published, Sink
+from parcelmart.session import report_frame
+from parcelmart.sinks.base import Sink
 from parcelmart.sinks.bulk_files import BulkFileSink
 from parcelmart.sinks.jdbc import JdbcSink
 from parcelmart.sources.database import Database
@@ -37,23 +36,18 @@ def configured_sink(spark: SparkSession, layer: str, outbox: str) -> Sink:
 
 
 def publish(spark: SparkSession, locations: Locations, layers: Sequence[str] = LAYERS) -> DataFrame:
-    """Publish stored layers to their configured targets, and report the rows per table."""
+    """Publish stored layers, in order, to their configured targets, and report the rows per table."""
     staging, marts = StagingArea(spark, locations.staging), Marts(spark, locations.marts)
     warehouse = Warehouse(spark, locations.warehouse)
-    sinks = {layer: configured_sink(spark, layer, locations.outbox) for layer in layers}
-
-    def send(layer: str) -> dict[TableSpec, Published]:
-        if layer == "staging":
-            return sinks[layer].replace({STAGING_TABLES[entity]: staging.read(entity) for entity in ENTITIES})
-        if layer == "warehouse":
-            return sinks[layer].catch_up({part.spec: part.table for part in warehouse.parts})
-        return sinks[layer].replace({mart: marts.read(mart) for mart in MART_TABLES})
-
-    report = [
-        (layer, spec.name, sinks[layer].name, *counts)
-        for layer, tables in concurrently(spark, send, layers).items()
-        for spec, counts in tables.items()
-    ]
+    steps = {
+        "staging": lambda sink: sink.replace({STAGING_TABLES[entity]: staging.read(entity) for entity in ENTITIES}),
+        "warehouse": lambda sink: sink.catch_up({part.spec: part.table for part in warehouse.parts}),
+        "marts": lambda sink: sink.replace({mart: marts.read(mart) for mart in MART_TABLES}),
+    }
+    report = []
+    for layer in layers:
+        sink = configured_sink(spark, layer, locations.outbox)
+        report += [(layer, spec.name, sink.name, *counts) for spec, counts in steps[layer](sink).items()]
     log.info("published %s", report)
     return report_frame(spark, report, REPORT_SCHEMA)
 

@@ -56,6 +56,12 @@ class StagingArea:
         """The run days of which any table has rows."""
         return sorted({day for entity in ENTITIES for day in self._table(entity).days()})
 
+    def holding(self, run_day: date) -> StagingArea:
+        """Make sure that no other day is staged, which would otherwise pass for a run day without records."""
+        if (held := self.days()) and run_day not in held:
+            raise ValueError(f"{self.folder} holds {held[-1]}, not {run_day}; stage that day first")
+        return self
+
     def _table(self, entity: Entity) -> DailyFolder:
         spec = STAGING_TABLES[entity]
         schema = f"extract_date date, {spec.schema}"

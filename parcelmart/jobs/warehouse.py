@@ -20,6 +20,7 @@ from parcelmart.plans.staging import staged
 from parcelmart.plans.star import Star, StoredStar
 from parcelmart.session import concurrently, report_frame
 from parcelmart.sources.extracts import Extracts
+from parcelmart.storage import files
 from parcelmart.storage.daily import DailyFolder
 from parcelmart.storage.scratch import work_folder
 
@@ -32,7 +33,8 @@ class Warehouse:
     """The stored star schema.
 
     Each table changes in one commit, and facts come last. Wherever a load stops, what is stored is
-    consistent, and running the same day again adds exactly what is still missing.
+    consistent, and running the same day again adds exactly what is still missing. Empty files in
+    `progress` mark each run day as started and finished, so that no day is left half loaded.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -41,6 +43,7 @@ class Warehouse:
         self.dates = DateDimension(spark, folder)
         self.facts = FactTable(spark, folder)
         self.summaries = DailyFolder(spark, f"{folder}/load_summary", SUMMARY_SCHEMA, "run_date")
+        self._progress = f"{folder}/progress"
 
     @property
     def parts(self) -> list[Dimension | DateDimension | FactTable]:
@@ -54,8 +57,7 @@ class Warehouse:
 
     def load(self, staging: StagingArea, run_day: date) -> dict[str, LoadCounts]:
         """Merge one staged day and store its summary. Days must come in order; the latest may be repeated."""
-        if (latest := max(self.summaries.days(), default=run_day)) > run_day:
-            raise OutOfOrderError(f"the warehouse is loaded up to {latest}; work {run_day} in as a late extract")
+        self._start(run_day)
 
         def merge(entity: Entity) -> LoadCounts:
             return self.dimensions[entity].merge(staging.read(entity, run_day), run_day)
@@ -71,6 +73,7 @@ class Warehouse:
             part.table.create()
         summary = [(run_day, name, *figures) for name, figures in counts.items()]
         self.summaries.replace_days(report_frame(self.spark, summary, SUMMARY_SCHEMA))
+        self._mark(run_day, "finished")
         log.info("loaded %s: %s", run_day, counts)
         # Facts are only appended, and gain nothing from being compacted.
         concurrently(self.spark, lambda part: part.table.compact(), [*self.dimensions.values(), self.dates])
@@ -88,29 +91,45 @@ class Warehouse:
                 dimension.table.commit(as_dimension_rows(stamped(replay_dimension(extracts, entity)), entity))
             return dimension.read()
 
+        last_day = max(extracts.run_days(), default=date.min)
+        if set(self._marked("started")) - {last_day}:
+            raise OutOfOrderError("the warehouse holds other run days already; go on with nightly loads")
+        self._start(last_day)
         dimensions = concurrently(self.spark, store, DIMENSIONS)
         if not self.dates.table.exists():
             self.dates.table.commit(as_date_rows(delivery_dates(staged(extracts, DELIVERIES))))
         if not self.facts.table.exists():
             self.facts.append(ReplayedStar(extracts, dimensions).facts)
+        self._mark(last_day, "finished")
+
+    def _start(self, run_day: date) -> None:
+        latest = max(self._marked("started"), default=run_day)
+        if latest > run_day:
+            raise OutOfOrderError(f"the warehouse is loaded up to {latest}; work {run_day} in as a late extract")
+        if latest < run_day and latest not in self._marked("finished"):
+            raise OutOfOrderError(f"the load of {latest} was stopped; finish it before {run_day}")
+        self._mark(run_day, "started")
+
+    def _mark(self, run_day: date, state: str) -> None:
+        files.write_text(self.spark, f"{self._progress}/{state}/{run_day}", "")
+
+    def _marked(self, state: str) -> list[date]:
+        return [date.fromisoformat(name) for name in files.names(self.spark, f"{self._progress}/{state}", "[0-9]*")]
 
 
 def load_warehouse(spark: SparkSession, staging_dir: str, warehouse_dir: str, run_day: date) -> dict[str, LoadCounts]:
     """Merge the staged run day into the stored warehouse, and return the counts per table."""
-    staging = StagingArea(spark, staging_dir)
-    if (held := staging.days()) and run_day not in held:
-        raise ValueError(f"{staging_dir} holds {held[-1]}, not {run_day}; stage that day first")
-    return Warehouse(spark, warehouse_dir).load(staging, run_day)
+    return Warehouse(spark, warehouse_dir).load(StagingArea(spark, staging_dir).holding(run_day), run_day)
 
 
 def readable_facts(star: Star) -> DataFrame:
     """Facts with each surrogate key spelled out as a business id and the effective date of its version."""
     facts = star.facts_with({entity: [entity.id, f"effective_date AS {entity.version}"] for entity in DIMENSIONS})
     return facts.selectExpr(
-        *("delivery_id", "load_date", "date_key"),
+        "delivery_id", "load_date", "date_key",
         *(column for entity in DIMENSIONS for column in (entity.id, entity.version)),
         *(field.name for field in DELIVERY_DETAILS),
-        *("delivery_duration_min", "year", "month"),
+        "delivery_duration_min", "year", "month",
     )
 
 

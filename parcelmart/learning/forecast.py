@@ -45,7 +45,7 @@ def daily_volumes(deliveries: DataFrame, routes: DataFrame, holidays: DataFrame,
         .join(counts, ["region", "day"], "left")
         .join(holidays.selectExpr("holiday_date AS day", "true AS listed").distinct(), "day", "left")
         .selectExpr(
-            *("region", "day", "weekday(day) AS weekday", f"datediff({end}, day) AS age"),
+            "region", "day", "weekday(day) AS weekday", f"datediff({end}, day) AS age",
             "coalesce(pickups, 0) AS pickups",
             "listed IS NOT NULL AS is_holiday",
         )
@@ -71,8 +71,8 @@ def forecast(volumes: DataFrame) -> DataFrame:
         shaped.where("age < 0")
         .join(levels, "region")
         .selectExpr(
-            *("region", "day AS forecast_date", "pickups AS actual_pickups"),
-            *("level * shape AS predicted_pickups", "baseline_pickups"),
+            "region", "day AS forecast_date", "pickups AS actual_pickups",
+            "level * shape AS predicted_pickups", "baseline_pickups",
         )
     )
 

@@ -59,6 +59,7 @@ def customer_states(deliveries: DataFrame, cutoffs: Sequence[date]) -> DataFrame
 
 
 def train_inactivity(states: DataFrame, store: ModelStore) -> None:
+    """Logistic regression on `customer_states` whose outcomes are known."""
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         LogisticRegression(family="binomial", regParam=0.01),
@@ -67,6 +68,7 @@ def train_inactivity(states: DataFrame, store: ModelStore) -> None:
 
 
 def predict_inactivity(states: DataFrame, store: ModelStore) -> DataFrame:
+    """The stored model's risk for each of the `customer_states`."""
     return store.score(states).selectExpr(
         "customer_id", "orders", "last_order_date", "went_inactive", "prediction AS inactive_probability"
     )

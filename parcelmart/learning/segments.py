@@ -29,6 +29,7 @@ GRID = 50
 
 
 def customer_profiles(deliveries: DataFrame, report_date: date) -> DataFrame:
+    """Recency, frequency and spending of every customer with a delivery."""
     return (
         deliveries.where(all_present("customer_id", "delivery_time"))
         .groupBy("customer_id")

@@ -77,6 +77,7 @@ def train_duration(trips: DataFrame, store: ModelStore) -> None:
 
 
 def predict_durations(trips: DataFrame, store: ModelStore) -> DataFrame:
+    """The stored model's minutes from departure to delivery, beside the actual ones."""
     return store.score(trips).selectExpr("delivery_id", "pickup_time", "actual_min", "exp(prediction) AS predicted_min")
 
 
@@ -88,6 +89,7 @@ def train_lateness(trips: DataFrame, store: ModelStore) -> None:
 
 
 def predict_lateness(trips: DataFrame, store: ModelStore) -> DataFrame:
+    """The stored model's risk of lateness, beside the outcome where it is known."""
     return store.score(trips).selectExpr("delivery_id", "pickup_time", "is_late", "prediction AS late_probability")
 
 

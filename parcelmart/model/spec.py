@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -24,6 +24,7 @@ class Field:
 
 
 def text(name: str, max_length: int | None, required: bool = False) -> Field:
+    """A string column; without `max_length` it may be of any length."""
     return Field(name, "string", max_length, required)
 
 
@@ -54,10 +55,6 @@ class TableSpec:
     def schema(self) -> str:
         return schema_of(self.fields)
 
-    def only(self, *columns: str) -> TableSpec:
-        """The same table with only some of its columns."""
-        return replace(self, fields=tuple(field for field in self.fields if field.name in columns), indexes=())
-
     def conform(self, rows: DataFrame) -> DataFrame:
         """Keep the declared columns, in their declared order and types."""
         return rows.selectExpr(*(f"CAST({field.name} AS {field.type}) AS {field.name}" for field in self.fields))

@@ -114,6 +114,3 @@ FACT_DELIVERY = TableSpec(
     ),
     parents=(DIM_DATE, *DIMENSION_TABLES.values()),
 )
-
-# In load order: every table comes after the tables it refers to.
-WAREHOUSE_TABLES = (*DIMENSION_TABLES.values(), DIM_DATE, FACT_DELIVERY)

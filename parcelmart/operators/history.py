@@ -15,6 +15,7 @@ def differs(columns: Sequence[str], other: str) -> str:
 
 
 def valid_on(day: str) -> str:
+    """Whether a version was valid on the day."""
     return f"effective_date <= {day} AND {day} < expiry_date"
 
 

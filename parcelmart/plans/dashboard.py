@@ -15,6 +15,7 @@ from parcelmart.plans import marts
 from parcelmart.plans.replay import replay
 from parcelmart.sources.extracts import Extracts
 
+# The dashboard's trailing period, the silence after which a customer is inactive, and the length of its top list.
 PUNCTUALITY_DAYS = 30
 INACTIVE_AFTER_DAYS = 90
 TOP_PERFORMERS = 20
@@ -67,8 +68,8 @@ def financial_view(financials: DataFrame, report_date: date) -> DataFrame:
     return (
         financials.where(f"period_type = 'MONTHLY' AND year = {report_date.year}")
         .select(
-            *("analysis_dimension", "dimension_name", "year", "month"),
-            *("total_revenue", "total_cost", "gross_profit", "gross_margin_pct", "revenue_per_delivery"),
+            "analysis_dimension", "dimension_name", "year", "month",
+            "total_revenue", "total_cost", "gross_profit", "gross_margin_pct", "revenue_per_delivery",
         )
         .orderBy(F.desc("year"), F.desc("month"), F.desc_nulls_last("total_revenue"))
     )

@@ -8,14 +8,15 @@ brings the earlier history in.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 
 from parcelmart.functions.arithmetic import percentage, ratio
 from parcelmart.functions.columns import AUDIT_COLUMNS, named, union_all
-from parcelmart.functions.times import date_literal
-from parcelmart.model.entities import CUSTOMERS, DRIVERS, ROUTES, VEHICLES, Entity
+from parcelmart.functions.times import date_literal, periods_of
+from parcelmart.model.entities import CUSTOMERS, DRIVERS, ROUTES, VEHICLES
 from parcelmart.model.marts import CUSTOMER_MART, FINANCIAL_MART, PERFORMANCE_MART, PLACEHOLDERS, RESOURCE_MART
 from parcelmart.model.spec import TableSpec
 from parcelmart.plans.star import Star
@@ -47,9 +48,9 @@ MEASURES = {
 
 # The columns of the facts that the marts read, besides surrogate keys.
 FACT_COLUMNS = (
-    *("delivery_time", "year", "month", "delivery_duration_min", "distance_km", "fuel_used_liters"),
-    *("base_cost", "fuel_cost", "toll_cost", "insurance_cost", "total_delivery_cost"),
-    *("payment_method", "delivery_status", "on_time_flag", "damaged_flag", "returned_flag"),
+    "delivery_time", "year", "month", "delivery_duration_min", "distance_km", "fuel_used_liters",
+    "base_cost", "fuel_cost", "toll_cost", "insurance_cost", "total_delivery_cost",
+    "payment_method", "delivery_status", "on_time_flag", "damaged_flag", "returned_flag",
 )
 
 # The performance tiers, by the least number of deliveries that earns them.
@@ -78,6 +79,7 @@ FINANCIAL_LABELS = {CUSTOMERS: ("province", "customer_type"), ROUTES: ("region",
 
 
 def measures(*names: str) -> list[Column]:
+    """The named `MEASURES` as columns for `agg`."""
     return named(**{name: MEASURES[name] for name in names})
 
 
@@ -135,21 +137,25 @@ def customer_analytics(star: Star, report_date: date) -> DataFrame:
     )
 
 
-def delivery_performance(star: Star) -> DataFrame:
-    """Volume, punctuality, damage, fuel, active resources and profit per delivery date."""
-    by_day = star.facts.groupBy(*named(date_value="to_date(delivery_time)")).agg(
-        *measures(*(name for name in PERFORMANCE_MART.columns if name in MEASURES))
+def delivery_performance(star: Star, date_types: Sequence[str] = ("DAILY",)) -> DataFrame:
+    """Volume, punctuality, damage, fuel, active resources and profit per DAILY, MONTHLY or QUARTERLY period.
+
+    Longer periods are computed from the facts too, because distinct counts cannot be added up from days.
+    """
+    by_period = (
+        star.facts.selectExpr("*", periods_of("to_date(delivery_time)", *date_types))
+        .groupBy(*PERFORMANCE_MART.primary_key)
+        .agg(*measures(*(name for name in PERFORMANCE_MART.columns if name in MEASURES)))
     )
     profit = "total_revenue - total_operating_cost"
     return _as_mart(
-        by_day,
+        by_period,
         PERFORMANCE_MART,
-        date_type="'DAILY'",
         year="year(date_value)",
-        month="month(date_value)",
-        month_name="date_format(date_value, 'MMMM')",
+        month="if(date_type = 'QUARTERLY', NULL, month(date_value))",
+        month_name="if(date_type = 'QUARTERLY', NULL, date_format(date_value, 'MMMM'))",
         quarter="quarter(date_value)",
-        day_of_week="date_format(date_value, 'EEEE')",
+        day_of_week="if(date_type = 'DAILY', date_format(date_value, 'EEEE'), NULL)",
         on_time_percentage=percentage("on_time_deliveries", "total_deliveries"),
         completion_rate=percentage("completed_deliveries", "total_deliveries"),
         damage_rate=percentage("damaged_deliveries", "total_deliveries"),

@@ -20,6 +20,7 @@ SOURCE_FILE_PREFIX = "HDFS-"
 
 
 def has_id(entity: Entity) -> str:
+    """Whether a raw record's business id is more than spaces; never null."""
     return f"({entity.id} IS NOT NULL AND trim({entity.id}) <> '')"
 
 

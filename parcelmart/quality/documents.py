@@ -74,7 +74,7 @@ def field_usage(responses: DataFrame) -> DataFrame:
     vehicles_per_day = counted.where("field_name IS NULL").selectExpr("extract_date", "present AS records")
     fields = counted.where("field_name IS NOT NULL")
     return lookup(fields, vehicles_per_day, ["extract_date"], spread_by=["field_name"]).selectExpr(
-        *("extract_date", "field_name", "records", "present", "null_values"),
+        "extract_date", "field_name", "records", "present", "null_values",
         "min(extract_date) OVER (PARTITION BY field_name) AS first_seen",
         f"field_name IN {tuple(VEHICLES.source_columns)} AS expected",
     )

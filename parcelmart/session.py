@@ -17,6 +17,8 @@ Result = TypeVar("Result")
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Random ids make up most of the data; zstd stores them in far less space than the default, and as fast.
+    "spark.sql.parquet.compression.codec": "zstd",
     # With thousands of partitions, Spark only sees a skewed shuffle block if it records its true size.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

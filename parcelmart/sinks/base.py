@@ -20,11 +20,15 @@ from parcelmart.storage.table import Table
 
 
 class Published(NamedTuple):
+    """How many of a table's rows were sent, and how many the declared limits refused."""
+
     published_rows: int
     held_back_rows: int
 
 
 class Sink(Protocol):
+    """A place to publish tables to. `name` tells its kind in reports."""
+
     name: str
 
     def replace(self, tables: Mapping[TableSpec, DataFrame]) -> dict[TableSpec, Published]:

@@ -24,6 +24,8 @@ SCRIPT_NAME = "load.sql"
 
 @dataclass(frozen=True)
 class BulkFileSink:
+    """Writes `<folder>/<table>/part-*` and `<folder>/load.sql`."""
+
     spark: SparkSession
     folder: str
     held_back_dir: str
@@ -48,9 +50,8 @@ class BulkFileSink:
         lines += [f"{statement};" for spec in tables for statement in DIALECTS["postgresql"].create(spec)]
         lines += [f"DELETE FROM {spec.name};" for spec in reversed(tables)]
         for spec in tables:
-            for path in sorted(files.find(self.spark, self.folder, f"{spec.name}/part-*")):
-                part = f"{spec.name}/{path.rpartition('/')[2]}"
-                lines.append(f"\\copy {spec.name} FROM '{part}' WITH (FORMAT csv)")
+            parts = files.names(self.spark, f"{self.folder}/{spec.name}", "part-*")
+            lines += [f"\\copy {spec.name} FROM '{spec.name}/{part}' WITH (FORMAT csv)" for part in parts]
         return "\n".join([*lines, "COMMIT;", ""])
 
 

@@ -1,8 +1,8 @@
 """Publishing over JDBC.
 
-Spark writes each table's rows to an `_incoming` table over many connections. One transaction then
-moves them into the declared tables, which are never dropped and so keep their types, keys and
-indexes. Readers see either the old or the new state, and a failed run can simply be repeated.
+Table by table, Spark writes the rows to an `_incoming` table over at most `numPartitions` connections.
+One transaction then moves them into the declared tables, which are never dropped and so keep their
+types, keys and indexes. Readers see either the old or the new state, and a failed run can be repeated.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from parcelmart.model.spec import Field, TableSpec, text
-from parcelmart.session import concurrently
 from parcelmart.sinks.base import Published, screened
 from parcelmart.sources.database import Database
 from parcelmart.storage.table import Table
@@ -26,12 +25,14 @@ PUBLISHED_COMMITS = TableSpec(
 
 @dataclass(frozen=True)
 class JdbcSink:
+    """Writes to a database that all executors can reach, creating the tables that it lacks."""
+
     database: Database
     held_back_dir: str
     name: str = "JDBC"
 
     def replace(self, tables: Mapping[TableSpec, DataFrame]) -> dict[TableSpec, Published]:
-        sent = concurrently(self.database.spark, lambda spec: self._send(spec, tables[spec], spec.name, tables), tables)
+        sent = {spec: self._send(spec, rows, spec.name, tables) for spec, rows in tables.items()}
         self._apply(tables, [f"DELETE FROM {spec.name}" for spec in reversed(tables)])
         return sent
 
@@ -44,14 +45,10 @@ class JdbcSink:
         newest = {spec: tables[spec].last_commit() for spec in reversed(tables)}
         behind = [spec for spec in tables if newest[spec] != published.get(spec.name)]
         whole = {spec: table.read() for spec, table in tables.items()}
-
-        def send(spec: TableSpec) -> Published:
-            rows = tables[spec].read(after=published.get(spec.name), before=newest[spec] + 1)
-            return self._send(spec, rows, f"{spec.name}/commit={newest[spec]}", whole)
-
-        sent = concurrently(database.spark, send, behind)
-        statements, name_column = [], dialect.quoted("table_name")
+        sent, statements, name_column = {}, [], dialect.quoted("table_name")
         for spec in behind:
+            rows = tables[spec].read(after=published.get(spec.name), before=newest[spec] + 1)
+            sent[spec] = self._send(spec, rows, f"{spec.name}/commit={newest[spec]}", whole)
             if tables[spec].key and spec.name in published:
                 database.execute([dialect.index(_incoming(spec), spec.primary_key)])
                 statements.append(dialect.update_known(spec, _incoming(spec)))

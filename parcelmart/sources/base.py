@@ -14,6 +14,8 @@ from parcelmart.model.entities import Entity
 
 
 class Source(Protocol):
+    """Extract tables, a drop folder or a database."""
+
     spark: SparkSession
 
     def records(self, entity: Entity, days: Sequence[date]) -> DataFrame:

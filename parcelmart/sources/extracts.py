@@ -19,6 +19,8 @@ HOLIDAYS_SCHEMA = "holiday_date date, holiday_name string"
 
 
 class Layout(NamedTuple):
+    """An extract table's name, its own columns, and how its rows become records."""
+
     table: str
     content: str
     to_records: Callable[[DataFrame], DataFrame] = lambda rows: rows

@@ -15,6 +15,7 @@ _END_MARK = "_end_of_document"
 
 
 def parse(text: str, schema: str) -> str:
+    """`from_json` without Spark's extensions of the JSON syntax."""
     return f"from_json({text}, '{schema}', {_STANDARD_JSON})"
 
 
@@ -49,11 +50,13 @@ def response_elements(responses: DataFrame) -> DataFrame:
 
 
 def vehicle_records(responses: DataFrame) -> DataFrame:
+    """One record per element of a readable response; all null if the element is no object."""
     # `inline` parses an element once; with `.*`, a filter on one field would parse it again.
     record = f"inline(array({parse('element', VEHICLES.source_schema)}))"
     return response_elements(responses).selectExpr("row_id", "extract_date", "position", record)
 
 
 def package_records(documents: DataFrame) -> DataFrame:
+    """One record per element of a document; all null if the element is."""
     elements = documents.selectExpr("row_id", "extract_date", "posexplode(packages) AS (position, package)")
     return elements.selectExpr("row_id", "extract_date", "position", "package.*")

@@ -14,6 +14,8 @@ from parcelmart.storage import files
 
 @dataclass(frozen=True)
 class DailyFolder:
+    """`schema` includes the `day_column` by which the folder is partitioned."""
+
     spark: SparkSession
     path: str
     schema: str
@@ -33,8 +35,8 @@ class DailyFolder:
         return written["rows"]
 
     def days(self) -> list[date]:
-        partitions = files.find(self.spark, self.path, f"{self.day_column}=*")
-        return sorted(date.fromisoformat(partition.rpartition("=")[2]) for partition in partitions)
+        partitions = files.names(self.spark, self.path, f"{self.day_column}=*")
+        return [date.fromisoformat(name.partition("=")[2]) for name in partitions]
 
     def read(self, day: date | None = None) -> DataFrame:
         """All days, or one, in which case no other day's files are even listed. An absent folder counts as empty."""

@@ -30,6 +30,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def require(spark: SparkSession, path: str) -> str:
+    """The path itself, if it exists."""
     if not exists(spark, path):
         raise FileNotFoundError(f"{path} does not exist")
     return path
@@ -42,7 +43,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern, in order."""
+    return sorted(path.rpartition("/")[2] for path in find(spark, folder, pattern))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small file."""
     file_system, location = locate(spark, path)
     with closing(file_system.create(location)) as stream:
         stream.write(text.encode())

@@ -45,6 +45,6 @@ def stream_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the customer records into a stored history, and return its versions."""
     versions = CustomerHistory(spark, work_folder(spark)).catch_up(Extracts(spark, source_dir))
     return versions.select(
-        *("customer_id", "effective_date", "expiry_date", "is_current"),
-        *("customer_name", "email", "province", "customer_type", "loyalty_level", "is_active"),
+        "customer_id", "effective_date", "expiry_date", "is_current",
+        "customer_name", "email", "province", "customer_type", "loyalty_level", "is_active",
     )

@@ -45,7 +45,7 @@ class PackageMatch(TableStream):
                 ),
                 converted(identified(packages, PACKAGES), PACKAGES).selectExpr(
                     "struct(extract_date AS seen, row_id, position) AS precedence",
-                    *("package_id", "package_type", "fragile"),
+                    "package_id", "package_type", "fragile",
                 ),
             ]
         )
@@ -69,8 +69,8 @@ class PackageMatch(TableStream):
 
     def read(self) -> DataFrame:
         return self.matches.read().selectExpr(
-            *("delivery_id", "package_id", "precedence.seen AS delivery_seen"),
-            *("package_seen", "package_type", "fragile", "state"),
+            "delivery_id", "package_id", "precedence.seen AS delivery_seen",
+            "package_seen", "package_type", "fragile", "state",
         )
 
 

@@ -25,13 +25,13 @@ from tests.records import (
 )
 
 TEXTS = [
-    *("", " ", "\t", " padded ", " no-break ", "007", "#hash", "NULL", "\\N", "a,b", "😀", "～", "ភ្នំពេញ"),
-    *('"', '""', 'say "hi"', '"quoted"', "back\\", '\\"', '\\\\"x', "two\nlines", "old\rbreak", "both\r\nends", "\n"),
-    *("x" * 200, "x" * 201, "😀" * 200, "y" * 20_000),
+    "", " ", "\t", " padded ", " no-break ", "007", "#hash", "NULL", "\\N", "a,b", "😀", "～", "ភ្នំពេញ",
+    '"', '""', 'say "hi"', '"quoted"', "back\\", '\\"', '\\\\"x', "two\nlines", "old\rbreak", "both\r\nends", "\n",
+    "x" * 200, "x" * 201, "😀" * 200, "y" * 20_000,
 ]
 
 _BODIES = [
-    *(None, "", "  ", "null", "[]", "42", "{}", "<html>busy</html>"),
+    None, "", "  ", "null", "[]", "42", "{}", "<html>busy</html>",
     '[{"data": [{"vehicle_id": "in-array"}]}]',
     '{"total_records": 2, "data": [{"vehicle_id": "cut"}, {"vehicle_id": "of',
     '{"total_records": 1, "data": [{"vehicle_id": "unclosed"}]',
@@ -48,18 +48,20 @@ _BODIES = [
     '{"total_records": 1.5, "data": [{"vehicle_id": "odd-total"}]}',
     '{"total_records": {"n": 1}, "data": [{"vehicle_id": "object-total"}]}',
     '{"total_records": [1, {"n": 1}], "data": [{"vehicle_id": "array-total"}]}',
-    '\n {"data": [null, {}, {"vehicle_id": "\\u0076\\"2", "Brand": "x", "new": {"inner": null}}], "total_records": 4}\n',
+    '\n {"data": [null, {}, {"vehicle_id": "\\u0076\\"2", "Brand": "x", "new": {"in": null}}], "total_records": 4}\n',
     '{"data": [7, "{\\"vehicle_id\\": \\"in-text\\"}", [{"vehicle_id": "nested"}], {"vehicle_id": "last"}]}',
     '{"data": [{"vehicle_id": "twice", "note": 1, "note": null, "tag": null, "tag": 2, "": 0}]}',
 ]
 
+_NUMBERS = ["4.125", "9.995", "4,5", "+4", "-3", "4e0", "45.0", "ten", "3000000000", "2024"]
+
 _AMOUNTS = [0.0, -0.0, -0.005, 0.004, 1.005, 2.675, 0.1 + 0.2, 1e-7, 99999999.994, 99999999.995, 1e13, nan, inf, None]
 
 _TIMES = [
-    *(" 2024-09-03 10:00:00 ", "2024-09-03 10:00:00\t", "2024-09-03T10:00:00", "2024-09-03 10:00:00Z"),
-    *("2024-9-3 10:00:00", "2024-09-03", "2024-09-03 10:00:00.5", "2024-02-30 10:00:00", "2024-09-03 25:00:00"),
-    *("2024-02-29 23:59:59", "2024-09-02 08:59:01", "2024-12-30 00:00:00", "2025-03-09 02:30:00"),
-    *("2025-06-30 23:59:59", "2025-08-01 00:00:00", "soon", "", None),
+    " 2024-09-03 10:00:00 ", "2024-09-03 10:00:00\t", "2024-09-03T10:00:00", "2024-09-03 10:00:00Z",
+    "2024-9-3 10:00:00", "2024-09-03", "2024-09-03 10:00:00.5", "2024-02-30 10:00:00", "2024-09-03 25:00:00",
+    "2024-02-29 23:59:59", "2024-09-02 08:59:01", "2024-12-30 00:00:00", "2025-03-09 02:30:00",
+    "2025-06-30 23:59:59", "2025-08-01 00:00:00", "soon", "", None,
 ]
 
 
@@ -96,7 +98,7 @@ def _people() -> list[Record]:
         customer(DAY_1, "chain-3", email="ada@example.org\n", phone="(555) 0101234", is_active="true\t"),
         *(
             driver(DAY_2, f"number-{n}", rating=number, experience_years=number, license_expiry=number)
-            for n, number in enumerate(["4.125", "9.995", "4,5", "+4", "-3", "4e0", "45.0", "ten", "3000000000", "2024"])
+            for n, number in enumerate(_NUMBERS)
         ),
         driver(DAY_2, license_expiry="2024-09-01", hire_date="2020-02-30"),
     ]
@@ -117,7 +119,8 @@ def _documents() -> list[Record]:
 
 def _network() -> list[Record]:
     """A ring of fifteen provinces with a slow shortcut, a parallel leg and a loop."""
-    legs = [(stop, (stop + 1) % 15, "10:00") for stop in range(15)] + [(0, 9, "23:00"), (0, 1, "09:30"), (2, 2, "09:01")]
+    legs = [(stop, (stop + 1) % 15, "10:00") for stop in range(15)]
+    legs += [(0, 9, "23:00"), (0, 1, "09:30"), (2, 2, "09:01")]
     records = [warehouse(DAY_1, "empty", warehouse_name=None, capacity_packages=0), route(DAY_4, toll_required=2)]
     for n, (origin, destination, arrival) in enumerate(legs):
         ends = {"origin_province": f"Ring {origin}", "destination_province": f"Ring {destination}"}

@@ -63,14 +63,14 @@ def warehouse(day: date, id: str | None = "w", **values) -> Record:
 def delivery(day: date, id: str | None, on: str = "2024-09-02", **values) -> Record:
     """A sound delivery on the date `on`, naming the ids that the other functions use by default."""
     usual = {
-        **{"customer_id": "c", "driver_id": "d", "vehicle_id": "v"},
-        **{"route_id": "r", "package_id": "p", "warehouse_id": "w"},
-        **{"pickup_time": f"{on} 08:00:00", "departure_time": f"{on} 09:00:00"},
-        **{"arrival_time": f"{on} 10:00:00", "delivery_time": f"{on} 10:30:00"},
-        **{"distance_km": 50.0, "fuel_used_liters": 5.0, "total_delivery_cost": 20.0},
-        **{"base_cost": 14.0, "fuel_cost": 3.0, "toll_cost": 2.0, "insurance_cost": 1.0},
-        **{"payment_method": "Cash", "payment_status": "Paid", "delivery_status": "Delivered"},
-        **{"on_time_flag": 1, "damaged_flag": 0, "returned_flag": 0},
+        "customer_id": "c", "driver_id": "d", "vehicle_id": "v",
+        "route_id": "r", "package_id": "p", "warehouse_id": "w",
+        "pickup_time": f"{on} 08:00:00", "departure_time": f"{on} 09:00:00",
+        "arrival_time": f"{on} 10:00:00", "delivery_time": f"{on} 10:30:00",
+        "distance_km": 50.0, "fuel_used_liters": 5.0, "total_delivery_cost": 20.0,
+        "base_cost": 14.0, "fuel_cost": 3.0, "toll_cost": 2.0, "insurance_cost": 1.0,
+        "payment_method": "Cash", "payment_status": "Paid", "delivery_status": "Delivered",
+        "on_time_flag": 1, "damaged_flag": 0, "returned_flag": 0,
     }
     return record(DELIVERIES, day, delivery_id=id, **usual | values)
 

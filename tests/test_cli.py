@@ -22,10 +22,10 @@ def source(spark, tmp_path) -> list[str]:
 def test_stage_by_stage_up_to_the_dashboard(spark, source, tmp_path, capsys):
     where = ["--root", str(tmp_path), "--marts", str(tmp_path / "elsewhere"), "--day", str(DAY_1)]
     main(["ingest", *where, *source])
-    for command in ("stage", "warehouse", "marts", "audit", "dashboard"):
+    for command in ("stage", "warehouse", "marts", "corrections", "refresh", "audit", "dashboard"):
         assert main([command, *where]) == 0
     shown = capsys.readouterr().out
-    assert "deliveries: 1" in shown and "v_top_performers" in shown and "Acme Van" in shown
+    assert all(text in shown for text in ("deliveries: 1", "daily_figures: 1", "v_top_performers", "Acme Van"))
     assert (tmp_path / "elsewhere" / "mart_customer_analytics").exists()
 
     customers = Warehouse(spark, str(tmp_path / "warehouse")).dimensions[CUSTOMERS]

@@ -108,6 +108,19 @@ def test_whole_history_and_status_aliases(spark, warehouse_dir, tmp_path):
     assert values(customers, "total_deliveries", "completed_deliveries") == [(3, 3)]
 
 
+def test_enriched_marts_fill_what_the_plain_ones_only_declare(spark, warehouse_dir, marts, tmp_path):
+    build_marts(spark, warehouse_dir, str(tmp_path), DAY_2, enriched=True)
+    enriched = Marts(spark, str(tmp_path))
+    longer = enriched.read(PERFORMANCE_MART).where("day_of_week IS NULL")
+    assert values(longer, "date_type", "month", "total_deliveries") == [("MONTHLY", 9, 3), ("QUARTERLY", None, 3)]
+    # Three trips of an hour and a half, two of them at the same time, in 121 days.
+    columns = ["resource_identifier", "performance_rank", "total_working_hours", "utilization_rate"]
+    resources = values(enriched.read(RESOURCE_MART), *columns)
+    assert resources == [("d", 1, 4.5, 0.1), ("idle", 2, None, 0), ("v", 1, 4.5, 0.1)]
+    assert values(enriched.read(FINANCIAL_MART), "market_share_pct") == [100, 100]
+    assert values(enriched.executive_summary(THURSDAY)) == values(marts.executive_summary(THURSDAY))
+
+
 def test_an_absent_dimension_skips_or_thins_only_the_marts_that_need_it(spark, warehouse_dir, tmp_path):
     partial = shutil.copytree(warehouse_dir, tmp_path / "warehouse", ignore=shutil.ignore_patterns("dim_customer"))
     sizes = build_marts(spark, str(partial), str(tmp_path), DAY_2)

@@ -33,7 +33,7 @@ CONVERSIONS = {
         **dict.fromkeys(["2024-03-10T02:30:00", "2024-03-10 24:00:00", "2024-03-10 23:59:60", "2024-03-10 2:30:00"]),
     },
     DELIVERIES.field("distance_km"): {
-        **{1.005: Decimal("1.01"), -2.675: Decimal("-2.68"), 99999999.994: Decimal("99999999.99")},
+        1.005: Decimal("1.01"), -2.675: Decimal("-2.68"), 99999999.994: Decimal("99999999.99"),
         **dict.fromkeys([99999999.995, nan, inf]),
     },
     DELIVERIES.field("on_time_flag"): {0: False, 1: True, 2: True, -1: True},

@@ -137,9 +137,11 @@ def test_older_days_and_days_that_are_not_staged_are_refused(spark, staging, loa
         load_warehouse(spark, staging.folder, str(tmp_path), DAY_3)
 
 
-def test_a_bootstrap_equals_the_daily_loads(spark, extracts, loaded, tmp_path):
+def test_a_bootstrap_equals_the_daily_loads(spark, extracts, staging, loaded, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.bootstrap(extracts)
+    with pytest.raises(OutOfOrderError, match="late extract"):
+        warehouse.load(staging, DAY_1)
     assert content(warehouse) == content(loaded)
 
 
@@ -159,6 +161,8 @@ def test_stopped_and_repeated_loads_end_like_an_undisturbed_one(spark, staging,
         assert values(customers.where("is_current"), "customer_id") == ["c"]
 
     warehouse = Warehouse(spark, str(tmp_path))
+    with pytest.raises(OutOfOrderError, match="finish it"):
+        warehouse.load(staging, DAY_3)
     counts, written = warehouse.load(staging, DAY_2), [stored_files(tmp_path / name) for name in content(loaded)]
     assert content(warehouse) == content(loaded)
     assert values(warehouse.summaries.read()) == values(loaded.summaries.read())
@@ -176,10 +180,10 @@ def test_the_audit_finds_repeated_keys_and_dangling_facts(loaded):
 
 def test_broken_histories_are_found(spark):
     rows = [
-        *[("sound", DAY_1, DAY_2, False), ("sound", DAY_2, OPEN, True)],
-        *[("gap", DAY_1, DAY_2, False), ("gap", DAY_3, OPEN, True)],
-        *[("overlap", DAY_1, OPEN, True), ("overlap", DAY_2, OPEN, True)],
-        *[("no successor", DAY_1, DAY_2, False), ("unflagged", DAY_1, OPEN, None)],
+        ("sound", DAY_1, DAY_2, False), ("sound", DAY_2, OPEN, True),
+        ("gap", DAY_1, DAY_2, False), ("gap", DAY_3, OPEN, True),
+        ("overlap", DAY_1, OPEN, True), ("overlap", DAY_2, OPEN, True),
+        ("no successor", DAY_1, DAY_2, False), ("unflagged", DAY_1, OPEN, None),
     ]
     versions = frame(spark, "customer_id string, effective_date date, expiry_date date, is_current boolean", rows)
     faults = dict(values(broken_versions(versions, CUSTOMERS), "business_id", "fault"))
