@@ -133,7 +133,7 @@ def linked_groups(customers: DataFrame) -> DataFrame:
     shared = contacts.groupBy("contact").agg(*named(b="min(a)", holders="count(*)")).where("holders > 1")
     links = lookup(contacts, shared, ["contact"], how="inner", spread_by=["a"]).select("a", "b")
 
-    members = materialized(connected_components(links).withColumnRenamed("node", "customer_id"))
+    members = connected_components(links).withColumnRenamed("node", "customer_id")
     groups = members.groupBy("component").agg(*named(group_id="min(customer_id)", group_size="count(*)"))
     grouped = lookup(members, groups, ["component"], spread_by=["customer_id"])
     return customers.join(grouped, "customer_id", "left").selectExpr(

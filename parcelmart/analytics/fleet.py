@@ -44,7 +44,7 @@ def with_rank(resources: DataFrame) -> DataFrame:
     ranks = running_totals(scored, ["resource_type"], "score", 100_000, {"reached": "tied"}).selectExpr(
         "resource_type", "score", "int(reached - tied + 1) AS performance_rank"
     )
-    placed = lookup(scored, ranks, ["resource_type", "score"], spread_by=["resource_identifier"])
+    placed = lookup(scored, materialized(ranks), ["resource_type", "score"], spread_by=["resource_identifier"])
     return placed.select(resources.columns)
 
 

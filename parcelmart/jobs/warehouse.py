@@ -75,8 +75,6 @@ class Warehouse:
         self.summaries.replace_days(report_frame(self.spark, summary, SUMMARY_SCHEMA))
         self._mark(run_day, "finished")
         log.info("loaded %s: %s", run_day, counts)
-        # Facts are only appended, and gain nothing from being compacted.
-        concurrently(self.spark, lambda part: part.table.compact(), [*self.dimensions.values(), self.dates])
         return counts
 
     def bootstrap(self, extracts: Extracts) -> None:

@@ -1,4 +1,8 @@
-"""How long a delivery will take, and whether it will be late, from what is known at its pickup."""
+"""How long a delivery will take, and whether it will be late, from what is known at its pickup.
+
+Trips with equal features are merged into one weighted example before training. The features are
+coarse, so the solvers' many passes read a table that stops growing with the number of trips.
+"""
 
 from __future__ import annotations
 
@@ -26,13 +30,15 @@ DEFAULT_SPLIT_DATE = date(2025, 4, 1)
 # a rarer route is still predicted, from its distance, plan, road and traffic.
 MAX_TRAITS = 1_000
 
-# Numeric features. One that is unknown or not positive counts as 0, and its absence becomes a trait.
+# Numeric features. One that is unknown counts as 0, and its absence becomes a trait.
 NUMBERS = {
-    "log_distance": "coalesce(ln(distance_km), ln(route_km))",
+    "log_distance": "rint(20 * coalesce(ln(distance_km), ln(route_km))) / 20",
     "log_planned_min": "ln(average_time_min)",
-    "rating_above_4": "double(rating - 4)",
+    "rating_above_4": "double(round(rating, 1) - 4)",
 }
-TRAITS = {"route": "route_id", "hour": "hour(pickup_time)", "road": "road_type", "traffic": "traffic_level"}
+
+# Features whose every value is a trait with a weight of its own.
+CATEGORIES = {"route": "route_id", "hour": "hour(pickup_time)", "road": "road_type", "traffic": "traffic_level"}
 
 
 def trip_features(
@@ -42,55 +48,53 @@ def trip_features(
     census = deliveries if census is None else census
     routes = routes.selectExpr("route_id", "distance_km AS route_km", "average_time_min", "road_type", "traffic_level")
     drivers = drivers.select("driver_id", "rating")
-    seconds = seconds_between("departure_time", "delivery_time")
     trips = deliveries.where("pickup_time IS NOT NULL")
     trips = lookup(trips, routes, ["route_id"], spread_by=["delivery_id"], census=census)
     trips = lookup(trips, drivers, ["driver_id"], spread_by=["delivery_id"], census=census)
-    traits = [f"concat_ws('=', '{name}', string({value}))" for name, value in TRAITS.items()]
-    traits += [f"if({value} IS NULL, 'no {name}', NULL)" for name, value in NUMBERS.items()]
-    return trips.select(
-        "delivery_id",
-        "pickup_time",
-        *named(
-            actual_min=f"if(delivery_time > departure_time, {seconds} / 60, NULL)",
-            is_late="NOT on_time_flag",
-            traits=f"array_compact(array({', '.join(traits)}))",
-            **{name: f"coalesce({value}, 0)" for name, value in NUMBERS.items()},
-        ),
-    )
-
-
-def _encoding() -> list:
-    return [
-        CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=MAX_TRAITS),
-        VectorAssembler(inputCols=["trait_flags", *NUMBERS], outputCol="features"),
-    ]
+    minutes = f"if(delivery_time > departure_time, {seconds_between('departure_time', 'delivery_time')} / 60, NULL)"
+    outcomes = named(actual_min=minutes, is_late="NOT on_time_flag")
+    return trips.select("delivery_id", "pickup_time", *outcomes, *named(**NUMBERS, **CATEGORIES))
 
 
 def train_duration(trips: DataFrame, store: ModelStore) -> None:
-    """Ridge regression on the logarithm of the duration: delays multiply, and a wild time does little harm.
-
-    The normal equations are solved from one pass over the trips.
-    """
-    examples = trips.where("actual_min IS NOT NULL").selectExpr("*", "ln(actual_min) AS label")
-    store.train([*_encoding(), LinearRegression(solver="normal", regParam=0.002)], examples, untrained=0.0)
+    """Ridge regression on the logarithm of the duration: delays multiply, and a wild time does little harm."""
+    alike = trips.where("actual_min IS NOT NULL").groupBy(*NUMBERS, *CATEGORIES)
+    examples = alike.agg(*named(trips="count(*)", label="avg(ln(actual_min))"))
+    model = LinearRegression(solver="normal", regParam=0.002, weightCol="trips")
+    store.train([*_encoding(), model], _with_traits(materialized(examples)), untrained=0.0)
 
 
 def predict_durations(trips: DataFrame, store: ModelStore) -> DataFrame:
     """The stored model's minutes from departure to delivery, beside the actual ones."""
-    return store.score(trips).selectExpr("delivery_id", "pickup_time", "actual_min", "exp(prediction) AS predicted_min")
+    scored = store.score(_with_traits(trips))
+    return scored.selectExpr("delivery_id", "pickup_time", "actual_min", "exp(prediction) AS predicted_min")
 
 
 def train_lateness(trips: DataFrame, store: ModelStore) -> None:
     """Logistic regression, whose probabilities are calibrated on the training trips."""
-    examples = trips.where("is_late IS NOT NULL").selectExpr("*", "double(is_late) AS label")
-    model = LogisticRegression(family="binomial", regParam=0.02, tol=1e-5)
-    store.train([*_encoding(), model], examples, untrained=0.5)
+    alike = trips.where("is_late IS NOT NULL").groupBy(*NUMBERS, *CATEGORIES, *named(label="double(is_late)"))
+    examples = alike.agg(*named(trips="count(*)"))
+    model = LogisticRegression(family="binomial", regParam=0.02, tol=1e-5, weightCol="trips")
+    store.train([*_encoding(), model], _with_traits(materialized(examples)), untrained=0.5)
 
 
 def predict_lateness(trips: DataFrame, store: ModelStore) -> DataFrame:
     """The stored model's risk of lateness, beside the outcome where it is known."""
-    return store.score(trips).selectExpr("delivery_id", "pickup_time", "is_late", "prediction AS late_probability")
+    scored = store.score(_with_traits(trips))
+    return scored.selectExpr("delivery_id", "pickup_time", "is_late", "prediction AS late_probability")
+
+
+def _with_traits(trips: DataFrame) -> DataFrame:
+    traits = [f"concat_ws('=', '{name}', string({name}))" for name in CATEGORIES]
+    traits += [f"if({name} IS NULL, 'no {name}', NULL)" for name in NUMBERS]
+    return trips.selectExpr("*", f"array_compact(array({', '.join(traits)})) AS traits").fillna(0.0, list(NUMBERS))
+
+
+def _encoding() -> list:
+    return [
+        CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=MAX_TRAITS),
+        VectorAssembler(inputCols=["trait_flags", *NUMBERS], outputCol="features"),
+    ]
 
 
 def _earlier_and_later(extracts: Extracts, split_date: date) -> tuple[DataFrame, DataFrame]:

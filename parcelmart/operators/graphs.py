@@ -33,7 +33,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         return f"struct(xxhash64({seed}, {node}) AS lot, {node} AS node)"
 
     ends = edges.selectExpr("explode(array(a, b)) AS node", f"least({drawn('a')}, {drawn('b')}) AS candidate")
-    return ends.groupBy("node").agg(*named(component="min(candidate).node"))
+    return materialized(ends.groupBy("node").agg(*named(component="min(candidate).node")))
 
 
 def _merged_edges(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def _merged_edges(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Send the nodes of an earlier pass on to where their leaders ended up."""
     followed = lookup(earlier, later.toDF("component", "final"), ["component"], spread_by=["node"])
-    return followed.selectExpr("node", "coalesce(final, component) AS component")
+    return materialized(followed.selectExpr("node", "coalesce(final, component) AS component"))
 
 
 def shortest_paths(legs: DataFrame, hops_per_pass: int = 6) -> DataFrame:

@@ -37,7 +37,7 @@ class JdbcSink:
         return sent
 
     def catch_up(self, tables: Mapping[TableSpec, Table]) -> dict[TableSpec, Published]:
-        """Send only what was committed since the last publication."""
+        """Send what was committed since the last publication; all of a table, if that has been compacted away."""
         database, dialect = self.database, self.database.dialect
         self._create(PUBLISHED_COMMITS)
         published = dict(database.read(dbtable=PUBLISHED_COMMITS.name).collect())

@@ -18,7 +18,7 @@ from parcelmart.model.spec import TableSpec
 from parcelmart.session import empty_frame
 from parcelmart.storage import files
 
-# A table is compacted once it has gathered this many commits.
+# A table with a key is compacted once it has gathered this many commits.
 COMPACT_AT_COMMITS = 30
 
 _FINISHED = re.compile(rf"generation=(\d+)/commit=(\d+)/{files.SUCCESS_MARKER}$")
@@ -71,6 +71,8 @@ class Table:
 
     def commit(self, rows: DataFrame) -> int:
         """Store a change, and return the number of its rows."""
+        if self.key:
+            self.compact()
         generation, numbers = self._commits()
         return self._write(rows, self._folder(generation, max(numbers, default=-1) + 1))
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from parcelmart.catalog import REPORTS
@@ -11,11 +14,27 @@ from tests.comparison import assert_matches_sql
 DEFINED = [name for name in REPORTS if name in sql_files()]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_matches_its_definition(spark, configure, awkward_dir, name):
+def compare(spark, name: str, source_dir: str) -> None:
+    assert_matches_sql(REPORTS[name](spark, source_dir), sql_definition(name), source_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, empty_dir) -> Iterator[dict[tuple[str, str], Future]]:
+    """Starts the selected comparisons several at a time, since one on so little data leaves most cores idle."""
+    session, folders = spark.newSession(), {"awkward": awkward_dir, "empty": empty_dir}
     # One of the awkward times does not exist in this zone; source times have none, so that must not matter.
-    configure("spark.sql.session.timeZone", "America/New_York")
-    assert_matches_sql(REPORTS[name](spark, awkward_dir), sql_definition(name), awkward_dir)
+    session.conf.set("spark.sql.session.timeZone", "America/New_York")
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(case["name"], case["tables"]) for case in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(name, tables): pool.submit(compare, session, name, folders[tables]) for name, tables in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+def test_matches_its_definition(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.usefixtures("as_at_scale")
@@ -23,16 +42,10 @@ def test_matches_its_definition(spark, configure, awkward_dir, name):
     "name", ["load_dim_package", "mart_financial_analytics", "point_in_time_lookup", "fuel_use_outliers"]
 )
 def test_matches_its_definition_without_broadcasts(spark, data_dir, name):
-    source_dir = str(data_dir / "sf0.1")
-    assert_matches_sql(REPORTS[name](spark, source_dir), sql_definition(name), source_dir)
+    compare(spark, name, str(data_dir / "sf0.1"))
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_copes_with_empty_extracts(spark, empty_dir, name):
+@pytest.mark.parametrize("name", [name for name in REPORTS if name not in DEFINED])
+def test_the_others_make_nothing_of_empty_extracts(spark, empty_dir, name):
     result = REPORTS[name](spark, empty_dir)
-    if name in DEFINED:
-        assert_matches_sql(result, sql_definition(name), empty_dir)
-    elif name == "publish_to_database":
-        assert result.where("published_rows > 0").isEmpty()
-    else:
-        assert result.isEmpty()
+    assert (result.where("published_rows > 0") if "published_rows" in result.columns else result).isEmpty()

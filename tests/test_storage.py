@@ -6,7 +6,7 @@ import pytest
 
 from parcelmart.storage import files, scratch
 from parcelmart.storage.daily import DailyFolder
-from parcelmart.storage.table import Table
+from parcelmart.storage.table import COMPACT_AT_COMMITS, Table
 from tests.records import DAY_1, DAY_2, DAY_3, frame, stored_files, values
 
 PAIRS = "id string, amount int"
@@ -57,6 +57,13 @@ def test_compaction_keeps_the_rows_and_the_commit_number(spark, table):
     assert values(table.read(), "amount") == [10, 20, 30]
 
 
+def test_a_table_that_is_changed_daily_compacts_itself(spark, table):
+    for amount in range(COMPACT_AT_COMMITS - 1):
+        table.commit(frame(spark, PAIRS, [("a", -amount)]))
+    assert table.changes().count() == 4
+    assert values(table.read(), "amount") == [2 - COMPACT_AT_COMMITS, 20, 30]
+
+
 def test_replacing_a_day_leaves_the_files_of_other_days_alone(spark, tmp_path):
     folder = DailyFolder(spark, str(tmp_path), DATED, "day")
     folder.replace_days(frame(spark, DATED, [(1, DAY_1), (2, DAY_2), (2, DAY_2)]))
