@@ -14,7 +14,7 @@ from parcelmart.catalog import REPORTS, STREAM_JOBS
 from parcelmart.functions.columns import union_all
 from parcelmart.jobs import corrections, incremental, ingest, marts, nightly, publish, repair, stage, warehouse
 from parcelmart.jobs.nightly import Locations
-from parcelmart.model.entities import CSV_ENTITIES, DATABASE_ENTITIES, DIMENSIONS, ENTITIES, JSON_ENTITIES
+from parcelmart.model.entities import CSV_ENTITIES, DATABASE_ENTITIES, DELIVERIES, ENTITIES, JSON_ENTITIES
 from parcelmart.quality.histories import broken_versions
 from parcelmart.quality.keys import audit_warehouse
 from parcelmart.session import build_session
@@ -102,9 +102,11 @@ def _bootstrap(spark: SparkSession, options: Namespace) -> dict:
     return nightly.bootstrap(Extracts(spark, options.extracts), _locations(options))
 
 
-def _repair(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Work an ingested late extract into a dimension."""
+def _repair(spark: SparkSession, options: Namespace) -> DataFrame | dict:
+    """Work an entity's ingested late extract into the warehouse."""
     locations = _locations(options)
+    if options.entity == DELIVERIES.name:
+        return {options.entity: repair.load_late_deliveries(spark, locations.raw, locations.warehouse, options.day)}
     versions = repair.repair_from_raw(spark, locations.raw, locations.warehouse, _ENTITIES[options.entity], options.day)
     return versions.groupBy("action").count()
 
@@ -204,7 +206,7 @@ def _parser() -> ArgumentParser:
     chain = command("nightly", _nightly, stored, dated, sourced)
     chain.add_argument("--since", type=date.fromisoformat, help="the first run day of a backfill")
     command("bootstrap", _bootstrap, stored, extracted)
-    command("repair", _repair, stored, dated).add_argument("entity", choices=[entity.name for entity in DIMENSIONS])
+    command("repair", _repair, stored, dated).add_argument("entity", choices=_ENTITIES)
     command("audit", _audit, stored, dated)
     command("dashboard", _dashboard, stored, dated)
     publishing = command("publish", _publish, stored)

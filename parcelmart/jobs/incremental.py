@@ -39,23 +39,23 @@ def refresh(daily: Table, facts: DataFrame, load_date: date) -> int:
 
     Distinct counts cannot be added up, so a touched date is recomputed from all its facts. The dates,
     bounded by the calendar, become a filter that lets Spark skip all other months of the fact table.
-    A date that this load or a later one has refreshed already is left alone.
+    Facts are only ever added, so a date whose stored row counts them all is left alone.
     """
-    day = date_literal(load_date)
-    touched = [key for (key,) in facts.where(f"load_date = {day}").select("date_key").distinct().collect()]
+    loaded = facts.where(f"load_date = {date_literal(load_date)}")
+    touched = [key for (key,) in loaded.select("date_key").distinct().collect()]
     if not touched:
         return 0
     dates, months = (", ".join(map(str, values)) for values in (touched, {key // 100 for key in touched}))
     recomputed = (
-        facts.where(f"year * 100 + month IN ({months}) AND date_key IN ({dates}) AND load_date <= {day}")
+        facts.where(f"year * 100 + month IN ({months}) AND date_key IN ({dates})")
         .groupBy(*named(date_value="to_date(delivery_time)"))
         .agg(
             *measures(*(name for name in DAILY_FIGURES.columns if name in MEASURES)),
             *named(refreshes="count(DISTINCT load_date)", refreshed_on="max(load_date)"),
         )
     )
-    up_to_date = daily.changes().where(f"refreshed_on >= {day}")
-    return daily.commit(DAILY_FIGURES.conform(recomputed.join(up_to_date, "date_value", "left_anti")))
+    changed = recomputed.join(daily.changes(), ["date_value", "total_deliveries"], "left_anti")
+    return daily.commit(DAILY_FIGURES.conform(changed))
 
 
 def incremental_mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,5 +67,5 @@ def incremental_mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     facts, seen = measured(facts.sortWithinPartitions("load_date", "date_key"), loads="collect_set(load_date)")
     daily = daily_figures(spark, work_folder(spark))
     for load_date in sorted(seen["loads"]):
-        refresh(daily, facts, load_date)
+        refresh(daily, facts.where(f"load_date <= {date_literal(load_date)}"), load_date)
     return daily.read()

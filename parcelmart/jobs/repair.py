@@ -1,4 +1,4 @@
-"""Work a late extract into a dimension that has already merged newer days."""
+"""Work a late extract into a warehouse that has already loaded newer days."""
 
 from __future__ import annotations
 
@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from parcelmart.functions.columns import union_all
 from parcelmart.functions.times import date_literal
-from parcelmart.jobs.dimensions import Dimension
+from parcelmart.jobs.dimensions import Dimension, LoadCounts
 from parcelmart.jobs.ingest import raw_folder, raw_records
 from parcelmart.jobs.warehouse import Warehouse
-from parcelmart.model.entities import Entity
+from parcelmart.model.entities import DELIVERIES, Entity
+from parcelmart.operators.history import valid_on
 from parcelmart.operators.numbering import number_rows
 from parcelmart.plans.dimensions import as_dimension_rows, history
 from parcelmart.plans.staging import clean
-from parcelmart.storage.scratch import measured
+from parcelmart.storage import files
+from parcelmart.storage.scratch import materialized, measured
 
 
 def repair_history(dimension: Dimension, snapshots: DataFrame, late_day: date) -> DataFrame:
@@ -59,6 +61,17 @@ def repair_from_raw(spark: SparkSession, raw_dir: str, warehouse_dir: str, entit
     return repair_history(dimension, clean(raw_records(spark, raw_dir, entity).where(merged), entity), late_day)
 
 
+def load_late_deliveries(spark: SparkSession, raw_dir: str, warehouse_dir: str, late_day: date) -> LoadCounts:
+    """Append an ingested late day's unseen deliveries with the versions valid on that day; repair those first."""
+    files.require(spark, raw_folder(spark, raw_dir, DELIVERIES).partition(late_day))
+    warehouse = Warehouse(spark, warehouse_dir)
+    deliveries = materialized(clean(raw_records(spark, raw_dir, DELIVERIES, late_day), DELIVERIES))
+    warehouse.dates.extend(deliveries, late_day)
+    then = valid_on(date_literal(late_day))
+    versions = {entity: dimension.read().where(then) for entity, dimension in warehouse.dimensions.items()}
+    return warehouse.facts.load(deliveries, versions, late_day)
+
+
 def _compare(stored: DataFrame, snapshots: DataFrame, entity: Entity, late_day: date) -> DataFrame:
     """Each version as it is stored (`old`) and as it should be (`new`)."""
     day = date_literal(late_day)

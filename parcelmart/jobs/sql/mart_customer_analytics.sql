@@ -14,7 +14,8 @@ SELECT customer_key, c.customer_id, customer_name, province, country, customer_t
        count(*) FILTER (on_time_flag) AS on_time_deliveries,
        count(*) FILTER (damaged_flag) AS damaged_deliveries,
        coalesce(sum(total_delivery_cost), 0)::DECIMAL(18, 2) AS total_spent,
-       round(avg(total_delivery_cost)::DECIMAL(38, 10), 2)::DECIMAL(18, 2) AS avg_order_value,
+       (round(100::HUGEINT * sum(total_delivery_cost) / count(total_delivery_cost))::BIGINT * 0.01)::DECIMAL(18, 2)
+           AS avg_order_value,
        max(total_delivery_cost)::DECIMAL(18, 2) AS max_order_value,
        min(total_delivery_cost)::DECIMAL(18, 2) AS min_order_value,
        min(delivery_time)::DATE AS first_order_date,

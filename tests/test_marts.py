@@ -135,11 +135,19 @@ def test_without_facts_every_mart_is_skipped(spark, tmp_path: Path):
 
 def test_a_refresh_writes_only_the_dates_of_its_load(spark, warehouse_dir, tmp_path):
     facts, daily = Warehouse(spark, warehouse_dir).facts.read(), daily_figures(spark, str(tmp_path))
-    assert [refresh(daily, facts, day) for day in (DAY_1, DAY_2, DAY_2, DAY_1)] == [1, 2, 0, 0]
+    assert refresh(daily, facts.where(facts.load_date == DAY_1), DAY_1) == 1
+    assert [refresh(daily, facts, day) for day in (DAY_2, DAY_2, DAY_1)] == [2, 0, 0]
     columns = ["date_value", "total_deliveries", "active_drivers", "refreshes"]
     assert values(daily.read(), *columns) == [(MONDAY, 2, 1, 2), (THURSDAY, 1, 1, 1)]
 
 
+def test_a_refresh_takes_in_a_load_that_came_late(spark, warehouse_dir, tmp_path):
+    facts, daily = Warehouse(spark, warehouse_dir).facts.read(), daily_figures(spark, str(tmp_path))
+    refresh(daily, facts.where(facts.load_date == DAY_2), DAY_2)
+    assert refresh(daily, facts, DAY_1) == 1
+    assert values(daily.read(), "date_value", "total_deliveries") == [(MONDAY, 2), (THURSDAY, 1)]
+
+
 def test_reports_see_no_difference_between_a_stored_and_a_replayed_star(spark, extracts, warehouse_dir):
     assert values(damage_rates(Warehouse(spark, warehouse_dir).star())) == values(damage_rates(replay(extracts)))
 

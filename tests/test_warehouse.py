@@ -11,7 +11,7 @@ from parcelmart.functions.columns import AUDIT_COLUMNS
 from parcelmart.jobs.corrections import Roster, current_deliveries, upsert_day
 from parcelmart.jobs.dimensions import Dimension, LoadCounts, OutOfOrderError
 from parcelmart.jobs.ingest import ingest
-from parcelmart.jobs.repair import repair_from_raw
+from parcelmart.jobs.repair import load_late_deliveries, repair_from_raw
 from parcelmart.jobs.stage import stage_history
 from parcelmart.jobs.warehouse import Warehouse, load_warehouse, readable_facts
 from parcelmart.model.entities import CUSTOMERS, DELIVERIES
@@ -214,6 +214,19 @@ def test_a_late_extract_is_worked_in_without_losing_a_key(spark, tmp_path):
     assert values(versions, "customer_key") == list(range(1, versions.count() + 1))
 
 
+def test_late_deliveries_point_at_the_versions_of_their_own_day(spark, tmp_path):
+    in_time = [*master_data(DAY_1), customer(DAY_3, province="South"), delivery(DAY_3, "known")]
+    late = write_extracts(spark, tmp_path / "late", [delivery(DAY_2, "known"), delivery(DAY_2, "new", "2024-12-01")])
+    raw_dir, warehouse_dir = str(tmp_path / "raw"), str(tmp_path / "warehouse")
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.bootstrap(write_extracts(spark, tmp_path / "extracts", in_time))
+    ingest(late, raw_dir, DAY_2, entities=[DELIVERIES])
+    assert load_late_deliveries(spark, raw_dir, warehouse_dir, DAY_2) == LoadCounts(2, 1, 0, 0, 2)
+    facts = values(readable_facts(warehouse.star()), "delivery_id", "load_date", "customer_version")
+    assert facts == [("known", DAY_3, DAY_3), ("new", DAY_2, DAY_1)]
+    assert values(warehouse.dates.read(), "date_key") == [20240902, 20241201]
+
+
 def test_upserts_take_corrections_and_ignore_repeated_days(spark, tmp_path):
     first = snapshot(spark, tmp_path / "1", DELIVERIES, delivery(DAY_1, "a"), delivery(DAY_1, "b"))
     corrected = [delivery(DAY_2, "a", payment_status=None), delivery(DAY_2, "b", distance_km=1.0)]
