@@ -11,7 +11,7 @@ from parcelmart.operators.dedup import top_per_key
 from parcelmart.operators.graphs import connected_components
 from parcelmart.operators.history import versions
 from parcelmart.operators.lookup import lookup
-from parcelmart.plans.replay import replay
+from parcelmart.plans.replay import replay_with_warehouse_keys
 from parcelmart.plans.staging import latest, staged
 from parcelmart.plans.star import Star
 from parcelmart.sources.extracts import Extracts
@@ -143,7 +143,7 @@ def linked_groups(customers: DataFrame) -> DataFrame:
 
 def customer_totals_all_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer totals over the whole history, including what the customer mart loses when a customer changes."""
-    return lifetime_totals(replay(Extracts(spark, source_dir), CUSTOMERS))
+    return lifetime_totals(replay_with_warehouse_keys(Extracts(spark, source_dir), CUSTOMERS))
 
 
 def preferred_payment_methods(spark: SparkSession, source_dir: str) -> DataFrame:

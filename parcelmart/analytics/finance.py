@@ -14,7 +14,7 @@ from parcelmart.model.marts import DEFAULT_REPORT_DATE, FINANCIAL_MART
 from parcelmart.operators.lookup import lookup
 from parcelmart.plans.dimensions import with_company_calendar
 from parcelmart.plans.marts import FACT_COLUMNS, financial_analytics, measures
-from parcelmart.plans.replay import replay
+from parcelmart.plans.replay import replay, replay_with_warehouse_keys
 from parcelmart.plans.staging import latest
 from parcelmart.sources.extracts import Extracts
 from parcelmart.storage.scratch import materialized
@@ -92,8 +92,9 @@ def financial_growth_and_share(spark: SparkSession, source_dir: str) -> DataFram
 
 def financial_whole_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The financial mart's main figures with all facts under today's labels, so that past months do not shrink."""
-    star = replay(Extracts(spark, source_dir), CUSTOMERS, ROUTES).on_current_versions(CUSTOMERS, ROUTES)
-    return financial_analytics(star.materialized("delivery_id", *FACT_COLUMNS)).select(
+    replayed = replay_with_warehouse_keys(Extracts(spark, source_dir), CUSTOMERS, ROUTES)
+    star = replayed.on_current_versions(CUSTOMERS, ROUTES).materialized("delivery_id", *FACT_COLUMNS)
+    return financial_analytics(star).select(
         *FINANCIAL_MART.primary_key, "total_deliveries", "customer_count", "total_revenue", "total_cost", "gross_profit"
     )
 

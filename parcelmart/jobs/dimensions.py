@@ -13,6 +13,7 @@ from parcelmart.jobs.stage import stage_history
 from parcelmart.model.entities import CUSTOMERS, DELIVERIES, DRIVERS, PACKAGES, ROUTES, VEHICLES, WAREHOUSES, Entity
 from parcelmart.model.warehouse import DIM_DATE, DIMENSION_TABLES
 from parcelmart.operators.history import differs
+from parcelmart.operators.lookup import narrowed
 from parcelmart.operators.numbering import number_ranges
 from parcelmart.plans.dimensions import as_date_rows, as_dimension_rows, delivery_dates, expired, opened
 from parcelmart.sources.extracts import Extracts
@@ -85,15 +86,24 @@ class Dimension:
             last_change="max(effective_date)",
         )
         changes = (
-            union_all([self.table.changes(), snapshot.selectExpr("extract_date", *entity.columns)])
+            union_all([self._stored_for(snapshot), snapshot.selectExpr("extract_date", *entity.columns)])
             .repartitionByRange(entity.id)
             .selectExpr("*", f"lag(struct({', '.join(self.spec.columns)})) OVER ({in_order}) AS stored")
             .observe(seen, *figures)
-            .where(f"commit IS NULL AND (stored IS NULL OR {differs(entity.tracked, 'stored')})")
+            .where(f"extract_date IS NOT NULL AND (stored IS NULL OR {differs(entity.tracked, 'stored')})")
             .selectExpr("extract_date", *entity.columns, "stored")
         )
         return *number_ranges(changes, [entity.id], "number"), seen.get
 
+    def _stored_for(self, snapshot: DataFrame) -> DataFrame:
+        """The stored rows that a merge needs. Where others are left out, a row without id has their highest values."""
+        stored, key = self.table.changes(), self.entity.key
+        listed = narrowed(stored, snapshot, self.entity.id)
+        if listed is stored:
+            return stored
+        highest = named(**{key: f"max({key})"}, effective_date="max(effective_date)")
+        return union_all([listed, stored.agg(*highest)])
+
 
 class DateDimension:
     """The dates on which something was delivered. Stored dates never change."""

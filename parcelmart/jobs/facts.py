@@ -13,9 +13,10 @@ from parcelmart.functions.times import date_literal
 from parcelmart.jobs.dimensions import LoadCounts
 from parcelmart.model.entities import Entity
 from parcelmart.model.warehouse import FACT_DELIVERY
+from parcelmart.operators.lookup import narrowed
 from parcelmart.plans.facts import IS_COMPLETE, REJECTS_SCHEMA, complete_facts, rejects, with_current_keys
 from parcelmart.plans.replay import replay
-from parcelmart.session import concurrently
+from parcelmart.session import together
 from parcelmart.sources.extracts import Extracts
 from parcelmart.storage.daily import DailyFolder
 from parcelmart.storage.scratch import materialized, measured, scratch_scope, work_folder
@@ -42,19 +43,19 @@ class FactTable:
         The lookups run once, and both outputs and the day's counts come from their stored result.
         """
         stored = self.read()
-        total, inserted, highest_key = stored.selectExpr(
+        sizes = stored.selectExpr(
             "count(*)", f"count_if(load_date = {date_literal(run_day)})", "coalesce(max(fact_delivery_id), 0)"
-        ).first()
-        known = stored.selectExpr("delivery_id", "true AS known")
-        looked_up, counts = measured(
-            with_current_keys(deliveries, current).join(known, "delivery_id", "left"),
-            skipped=f"count_if(NOT {IS_COMPLETE})",
-            added=f"count_if({IS_COMPLETE} AND known IS NULL)",
+        )
+        known = narrowed(stored.selectExpr("delivery_id", "true AS known"), deliveries, "delivery_id")
+        lookups = with_current_keys(deliveries, current).join(known, "delivery_id", "left")
+        outcomes = {"skipped": f"count_if(NOT {IS_COMPLETE})", "added": f"count_if({IS_COMPLETE} AND known IS NULL)"}
+        (total, inserted, highest_key), (looked_up, counts) = together(
+            self.table.spark, sizes.first, lambda: measured(lookups, **outcomes)
         )
         writes = [lambda: self.rejects.replace_days(rejects(looked_up).hint("rebalance"), [run_day])]
         if counts["added"]:
             writes.append(lambda: self.append(complete_facts(looked_up.where("known IS NULL")), highest_key))
-        concurrently(self.table.spark, lambda write: write(), writes)
+        together(self.table.spark, *writes)
         if counts["skipped"]:
             log.warning("%s: skipped %d incomplete deliveries, see %s", run_day, counts["skipped"], self.rejects.path)
         return LoadCounts(counts["rows"], inserted + counts["added"], 0, counts["skipped"], total + counts["added"])

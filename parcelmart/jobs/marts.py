@@ -27,7 +27,7 @@ from parcelmart.model.marts import (
 )
 from parcelmart.model.spec import TableSpec
 from parcelmart.plans import dashboard, marts
-from parcelmart.plans.replay import replay
+from parcelmart.plans.replay import replay, replay_with_warehouse_keys
 from parcelmart.plans.star import Star
 from parcelmart.session import concurrently
 from parcelmart.sources.extracts import Extracts
@@ -41,19 +41,17 @@ MART_DIMENSIONS = (CUSTOMERS, DRIVERS, VEHICLES, ROUTES)
 
 
 class Recipe(NamedTuple):
-    """How a mart is built, whose surrogate `keys` it reads from the facts, and which dimensions it needs."""
+    """How a mart is built, and which dimensions it cannot do without."""
 
     build: Callable[[Star, date], DataFrame]
-    keys: tuple[Entity, ...]
     required: tuple[Entity, ...] = ()
 
 
-_FLEET = (DRIVERS, VEHICLES)
 RECIPES = {
-    CUSTOMER_MART: Recipe(marts.customer_analytics, keys=(CUSTOMERS,), required=(CUSTOMERS,)),
-    PERFORMANCE_MART: Recipe(lambda star, _: marts.delivery_performance(star), keys=_FLEET),
-    RESOURCE_MART: Recipe(lambda star, _: marts.resource_performance(star), keys=_FLEET, required=_FLEET),
-    FINANCIAL_MART: Recipe(lambda star, _: marts.financial_analytics(star), keys=(CUSTOMERS, ROUTES)),
+    CUSTOMER_MART: Recipe(marts.customer_analytics, required=(CUSTOMERS,)),
+    PERFORMANCE_MART: Recipe(lambda star, _: marts.delivery_performance(star)),
+    RESOURCE_MART: Recipe(lambda star, _: marts.resource_performance(star), required=(DRIVERS, VEHICLES)),
+    FINANCIAL_MART: Recipe(lambda star, _: marts.financial_analytics(star)),
 }
 
 
@@ -167,28 +165,32 @@ def warehouse_to_marts(spark: SparkSession, source_dir: str, report_date: date =
     return control_totals(stored)
 
 
-def _stored_mart(extracts: Extracts, mart: TableSpec, report_date: date = DEFAULT_REPORT_DATE) -> DataFrame:
-    """Build and store one mart from the extracts, and return its computed columns."""
-    stored = Marts(extracts.spark, work_folder(extracts.spark))
-    stored.build(replay(extracts, *RECIPES[mart].keys), report_date, {mart: RECIPES[mart]})
+def _stored_mart(
+    spark: SparkSession, star: Star, mart: TableSpec, report_date: date = DEFAULT_REPORT_DATE
+) -> DataFrame:
+    """Build and store one mart, and return its computed columns."""
+    stored = Marts(spark, work_folder(spark))
+    stored.build(star, report_date, {mart: RECIPES[mart]})
     return stored.read(mart).drop(*PLACEHOLDERS, *AUDIT_COLUMNS)
 
 
 def mart_customer_analytics(spark: SparkSession, source_dir: str, report_date: date = DEFAULT_REPORT_DATE) -> DataFrame:
-    """The customer mart after all run days."""
-    return _stored_mart(Extracts(spark, source_dir), CUSTOMER_MART, report_date)
+    """Deliveries, spending, recency and preferred payment of every current customer, after all run days."""
+    star = replay_with_warehouse_keys(Extracts(spark, source_dir), CUSTOMERS)
+    return _stored_mart(spark, star, CUSTOMER_MART, report_date)
 
 
 def mart_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The daily performance mart after all run days."""
-    return _stored_mart(Extracts(spark, source_dir), PERFORMANCE_MART)
+    """Volume, punctuality, damage, fuel, active resources and profit per delivery date, after all run days."""
+    return _stored_mart(spark, replay(Extracts(spark, source_dir), DRIVERS, VEHICLES), PERFORMANCE_MART)
 
 
 def mart_resource_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The driver and vehicle mart after all run days."""
-    return _stored_mart(Extracts(spark, source_dir), RESOURCE_MART)
+    """Workload, punctuality, fuel use, profit and tier of every current driver and vehicle, after all run days."""
+    star = replay_with_warehouse_keys(Extracts(spark, source_dir), DRIVERS, VEHICLES)
+    return _stored_mart(spark, star, RESOURCE_MART)
 
 
 def mart_financial_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The monthly financial mart after all run days."""
-    return _stored_mart(Extracts(spark, source_dir), FINANCIAL_MART)
+    """Monthly revenue, cost and margins by province, customer type and region, after all run days."""
+    return _stored_mart(spark, replay(Extracts(spark, source_dir), CUSTOMERS, ROUTES), FINANCIAL_MART)

@@ -15,10 +15,10 @@ from parcelmart.jobs.stage import StagingArea, stage_history
 from parcelmart.model.entities import DELIVERIES, DELIVERY_DETAILS, DIMENSIONS, Entity
 from parcelmart.operators.history import valid_on
 from parcelmart.plans.dimensions import as_date_rows, as_dimension_rows, delivery_dates
-from parcelmart.plans.replay import ReplayedStar, replay, replay_dimension
+from parcelmart.plans.replay import ReplayedStar, replay_dimension, replay_with_warehouse_keys
 from parcelmart.plans.staging import staged
 from parcelmart.plans.star import Star, StoredStar
-from parcelmart.session import concurrently, report_frame
+from parcelmart.session import concurrently, report_frame, together
 from parcelmart.sources.extracts import Extracts
 from parcelmart.storage import files
 from parcelmart.storage.daily import DailyFolder
@@ -146,8 +146,12 @@ def load_fact_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     The dimensions' histories are built once; a day's current versions are those valid on that day.
     """
     extracts = Extracts(spark, source_dir)
-    dimensions = replay(extracts, *DIMENSIONS).dimensions
-    staging, facts = stage_history(extracts, [DELIVERIES]), FactTable(spark, work_folder(spark))
+    dimensions, staging = together(
+        spark,
+        lambda: replay_with_warehouse_keys(extracts, *DIMENSIONS).dimensions,
+        lambda: stage_history(extracts, [DELIVERIES]),
+    )
+    facts = FactTable(spark, work_folder(spark))
     for day in staging.days():
         current = {entity: versions.where(valid_on(date_literal(day))) for entity, versions in dimensions.items()}
         facts.load(staging.read(DELIVERIES, day), current, day)

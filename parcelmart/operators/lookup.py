@@ -12,11 +12,25 @@ from pyspark.sql import functions as F
 MAX_SLICES = 100_000
 MIN_SLICE_ROWS = 1_000
 
+# Narrowing a table down pays once its keys take this many times the space of those that are asked for.
+NARROW_FROM_RATIO = 8
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is within the session's broadcast limit, so that Spark will broadcast it."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return _size(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def narrowed(history: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """A long history without the keys that a day's `rows` do not name; a short one is returned as it is.
+
+    While the day's keys fit the broadcast limit, the rest of the history is never shuffled. Beyond
+    that it is shuffled once, instead of being carried through every later step.
+    """
+    keys = rows.select(key)
+    if fits_broadcast(history) or _size(history.select(key)) < NARROW_FROM_RATIO * _size(keys):
+        return history
+    return history.join(keys.distinct(), key, "left_semi")
 
 
 def lookup(
@@ -53,6 +67,11 @@ def lookup(
     return joined.drop("_slice", *renamed.values())
 
 
+def _size(rows: DataFrame) -> int:
+    """The bytes that Spark plans with, which it derives from the sizes of the files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _hot_keys(census: DataFrame, key_hash: str) -> DataFrame:
     """Keys are counted by hash: that is narrow, covers null, and a collision only splits one key more."""
     counts = census.selectExpr(f"{key_hash} AS _hot").groupBy("_hot").count()

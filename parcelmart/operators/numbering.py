@@ -1,4 +1,4 @@
-"""Gapless row numbers without a window over all rows."""
+"""Row numbers without a window over all rows."""
 
 from __future__ import annotations
 
@@ -12,6 +12,19 @@ from parcelmart.storage.scratch import measured
 # `monotonically_increasing_id` keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
 
+_HASH_BUCKETS = 1 << 24
+
+
+def with_distinct_numbers(rows: DataFrame, unique_key: Sequence[str], name: str) -> DataFrame:
+    """Give every row a positive number of its own, the same in every run, but with gaps and in no order.
+
+    Rows are numbered within hash buckets, so unlike in `number_rows` nothing has to be stored or counted.
+    """
+    key = ", ".join(unique_key)
+    bucket = f"pmod(xxhash64({key}), {_HASH_BUCKETS})"
+    place = f"row_number() OVER (PARTITION BY {bucket} ORDER BY {key})"
+    return rows.selectExpr(f"{place} * {_HASH_BUCKETS}L + {bucket} AS {name}", "*")
+
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Number the rows `after + 1`, `after + 2` and so on by `order`.

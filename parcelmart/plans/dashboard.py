@@ -12,7 +12,7 @@ from parcelmart.functions.times import date_literal
 from parcelmart.model.entities import CUSTOMERS, DRIVERS, ROUTES, VEHICLES
 from parcelmart.model.marts import DEFAULT_REPORT_DATE
 from parcelmart.plans import marts
-from parcelmart.plans.replay import replay
+from parcelmart.plans.replay import replay, replay_with_warehouse_keys
 from parcelmart.sources.extracts import Extracts
 
 # The dashboard's trailing period, the silence after which a customer is inactive, and the length of its top list.
@@ -77,7 +77,8 @@ def financial_view(financials: DataFrame, report_date: date) -> DataFrame:
 
 def executive_summary(spark: SparkSession, source_dir: str, report_date: date = DEFAULT_REPORT_DATE) -> DataFrame:
     """The day's deliveries and revenue, recent punctuality, and the numbers of active resources and customers."""
-    star = replay(Extracts(spark, source_dir), CUSTOMERS, DRIVERS, VEHICLES).materialized(*marts.FACT_COLUMNS)
+    replayed = replay_with_warehouse_keys(Extracts(spark, source_dir), CUSTOMERS, DRIVERS, VEHICLES)
+    star = replayed.materialized(*marts.FACT_COLUMNS)
     return executive_view(
         marts.delivery_performance(star),
         marts.resource_performance(star),

@@ -15,7 +15,7 @@ from parcelmart.functions.times import date_key, minutes_between
 from parcelmart.model.entities import DELIVERIES, DIMENSIONS, Entity
 from parcelmart.model.spec import schema_of
 from parcelmart.operators.history import valid_on
-from parcelmart.operators.lookup import lookup
+from parcelmart.operators.lookup import lookup, narrowed
 
 IS_COMPLETE = "missing = ''"
 
@@ -28,7 +28,7 @@ def with_current_keys(deliveries: DataFrame, current: Mapping[Entity, DataFrame]
     """Add the surrogate key of each dimension's current version, and what is `missing`."""
     rows = deliveries
     for entity in DIMENSIONS:
-        keys = current[entity].select(entity.id, entity.key)
+        keys = narrowed(current[entity].select(entity.id, entity.key), deliveries, entity.id)
         rows = lookup(rows, keys, [entity.id], spread_by=["delivery_id"], census=deliveries)
     return with_missing(rows, {entity: entity.key for entity in DIMENSIONS})
 

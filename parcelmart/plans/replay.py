@@ -1,8 +1,8 @@
 """The warehouse after all run days, computed from the extracts in one pass instead of night by night.
 
 A version starts wherever a staged row differs from the one before, and a delivery is loaded on the
-first day on which it is complete. The outcome, dimension keys included, is that of the nightly loads,
-but the work does not multiply with the number of days.
+first day on which it is complete. The outcome is that of the nightly loads, but the work does not
+multiply with the number of days.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from parcelmart.functions.times import END_OF_TIME
 from parcelmart.model.entities import DELIVERIES, DIMENSIONS, Entity
 from parcelmart.operators.dedup import first_per_key
+from parcelmart.operators.numbering import with_distinct_numbers
 from parcelmart.plans.dimensions import history, with_keys
 from parcelmart.plans.facts import complete_facts, with_missing, with_version_valid_on
 from parcelmart.plans.staging import converted, first_seen, staged
@@ -58,11 +59,21 @@ def delivery_census(extracts: Extracts) -> DataFrame:
 
 
 def replay_dimension(extracts: Extracts, entity: Entity) -> DataFrame:
-    """All of an entity's versions, with their surrogate keys."""
+    """All of an entity's versions, with the surrogate keys that the nightly loads give them."""
     return with_keys(history(staged(extracts, entity), entity), entity)
 
 
 def replay(extracts: Extracts, *entities: Entity) -> ReplayedStar:
-    """The final facts, with the dimensions and surrogate keys of the given entities."""
+    """The final facts with the given entities' dimensions, as one lazy plan. Its keys only tell versions apart."""
+
+    def versions(entity: Entity) -> DataFrame:
+        rows = history(staged(extracts, entity), entity)
+        return with_distinct_numbers(rows, [entity.id, "effective_date"], entity.key)
+
+    return ReplayedStar(extracts, {entity: versions(entity) for entity in entities})
+
+
+def replay_with_warehouse_keys(extracts: Extracts, *entities: Entity) -> ReplayedStar:
+    """`replay` with the dimensions numbered and stored first, for results that show keys or read a large one twice."""
     dimensions = concurrently(extracts.spark, lambda entity: replay_dimension(extracts, entity), entities)
     return ReplayedStar(extracts, dimensions)

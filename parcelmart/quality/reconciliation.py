@@ -12,7 +12,7 @@ from parcelmart.jobs.marts import MART_DIMENSIONS, Marts
 from parcelmart.model.entities import Entity
 from parcelmart.model.marts import CUSTOMER_MART, DEFAULT_REPORT_DATE, FINANCIAL_MART, PERFORMANCE_MART, RESOURCE_MART
 from parcelmart.plans.marts import FACT_COLUMNS, FINANCIAL_LABELS
-from parcelmart.plans.replay import replay
+from parcelmart.plans.replay import replay_with_warehouse_keys
 from parcelmart.plans.star import Star
 from parcelmart.session import report_frame
 from parcelmart.sources.extracts import Extracts
@@ -71,7 +71,8 @@ def reconcile(star: Star, marts: Marts) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the marts after all run days, and explain every difference between them and the facts."""
-    star = replay(Extracts(spark, source_dir), *MART_DIMENSIONS).materialized("delivery_id", *FACT_COLUMNS)
+    replayed = replay_with_warehouse_keys(Extracts(spark, source_dir), *MART_DIMENSIONS)
+    star = replayed.materialized("delivery_id", *FACT_COLUMNS)
     marts = Marts(spark, work_folder(spark))
     marts.build(star, DEFAULT_REPORT_DATE)
     return reconcile(star, marts)

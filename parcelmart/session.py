@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextvars import copy_context
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -22,6 +23,8 @@ SETTINGS = {
     # With thousands of partitions, Spark only sees a skewed shuffle block if it records its true size.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where every partition of a join's smaller side is this small, the larger side need not be sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Spark 4.1.2 can skip a shuffle that it needs after a union of equally partitioned inputs, which splits groups.
     "spark.sql.unionOutputPartitioning": "false",
     # The streams remember every pickup, which is more than fits on the executors' heaps.
@@ -48,12 +51,17 @@ def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Ite
 
     All of it has ended when this returns or raises the first failure.
     """
-    items = list(items)
+    items, inheriting = list(items), inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
+        futures = {item: pool.submit(copy_context().run, inheriting(work), item) for item in items}
     return {item: future.result() for item, future in futures.items()}
 
 
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """`concurrently` for steps of different kinds; returns their results in order."""
+    return list(concurrently(spark, lambda step: step(), steps).values())
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that lets the optimizer remove the joins with it."""
     return spark.createDataFrame([], schema).limit(0)

@@ -56,6 +56,9 @@ class BulkFileSink:
 
 
 def _csv_line(spec: TableSpec) -> str:
-    """A row as COPY wants it: null is an empty field and all else is quoted. Spark's CSV writer cannot do both."""
-    values = [f"""coalesce('"' || replace(string({column}), '"', '""') || '"', '')""" for column in spec.columns]
-    return f"concat_ws(',', {', '.join(values)})"
+    """A row as COPY wants it: null is an empty field and all text is quoted. Spark's CSV writer cannot do both."""
+    values = ", ".join(
+        f"""'"' || replace({field.name}, '"', '""') || '"' """ if field.type == "string" else f"string({field.name})"
+        for field in spec.fields
+    )
+    return f"array_join(array({values}), ',', '')"

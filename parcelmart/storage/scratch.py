@@ -40,7 +40,7 @@ def work_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the work folders that this thread makes inside, so that a backfill does not pile up every night's."""
+    """Remove the work folders that are made inside, so that a backfill does not pile up every night's."""
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield

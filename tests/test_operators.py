@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from parcelmart.operators.dedup import first_per_key, top_per_key
 from parcelmart.operators.graphs import connected_components, shortest_paths
 from parcelmart.operators.intervals import conflicts, covered_seconds
-from parcelmart.operators.lookup import lookup
+from parcelmart.operators.lookup import lookup, narrowed
 from parcelmart.operators.median import exact_medians
-from parcelmart.operators.numbering import number_rows
+from parcelmart.operators.numbering import number_rows, with_distinct_numbers
 from parcelmart.operators.running import running_totals
 from tests.comparison import assert_same_rows
 from tests.records import frame, values
@@ -63,6 +63,19 @@ def test_numbers_are_gapless_and_follow_utf8_order_however_the_input_is_split(sp
     assert values(number_rows(rows, ["id"], "key", after=10)) == list(enumerate(sorted(ids, key=str.encode), start=11))
 
 
+def test_distinct_numbers_are_positive_unique_and_repeatable(spark):
+    once, again = (values(with_distinct_numbers(spark.range(0, 50_000, 1, parts), ["id"], "key")) for parts in (1, 7))
+    assert once == again
+    assert once[0][0] > 0 and len({key for key, _ in once}) == 50_000
+
+
+@pytest.mark.usefixtures("as_at_scale")
+def test_only_a_much_longer_history_is_narrowed(spark):
+    history = spark.range(1000)
+    assert values(narrowed(history, spark.range(998, 1002).union(spark.range(999, 1000)), "id")) == [998, 999]
+    assert narrowed(history, spark.range(500), "id") is history
+
+
 def test_numbering_no_rows(spark):
     assert values(number_rows(spark.range(5).where("id > 9"), ["id"], "key")) == []
 

@@ -16,6 +16,7 @@ from parcelmart.jobs.stage import stage_history
 from parcelmart.jobs.warehouse import Warehouse, load_warehouse, readable_facts
 from parcelmart.model.entities import CUSTOMERS, DELIVERIES
 from parcelmart.model.warehouse import DIMENSION_TABLES, FACT_DELIVERY
+from parcelmart.operators import lookup
 from parcelmart.plans.replay import replay_dimension
 from parcelmart.plans.staging import staged
 from parcelmart.quality.histories import broken_versions
@@ -145,6 +146,16 @@ def test_a_bootstrap_equals_the_daily_loads(spark, extracts, staging, loaded, tm
     assert content(warehouse) == content(loaded)
 
 
+@pytest.mark.usefixtures("as_at_scale")
+def test_loads_into_a_long_history_give_the_same_tables(spark, staging, loaded, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookup, "NARROW_FROM_RATIO", 0)
+    warehouse = Warehouse(spark, str(tmp_path))
+    for day in (DAY_1, DAY_2):
+        warehouse.load(staging, day)
+    assert content(warehouse) == content(loaded)
+    assert values(warehouse.summaries.read()) == values(loaded.summaries.read())
+
+
 def test_stopped_and_repeated_loads_end_like_an_undisturbed_one(spark, staging, loaded, tmp_path, monkeypatch):
     Warehouse(spark, str(tmp_path)).load(staging, DAY_1)
     commit = Table.commit
