@@ -61,12 +61,13 @@ def field_usage(responses: DataFrame) -> DataFrame:
     """
     last_of_each_name = """filter(map_entries(fields), (field, place) ->
         NOT array_contains(slice(map_keys(fields), place + 2, size(fields)), field.key))"""
+    entries = f"if(size(array_distinct(map_keys(fields))) = size(fields), map_entries(fields), {last_of_each_name})"
     nameless = "named_struct('key', string(NULL), 'value', string(NULL))"
     counted = (
         response_elements(responses)
         .where("element IS NOT NULL")
         .selectExpr("extract_date", f"{parse('element', 'map<string,string>')} AS fields")
-        .selectExpr("extract_date", f"inline(array_append({last_of_each_name}, {nameless})) AS (field_name, value)")
+        .selectExpr("extract_date", f"inline(array_append({entries}, {nameless})) AS (field_name, value)")
         .groupBy("extract_date", "field_name")
         .agg(*named(present="count(*)", null_values="count_if(value IS NULL)"))
     )
