@@ -73,9 +73,12 @@ class FactTable:
 
 def fact_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """The staged deliveries that their day's load skips, why, and on which day, if any, the delivery was loaded."""
-    deliveries = materialized(replay(Extracts(spark, source_dir)).looked_up({}))
+    # The lookups run once, and only the rejected rows are kept whole.
+    rejected = f"if({IS_COMPLETE}, NULL, struct(*)) AS rejected"
+    looked_up = replay(Extracts(spark, source_dir)).looked_up({})
+    deliveries = materialized(looked_up.selectExpr("delivery_id", "extract_date", rejected))
     stored = FactTable(spark, work_folder(spark)).rejects
-    stored.replace_days(rejects(deliveries).hint("rebalance", "extract_date"))
-    loads = complete_facts(deliveries).groupBy("delivery_id").agg(*named(load_date="min(load_date)"))
+    stored.replace_days(rejects(deliveries.select("rejected.*")).hint("rebalance", "extract_date"))
+    loads = deliveries.where("rejected IS NULL").groupBy("delivery_id").agg(*named(load_date="min(extract_date)"))
     listed = stored.read().join(loads, "delivery_id", "left")
     return listed.select("extract_date", "delivery_id", "missing", "missing_count", "load_date")

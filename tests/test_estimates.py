@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -20,7 +20,7 @@ from parcelmart.plans.staging import latest
 from parcelmart.sources.extracts import Extracts
 from tests.awkward import awkward_records
 from tests.comparison import assert_matches_sql, assert_same_rows, duck
-from tests.records import DAY_4, delivery, values, write_extracts
+from tests.records import DAY_4, delivery, holiday, route, values, write_extracts
 
 DELIVERIES_SQL = f"({sql_definition('latest_deliveries')})"
 
@@ -30,6 +30,14 @@ def source_dir(data_dir) -> str:
     return str(data_dir / "sf0.1")
 
 
+@pytest.fixture(scope="module", params=["samples", "awkward"])
+def sketched_dir(request, spark, source_dir, tmp_path_factory) -> str:
+    if request.param == "samples":
+        return source_dir
+    nameless = delivery(DAY_4, "nameless", "2023-01-01", customer_id=None, driver_id=" ", vehicle_id="")
+    return write_extracts(spark, tmp_path_factory.mktemp("sketched"), [*awkward_records(), nameless]).folder
+
+
 def exact(sql: str, source_dir: str) -> list[tuple]:
     with duck(source_dir) as connection:
         return connection.sql(sql).fetchall()
@@ -41,29 +49,29 @@ def area_under_roc(outcomes: pd.Series, risks: pd.Series) -> float:
     return (risks.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-def test_active_counts_are_close_to_the_exact_ones(spark, source_dir):
+def test_active_counts_are_close_to_the_exact_ones(spark, sketched_dir):
     truth = exact(
         f"""SELECT kind, date_trunc(unit, delivery_time)::DATE, count(*),
                    count(DISTINCT customer_id), count(DISTINCT driver_id), count(DISTINCT vehicle_id)
             FROM (SELECT *, unnest(['DAILY', 'MONTHLY', 'QUARTERLY', 'YEARLY']) AS kind,
                          unnest(['day', 'month', 'quarter', 'year']) AS unit FROM {DELIVERIES_SQL})
             WHERE delivery_time IS NOT NULL GROUP BY ALL ORDER BY ALL""",
-        source_dir,
+        sketched_dir,
     )
-    for estimated, true in zip(values(approx_active_counts(spark, source_dir)), truth, strict=True):
+    for estimated, true in zip(values(approx_active_counts(spark, sketched_dir)), truth, strict=True):
         assert estimated[:3] == true[:3]
         assert estimated[3:] == pytest.approx(true[3:], rel=0.05, abs=3)
 
 
-def test_percentiles_are_durations_of_nearly_the_right_rank(spark, source_dir):
+def test_percentiles_are_durations_of_nearly_the_right_rank(spark, sketched_dir):
     truth = exact(
         f"""SELECT route_id, year(delivery_time), month(delivery_time),
                    list(trunc(date_diff('second', departure_time, delivery_time) / 60))
             FROM {DELIVERIES_SQL} WHERE route_id IS NOT NULL AND delivery_time - departure_time IS NOT NULL
             GROUP BY ALL ORDER BY ALL""",
-        source_dir,
+        sketched_dir,
     )
-    for row, (*group, durations) in zip(values(approx_duration_percentiles(spark, source_dir)), truth, strict=True):
+    for row, (*group, durations) in zip(values(approx_duration_percentiles(spark, sketched_dir)), truth, strict=True):
         size = len(durations)
         assert row[:6] == (*group, size, min(durations), max(durations))
         for fraction, estimate in zip((0.5, 0.9, 0.99), row[6:], strict=True):
@@ -129,6 +137,25 @@ def test_segments_are_tight_and_their_centers_are_stored(spark, source_dir, tmp_
     assert np.allclose([row[2] for row in stored], by_segment.mean())
 
 
+def test_segments_separate_four_kinds_of_customers(spark, tmp_path):
+    kinds = {
+        "lapsed": (1, "2024-07-01", 20.0),
+        "refunded": (1, "2025-07-15", -5.0),
+        "regular": (30, "2025-06-29", 20.0),
+        "unpriced": (30, "2024-07-01", None),
+    }
+    records = [
+        delivery(DAY_4, f"{kind}-{who}-{n}", last, customer_id=f"{kind}-{who}", total_delivery_cost=price)
+        for kind, (orders, last, price) in kinds.items()
+        for who in range(30)
+        for n in range(orders + who % 2)
+    ]
+    rows = customer_segments(spark, write_extracts(spark, tmp_path, records).folder)
+    found = rows.selectExpr("split(customer_id, '-')[0] AS kind", "segment").distinct()
+    assert values(found, "segment") == [0, 1, 2, 3]
+    assert values(rows.where("customer_id = 'refunded-1'"), *AXES) == [(-15, 2, -10)]
+
+
 def test_the_forecast_beats_a_flat_average(spark, source_dir, tmp_path):
     rows = forecast_daily_volume(spark, source_dir, model_dir=str(tmp_path)).toPandas()
     recent = f"""SELECT region, count(*) / 28
@@ -142,6 +169,28 @@ def test_the_forecast_beats_a_flat_average(spark, source_dir, tmp_path):
     assert (reported.forecast_error, reported.baseline_error) == pytest.approx((forecast_error, baseline_error))
 
 
+def test_the_forecast_continues_a_steady_week_and_its_holidays(spark, tmp_path):
+    closed = [date(2025, 5, 6), date(2025, 6, 10)]
+
+    def usual(day: date) -> int:
+        return 0 if day in closed else [3, 2, 2, 2, 4, 1, 0][day.weekday()]
+
+    history = [date(2025, 6, 2) - timedelta(days=age) for age in range(42)]
+    records = [
+        route(DAY_4),
+        route(DAY_4, "new", region="Opens later"),
+        route(DAY_4, "nowhere", region=" "),
+        *(delivery(DAY_4, f"{day}-{n}", str(day)) for day in history * 2 for n in range(usual(day))),
+        *(delivery(DAY_4, id, "2025-06-01", route_id=id) for id in ("nowhere", "unknown")),
+        delivery(DAY_4, "future", "2025-06-20", route_id="new"),
+        delivery(DAY_4, "untimed", pickup_time="soon"),
+        *(holiday(day, None) for day in closed * 2),
+    ]
+    predicted = forecast_daily_volume(spark, write_extracts(spark, tmp_path, records).folder)
+    horizon = [date(2025, 6, day) for day in range(3, 31)]
+    assert_same_rows(predicted.collect(), [("Coast", day, 0, float(usual(day))) for day in horizon])
+
+
 def test_the_forecast_uses_nothing_after_the_history(spark, source_dir):
     extracts, end = Extracts(spark, source_dir), date(2025, 6, 2)
     deliveries, routes = latest(extracts, DELIVERIES), latest(extracts, ROUTES)
