@@ -38,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("parcelmart").setLevel(logging.INFO)
-    outcome = options.run(build_session(f"parcelmart {options.command}"), options)
+    outcome = options.run(build_session(f"parcelmart {options.command}", dict(options.set)), options)
     if isinstance(outcome, DataFrame):
         outcome.show(SHOWN_ROWS, truncate=False)
     elif outcome:
@@ -186,6 +186,7 @@ def _parser() -> ArgumentParser:
     extracted.add_argument("--extracts", metavar="FOLDER", required=True, help="the extract tables")
 
     parser = ArgumentParser(prog="parcelmart", description=__doc__)
+    parser.add_argument("--set", nargs=2, metavar=("KEY", "VALUE"), action="append", default=[], help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Callable, *parents: ArgumentParser) -> ArgumentParser:

@@ -59,8 +59,11 @@ def test_a_failed_night_stops_the_chain_and_the_same_command_finishes_it(spark,
     assert stored_files(tmp_path) == written
 
 
-def test_a_report_is_written_whole(spark, source, tmp_path):
-    main(["report", "route_performance", *source, "--output", str(tmp_path / "routes")])
+def test_a_report_is_written_whole_with_the_given_settings(spark, configure, source, tmp_path):
+    codec = "spark.sql.parquet.compression.codec"
+    configure(codec, "snappy")
+    main(["--set", codec, "gzip", "report", "route_performance", *source, "--output", str(tmp_path / "routes")])
+    assert {path.suffixes[-2] for path in stored_files(tmp_path / "routes")} == {".gz"}
     assert values(spark.read.parquet(str(tmp_path / "routes")), "route_id", "deliveries") == [("r", 2)]
 
 
