@@ -6,7 +6,7 @@ import json
 import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import lru_cache
-from itertools import islice, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,13 +19,33 @@ from parcelmart.llm.merging import NOTHING, Merges
 from parcelmart.llm.word_splitting import WordSplitter
 from parcelmart.llm.workers import list_array, per_batch, text_or_empty
 
-_ID = np.dtype(np.int32)
+_ID = np.dtype("<i4")
 _KNOWN_CHUNKS = 600_000
 _LONGEST_KNOWN_CHUNK = 32
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 
 
+class _Memory(dict):
+    """The ids of a bounded number of chunks. Until it is settled, the n-th new chunk has the stand-in id ~n."""
+
+    def __init__(self) -> None:
+        self._new: dict[bytes, int] = {}
+
+    def __missing__(self, chunk: bytes) -> bytes:
+        return (~self._new.setdefault(chunk, len(self._new))).to_bytes(_ID.itemsize, "little", signed=True)
+
+    def settle(self, encode: Callable[[Sequence[bytes]], list[bytes]]) -> list[bytes]:
+        """Encode and remember the new chunks; returns their ids in order."""
+        new, self._new = list(self._new), {}
+        # Frequent words turn up early, so the latest arrivals are the ones that make room.
+        for _ in range(min(len(self) + len(new) - _KNOWN_CHUNKS, len(self))):
+            self.popitem()
+        encoded = encode(new)
+        self.update((chunk, ids) for chunk, ids in zip(new, encoded) if len(chunk) <= _LONGEST_KNOWN_CHUNK)
+        return encoded
+
+
 class Codec:
     """One worker's copy of a vocabulary.
 
@@ -55,16 +75,21 @@ class Codec:
 
         spaced, a, b = self._encode_chunks([b" a \t\n\v\f\rb ", b"a", b"b"])
         self._drops_space = spaced == a + b
-        self._known: dict[bytes, bytes] = {}
+        self._memory = _Memory()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        chunks, text_bounds = [], [0]
-        for text in texts.cast(pa.large_binary()).to_pylist():
-            chunks += text.split() if self._drops_space else [text]
-            text_bounds.append(len(chunks))
-        by_chunk = self._recalled(chunks)
-        by_text = [b"".join(by_chunk[start:end]) for start, end in pairwise(text_bounds)]
-        return list_array(np.frombuffer(b"".join(by_text), _ID), [len(ids) // _ID.itemsize for ids in by_text])
+        """One pass looks every chunk up. The new ones are then encoded together and replace their stand-ins."""
+        recall, chunks_of = self._memory.__getitem__, bytes.split if self._drops_space else lambda text: [text]
+        drafts = [b"".join(map(recall, chunks_of(text))) for text in texts.cast(pa.large_binary()).to_pylist()]
+        new_ids, new_bounds = _unpacked(self._memory.settle(self._encode_chunks))
+        draft, text_bounds = _unpacked(drafts)
+
+        lengths, stand_ins = np.ones(len(draft), np.int64), np.flatnonzero(draft < 0)
+        filling = pa.ListArray.from_arrays(new_bounds, new_ids).take(~draft[stand_ins])
+        lengths[stand_ins] = pc.list_value_length(filling).to_numpy()
+        ids = np.repeat(draft, lengths)
+        ids[ids < 0] = filling.flatten().to_numpy()
+        return list_array(ids, np.diff(np.cumulative_sum(lengths, include_initial=True)[text_bounds]))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         unknown = len(self._tokens) - 1
@@ -78,20 +103,6 @@ class Codec:
             return pc.binary_join(tokens, " ")
         return pa.array(map(self._decoder.decode, tokens.to_pylist()), pa.string())
 
-    def _recalled(self, chunks: Sequence[bytes]) -> list[bytes]:
-        """`_encode_chunks` behind a memory of bounded size."""
-        if len(self._known) > _KNOWN_CHUNKS:
-            # Frequent words turn up early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _KNOWN_CHUNKS // 2))
-        encoded = list(map(self._known.get, chunks))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        new = list({chunks[place] for place in missing})
-        new = dict(zip(new, self._encode_chunks(new)))
-        for place in missing:
-            encoded[place] = new[chunks[place]]
-        self._known.update((chunk, ids) for chunk, ids in new.items() if len(chunk) <= _LONGEST_KNOWN_CHUNK)
-        return encoded
-
     def _encode_chunks(self, chunks: Sequence[bytes]) -> list[bytes]:
         """The ids of each chunk, as bytes because those join cheaply."""
         words, special_words, word_bounds = [], {}, [0]
@@ -123,9 +134,14 @@ def _symbol_table(ids: Mapping[str, int], suffix: str) -> np.ndarray:
     return np.array([known.get(code_point, NOTHING) for code_point in range(max(known, default=0) + 2)])
 
 
+def _unpacked(lists: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in a row, and the bounds between the lists."""
+    return np.frombuffer(b"".join(lists), _ID), np.cumsum([0, *map(len, lists)]) // _ID.itemsize
+
+
 def _without_gaps(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     present = ids != NOTHING
-    return ids[present], np.concatenate([[0], np.cumsum(present)])[bounds]
+    return ids[present], np.cumulative_sum(present, include_initial=True)[bounds]
 
 
 @lru_cache(maxsize=2)
