@@ -8,7 +8,7 @@ furniture and the edges of groups of blocks leave blank ones.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, groupby
@@ -18,10 +18,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from parcelmart.llm.markup import Element, Page
-from parcelmart.llm.page_parts import parts_of
+from parcelmart.llm.page_parts import Part, parts_of
 from parcelmart.llm.workers import per_row, text_or_empty
 
 _GROUPING_TAGS = frozenset({"div", "section", "td"})
+_LEAST_UNLINKED_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -43,8 +44,7 @@ class Line(NamedTuple):
     text: str = ""
     length: int = 0
     element: Element | None = None
-    in_article: bool = False
-    is_heading: bool = False
+    part: Part = Part()
 
 
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks(), html_column: str = "html") -> DataFrame:
@@ -61,15 +61,13 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks(), html_
 def main_text(source: str, blocks: LineBlocks = LineBlocks()) -> str:
     page = Page(source)
     lines = list(_lines(page))
-    if declared := [line for line in lines if line.in_article]:
+    if declared := _declared(lines, blocks.least_share):
         lines, blocks = declared, LineBlocks(blocks.window_lines, surge_characters=1, least_share=0)
     else:
         lines = list(_with_gaps(page, lines, blocks.window_lines))
     stretches = [lines[start:end] for start, end in surges([line.length for line in lines], blocks)]
-    sizes = [sum(line.length for line in stretch) for stretch in stretches]
-    least = blocks.least_share * max(sizes, default=0)
-    kept = (line for stretch, size in zip(stretches, sizes) if size >= least for line in stretch)
-    return "\n".join(line.text for line in kept if line.text)
+    least = blocks.least_share * max(map(_size, stretches), default=0)
+    return "\n".join(line.text for stretch in stretches if _size(stretch) >= least for line in stretch if line.text)
 
 
 def surges(lengths: list[int], blocks: LineBlocks) -> Iterator[tuple[int, int]]:
@@ -101,9 +99,27 @@ def _lines(page: Page) -> Iterator[Line]:
             continue
         element = next(run.element for run in runs if run.text.strip())
         part, unlinked = parts[element], sum(len(run.text.strip()) for run in runs if not parts[run.element].in_link)
-        is_title = part.in_heading and part.in_article
-        length = len(text) if is_title else min(unlinked, len(text)) if 5 * unlinked > len(text) else 0
-        yield Line(text, length, element, part.in_article, part.in_heading)
+        length = len(text) if part.is_title else min(unlinked, len(text))
+        yield Line(text, length if length > _LEAST_UNLINKED_SHARE * len(text) else 0, element, part)
+
+
+def _size(lines: list[Line]) -> int:
+    return sum(line.length for line in lines)
+
+
+def _declared(lines: list[Line], least_share: float) -> list[Line]:
+    """The lines of what the page calls its article, or else its main part, if that is believable.
+
+    Teasers are marked as articles too, so it takes the top heading or a fair share of the text.
+    """
+    articles = defaultdict(list)
+    for line in lines:
+        articles[line.part.article].append(line)
+    least = least_share * max(map(_size, articles.values()), default=0)
+    articles.pop(None, None)
+    titled = [article for article in articles.values() if any(line.part.heading == "h1" for line in article)]
+    believed = titled if len(titled) == 1 else [article for article in articles.values() if _size(article) >= least]
+    return [line for article in believed for line in article] or [line for line in lines if line.part.in_main]
 
 
 def _with_gaps(page: Page, lines: list[Line], width: int) -> Iterator[Line]:
@@ -118,7 +134,7 @@ def _with_gaps(page: Page, lines: list[Line], width: int) -> Iterator[Line]:
     previous = Line()
     for line in lines:
         if line.text:
-            if group[line.element] is not group[previous.element] and not previous.is_heading:
+            if group[line.element] is not group[previous.element] and not previous.part.heading:
                 yield from [Line()] * width
             previous = line
         yield line

@@ -31,15 +31,20 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 class Part(NamedTuple):
     is_furniture: bool = False
-    in_article: bool = False
+    article: Element | None = None
+    in_main: bool = False
     in_link: bool = False
     in_header: bool = False
-    in_heading: bool = False
+    heading: str = ""
+
+    @property
+    def is_title(self) -> bool:
+        return bool(self.heading and (self.article or self.in_main))
 
     @property
     def is_text(self) -> bool:
         """Of a header, only the article's own title counts."""
-        return not self.is_furniture and (not self.in_header or self.in_article and self.in_heading)
+        return not self.is_furniture and (not self.in_header or self.is_title)
 
 
 def parts_of(page: Page) -> dict[Element, Part]:
@@ -52,16 +57,17 @@ def parts_of(page: Page) -> dict[Element, Part]:
         around, attributes = parts[element.parent], element.attributes
         parts[element] = Part(
             is_furniture=around.is_furniture or bool(marks[element] - {"header"}),
-            in_article=around.in_article or not around.in_header and _declares_article(element),
+            article=around.article or (element if _is_article(element) and not around.in_header else None),
+            in_main=around.in_main or _is_main(element),
             in_link=around.in_link or element.tag == "a" and "href" in attributes,
             in_header=around.in_header or "header" in marks[element],
-            in_heading=around.in_heading or element.tag in HEADINGS,
+            heading=element.tag if element.tag in HEADINGS else around.heading,
         )
     return parts
 
 
-def _declares_article(element: Element) -> bool:
-    return element.tag == "article" or _is_main(element) or element.attributes.get("itemprop") == "articleBody"
+def _is_article(element: Element) -> bool:
+    return element.tag == "article" or element.attributes.get("itemprop") == "articleBody"
 
 
 def _is_main(element: Element) -> bool:

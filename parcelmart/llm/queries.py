@@ -157,3 +157,19 @@ def _round_trip(codec: Codec, ids: pa.ListArray) -> pa.StructArray:
 
 def _sha256(contents: Iterable) -> pa.Array:
     return pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())
+
+
+REPORTS = {
+    report.__name__: report
+    for report in (
+        archived_pages,
+        page_texts,
+        document_quality,
+        near_duplicate_documents,
+        near_duplicate_vectors,
+        personal_data_spans,
+        secret_spans,
+        token_round_trip,
+        packed_documents,
+    )
+}
