@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -123,7 +123,10 @@ def _declared(lines: list[Line], least_share: float) -> list[Line]:
 
 
 def _with_gaps(page: Page, lines: list[Line], width: int) -> Iterator[Line]:
-    """Put a window of blank lines at the edges of every group of blocks. A heading stays with what follows it."""
+    """Put a window of blank lines at the edges of every group of blocks, but not between a heading and its text.
+
+    Furniture leaves a single blank line however long it is, so an advert does not cut an article in two.
+    """
     held = Counter(line.element for line in lines if line.text)
     for element in reversed(page.elements):
         held[element.parent] += held[element]
@@ -132,9 +135,10 @@ def _with_gaps(page: Page, lines: list[Line], width: int) -> Iterator[Line]:
         is_group = element.tag in _GROUPING_TAGS and held[element] > 1
         group[element] = element if is_group else group[element.parent]
     previous = Line()
-    for line in lines:
+    for before, line in pairwise([previous, *lines]):
         if line.text:
             if group[line.element] is not group[previous.element] and not previous.part.heading:
                 yield from [Line()] * width
             previous = line
-        yield line
+        if line.text or before.text:
+            yield line

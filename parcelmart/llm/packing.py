@@ -2,7 +2,7 @@
 
 Two pieces conflict if they have the same source or belong to the same cluster of duplicates: side by side,
 they would teach a model to copy. The pieces are dealt into shards by hash, which gives every shard the mix
-of the whole corpus however skewed that is, and each shard is packed by best fit in order of falling size.
+of the whole corpus however skewed that is, and each shard is packed by best fit, hardest piece first.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def pack_documents(items: DataFrame, packing: Packing = Packing()) -> DataFrame:
 
     A null source or cluster conflicts with nothing. An item whose length is null, zero or negative is listed
     with no tokens and no bin. Rows that repeat all four columns are packed once, a null id is an id like any
-    other, ties in size go by id, and other columns are ignored. The result does not depend on partitioning.
+    other, ties go by id, and other columns are ignored. The result does not depend on partitioning.
     """
     prepare_workers(items.sparkSession)
     capacity = packing.capacity
@@ -113,9 +113,22 @@ def _bits(labels: Sequence[Hashable]) -> list[int]:
     return [bits.get(label, 0) for label in labels]
 
 
+def _hardness(shard: pa.Table, capacity: int) -> np.ndarray:
+    """A piece's share of a bin, plus the share of the shard that it conflicts with; nothing for an empty one.
+
+    By size alone, the small pieces of a large source would come last, when every bin with room has one already.
+    """
+    sizes, conflicts = shard["n_tokens"].to_numpy(), np.zeros(len(shard))
+    for labels in (shard["source"].to_pylist(), shard["cluster"].to_pylist()):
+        counts = Counter(labels)
+        conflicts += [0 if label is None else counts[label] - 1 for label in labels]
+    return np.where(sizes > 0, sizes / capacity + conflicts / len(shard), 0)
+
+
 def _pack_shard(shard: pa.Table, capacity: int) -> pa.Table:
-    ties = [(name, "ascending") for name in ("doc_id", "piece", "source", "cluster")]
-    pieces = shard.drop_columns("shard").sort_by([("n_tokens", "descending"), *ties])
+    order = [(name, "ascending") for name in ("ease", "doc_id", "piece", "source", "cluster")]
+    pieces = shard.append_column("ease", pa.array(-_hardness(shard, capacity)))
+    pieces = pieces.sort_by(order, null_placement="at_start").drop_columns(["shard", "ease"])
     sizes = [size for size in pieces["n_tokens"].to_pylist() if size]
     places = np.zeros((len(pieces), 2), np.int64)
     for row, place in enumerate(best_fit(sizes, pieces["source"].to_pylist(), pieces["cluster"].to_pylist(), capacity)):
