@@ -1,10 +1,10 @@
 """Web pages as WARC records in seekable Zstandard bundles, with equal payloads stored once.
 
-    <archive>/bundles/<digest>.warc.zst    frames of whole records, then the seek table
-    <archive>/index/                       Parquet: each record's bundle, frame, and offset within that frame
+    <archive>/bundles/*.warc.zst    frames of whole records, then the seek table
+    <archive>/index/                Parquet: each record's bundle, frame, and offset within that frame
 
-A bundle is named by its content and appears by a rename, so a repeated task does no harm. Only the bundles
-that the index names belong to the archive, and Spark commits the index last.
+A bundle is named by its partition and content, and appears by a rename, so a repeated task does no harm. Only the
+bundles that the index names belong to the archive, and Spark commits the index last.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from operator import itemgetter
 import pyarrow as pa
 import xxhash
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -160,7 +161,8 @@ def _write(batches: Iterator[pa.RecordBatch], bundles: str, layout: Layout, date
 def _store(content: bytearray, bundles: str) -> str:
     file_system, folder = FileSystem.from_uri(bundles)
     file_system.create_dir(folder)
-    name, unfinished = f"{xxhash.xxh3_128_hexdigest(content)}.warc.zst", f"{folder}/.{uuid.uuid4().hex}"
+    name = f"{TaskContext.get().partitionId():05}-{xxhash.xxh3_128_hexdigest(content)}.warc.zst"
+    unfinished = f"{folder}/.{uuid.uuid4().hex}"
     with file_system.open_output_stream(unfinished, compression=None) as stream:
         stream.write(content)
     file_system.move(unfinished, f"{folder}/{name}")
