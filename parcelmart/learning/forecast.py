@@ -27,6 +27,9 @@ BASELINE_DAYS = 28
 # A day's weight in a region's level halves with every this many days of age.
 HALF_LIFE_DAYS = 21
 
+# A day is measured against the ordinary days of the stretch of whole weeks in which it lies.
+STRETCH_DAYS = 28
+
 
 def daily_volumes(deliveries: DataFrame, routes: DataFrame, holidays: DataFrame, history_end: date) -> DataFrame:
     """Each region's pickups on every day from its first to the end of the horizon. `age` is negative in the horizon."""
@@ -78,12 +81,17 @@ def forecast(volumes: DataFrame) -> DataFrame:
 
 
 def _shape_of_a_day(history: DataFrame) -> str:
-    """An expression for a day's relative volume, from the means of the at most 14 kinds of day."""
-    kinds = history.groupBy("weekday", "is_holiday").agg(*named(pickups="sum(pickups)", days="count(*)")).collect()
-    overall = sum(kind.pickups for kind in kinds) / max(sum(kind.days for kind in kinds), 1)
-    usual = dict.fromkeys(range(7), overall) | {k.weekday: k.pickups / k.days for k in kinds if not k.is_holiday}
+    """An expression for a day's relative volume, from the at most 14 kinds of day.
+
+    Every day is compared with the days around it, so neither growth nor years without a pickup distort the result.
+    """
+    days = history.groupBy("age", "weekday", "is_holiday").agg(*named(pickups="sum(pickups)"))
+    around = f"coalesce(avg(if(is_holiday, NULL, pickups)) OVER (PARTITION BY age DIV {STRETCH_DAYS}), 0)"
+    by_kind = days.selectExpr("*", f"{around} AS around").groupBy("weekday", "is_holiday")
+    kinds = by_kind.agg(*named(pickups="sum(pickups)", around="sum(around)")).where("around > 0").collect()
+    usual = dict.fromkeys(range(7), 1.0) | {k.weekday: k.pickups / k.around for k in kinds if not k.is_holiday}
     on_holidays = sorted(kind for kind in kinds if kind.is_holiday)
-    without_holidays = sum(usual[kind.weekday] * kind.days for kind in on_holidays)
+    without_holidays = sum(usual[kind.weekday] * kind.around for kind in on_holidays)
     effect = sum(kind.pickups for kind in on_holidays) / without_holidays if without_holidays else 1.0
     return f"array({', '.join(f'{mean!r}d' for mean in usual.values())})[weekday] * if(is_holiday, {effect!r}d, 1)"
 

@@ -13,7 +13,7 @@ from parcelmart.functions.columns import all_present, named
 from parcelmart.functions.times import date_literal
 from parcelmart.learning.store import ModelStore, risk_quality
 from parcelmart.model.entities import DELIVERIES
-from parcelmart.plans.dashboard import INACTIVE_AFTER_DAYS
+from parcelmart.model.views import INACTIVE_AFTER_DAYS
 from parcelmart.plans.staging import latest
 from parcelmart.sources.extracts import Extracts
 from parcelmart.storage.scratch import materialized, work_folder

@@ -17,16 +17,13 @@ from parcelmart.model.marts import DEFAULT_REPORT_DATE
 from parcelmart.plans.staging import latest
 from parcelmart.session import concurrently
 from parcelmart.sources.extracts import Extracts
-from parcelmart.storage.scratch import materialized, measured, work_folder
+from parcelmart.storage.scratch import materialized, work_folder
 
 AXES = ("recency_days", "deliveries", "total_spent")
 
 # k-means can settle in a poor optimum, so the best of several starts is kept.
 SEEDS = (1, 2, 3, 4)
 
-# Grid cells per standard deviation.
-GRID = 50
-
 
 def customer_profiles(deliveries: DataFrame, report_date: date) -> DataFrame:
     """Recency, frequency and spending of every customer with a delivery."""
@@ -54,23 +51,21 @@ def with_points(profiles: DataFrame) -> DataFrame:
 def segmented(profiles: DataFrame, store: ModelStore, count: int = 4) -> DataFrame:
     """Add each profile's `segment`, and store the segments' centers and sizes.
 
-    k-means runs on the occupied cells of a fine grid, weighted by their customers. Its many passes
-    thus read a table that stops growing with the customers, who are read only to fill and to use it.
+    Customers with the same point are one example, weighted by their number.
     """
     points = with_points(profiles)
-    center = f"array({', '.join(f'avg(point[{axis}])' for axis in range(len(AXES)))})"
-    by_cell = points.groupBy(*named(cell=f"transform(point, x -> floor(x * {GRID}))"))
-    cells, size = measured(by_cell.agg(*named(point=center, customers="count(*)")).sortWithinPartitions("cell"))
-    if size["rows"] > 1:
+    examples = materialized(points.groupBy("point").agg(*named(customers="count(*)")).sortWithinPartitions("point"))
 
-        def fit(seed: int):
-            # The default solver fails if there are fewer different points than segments.
-            return KMeans(k=count, seed=seed, weightCol="customers", tol=0.01, solver="row").fit(_as_features(cells))
+    def fit(seed: int):
+        # The default solver fails if there are fewer different points than segments.
+        return KMeans(k=count, seed=seed, weightCol="customers", tol=0.01, solver="row").fit(_as_features(examples))
 
+    if examples.isEmpty():
+        assigned = points.selectExpr("*", "0 AS segment")
+    else:
         best = min(concurrently(store.spark, fit, SEEDS).values(), key=lambda model: model.summary.trainingCost)
         assigned = best.transform(_as_features(points)).withColumnRenamed("prediction", "segment")
-    else:
-        assigned = points.selectExpr("*", "0 AS segment")
+    center = f"array({', '.join(f'avg(point[{axis}])' for axis in range(len(AXES)))})"
     typical = {f"avg_{axis}": f"double(avg({axis}))" for axis in AXES}
     store.report("segments", assigned.groupBy("segment").agg(*named(customers="count(*)", center=center, **typical)))
     return assigned.select(*profiles.columns, "segment")

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelmart.functions.arithmetic import share
 from parcelmart.functions.columns import named
+from parcelmart.operators.running import running_totals
 from parcelmart.storage import files
 
 log = logging.getLogger(__name__)
 
-# Risks are compared at this many steps between 0 and 1 when the area under the ROC curve is measured.
-RISK_STEPS = 10_000
+# Risks are sorted in ranges of this width, so that no task has to sort them all.
+_RISK_RANGE = 2**-14
 
 
 @dataclass(frozen=True)
@@ -53,17 +54,13 @@ class ModelStore:
 
 def risk_quality(scored: DataFrame, outcome: str, risk: str) -> DataFrame:
     """How well risks fit the known outcomes: the area under the ROC curve, and mean risk against the true share."""
-    steps = (
-        scored.where(f"{outcome} IS NOT NULL")
-        .groupBy(*named(step=f"int({risk} * {RISK_STEPS})"))
-        .agg(*named(positives=f"count_if({outcome})", negatives=f"count_if(NOT {outcome})", risk=f"sum({risk})"))
+    known = scored.where(f"{outcome} IS NOT NULL").select(
+        *named(everyone="0", level=risk, risk=risk, positives=f"int({outcome})", negatives=f"int(NOT {outcome})")
     )
-    # Walking up the steps, each positive outranks the negatives below it and half of those beside it.
-    outranked = """reduce(
-        array_sort(collect_list(struct(step, positives, negatives))),
-        struct(0d AS pairs, 0d AS below),
-        (total, at) -> struct(total.pairs + at.positives * (total.below + at.negatives / 2) AS pairs,
-                              total.below + at.negatives AS below)).pairs"""
+    totals = {"negatives_reached": "negatives", "positives_reached": "positives", "risk_reached": "risk"}
+    steps = running_totals(known, ["everyone"], "level", _RISK_RANGE, totals)
+    # Each positive outranks the negatives with a lower risk, and half of those with the same.
+    outranked = "sum(positives * (negatives_reached - negatives / 2))"
     return steps.agg(
         *named(
             examples="coalesce(sum(positives + negatives), 0)",

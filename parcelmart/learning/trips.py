@@ -1,8 +1,4 @@
-"""How long a delivery will take, and whether it will be late, from what is known at its pickup.
-
-Trips with equal features are merged into one weighted example before training. The features are
-coarse, so the solvers' many passes read a table that stops growing with the number of trips.
-"""
+"""How long a delivery will take, and whether it will be late, from what is known at its pickup."""
 
 from __future__ import annotations
 
@@ -26,19 +22,18 @@ from parcelmart.storage.scratch import materialized, work_folder
 # Deliveries picked up from this day on are held out, unless the caller names another.
 DEFAULT_SPLIT_DATE = date(2025, 4, 1)
 
-# Only the most frequent traits get a weight of their own, which bounds the size of a model. A trip on
-# a rarer route is still predicted, from its distance, plan, road and traffic.
-MAX_TRAITS = 1_000
+# Spark's vocabulary keeps only the most frequent words unless it is given the largest possible size.
+_EVERY_TRAIT = 2**31 - 1
 
 # Numeric features. One that is unknown counts as 0, and its absence becomes a trait.
 NUMBERS = {
-    "log_distance": "rint(20 * coalesce(ln(distance_km), ln(route_km))) / 20",
+    "log_distance": "coalesce(ln(distance_km), ln(route_km))",
     "log_planned_min": "ln(average_time_min)",
-    "rating_above_4": "double(round(rating, 1) - 4)",
+    "rating_above_4": "double(rating - 4)",
 }
 
-# Features whose every value is a trait with a weight of its own.
-CATEGORIES = {"route": "route_id", "hour": "hour(pickup_time)", "road": "road_type", "traffic": "traffic_level"}
+# Features whose every value is a trait with a weight of its own. All ids that name no route are one trait.
+CATEGORIES = {"route": "known_route", "hour": "hour(pickup_time)", "road": "road_type", "traffic": "traffic_level"}
 
 
 def trip_features(
@@ -46,7 +41,8 @@ def trip_features(
 ) -> DataFrame:
     """Picked-up deliveries with their features and, where known, their outcomes `actual_min` and `is_late`."""
     census = deliveries if census is None else census
-    routes = routes.selectExpr("route_id", "distance_km AS route_km", "average_time_min", "road_type", "traffic_level")
+    plan = ["distance_km AS route_km", "average_time_min", "road_type", "traffic_level"]
+    routes = routes.selectExpr("route_id", "route_id AS known_route", *plan)
     drivers = drivers.select("driver_id", "rating")
     trips = deliveries.where("pickup_time IS NOT NULL")
     trips = lookup(trips, routes, ["route_id"], spread_by=["delivery_id"], census=census)
@@ -58,10 +54,9 @@ def trip_features(
 
 def train_duration(trips: DataFrame, store: ModelStore) -> None:
     """Ridge regression on the logarithm of the duration: delays multiply, and a wild time does little harm."""
-    alike = trips.where("actual_min IS NOT NULL").groupBy(*NUMBERS, *CATEGORIES)
-    examples = alike.agg(*named(trips="count(*)", label="avg(ln(actual_min))"))
-    model = LinearRegression(solver="normal", regParam=0.002, weightCol="trips")
-    store.train([*_encoding(), model], _with_traits(materialized(examples)), untrained=0.0)
+    examples = trips.where("actual_min IS NOT NULL").selectExpr("*", "ln(actual_min) AS label")
+    model = LinearRegression(solver="l-bfgs", regParam=0.002)
+    store.train([*_encoding(), model], _with_traits(examples), untrained=0.0)
 
 
 def predict_durations(trips: DataFrame, store: ModelStore) -> DataFrame:
@@ -72,10 +67,9 @@ def predict_durations(trips: DataFrame, store: ModelStore) -> DataFrame:
 
 def train_lateness(trips: DataFrame, store: ModelStore) -> None:
     """Logistic regression, whose probabilities are calibrated on the training trips."""
-    alike = trips.where("is_late IS NOT NULL").groupBy(*NUMBERS, *CATEGORIES, *named(label="double(is_late)"))
-    examples = alike.agg(*named(trips="count(*)"))
-    model = LogisticRegression(family="binomial", regParam=0.02, tol=1e-5, weightCol="trips")
-    store.train([*_encoding(), model], _with_traits(materialized(examples)), untrained=0.5)
+    examples = trips.where("is_late IS NOT NULL").selectExpr("*", "double(is_late) AS label")
+    model = LogisticRegression(family="binomial", regParam=0.02, tol=1e-5)
+    store.train([*_encoding(), model], _with_traits(examples), untrained=0.5)
 
 
 def predict_lateness(trips: DataFrame, store: ModelStore) -> DataFrame:
@@ -92,7 +86,7 @@ def _with_traits(trips: DataFrame) -> DataFrame:
 
 def _encoding() -> list:
     return [
-        CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=MAX_TRAITS),
+        CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=_EVERY_TRAIT),
         VectorAssembler(inputCols=["trait_flags", *NUMBERS], outputCol="features"),
     ]
 

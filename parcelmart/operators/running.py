@@ -10,12 +10,12 @@ from parcelmart.functions.columns import named
 
 
 def running_totals(
-    rows: DataFrame, by: Sequence[str], step: str, bucket_width: int, totals: Mapping[str, str]
+    rows: DataFrame, by: Sequence[str], step: str, bucket_width: float, totals: Mapping[str, str]
 ) -> DataFrame:
-    """One row per group and value of the whole number `step`, with the sums of some columns and their running totals.
+    """One row per group and value of the number `step`, with the sums of some columns and their running totals.
 
     `totals` maps the name of each running total, which includes the step itself, to the summed column.
-    Neither the group nor the step may be null.
+    Neither the group nor the step may be null. For fractional steps, the width must be a power of two.
 
     A window over a whole group would send the group to one task. Here it covers one bucket of
     `bucket_width` steps, and only the buckets' totals are carried along the group.

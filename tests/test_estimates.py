@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date, timedelta
 
 import numpy as np
@@ -92,6 +93,22 @@ def test_predicted_durations_halve_the_error_of_the_median(spark, source_dir, tm
     assert ModelStore(spark, str(tmp_path)).read_report("quality").first().mean_absolute_error == pytest.approx(error)
 
 
+def test_the_rarest_of_thousands_of_routes_keeps_its_own_effect(spark, tmp_path):
+    def trip(id: str, on: str, route_id: str, hours: int):
+        return delivery(DAY_4, id, on, route_id=route_id, delivery_time=f"{on} {9 + hours}:00:00")
+
+    usual = [str(number) for number in range(4_200)]
+    records = [
+        *(route(DAY_4, id) for id in [*usual, "rare"]),
+        *(trip(f"{id}-{n}", "2025-01-06", id, 1) for id in usual for n in range(2)),
+        trip("only one", "2025-01-06", "rare", 10),
+        *(trip(id, "2025-05-05", id, 1) for id in ("7", "rare", "unlisted")),
+    ]
+    predicted = predict_delivery_duration(spark, write_extracts(spark, tmp_path, records).folder)
+    minutes = dict(values(predicted, "delivery_id", "predicted_min"))
+    assert minutes == pytest.approx({"7": 60, "rare": 600, "unlisted": 60}, rel=0.2)
+
+
 def test_risks_of_lateness_rank_and_are_calibrated(spark, source_dir, tmp_path):
     predicted = predict_late_delivery(spark, source_dir, model_dir=str(tmp_path))
     later = f"""SELECT delivery_id, pickup_time, NOT on_time_flag AS is_late
@@ -102,7 +119,7 @@ def test_risks_of_lateness_rank_and_are_calibrated(spark, source_dir, tmp_path):
     assert area >= 0.65
     assert rows.late_probability.mean() == pytest.approx(rows.is_late.mean(), abs=0.05)
     reported = ModelStore(spark, str(tmp_path)).read_report("quality").first()
-    assert reported.area_under_roc == pytest.approx(area, abs=0.001)
+    assert reported.area_under_roc == pytest.approx(area, abs=1e-9)
 
 
 def test_risks_of_inactivity_rank_the_customers(spark, source_dir):
@@ -156,6 +173,24 @@ def test_segments_separate_four_kinds_of_customers(spark, tmp_path):
     assert values(rows.where("customer_id = 'refunded-1'"), *AXES) == [(-15, 2, -10)]
 
 
+def test_one_huge_spender_does_not_blur_the_differences_between_the_others(spark, tmp_path):
+    prices = [*(100 + 0.005 * n for n in range(150)), 9e9]
+    records = [delivery(DAY_4, str(n), customer_id=str(n), total_delivery_cost=paid) for n, paid in enumerate(prices)]
+    rows = customer_segments(spark, write_extracts(spark, tmp_path, records).folder)
+    assert set(values(rows, "segment")) == {0, 1, 2, 3}
+
+
+def test_a_pickup_from_decades_ago_does_not_spoil_the_forecast(spark, source_dir, tmp_path):
+    for table in ("delivery_extracts", "route_extracts", "holidays"):
+        (tmp_path / f"{table}.parquet").mkdir()
+        shutil.copyfile(f"{source_dir}/{table}.parquet", tmp_path / f"{table}.parquet" / "sample.parquet")
+    known = latest(Extracts(spark, source_dir), ROUTES).where("region IS NOT NULL").first().route_id
+    write_extracts(spark, tmp_path, [delivery(DAY_4, "epoch", route_id=known, pickup_time="1970-01-01 00:00:00")])
+    forecast_daily_volume(spark, str(tmp_path), model_dir=str(tmp_path / "model"))
+    reported = ModelStore(spark, str(tmp_path / "model")).read_report("quality").first()
+    assert reported.forecast_error <= 0.5 * reported.baseline_error
+
+
 def test_the_forecast_beats_a_flat_average(spark, source_dir, tmp_path):
     rows = forecast_daily_volume(spark, source_dir, model_dir=str(tmp_path)).toPandas()
     recent = f"""SELECT region, count(*) / 28
