@@ -14,6 +14,7 @@ from parcelmart.model.warehouse import VALIDITY
 from parcelmart.operators.dedup import first_per_key
 from parcelmart.operators.history import differs, new_or_changed, with_stored
 from parcelmart.sources.extracts import Extracts
+from parcelmart.storage.buckets import BucketedTable
 from parcelmart.storage.scratch import work_folder
 from parcelmart.storage.table import Table
 
@@ -34,7 +35,12 @@ CURRENT_DELIVERIES = TableSpec(
 
 def current_deliveries(spark: SparkSession, warehouse_dir: str) -> Table:
     """The stored table with the latest state of every delivery, complete or not."""
-    return Table.keyed(spark, warehouse_dir, CURRENT_DELIVERIES)
+    return _in_buckets(spark, warehouse_dir, CURRENT_DELIVERIES)
+
+
+def _in_buckets(spark: SparkSession, warehouse_dir: str, spec: TableSpec) -> Table:
+    key = spec.primary_key
+    return BucketedTable(spark, f"{warehouse_dir}/{spec.name}", spec.schema, key, bucket_by=key[0])
 
 
 def upsert_day(table: Table, deliveries: DataFrame) -> int:
@@ -42,16 +48,20 @@ def upsert_day(table: Table, deliveries: DataFrame) -> int:
 
     A day never overrides what a later one stored, so applying any day again changes nothing.
     """
-    changes = new_or_changed(deliveries, table.read(), "delivery_id", CORRECTABLE)
+    return table.commit(upserts(table, deliveries))
+
+
+def upserts(table: Table, deliveries: DataFrame) -> DataFrame:
+    """The rows that a day writes. Only the stored rows of its own ids are ranked, and none is shuffled."""
+    changes = new_or_changed(deliveries, table.read(keys=deliveries.select("delivery_id")), "delivery_id", CORRECTABLE)
     in_time = "stored IS NULL OR extract_date >= coalesce(stored.updated_on, stored.inserted_on)"
-    rows = changes.where(in_time).selectExpr(
+    return changes.where(in_time).selectExpr(
         "delivery_id",
         *CORRECTABLE,
         "coalesce(stored.inserted_on, extract_date) AS inserted_on",
         "coalesce(stored.updates + if(stored.updated_on <=> extract_date, 0, 1), 0) AS updates",
         "if(stored IS NULL, NULL, extract_date) AS updated_on",
     )
-    return table.commit(rows)
 
 
 def upsert_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -70,7 +80,7 @@ class Roster:
         columns = (*entity.fields, *VALIDITY, *fields("string", "opened_by", "closed_by"))
         spec = TableSpec(f"{entity.singular}_roster", columns, primary_key=(entity.id, "effective_date"))
         self.entity = entity
-        self.table = Table.keyed(spark, warehouse_dir, spec)
+        self.table = _in_buckets(spark, warehouse_dir, spec)
 
     def merge(self, snapshot: DataFrame, run_day: date) -> int:
         """Open and close versions for a staged day; return how many rows that wrote.

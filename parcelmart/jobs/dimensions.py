@@ -5,18 +5,22 @@ from __future__ import annotations
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from parcelmart.functions.columns import AUDIT_COLUMNS, named, union_all
+from parcelmart.functions.columns import AUDIT_COLUMNS, named, stamped
 from parcelmart.functions.times import date_literal
+from parcelmart.jobs.progress import OutOfOrderError
 from parcelmart.jobs.stage import stage_history
 from parcelmart.model.entities import CUSTOMERS, DELIVERIES, DRIVERS, PACKAGES, ROUTES, VEHICLES, WAREHOUSES, Entity
 from parcelmart.model.warehouse import DIM_DATE, DIMENSION_TABLES
+from parcelmart.operators.dedup import first_per_key
 from parcelmart.operators.history import differs
-from parcelmart.operators.lookup import narrowed
-from parcelmart.operators.numbering import number_ranges
+from parcelmart.operators.numbering import number_rows
 from parcelmart.plans.dimensions import as_date_rows, as_dimension_rows, delivery_dates, expired, opened
+from parcelmart.plans.replay import replay_dimension
+from parcelmart.session import together
 from parcelmart.sources.extracts import Extracts
+from parcelmart.storage.buckets import BucketedTable
 from parcelmart.storage.scratch import measured, scratch_scope, work_folder
 from parcelmart.storage.table import Table
 
@@ -31,25 +35,35 @@ class LoadCounts(NamedTuple):
     total_rows: int
 
 
-class OutOfOrderError(ValueError):
-    """A run day comes after a later one, or before an earlier one is finished."""
-
-
 class Dimension:
     """A type 2 dimension.
 
     A merge writes only the versions that it opens and closes, and writes them as one commit, so no
-    reader ever sees an expired version without its successor.
+    reader ever sees an expired version without its successor. The versions lie in buckets of their
+    business id, so neither a merge nor a reader shuffles them.
     """
 
     def __init__(self, spark: SparkSession, warehouse_dir: str, entity: Entity):
         self.entity = entity
         self.spec = DIMENSION_TABLES[entity]
-        self.table = Table.keyed(spark, warehouse_dir, self.spec)
+        self.table = BucketedTable(
+            spark,
+            f"{warehouse_dir}/{self.spec.name}",
+            self.spec.schema,
+            key=(entity.id, entity.key),
+            bucket_by=entity.id,
+            figures={"highest_key": f"coalesce(max({entity.key}), 0)", "last_change": "string(max(effective_date))"},
+        )
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def bootstrap(self, extracts: Extracts) -> DataFrame:
+        """Store the versions of all run days in one pass, unless the table exists already, and return them."""
+        if not self.table.exists():
+            self.table.commit(as_dimension_rows(stamped(replay_dimension(extracts, self.entity)), self.entity))
+        return self.read()
+
     def current_keys(self) -> DataFrame:
         """Each id with the key of its current version. Every commit that touches an id includes that version."""
         newest = {self.entity.key: f"max_by({self.entity.key}, commit)"}
@@ -59,50 +73,35 @@ class Dimension:
     def merge(self, snapshot: DataFrame, run_day: date) -> LoadCounts:
         """Open a version for every new or changed id in a day's staged rows. Absent ids stay current."""
         entity, day = self.entity, date_literal(run_day)
-        changes, added, seen = self._numbered_changes(snapshot)
-        if seen["last_change"] and seen["last_change"] > run_day:
+        commits = [figures for figures in self.table.figures_by_commit() if figures["rows"]]
+        highest_key = max((figures["highest_key"] for figures in commits), default=0)
+        last_change = max((date.fromisoformat(figures["last_change"]) for figures in commits), default=None)
+        if last_change and last_change > run_day:
             raise OutOfOrderError(f"{self.spec.name} is ahead of {run_day}; work that day in as a late extract")
-        inserted, closed = added, 0
+        # The changes are stored because numbering reads them twice, once of that to find their ranges.
+        staged_rows, (changes, seen) = together(
+            self.table.spark, snapshot.count, lambda: measured(self.changes_in(snapshot))
+        )
+        added, inserted, closed = seen["rows"], seen["rows"], 0
         if added:
-            keyed = changes.selectExpr("*", f"{seen['highest_key']}L + number AS {entity.key}")
+            keyed = number_rows(changes, [entity.id], entity.key, after=highest_key)
             closed = self.table.commit(as_dimension_rows(opened(keyed), entity).unionByName(expired(keyed))) - added
-        if seen["last_change"] == run_day:
+        if last_change == run_day:
             all_attempts = self.read().selectExpr(f"count_if(effective_date = {day})", f"count_if(expiry_date = {day})")
             inserted, closed = all_attempts.first()
         # Keys are gapless, so the highest one is also the number of versions.
-        return LoadCounts(seen["staged_rows"], inserted, closed, 0, seen["highest_key"] + added)
+        return LoadCounts(staged_rows, inserted, closed, 0, highest_key + added)
 
-    def _numbered_changes(self, snapshot: DataFrame) -> tuple[DataFrame, int, dict]:
-        """The records that start a version, with the `stored` one that each ends; their count; figures on both sides.
+    def changes_in(self, snapshot: DataFrame) -> DataFrame:
+        """The staged records that start a version, each with the `stored` one that it ends.
 
-        Stored and staged rows are shuffled once, into ranges of ids. Sorting a range puts each record
-        right behind its current version, and leaves the changes in the order in which they get their keys.
+        Each bucket of the history streams past a hash table of the day's records, so it is not even sorted.
         """
-        entity, seen = self.entity, Observation()
-        in_order = f"PARTITION BY {entity.id} ORDER BY commit NULLS LAST, is_current"
-        figures = named(
-            staged_rows="count(extract_date)",
-            highest_key=f"coalesce(max({entity.key}), 0)",
-            last_change="max(effective_date)",
-        )
-        changes = (
-            union_all([self._stored_for(snapshot), snapshot.selectExpr("extract_date", *entity.columns)])
-            .repartitionByRange(entity.id)
-            .selectExpr("*", f"lag(struct({', '.join(self.spec.columns)})) OVER ({in_order}) AS stored")
-            .observe(seen, *figures)
-            .where(f"extract_date IS NOT NULL AND (stored IS NULL OR {differs(entity.tracked, 'stored')})")
-            .selectExpr("extract_date", *entity.columns, "stored")
-        )
-        return *number_ranges(changes, [entity.id], "number"), seen.get
-
-    def _stored_for(self, snapshot: DataFrame) -> DataFrame:
-        """The stored rows that a merge needs. Where others are left out, a row without id has their highest values."""
-        stored, key = self.table.changes(), self.entity.key
-        listed = narrowed(stored, snapshot, self.entity.id)
-        if listed is stored:
-            return stored
-        highest = named(**{key: f"max({key})"}, effective_date="max(effective_date)")
-        return union_all([listed, stored.agg(*highest)])
+        entity, version = self.entity, f"struct({', '.join(self.spec.columns)}) AS stored"
+        once_current = self.table.changes().where("is_current").selectExpr(entity.id, "commit", version)
+        records = snapshot.select("extract_date", *entity.columns).hint("shuffle_hash")
+        matched = first_per_key(records.join(once_current, entity.id, "left"), [entity.id], ["commit DESC"])
+        return matched.drop("commit").where(f"stored IS NULL OR {differs(entity.tracked, 'stored')}")
 
 
 class DateDimension:

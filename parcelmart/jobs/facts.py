@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelmart.functions.columns import named, stamped
 from parcelmart.functions.times import date_literal
@@ -18,40 +20,76 @@ from parcelmart.plans.facts import IS_COMPLETE, REJECTS_SCHEMA, complete_facts,
 from parcelmart.plans.replay import replay
 from parcelmart.session import together
 from parcelmart.sources.extracts import Extracts
+from parcelmart.storage.buckets import BucketedTable
 from parcelmart.storage.daily import DailyFolder
+from parcelmart.storage.months import MonthlyTable
 from parcelmart.storage.scratch import materialized, measured, scratch_scope, work_folder
-from parcelmart.storage.table import Table
 
 log = logging.getLogger(__name__)
 
+_LOADED_IDS = "delivery_id string, load_date date, fact_delivery_id bigint, fact_commit bigint"
+_ID_FIGURES = {"key": "max(fact_delivery_id)", "last_load": "string(max(load_date))", "fact_commit": "max(fact_commit)"}
+
+
+class Loaded(NamedTuple):
+    """The `delivery_id` and `load_date` of all facts, with their number, their highest key and the latest load."""
+
+    ids: DataFrame
+    rows: int
+    highest_key: int
+    last_load: date
+
 
 class FactTable:
-    """One row per delivery, partitioned by year and month. Stored facts never change."""
+    """One row per delivery, partitioned by year and month. A load never changes a stored fact.
+
+    Beside the facts lie their delivery ids in buckets, so that a load can tell which deliveries are new
+    without reading a fact or shuffling the history. That list is derived, and catches up when it is needed.
+    """
 
     def __init__(self, spark: SparkSession, warehouse_dir: str):
         self.spec = FACT_DELIVERY
-        self.table = Table(spark, f"{warehouse_dir}/{self.spec.name}", self.spec.schema, partition_by=("year", "month"))
+        self.table = MonthlyTable(spark, f"{warehouse_dir}/{self.spec.name}", self.spec.schema)
         self.rejects = DailyFolder(spark, f"{warehouse_dir}/fact_rejects", REJECTS_SCHEMA, "extract_date")
+        self._ids = BucketedTable(
+            spark, f"{warehouse_dir}/loaded_ids", _LOADED_IDS, bucket_by="delivery_id", figures=_ID_FIGURES
+        )
 
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(*self.spec.columns)
 
+    def loaded(self) -> Loaded:
+        """What the table holds so far, learned from only the facts that were added since this was last asked."""
+
+        def highest(name: str, default):
+            return max((figures[name] for figures in commits if figures["rows"]), default=default)
+
+        commits = self._ids.figures_by_commit()
+        listed_up_to = highest("fact_commit", -1)
+        if self.table.exists() and self.table.last_commit() > listed_up_to:
+            columns = ["delivery_id", "load_date", "fact_delivery_id", "commit AS fact_commit"]
+            if self.table.replaces_rows(after=listed_up_to):
+                columns[-1] = f"{self.table.last_commit()}L AS fact_commit"
+                self._ids.replace_all(self.table.changes().selectExpr(*columns))
+            else:
+                self._ids.compact()
+                self._ids.commit(self.table.changes(after=listed_up_to).selectExpr(*columns))
+            commits = self._ids.figures_by_commit()
+        last_load = date.fromisoformat(highest("last_load", str(date.min)))
+        return Loaded(self._ids.read(), sum(figures["rows"] for figures in commits), highest("key", 0), last_load)
+
     @scratch_scope()
     def load(self, deliveries: DataFrame, current: Mapping[Entity, DataFrame], run_day: date) -> LoadCounts:
         """Append a day's complete, unseen deliveries with the keys of the `current` versions; set the others aside.
 
         The lookups run once, and both outputs and the day's counts come from their stored result.
         """
-        stored = self.read()
-        sizes = stored.selectExpr(
-            "count(*)", f"count_if(load_date = {date_literal(run_day)})", "coalesce(max(fact_delivery_id), 0)"
-        )
-        known = narrowed(stored.selectExpr("delivery_id", "true AS known"), deliveries, "delivery_id")
+        ids, total, highest_key, last_load = self.loaded()
+        inserted = ids.where(f"load_date = {date_literal(run_day)}").count() if last_load >= run_day else 0
+        known = narrowed(ids.selectExpr("delivery_id", "true AS known"), deliveries, "delivery_id")
         lookups = with_current_keys(deliveries, current).join(known, "delivery_id", "left")
         outcomes = {"skipped": f"count_if(NOT {IS_COMPLETE})", "added": f"count_if({IS_COMPLETE} AND known IS NULL)"}
-        (total, inserted, highest_key), (looked_up, counts) = together(
-            self.table.spark, sizes.first, lambda: measured(lookups, **outcomes)
-        )
+        looked_up, counts = measured(lookups, **outcomes)
         writes = [lambda: self.rejects.replace_days(rejects(looked_up).hint("rebalance"), [run_day])]
         if counts["added"]:
             writes.append(lambda: self.append(complete_facts(looked_up.where("known IS NULL")), highest_key))
@@ -60,15 +98,18 @@ class FactTable:
             log.warning("%s: skipped %d incomplete deliveries, see %s", run_day, counts["skipped"], self.rejects.path)
         return LoadCounts(counts["rows"], inserted + counts["added"], 0, counts["skipped"], total + counts["added"])
 
-    def append(self, facts: DataFrame, highest_key: int = 0) -> int:
-        """Store new facts as one commit.
+    def append(self, facts: DataFrame, highest_key: int = 0, replacing: Collection[int] = ()) -> int:
+        """Store facts as one commit, in place of the months (yyyyMM) that they are `replacing`.
 
         Ranges of dates gather a month's few late facts into one file and split a busy day over many
-        tasks. The writing tasks number their own rows, so fact keys are unique but not gapless.
+        tasks. The writing tasks number the facts that have no key yet, so keys are unique but not gapless.
         """
-        placed = facts.repartitionByRange("date_key", "delivery_id")
-        keyed = placed.selectExpr("*", f"{highest_key + 1}L + monotonically_increasing_id() AS fact_delivery_id")
-        return self.table.commit(self.spec.conform(stamped(keyed)))
+        key = f"{highest_key + 1}L + monotonically_increasing_id()"
+        if "fact_delivery_id" in facts.columns:
+            key = f"coalesce(fact_delivery_id, {key})"
+        keyed = facts.repartitionByRange("date_key", "delivery_id").withColumn("fact_delivery_id", F.expr(key))
+        rows = keyed if "created_at" in facts.columns else stamped(keyed)
+        return self.table.commit(self.spec.conform(rows), replacing)
 
 
 def fact_rejects(spark: SparkSession, source_dir: str) -> DataFrame:

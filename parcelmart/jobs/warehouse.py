@@ -7,20 +7,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelmart.functions.columns import stamped
 from parcelmart.functions.times import date_literal
-from parcelmart.jobs.dimensions import DateDimension, Dimension, LoadCounts, OutOfOrderError
+from parcelmart.jobs.dimensions import DateDimension, Dimension, LoadCounts
 from parcelmart.jobs.facts import FactTable
+from parcelmart.jobs.progress import OutOfOrderError, Progress
 from parcelmart.jobs.stage import StagingArea, stage_history
 from parcelmart.model.entities import DELIVERIES, DELIVERY_DETAILS, DIMENSIONS, Entity
 from parcelmart.operators.history import valid_on
-from parcelmart.plans.dimensions import as_date_rows, as_dimension_rows, delivery_dates
-from parcelmart.plans.replay import ReplayedStar, replay_dimension, replay_with_warehouse_keys
+from parcelmart.plans.dimensions import as_date_rows, delivery_dates
+from parcelmart.plans.replay import ReplayedStar, replay_with_warehouse_keys
 from parcelmart.plans.staging import staged
 from parcelmart.plans.star import Star, StoredStar
 from parcelmart.session import concurrently, report_frame, together
 from parcelmart.sources.extracts import Extracts
-from parcelmart.storage import files
 from parcelmart.storage.daily import DailyFolder
 from parcelmart.storage.scratch import work_folder
 
@@ -33,17 +32,16 @@ class Warehouse:
     """The stored star schema.
 
     Each table changes in one commit, and facts come last. Wherever a load stops, what is stored is
-    consistent, and running the same day again adds exactly what is still missing. Empty files in
-    `progress` mark each run day as started and finished, so that no day is left half loaded.
+    consistent, and running the same day again adds exactly what is still missing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        self.spark, self.folder = spark, folder
         self.dimensions = {entity: Dimension(spark, folder, entity) for entity in DIMENSIONS}
         self.dates = DateDimension(spark, folder)
         self.facts = FactTable(spark, folder)
         self.summaries = DailyFolder(spark, f"{folder}/load_summary", SUMMARY_SCHEMA, "run_date")
-        self._progress = f"{folder}/progress"
+        self.progress = Progress(spark, f"{folder}/progress")
 
     @property
     def parts(self) -> list[Dimension | DateDimension | FactTable]:
@@ -57,7 +55,7 @@ class Warehouse:
 
     def load(self, staging: StagingArea, run_day: date) -> dict[str, LoadCounts]:
         """Merge one staged day and store its summary. Days must come in order; the latest may be repeated."""
-        self._start(run_day)
+        self.progress.start(run_day)
 
         def merge(entity: Entity) -> LoadCounts:
             return self.dimensions[entity].merge(staging.read(entity, run_day), run_day)
@@ -73,7 +71,7 @@ class Warehouse:
             part.table.create()
         summary = [(run_day, name, *figures) for name, figures in counts.items()]
         self.summaries.replace_days(report_frame(self.spark, summary, SUMMARY_SCHEMA))
-        self._mark(run_day, "finished")
+        self.progress.mark(run_day, "finished")
         log.info("loaded %s: %s", run_day, counts)
         return counts
 
@@ -82,37 +80,16 @@ class Warehouse:
 
         Tables that exist are left as they are, so a stopped bootstrap can be run again.
         """
-
-        def store(entity: Entity) -> DataFrame:
-            dimension = self.dimensions[entity]
-            if not dimension.table.exists():
-                dimension.table.commit(as_dimension_rows(stamped(replay_dimension(extracts, entity)), entity))
-            return dimension.read()
-
         last_day = max(extracts.run_days(), default=date.min)
-        if set(self._marked("started")) - {last_day}:
+        if set(self.progress.days()) - {last_day}:
             raise OutOfOrderError("the warehouse holds other run days already; go on with nightly loads")
-        self._start(last_day)
-        dimensions = concurrently(self.spark, store, DIMENSIONS)
+        self.progress.start(last_day)
+        dimensions = concurrently(self.spark, lambda entity: self.dimensions[entity].bootstrap(extracts), DIMENSIONS)
         if not self.dates.table.exists():
             self.dates.table.commit(as_date_rows(delivery_dates(staged(extracts, DELIVERIES))))
         if not self.facts.table.exists():
             self.facts.append(ReplayedStar(extracts, dimensions).facts)
-        self._mark(last_day, "finished")
-
-    def _start(self, run_day: date) -> None:
-        latest = max(self._marked("started"), default=run_day)
-        if latest > run_day:
-            raise OutOfOrderError(f"the warehouse is loaded up to {latest}; work {run_day} in as a late extract")
-        if latest < run_day and latest not in self._marked("finished"):
-            raise OutOfOrderError(f"the load of {latest} was stopped; finish it before {run_day}")
-        self._mark(run_day, "started")
-
-    def _mark(self, run_day: date, state: str) -> None:
-        files.write_text(self.spark, f"{self._progress}/{state}/{run_day}", "")
-
-    def _marked(self, state: str) -> list[date]:
-        return [date.fromisoformat(name) for name in files.names(self.spark, f"{self._progress}/{state}", "[0-9]*")]
+        self.progress.mark(last_day, "finished")
 
 
 def load_warehouse(spark: SparkSession, staging_dir: str, warehouse_dir: str, run_day: date) -> dict[str, LoadCounts]:
@@ -131,13 +108,17 @@ def readable_facts(star: Star) -> DataFrame:
     )
 
 
-def staging_to_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load all run days, one at a time, into a new warehouse, and return what each load did to each table."""
-    extracts = Extracts(spark, source_dir)
-    staging, warehouse = stage_history(extracts), Warehouse(spark, work_folder(spark))
+def load_day_by_day(extracts: Extracts) -> Warehouse:
+    """A new warehouse, into which all run days have been loaded one at a time."""
+    staging, warehouse = stage_history(extracts), Warehouse(extracts.spark, work_folder(extracts.spark))
     for day in extracts.run_days():
         warehouse.load(staging, day)
-    return warehouse.summaries.read()
+    return warehouse
+
+
+def staging_to_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all run days, one at a time, into a new warehouse, and return what each load did to each table."""
+    return load_day_by_day(Extracts(spark, source_dir)).summaries.read()
 
 
 def load_fact_delivery(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,8 +24,8 @@ def fits_broadcast(table: DataFrame) -> bool:
 def narrowed(history: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """A long history without the keys that a day's `rows` do not name; a short one is returned as it is.
 
-    While the day's keys fit the broadcast limit, the rest of the history is never shuffled. Beyond
-    that it is shuffled once, instead of being carried through every later step.
+    A history that lies in buckets of the key is not shuffled for this, and any other at most once,
+    instead of being carried through every later step.
     """
     keys = rows.select(key)
     if fits_broadcast(history) or _size(history.select(key)) < NARROW_FROM_RATIO * _size(keys):

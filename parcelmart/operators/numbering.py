@@ -29,17 +29,11 @@ def with_distinct_numbers(rows: DataFrame, unique_key: Sequence[str], name: str)
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Number the rows `after + 1`, `after + 2` and so on by `order`.
 
-    If `order` is unique, the numbers do not depend on how the input is split.
-    """
-    return number_ranges(rows.repartitionByRange(*order), order, name, after)[0]
-
-
-def number_ranges(ranges: DataFrame, order: Sequence[str], name: str, after: int = 0) -> tuple[DataFrame, int]:
-    """`number_rows` for rows that are partitioned by ranges of `order` already; also says how many there are.
-
-    Each task sorts and numbers one range, and only the ranges' sizes are collected, to shift the
-    numbers. Range bounds differ from run to run, so the rows are stored before they are counted.
+    If `order` is unique, the numbers do not depend on how the input is split. Each task sorts and
+    numbers one range, and only the ranges' sizes are collected, to shift the numbers. Range bounds
+    differ from run to run, so the rows are stored before they are counted.
     """
+    ranges = rows.repartitionByRange(*order)
     place = f"monotonically_increasing_id() & {(1 << _PLACE_BITS) - 1}"
     placed, seen = measured(
         ranges.sortWithinPartitions(*order).selectExpr("*", "spark_partition_id() AS _range", f"{place} AS _place"),
@@ -48,4 +42,4 @@ def number_ranges(ranges: DataFrame, order: Sequence[str], name: str, after: int
     sizes = dict(placed.groupBy("_range").count().collect()) if seen["last_range"] else {}
     starts = accumulate((sizes.get(index, 0) for index in range(seen["last_range"])), initial=after + 1)
     number = f"array({', '.join(f'{start}L' for start in starts)})[_range] + _place"
-    return placed.selectExpr(f"{number} AS {name}", "* EXCEPT (_range, _place)"), seen["rows"]
+    return placed.selectExpr(f"{number} AS {name}", "* EXCEPT (_range, _place)")

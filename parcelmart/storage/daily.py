@@ -29,14 +29,19 @@ class DailyFolder:
         written = files.overwrite(
             rows, self.path, self.day_column, only_written_partitions=True, days=f"collect_set({self.day_column})"
         )
-        for day in set(days) - set(written["days"]):
-            if files.exists(self.spark, self.partition(day)):
-                files.overwrite(rows.drop(self.day_column).limit(0), self.partition(day))
+        self.empty_days(set(days) - set(written["days"]))
         return written["rows"]
 
+    def empty_days(self, days: Iterable[date]) -> None:
+        for day in days:
+            if files.exists(self.spark, self.partition(day)):
+                files.overwrite(empty_frame(self.spark, self.schema).drop(self.day_column), self.partition(day))
+
     def days(self) -> list[date]:
+        """The days that have rows. An emptied one was written on its own, and so is known by a marker of its own."""
         partitions = files.names(self.spark, self.path, f"{self.day_column}=*")
-        return [date.fromisoformat(name.partition("=")[2]) for name in partitions]
+        emptied = {marker.split("/")[-2] for marker in files.find(self.spark, self.path, f"*/{files.SUCCESS_MARKER}")}
+        return [date.fromisoformat(name.partition("=")[2]) for name in partitions if name not in emptied]
 
     def read(self, day: date | None = None) -> DataFrame:
         """All days, or one, in which case no other day's files are even listed. An absent folder counts as empty."""

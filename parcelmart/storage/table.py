@@ -21,7 +21,7 @@ from parcelmart.storage import files
 # A table with a key is compacted once it has gathered this many commits.
 COMPACT_AT_COMMITS = 30
 
-_FINISHED = re.compile(rf"generation=(\d+)/commit=(\d+)/{files.SUCCESS_MARKER}$")
+_FINISHED = re.compile(rf"commit=(\d+)/{files.SUCCESS_MARKER}$")
 
 
 @dataclass(frozen=True)
@@ -52,22 +52,27 @@ class Table:
 
     def changes(self, after: int | None = None, before: int | None = None) -> DataFrame:
         """Every row committed between two commits, replaced or not, with the number of its `commit`."""
-        return self._scan(*self._commits(after, before))
+        rows = self._scan(*self._commits(after, before))
+        rows = rows.selectExpr("* EXCEPT (origin, commit)", "coalesce(origin, commit) AS commit")
+        return rows if after is None else rows.where(f"commit > {after}")
 
-    def read(self, after: int | None = None, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, after: int | None = None, before: int | None = None, keys: DataFrame | None = None, where: str = "true"
+    ) -> DataFrame:
         """The table's rows; an absent table counts as empty.
 
         `before` gives the state before that commit, and `after` what changed after that one. `keys`
         has some or all key columns; only the rows that match one of its rows are sorted out and returned.
+        `where` names the partitions in which those keys can have been, so that no others are read.
         """
-        generation, numbers = self._commits(after, before)
-        rows = self._scan(generation, numbers)
+        rows = self.changes(after, before).where(where)
         if keys is not None:
             rows = rows.join(keys.distinct(), keys.columns, "left_semi")
-        if self.key and len(numbers) > 1:
-            newest = F.expr(f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY commit DESC)")
-            rows = rows.withColumn("_newest", newest).where("_newest = 1")
-        return rows.drop("commit", "_newest")
+        return (self._newest(rows) if len(self._commits(after, before)[1]) > 1 else rows).drop("commit")
+
+    def replaces_rows(self, after: int) -> bool:
+        """Whether the commits after this one may hold rows that take the place of earlier ones."""
+        return bool(self.key)
 
     def commit(self, rows: DataFrame) -> int:
         """Store a change, and return the number of its rows."""
@@ -85,32 +90,47 @@ class Table:
     def compact(self, at_commits: int = COMPACT_AT_COMMITS) -> None:
         """If it has that many commits, rewrite the table as a new generation of a single one, which is cheaper to read.
 
-        Running readers keep the older generation. It is left to the storage's retention rules.
+        Each row keeps the number of its commit as `origin`. Running readers keep the older generation,
+        which is left to the storage's retention rules.
         """
         generation, numbers = self._commits()
         if len(numbers) >= at_commits:
-            self._write(self.read().hint("rebalance", *self.partition_by), self._folder(generation + 1, numbers[-1]))
+            rows = self._newest(self.changes()).withColumnRenamed("commit", "origin")
+            self._write(rows.hint("rebalance", *self.partition_by), self._folder(generation + 1, numbers[-1]))
+
+    def replace_all(self, rows: DataFrame) -> int:
+        """Make these rows the whole table, as a new generation, and return their number."""
+        generation, numbers = self._commits()
+        return self._write(rows, self._folder(generation + 1, max(numbers, default=-1) + 1))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        if not self.key:
+            return changes
+        newest = F.expr(f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY commit DESC)")
+        return changes.withColumn("_newest", newest).where("_newest = 1").drop("_newest")
 
     def _write(self, rows: DataFrame, folder: str) -> int:
         return files.overwrite(rows, folder, *self.partition_by)["rows"]
 
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, origin bigint, commit bigint"
+
     def _scan(self, generation: int, numbers: list[int]) -> DataFrame:
-        schema = f"{self.schema}, commit bigint"
         if not numbers:
-            return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/generation={generation}")
+            return empty_frame(self.spark, self._stored_schema)
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", f"{self.path}/generation={generation}")
         return reader.parquet(*(self._folder(generation, number) for number in numbers))
 
     def _folder(self, generation: int, number: int) -> str:
         return f"{self.path}/generation={generation}/commit={number}"
 
     def _commits(self, after: int | None = None, before: int | None = None) -> tuple[int, list[int]]:
-        """The newest generation and its finished commits, in order."""
-        markers = files.find(self.spark, self.path, f"generation=*/commit=*/{files.SUCCESS_MARKER}")
-        finished = sorted(tuple(map(int, _FINISHED.search(marker).groups())) for marker in markers)
-        newest = finished[-1][0] if finished else 0
-        return newest, [
-            number
-            for generation, number in finished
-            if generation == newest and (after is None or number > after) and (before is None or number < before)
-        ]
+        """The newest generation and its finished commits, in order. Older generations are not looked into."""
+        generations = (int(name.partition("=")[2]) for name in files.names(self.spark, self.path, "generation=*"))
+        for generation in sorted(generations, reverse=True):
+            markers = files.find(self.spark, self.path, f"generation={generation}/commit=*/{files.SUCCESS_MARKER}")
+            if numbers := sorted(int(_FINISHED.search(marker)[1]) for marker in markers):
+                later = [number for number in numbers if after is None or number > after]
+                return generation, [number for number in later if before is None or number < before]
+        return 0, []

@@ -39,6 +39,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample extracts sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -57,6 +59,12 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return write_extracts(spark, tmp_path_factory.mktemp("empty"), []).folder
 
 
+@pytest.fixture
+def report(spark: SparkSession, tmp_path: Path):
+    """Run a report on extracts that hold just the given records."""
+    return lambda function, records: function(spark, write_extracts(spark, tmp_path, records).folder)
+
+
 @pytest.fixture
 def database(spark: SparkSession) -> Database:
     """A new, empty Derby database in the memory of Spark's own process. It is no server and opens no port."""

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import re
+from itertools import takewhile
 
 import pytest
 
 from parcelmart.analytics.deliveries import package_damage_rates
 from parcelmart.analytics.fleet import rolling_on_time_rate
+from parcelmart.jobs import facts
+from parcelmart.jobs.corrections import current_deliveries, upsert_day, upserts
 from parcelmart.jobs.marts import RECIPES
 from parcelmart.jobs.warehouse import Warehouse
-from parcelmart.model.entities import DELIVERIES
+from parcelmart.model.entities import DELIVERIES, PACKAGES
 from parcelmart.model.marts import MART_TABLES
+from parcelmart.operators import lookup
 from parcelmart.plans.staging import staged
-from tests.records import DAY_1, delivery, master_data, write_extracts
+from tests.records import DAY_1, DAY_2, delivery, master_data, write_extracts
 
 
 @pytest.fixture(scope="module")
@@ -74,3 +78,38 @@ def test_a_mart_reads_the_facts_once_and_stays_distributed(warehouse, plan_of, m
 def test_a_month_of_facts_is_found_by_its_partition(warehouse, plan_of):
     plan = plan_of(warehouse.facts.read().where("year = 2024 AND month = 9"))
     assert re.search(r"PartitionFilters: .*year#\d+ = 2024.*month#\d+ = 9", plan)
+
+
+def steps_before_the_first_join(rows, column: str) -> list[list[str]]:
+    """For each scan of a bucketed table that reads the column, the operators that come before any join."""
+    lines = rows._jdf.queryExecution().executedPlan().toString().splitlines()
+    path, found = [], []
+    for line in filter(None, lines):
+        start = re.search("[A-Z]", line).start()
+        path = [*(step for step in path if step[0] < start), (start, line[start:].split()[0])]
+        if path[-1][1] == "FileScan" and "parcelmart_" in line and f"{column}#" in line:
+            found.append(list(takewhile(lambda name: "Join" not in name, (name for _, name in reversed(path)))))
+    return found
+
+
+@pytest.mark.usefixtures("as_at_scale")
+def test_a_night_shuffles_neither_the_loaded_ids_nor_the_package_history(spark, extracts, tmp_path, monkeypatch):
+    stored, planned, measured = Warehouse(spark, str(tmp_path)), [], facts.measured
+    stored.bootstrap(extracts)
+    monkeypatch.setattr(lookup, "NARROW_FROM_RATIO", 0)
+    monkeypatch.setattr(facts, "measured", lambda rows, **metrics: planned.append(rows) or measured(rows, **metrics))
+    current = {entity: dimension.current_keys() for entity, dimension in stored.dimensions.items()}
+    stored.facts.load(staged(extracts, DELIVERIES), current, DAY_2)
+    merge = stored.dimensions[PACKAGES].changes_in(staged(extracts, PACKAGES))
+    for rows, column in ((planned[0], "delivery_id"), (planned[0], "package_id"), (merge, "package_id")):
+        paths = steps_before_the_first_join(rows, column)
+        assert paths and not any("Exchange" in steps for steps in paths)
+
+
+@pytest.mark.usefixtures("as_at_scale")
+def test_an_upsert_ranks_only_the_stored_rows_of_its_own_ids(spark, extracts, tmp_path):
+    table, day = current_deliveries(spark, str(tmp_path)), staged(extracts, DELIVERIES)
+    for _ in range(2):
+        upsert_day(table, day)
+    [steps] = steps_before_the_first_join(upserts(table, day), "delivery_id")
+    assert not {"Exchange", "Window", "WindowGroupLimit"} & set(steps)

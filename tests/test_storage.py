@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from parcelmart.storage import files, scratch
+from parcelmart.storage.buckets import BUCKETS_SETTING, BucketedTable
 from parcelmart.storage.daily import DailyFolder
+from parcelmart.storage.months import MonthlyTable
 from parcelmart.storage.table import COMPACT_AT_COMMITS, Table
 from tests.records import DAY_1, DAY_2, DAY_3, frame, stored_files, values
 
@@ -13,10 +17,10 @@ PAIRS = "id string, amount int"
 DATED = "amount int, day date"
 
 
-@pytest.fixture
-def table(spark, tmp_path) -> Table:
+@pytest.fixture(params=[Table, partial(BucketedTable, bucket_by="id")], ids=["plain", "bucketed"])
+def table(request, spark, tmp_path) -> Table:
     """Two commits that leave a=1, b=20 and c=30."""
-    table = Table(spark, str(tmp_path), PAIRS, key=("id",))
+    table = request.param(spark, str(tmp_path), PAIRS, key=("id",))
     table.commit(frame(spark, PAIRS, [("a", 1), ("b", 2)]))
     table.commit(frame(spark, PAIRS, [("b", 20), ("c", 30)]))
     return table
@@ -48,11 +52,12 @@ def test_a_numbered_commit_is_stored_once(spark, table):
     assert values(table.read(), "amount") == [5, 20, 30]
 
 
-def test_compaction_keeps_the_rows_and_the_commit_number(spark, table):
+def test_compaction_keeps_the_rows_and_their_commit_numbers(spark, table):
     table.compact(at_commits=3)
     assert table.changes().count() == 4
     table.compact(at_commits=2)
-    assert values(table.changes()) == [("a", 1, 1), ("b", 20, 1), ("c", 30, 1)]
+    assert values(table.changes()) == [("a", 1, 0), ("b", 20, 1), ("c", 30, 1)]
+    assert values(table.read(after=0), "id") == ["b", "c"]
     table.commit(frame(spark, PAIRS, [("a", 10)]))
     assert values(table.read(), "amount") == [10, 20, 30]
 
@@ -64,6 +69,28 @@ def test_a_table_that_is_changed_daily_compacts_itself(spark, table):
     assert values(table.read(), "amount") == [2 - COMPACT_AT_COMMITS, 20, 30]
 
 
+def test_a_bucketed_table_keeps_its_buckets_and_can_redo_a_lost_note(spark, configure, tmp_path):
+    table = BucketedTable(spark, str(tmp_path / "it's here"), PAIRS, bucket_by="id", figures={"top": "max(amount)"})
+    for buckets in (3, 5):
+        configure(BUCKETS_SETTING, str(buckets))
+        table.commit(frame(spark, PAIRS, [(str(id), buckets) for id in range(50)]))
+    assert set(values(table.read().groupBy("id").count(), "count")) == {2}
+    next(tmp_path.rglob("_figures")).unlink()
+    assert table.figures_by_commit() == [{"rows": 50, "top": 3}, {"rows": 50, "top": 5}]
+
+
+def test_months_are_replaced_only_by_a_finished_commit(spark, tmp_path):
+    schema = "amount int, year int, month int"
+    table = MonthlyTable(spark, str(tmp_path), schema)
+    table.commit(frame(spark, schema, [(1, 2024, 1), (2, 2024, 2), (3, 2025, 1)]))
+    table.commit(frame(spark, schema, [(10, 2024, 1)]), replacing=[202401, 202402])
+    with pytest.raises(Exception, match="power cut"):
+        table.commit(table.read().where("assert_true(rand() < 0, 'power cut') IS NULL"), replacing=[202501])
+    table.commit(frame(spark, schema, [(4, 2024, 2)]))
+    assert values(table.read(), "amount") == [3, 4, 10]
+    assert table.replaces_rows(after=0) and not table.replaces_rows(after=1)
+
+
 def test_replacing_a_day_leaves_the_files_of_other_days_alone(spark, tmp_path):
     folder = DailyFolder(spark, str(tmp_path), DATED, "day")
     folder.replace_days(frame(spark, DATED, [(1, DAY_1), (2, DAY_2), (2, DAY_2)]))
@@ -80,6 +107,9 @@ def test_a_rerun_without_rows_empties_its_day(spark, tmp_path):
     folder.replace_days(frame(spark, DATED, []), [DAY_2, DAY_3])
     assert values(folder.read()) == [(1, DAY_1)]
     assert folder.read(DAY_2).isEmpty() and folder.read(DAY_3).isEmpty()
+    assert folder.days() == [DAY_1]
+    folder.replace_days(frame(spark, DATED, [(2, DAY_2)]))
+    assert folder.days() == [DAY_1, DAY_2]
 
 
 def test_a_folder_that_was_not_written_to_the_end_is_refused(spark, tmp_path):

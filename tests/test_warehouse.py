@@ -9,8 +9,9 @@ import pytest
 
 from parcelmart.functions.columns import AUDIT_COLUMNS
 from parcelmart.jobs.corrections import Roster, current_deliveries, upsert_day
-from parcelmart.jobs.dimensions import Dimension, LoadCounts, OutOfOrderError
+from parcelmart.jobs.dimensions import Dimension, LoadCounts
 from parcelmart.jobs.ingest import ingest
+from parcelmart.jobs.progress import OutOfOrderError
 from parcelmart.jobs.repair import load_late_deliveries, repair_from_raw
 from parcelmart.jobs.stage import stage_history
 from parcelmart.jobs.warehouse import Warehouse, load_warehouse, readable_facts
