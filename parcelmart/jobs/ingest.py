@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from parcelmart.functions.columns import named, union_all
 from parcelmart.model.entities import DATABASE_ENTITIES, ENTITIES, JSON_ENTITIES, PACKAGES, VEHICLES, Entity
@@ -25,6 +25,12 @@ def raw_folder(spark: SparkSession, raw_dir: str, entity: Entity) -> DailyFolder
     return DailyFolder(spark, f"{raw_dir}/{entity.name}", schema, "ingestion_date")
 
 
+def quarantine_folder(spark: SparkSession, raw_dir: str, entity: Entity) -> DailyFolder:
+    """The entity's lines and documents that could not be read, unchanged, with the id that they seem to have."""
+    schema = f"row_id bigint, extract_date date, body string, {entity.id} string"
+    return DailyFolder(spark, f"{raw_dir}/quarantine/{entity.name}", schema, "extract_date")
+
+
 def raw_records(spark: SparkSession, raw_dir: str, entity: Entity, day: date | None = None) -> DataFrame:
     """The landed records of one run day or of all, as staging takes them."""
     return raw_folder(spark, raw_dir, entity).read(day).withColumnRenamed("ingestion_date", "extract_date")
@@ -43,18 +49,32 @@ def as_raw(records: DataFrame, entity: Entity) -> DataFrame:
 def ingest(source: Source, raw_dir: str, *run_days: date, entities: Sequence[Entity] = ENTITIES) -> dict[str, int]:
     """Land one run day, or several in a single pass, and return the number of records per entity.
 
-    A rerun replaces only its own days. If a source is missing, the job fails before it writes anything.
+    What cannot be read goes to the quarantine, and is counted as `<entity>_quarantined`. A rerun replaces
+    only its own days. If a source is missing, the job fails before it writes anything.
     """
-    records = {entity: as_raw(source.records(entity, run_days), entity) for entity in entities}
-
-    def land(entity: Entity) -> int:
-        return raw_folder(source.spark, raw_dir, entity).replace_days(records[entity], run_days)
-
-    counts = {entity.name: count for entity, count in concurrently(source.spark, land, entities).items()}
+    received = {entity: source.records(entity, run_days, keep_unreadable=True) for entity in entities}
+    landed = concurrently(source.spark, lambda entity: _land(received[entity], entity, raw_dir, run_days), entities)
+    counts = {name: count for of_entity in landed.values() for name, count in of_entity.items()}
     log.info("ingested %s", counts)
     return counts
 
 
+def _land(received: DataFrame, entity: Entity, raw_dir: str, run_days: Sequence[date]) -> dict[str, int]:
+    """The unreadable rows are counted while the others are written, so a sound source is read only once."""
+    spark, seen = received.sparkSession, Observation()
+    raw, quarantine = raw_folder(spark, raw_dir, entity), quarantine_folder(spark, raw_dir, entity)
+    if "unreadable" not in received.columns:
+        return {entity.name: raw.replace_days(as_raw(received, entity), run_days)}
+    records = received.observe(seen, *named(unreadable="count(unreadable)")).where("unreadable IS NULL")
+    counts = {entity.name: raw.replace_days(as_raw(records.drop("unreadable"), entity), run_days)}
+    if not seen.get["unreadable"]:
+        quarantine.empty_days(run_days)
+        return counts
+    unreadable = received.where("unreadable IS NOT NULL").select("row_id", "extract_date", "unreadable.body", entity.id)
+    log.warning("some %s could not be read, see %s", entity.name, quarantine.path)
+    return counts | {f"{entity.name}_quarantined": quarantine.replace_days(unreadable, run_days)}
+
+
 def raw_inventory(spark: SparkSession, raw_dir: str, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """Control totals of the raw zone per entity and day, to be held against those of the source systems."""
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelmart.functions.columns import named
+from parcelmart.jobs.ingest import quarantine_folder
 from parcelmart.model.entities import PACKAGES, VEHICLES
 from parcelmart.operators.lookup import lookup
-from parcelmart.sources.extracts import LAYOUTS, Extracts
+from parcelmart.sources.extracts import Extracts
 from parcelmart.sources.json_documents import (
     RESPONSE_SCHEMA,
     is_complete_object,
@@ -18,6 +19,10 @@ from parcelmart.sources.json_documents import (
 from parcelmart.storage.daily import DailyFolder
 from parcelmart.storage.scratch import materialized, work_folder
 
+# A total such as 1.0 or 1e2, which Spark does not read as an integer.
+_TOTAL = f"({parse('body', 'total_records double')}).total_records"
+_WHOLE_DESPITE_ITS_POINT = f"if({_TOTAL} % 1 = 0, try_cast({_TOTAL} AS bigint), NULL)"
+
 _VERDICT = """CASE WHEN NOT readable THEN 'UNREADABLE'
                    WHEN found IS NULL THEN 'NO_ARRAY'
                    WHEN declared IS NULL THEN 'NO_TOTAL'
@@ -25,10 +30,9 @@ _VERDICT = """CASE WHEN NOT readable THEN 'UNREADABLE'
                    ELSE 'OK' END"""
 
 
-def quarantine_unreadable(responses: DataFrame, quarantine_dir: str) -> DailyFolder:
+def quarantine_unreadable(responses: DataFrame, raw_dir: str) -> DailyFolder:
     """Keep the responses that ingestion cannot read, bodies unchanged, by run day."""
-    layout = LAYOUTS[VEHICLES]
-    quarantine = DailyFolder(responses.sparkSession, f"{quarantine_dir}/{layout.table}", layout.schema, "extract_date")
+    quarantine = quarantine_folder(responses.sparkSession, raw_dir, VEHICLES)
     quarantine.replace_days(responses.where(f"NOT {is_complete_object('body')}").hint("rebalance", "extract_date"))
     return quarantine
 
@@ -39,7 +43,7 @@ def count_verdicts(responses: DataFrame, documents: DataFrame) -> DataFrame:
         f"'{VEHICLES.name}' AS entity",
         "row_id",
         "extract_date",
-        "response.total_records AS declared",
+        f"coalesce(response.total_records, if(response IS NULL, NULL, {_WHOLE_DESPITE_ITS_POINT})) AS declared",
         "bigint(array_size(response.data)) AS found",
         "response IS NOT NULL AS readable",
     )

@@ -18,8 +18,12 @@ class Source(Protocol):
 
     spark: SparkSession
 
-    def records(self, entity: Entity, days: Sequence[date]) -> DataFrame:
-        """The entity's unchanged records of these run days, with `extract_date` and their read order."""
+    def records(self, entity: Entity, days: Sequence[date], keep_unreadable: bool = False) -> DataFrame:
+        """The entity's unchanged records of these run days, with `extract_date` and their read order.
+
+        With `keep_unreadable`, a source that parses text adds a row for each line or document that it cannot
+        read. The column `unreadable` holds that text as its field `body`, and is null in all other rows.
+        """
 
 
 @dataclass(frozen=True)
@@ -29,10 +33,10 @@ class SourceSystems:
     spark: SparkSession
     sources: Mapping[Entity, Source]
 
-    def records(self, entity: Entity, days: Sequence[date]) -> DataFrame:
+    def records(self, entity: Entity, days: Sequence[date], keep_unreadable: bool = False) -> DataFrame:
         if entity not in self.sources:
             raise ValueError(f"no source is given for {entity.name}")
-        return self.sources[entity].records(entity, days)
+        return self.sources[entity].records(entity, days, keep_unreadable)
 
 
 def as_extract(rows: DataFrame, day: date) -> DataFrame:

@@ -35,6 +35,8 @@ CSV_DIALECT = {
 
 DAY_PLACEHOLDER = "{day}"
 
+_RAGGED_LINE = "_ragged_line"
+
 
 @dataclass(frozen=True)
 class DropFolder:
@@ -48,24 +50,31 @@ class DropFolder:
     folder: str
     multiline_csv: bool = True
 
-    def records(self, entity: Entity, days: Sequence[date]) -> DataFrame:
+    def records(self, entity: Entity, days: Sequence[date], keep_unreadable: bool = False) -> DataFrame:
         if not days:
             return empty_frame(self.spark, f"{entity.record_schema}, extract_date date")
         if len(days) > 1 and DAY_PLACEHOLDER not in self.folder:
             raise ValueError(f"{self.folder} holds a single day's files; put {DAY_PLACEHOLDER} into the path")
-        return union_all(self._records_of_day(entity, day) for day in days)
+        return union_all(self._records_of_day(entity, day, keep_unreadable) for day in days)
 
     def path(self, entity: Entity, day: date) -> str:
         return f"{self.folder.replace(DAY_PLACEHOLDER, day.isoformat())}/{FILE_NAMES[entity]}"
 
-    def _records_of_day(self, entity: Entity, day: date) -> DataFrame:
+    def _records_of_day(self, entity: Entity, day: date, keep_unreadable: bool) -> DataFrame:
         path = files.require(self.spark, self.path(entity, day))
         if entity is VEHICLES:
-            return vehicle_records(as_extract(self.spark.read.text(path, wholetext=True).toDF("body"), day))
+            responses = self.spark.read.text(path, wholetext=True).toDF("body")
+            return vehicle_records(as_extract(responses, day), keep_unreadable)
         if entity is PACKAGES:
             documents = self.spark.read.json(path, PACKAGE_DOCUMENT_SCHEMA, multiLine=True, mode="FAILFAST")
             return package_records(as_extract(documents, day))
-        return as_extract(self._read_csv(entity, path), day).select("row_id", "extract_date", *entity.source_columns)
+        lines = as_extract(self._read_csv(entity, path), day).selectExpr(
+            "row_id",
+            "extract_date",
+            *entity.source_columns,
+            f"if({_RAGGED_LINE} IS NULL, NULL, struct({_RAGGED_LINE} AS body)) AS unreadable",
+        )
+        return lines if keep_unreadable else lines.where("unreadable IS NULL").drop("unreadable")
 
     def _read_csv(self, entity: Entity, path: str) -> DataFrame:
         """Declared fields are found by their header names and stay text; no type is guessed."""
@@ -78,4 +87,6 @@ class DropFolder:
         # Left to detect the line end itself, Spark would also rewrite the line breaks inside quoted fields.
         line_end = "\r\n" if header_line.endswith("\r") else "\n"
         options = {**CSV_DIALECT, "multiLine": self.multiline_csv, "lineSep": line_end, "enforceSchema": False}
-        return self.spark.read.options(**options).schema(schema).csv(path)
+        # Spark notices a line with too many or too few fields only if it parses all of them.
+        options |= {"columnNameOfCorruptRecord": _RAGGED_LINE, "columnPruning": False}
+        return self.spark.read.options(**options).schema(f"{schema}, {_RAGGED_LINE} string").csv(path)

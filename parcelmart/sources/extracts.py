@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelmart.functions.columns import union_all
-from parcelmart.model.entities import ENTITIES, PACKAGES, VEHICLES, Entity
+from parcelmart.model.entities import DRIVERS, ENTITIES, PACKAGES, VEHICLES, Entity
 from parcelmart.sources.json_documents import PACKAGE_DOCUMENT_SCHEMA, package_records, vehicle_records
 from parcelmart.storage import files
 
@@ -35,6 +35,12 @@ LAYOUTS = {entity: Layout(f"{entity.singular}_extracts", entity.source_schema) f
     PACKAGES: Layout("package_documents", PACKAGE_DOCUMENT_SCHEMA, package_records),
 }
 
+# The planning office's tables, which the nightly chain does not load.
+PLANS = {
+    entity: Layout(table, f"{entity.id} string, start_time string, end_time string")
+    for entity, table in ((DRIVERS, "driver_rosters"), (VEHICLES, "vehicle_service_hours"))
+}
+
 
 @dataclass(frozen=True)
 class Extracts:
@@ -48,12 +54,12 @@ class Extracts:
         layout = LAYOUTS[entity]
         return self.spark.read.schema(layout.schema).parquet(self._path(layout.table))
 
-    def records(self, entity: Entity, days: Sequence[date] | None = None) -> DataFrame:
+    def records(self, entity: Entity, days: Sequence[date] | None = None, keep_unreadable: bool = False) -> DataFrame:
         """One row per source record, of all run days or of the given ones."""
         rows = self.table(entity)
         if days is not None:
             rows = rows.where(F.col("extract_date").isin(list(days)))
-        return LAYOUTS[entity].to_records(rows)
+        return vehicle_records(rows, keep_unreadable) if entity is VEHICLES else LAYOUTS[entity].to_records(rows)
 
     def stream(self, entity: Entity, **options: str) -> DataFrame:
         """`records` as a stream that picks up files added to the table."""
@@ -67,6 +73,10 @@ class Extracts:
     def holidays(self) -> DataFrame:
         return self.spark.read.schema(HOLIDAYS_SCHEMA).parquet(self._path("holidays"))
 
+    def planned_times(self, entity: Entity) -> DataFrame:
+        """The drivers' shifts, or the vehicles' spans of service."""
+        return self.spark.read.schema(PLANS[entity].schema).parquet(self._path(PLANS[entity].table))
+
     def run_days(self, entities: Sequence[Entity] = ENTITIES) -> list[date]:
         """The days on which any of the entities has an extract, in order."""
         days = union_all(self.table(entity).select("extract_date") for entity in entities).distinct()

@@ -26,8 +26,8 @@ def is_complete_object(text: str) -> str:
     one. The text is therefore read as the first element of an array whose second must be an end mark.
     """
     wrapped = f"""concat('[', {text}, ',{{"{_END_MARK}":true}}]')"""
-    marks = f"{parse(wrapped, f'array<struct<{_END_MARK}:boolean>>')}.{_END_MARK}"
-    return rf"coalesce({text} RLIKE r'\A\s*\{{' AND {marks} <=> array(NULL, true), false)"
+    marks = f"{parse(wrapped, f'array<struct<{_END_MARK}:string>>')}.{_END_MARK}"
+    return rf"coalesce({text} RLIKE r'\A\s*\{{' AND slice({marks}, 2, 2) <=> array('true'), false)"
 
 
 def parse_document(text: str, schema: str) -> str:
@@ -35,25 +35,29 @@ def parse_document(text: str, schema: str) -> str:
     return f"CASE WHEN {is_complete_object(text)} THEN {parse(text, schema)} END"
 
 
-def response_elements(responses: DataFrame) -> DataFrame:
+def response_elements(responses: DataFrame, keep_unreadable: bool = False) -> DataFrame:
     """The `position` and text of every `element` of every readable response; the text is null unless it is an object.
 
     Read as text, an element that is a string holding JSON looks like an object. Where a body could
     have one, a second reading, in which no string starts with a brace or an escape, tells them apart.
+    With `keep_unreadable`, each other response gives one row whose `unreadable` holds its body.
     """
     defused = r"""regexp_replace(body, r'"(?=[{\\])', '"_')"""
     suspect = r"""contains(body, '"{') OR contains(body, '"\\')"""
-    texts = f"({parse_document('body', RESPONSE_SCHEMA)}).data"
+    texts = f"({parse('body', RESPONSE_SCHEMA)}).data"
     second_reading = f"if({suspect}, ({parse(defused, RESPONSE_SCHEMA)}).data, array())"
     objects = f"zip_with({texts}, {second_reading}, (text, again) -> if(coalesce(again, text) LIKE '{{%', text, NULL))"
-    return responses.selectExpr("row_id", "extract_date", f"posexplode({objects}) AS (position, element)")
+    unreadable = "array(string(NULL))" if keep_unreadable else "NULL"
+    elements = f"posexplode(if(unreadable IS NULL, {objects}, {unreadable})) AS (position, element)"
+    checked = responses.selectExpr("*", f"if({is_complete_object('body')}, NULL, struct(body)) AS unreadable")
+    return checked.selectExpr("row_id", "extract_date", elements, *(["unreadable"] if keep_unreadable else []))
 
 
-def vehicle_records(responses: DataFrame) -> DataFrame:
+def vehicle_records(responses: DataFrame, keep_unreadable: bool = False) -> DataFrame:
     """One record per element of a readable response; all null if the element is no object."""
     # `inline` parses an element once; with `.*`, a filter on one field would parse it again.
     record = f"inline(array({parse('element', VEHICLES.source_schema)}))"
-    return response_elements(responses).selectExpr("row_id", "extract_date", "position", record)
+    return response_elements(responses, keep_unreadable).selectExpr("* EXCEPT (element)", record)
 
 
 def package_records(documents: DataFrame) -> DataFrame:

@@ -45,6 +45,7 @@ _BODIES = [
     '{"data": "none", "total_records": 3}',
     '{"data": {"total_records": 9, "data": [1]}, "total_records": 4}',
     '{"total_records": "1", "data": [{"vehicle_id": "text-total"}]}',
+    '{"total_records": 1.0, "_end_of_document": true, "data": [{"vehicle_id": "marked"}]}',
     '{"total_records": 1.5, "data": [{"vehicle_id": "odd-total"}]}',
     '{"total_records": {"n": 1}, "data": [{"vehicle_id": "object-total"}]}',
     '{"total_records": [1, {"n": 1}], "data": [{"vehicle_id": "array-total"}]}',

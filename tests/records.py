@@ -15,11 +15,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from parcelmart.model.entities import CUSTOMERS, DELIVERIES, DRIVERS, PACKAGES, ROUTES, VEHICLES, WAREHOUSES, Entity
-from parcelmart.sources.extracts import HOLIDAYS_SCHEMA, LAYOUTS, Extracts
+from parcelmart.sources.extracts import HOLIDAYS_SCHEMA, LAYOUTS, PLANS, Extracts
 
 DAY_1, DAY_2, DAY_3, DAY_4 = date(2024, 9, 30), date(2024, 12, 31), date(2025, 3, 31), date(2025, 6, 30)
 
-SCHEMAS = {layout.table: layout.schema for layout in LAYOUTS.values()} | {"holidays": HOLIDAYS_SCHEMA}
+SCHEMAS = {layout.table: layout.schema for layout in (*LAYOUTS.values(), *PLANS.values())}
+SCHEMAS["holidays"] = HOLIDAYS_SCHEMA
 
 
 class Record(NamedTuple):
@@ -79,6 +80,10 @@ def holiday(day: date, name: str | None) -> Record:
     return Record("holidays", {"holiday_date": day, "holiday_name": name})
 
 
+def planned(entity: Entity, id: str | None, start: str | None, end: str | None) -> Record:
+    return Record(PLANS[entity].table, {"extract_date": DAY_1, entity.id: id, "start_time": start, "end_time": end})
+
+
 def master_data(day: date) -> list[Record]:
     """One record of each entity that a default delivery refers to."""
     return [customer(day), driver(day), vehicle(day), package(day), route(day), warehouse(day)]

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from parcelmart.jobs.ingest import ingest, raw_folder
+from parcelmart.jobs.ingest import ingest, quarantine_folder, raw_folder
 from parcelmart.jobs.stage import StagingArea, stage_day
 from parcelmart.model.entities import (
     CSV_ENTITIES,
@@ -57,6 +57,20 @@ def test_csv_columns_are_found_by_name(spark, tmp_path, multiline):
     assert values(records, "driver_id", "phone", "rating") == [("d", "0123", None)]
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_ragged_csv_lines_are_quarantined_whole_until_the_file_is_mended(spark, tmp_path, multiline):
+    path, raw_dir, source = tmp_path / "drivers.csv", str(tmp_path / "raw"), DropFolder(spark, str(tmp_path), multiline)
+    write_csv(path, [*DRIVERS.source_columns, "nickname"], [{"driver_id": "sound"}], "\n")
+    sound, ragged = path.read_text(), ["long" + ",x" * (len(DRIVERS.source_columns) + 1), 'short,"Bo, B."']
+    path.write_text(sound + "\n".join(ragged))
+    assert ingest(source, raw_dir, DAY_1, entities=[DRIVERS]) == {"drivers": 1, "drivers_quarantined": 2}
+    assert values(raw_folder(spark, raw_dir, DRIVERS).read(), "driver_id") == ["sound"]
+    assert values(quarantine_folder(spark, raw_dir, DRIVERS).read(), "body") == ragged
+    path.write_text(sound)
+    assert ingest(source, raw_dir, DAY_1, entities=[DRIVERS]) == {"drivers": 1}
+    assert quarantine_folder(spark, raw_dir, DRIVERS).read().isEmpty()
+
+
 def test_a_csv_file_without_a_declared_column_is_refused(spark, tmp_path):
     write_csv(tmp_path / "drivers.csv", DRIVERS.source_columns[:-1], [])
     with pytest.raises(ValueError, match="base_city"):
@@ -78,7 +92,8 @@ def test_multi_line_json_files_are_flattened(spark, tmp_path):
     (drop / "vehicles_api.json" / "page-2.json").write_text(page[:-1])
     (drop / "packages.json").write_text(json.dumps({"packages": [{"package_id": "p", "fragile": True}]}, indent=2))
     counts = ingest(DropFolder(spark, f"{tmp_path}/{{day}}"), raw_dir, DAY_1, entities=JSON_ENTITIES)
-    assert counts == {"vehicles": 2, "packages": 1}
+    assert counts == {"vehicles": 2, "vehicles_quarantined": 1, "packages": 1}
+    assert values(quarantine_folder(spark, raw_dir, VEHICLES).read(DAY_1), "body") == [page[:-1]]
     vehicles, packages = (raw_folder(spark, raw_dir, entity).read() for entity in (VEHICLES, PACKAGES))
     assert values(vehicles, "position", "vehicle_id", "capacity_kg") == [(0, " v ", 9.0), (1, None, None)]
     assert values(packages, "package_id", "fragile", "source_system") == [("p", True, "JSON")]
