@@ -12,10 +12,9 @@ from parcelmart.jobs.nightly import Locations, bootstrap
 from parcelmart.jobs.stage import StagingArea
 from parcelmart.jobs.warehouse import Warehouse
 from parcelmart.model.entities import ENTITIES
-from parcelmart.model.marts import MART_TABLES
 from parcelmart.model.warehouse import STAGING_TABLES
 from parcelmart.session import report_frame
-from parcelmart.sinks.base import Sink
+from parcelmart.sinks.base import Published, Sink
 from parcelmart.sinks.bulk_files import BulkFileSink
 from parcelmart.sinks.jdbc import JdbcSink
 from parcelmart.sources.database import Database
@@ -24,25 +23,36 @@ from parcelmart.storage.scratch import work_folder
 
 log = logging.getLogger(__name__)
 
-LAYERS = ("staging", "warehouse", "marts")
-REPORT_SCHEMA = "layer string, table_name string, target string, published_rows bigint, held_back_rows bigint"
+# Each layer's database schema, and the product that its load files are for, unless the settings name others.
+DEFAULT_TARGETS = {
+    "staging": {"schema": "staging", "product": "postgresql"},
+    "warehouse": {"schema": "dwh", "product": "postgresql"},
+    "marts": {"schema": "", "product": "mysql"},
+}
+TARGET_PREFIX = "spark.parcelmart.publish"
+
+LAYERS = tuple(DEFAULT_TARGETS)
+REPORT_SCHEMA = "layer string, table_name string, target string, " + ", ".join(f"{n} bigint" for n in Published._fields)
 
 
 def configured_sink(spark: SparkSession, layer: str, outbox: str) -> Sink:
     """The database in the settings `spark.parcelmart.database.<layer>.*`, else load files in `<outbox>/<layer>`."""
+    defaults = DEFAULT_TARGETS[layer]
+    target = {name: spark.conf.get(f"{TARGET_PREFIX}.{layer}.{name}", default) for name, default in defaults.items()}
     if database := Database.configured(spark, layer):
-        return JdbcSink(database, f"{outbox}/held_back")
-    return BulkFileSink(spark, f"{outbox}/{layer}", f"{outbox}/held_back")
+        return JdbcSink(database, f"{outbox}/held_back", target["schema"])
+    return BulkFileSink(spark, f"{outbox}/{layer}", f"{outbox}/held_back", **target)
 
 
 def publish(spark: SparkSession, locations: Locations, layers: Sequence[str] = LAYERS) -> DataFrame:
     """Publish stored layers, in order, to their configured targets, and report the rows per table."""
     staging, marts = StagingArea(spark, locations.staging), Marts(spark, locations.marts)
     warehouse = Warehouse(spark, locations.warehouse)
+    stored = {part.spec: part.table for part in warehouse.parts}
     steps = {
         "staging": lambda sink: sink.replace({STAGING_TABLES[entity]: staging.read(entity) for entity in ENTITIES}),
-        "warehouse": lambda sink: sink.catch_up({part.spec: part.table for part in warehouse.parts}),
-        "marts": lambda sink: sink.replace({mart: marts.read(mart) for mart in MART_TABLES}),
+        "warehouse": lambda sink: sink.catch_up(stored, warehouse.progress.rollbacks()),
+        "marts": lambda sink: sink.replace({mart: marts.read(mart) for mart in marts.present()}),
     }
     report = []
     for layer in layers:

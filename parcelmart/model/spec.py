@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -33,6 +33,11 @@ def fields(type: str, *names: str, required: bool = False, source_type: str = "s
     return tuple(Field(name, type, required=required, source_type=source_type) for name in names)
 
 
+def in_schema(name: str, schema: str) -> str:
+    """A table's or view's name within a database schema, if there is one."""
+    return f"{schema}.{name}" if schema else name
+
+
 def schema_of(columns: Iterable[Field]) -> str:
     return ", ".join(f"{field.name} {field.type}" for field in columns)
 
@@ -55,6 +60,11 @@ class TableSpec:
     def schema(self) -> str:
         return schema_of(self.fields)
 
+    def within(self, schema: str) -> TableSpec:
+        """The same table and its parents under their names in a database schema."""
+        parents = tuple(parent.within(schema) for parent in self.parents)
+        return replace(self, name=in_schema(self.name, schema), parents=parents)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Keep the declared columns, in their declared order and types."""
         return rows.selectExpr(*(f"CAST({field.name} AS {field.type}) AS {field.name}" for field in self.fields))

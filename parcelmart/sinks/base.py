@@ -1,29 +1,32 @@
 """What publishing needs from a target, and the screening that every target does.
 
-Rows that the declared limits would refuse, and the facts that point at them, are kept whole in a
-Parquet folder and counted. Nothing is cut to fit.
+Rows that the declared limits would refuse are kept whole in a Parquet folder and counted. Nothing is cut to
+fit. Where other rows point at such a row, a stand-in is published for it, so that those are not lost as well.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 
-from parcelmart.functions.columns import labels_where
+from parcelmart.functions.columns import labels_where, named
 from parcelmart.functions.conversions import broken_rule
-from parcelmart.model.spec import TableSpec
-from parcelmart.operators.lookup import lookup
+from parcelmart.model.spec import Field, TableSpec
 from parcelmart.storage import files
 from parcelmart.storage.table import Table
 
+# What a stand-in has in place of a required text that is missing or too long.
+PLACEHOLDER = "(held back)"
+
 
 class Published(NamedTuple):
-    """How many of a table's rows were sent, and how many the declared limits refused."""
+    """How many of a table's rows were sent, how many of those only as stand-ins, and how many were not sent."""
 
-    published_rows: int
-    held_back_rows: int
+    published_rows: int = 0
+    stand_in_rows: int = 0
+    held_back_rows: int = 0
 
 
 class Sink(Protocol):
@@ -32,29 +35,33 @@ class Sink(Protocol):
     name: str
 
     def replace(self, tables: Mapping[TableSpec, DataFrame]) -> dict[TableSpec, Published]:
-        """Make these rows the whole content of their tables, which come after the tables that they refer to."""
+        """Make these rows the whole content of their tables, which come after the tables that they refer to.
 
-    def catch_up(self, tables: Mapping[TableSpec, Table]) -> dict[TableSpec, Published]:
-        """Bring the target up to date with stored tables, which come after the tables that they refer to."""
+        The views that need no other tables are defined too.
+        """
 
+    def catch_up(self, tables: Mapping[TableSpec, Table], rollbacks: int = 0) -> dict[TableSpec, Published]:
+        """Bring the target up to date with stored tables, which come after the tables that they refer to.
 
-def screened(
-    rows: DataFrame, spec: TableSpec, parents: Mapping[TableSpec, DataFrame], held_back_dir: str
-) -> tuple[DataFrame, Published]:
-    """Store the rows that a database would refuse, and return the others with the counts of both."""
-    checked = _with_refusals(spec.conform(rows), spec, parents)
-    held_back = files.overwrite(checked.where("refused_for <> ''"), held_back_dir)["rows"]
-    return checked.where("refused_for = ''").drop("refused_for"), Published(rows.count() - held_back, held_back)
+        `rollbacks` says how often rows have been taken out of them.
+        """
 
 
-def _with_refusals(rows: DataFrame, spec: TableSpec, parents: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """Add `refused_for`: the columns that break a limit or point at a row that does; empty if there are none."""
+def screened(
+    rows: DataFrame, spec: TableSpec, published_with: Collection[TableSpec], held_back_dir: str
+) -> tuple[DataFrame, Published]:
+    """Store the rows that a database would refuse, with what they are `refused_for`; return those to be sent."""
     faults = {field.name: f"{rule} IS NOT NULL" for field in spec.fields if (rule := broken_rule(field))}
-    marked = rows
-    for parent in spec.parents:
-        [key] = parent.primary_key
-        refused = _with_refusals(parents[parent], parent, parents).where("refused_for <> ''")
-        flags = refused.selectExpr(key, f"true AS {key}_refused")
-        marked = lookup(marked, flags, [key], spread_by=spec.primary_key, census=rows)
-        faults[key] += f" OR {key}_refused"
-    return marked.selectExpr(*spec.columns, f"{labels_where(faults)} AS refused_for")
+    checked = spec.conform(rows).selectExpr("*", f"{labels_where(faults)} AS refused_for")
+    refused = files.overwrite(checked.where("refused_for <> ''"), held_back_dir)["rows"]
+    if any(spec in other.parents for other in published_with):
+        return checked.select(named(**{f.name: _fitting(f) for f in spec.fields})), Published(rows.count(), refused)
+    return checked.where("refused_for = ''").drop("refused_for"), Published(rows.count() - refused, 0, refused)
+
+
+def _fitting(field: Field) -> str:
+    """The value if it is within its limits; otherwise null, or the placeholder where a text is required."""
+    if not (rule := broken_rule(field)):
+        return field.name
+    instead = f"'{PLACEHOLDER}'" if field.required and field.type == "string" else "NULL"
+    return f"if({rule} IS NULL, {field.name}, {instead})"

@@ -1,18 +1,20 @@
-"""Publishing as CSV files with a script that loads them into PostgreSQL.
+"""Publishing as CSV files with a script that loads them into PostgreSQL, MySQL or MariaDB.
 
 This is for a database that the cluster cannot reach, and for first loads, where COPY is far faster
-than inserts. The executors write the files side by side; `psql -f load.sql`, run in a copy of the
-folder, replaces the tables in one transaction.
+than inserts. The executors write the files side by side; `psql -f load.sql` or
+`mysql --local-infile < load.sql`, run in a copy of the folder, replaces the tables in one transaction.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelmart.model.spec import TableSpec
+from parcelmart.model.spec import Field, TableSpec
+from parcelmart.model.views import views_over
 from parcelmart.session import concurrently
 from parcelmart.sinks.base import Published, screened
 from parcelmart.sources.dialects import DIALECTS
@@ -22,6 +24,27 @@ from parcelmart.storage.table import Table
 SCRIPT_NAME = "load.sql"
 
 
+class Loader(NamedTuple):
+    """A product's command for loading a CSV file, and how it wants null and the truth values written."""
+
+    command: str
+    null: str
+    truth_type: str
+
+
+_MYSQL_LOADER = Loader(
+    "LOAD DATA LOCAL INFILE '{file}' INTO TABLE {table} CHARACTER SET utf8mb4 "
+    """FIELDS TERMINATED BY ',' OPTIONALLY ENCLOSED BY '"' ESCAPED BY '';""",
+    null="NULL",
+    truth_type="int",
+)
+LOADERS = {
+    "postgresql": Loader("\\copy {table} FROM '{file}' WITH (FORMAT csv)", null="", truth_type="boolean"),
+    "mysql": _MYSQL_LOADER,
+    "mariadb": _MYSQL_LOADER,
+}
+
+
 @dataclass(frozen=True)
 class BulkFileSink:
     """Writes `<folder>/<table>/part-*` and `<folder>/load.sql`."""
@@ -29,36 +52,45 @@ class BulkFileSink:
     spark: SparkSession
     folder: str
     held_back_dir: str
+    schema: str = ""
+    product: str = "postgresql"
     name: str = "FILES"
 
     def replace(self, tables: Mapping[TableSpec, DataFrame]) -> dict[TableSpec, Published]:
         def export(spec: TableSpec) -> Published:
             accepted, counts = screened(tables[spec], spec, tables, f"{self.held_back_dir}/{spec.name}")
-            accepted.selectExpr(_csv_line(spec)).write.mode("overwrite").text(f"{self.folder}/{spec.name}")
+            lines = accepted.selectExpr(_csv_line(spec, LOADERS[self.product]))
+            lines.write.mode("overwrite").text(f"{self.folder}/{spec.name}")
             return counts
 
         exported = concurrently(self.spark, export, tables)
         files.write_text(self.spark, f"{self.folder}/{SCRIPT_NAME}", self._script(tables))
         return exported
 
-    def catch_up(self, tables: Mapping[TableSpec, Table]) -> dict[TableSpec, Published]:
+    def catch_up(self, tables: Mapping[TableSpec, Table], rollbacks: int = 0) -> dict[TableSpec, Published]:
         """Files cannot tell what the database has loaded, so they always hold the whole tables."""
         return self.replace({spec: table.read() for spec, table in tables.items()})
 
     def _script(self, tables: Collection[TableSpec]) -> str:
-        lines = ["BEGIN;"]
-        lines += [f"{statement};" for spec in tables for statement in DIALECTS["postgresql"].create(spec)]
-        lines += [f"DELETE FROM {spec.name};" for spec in reversed(tables)]
-        for spec in tables:
-            parts = files.names(self.spark, f"{self.folder}/{spec.name}", "part-*")
-            lines += [f"\\copy {spec.name} FROM '{spec.name}/{part}' WITH (FORMAT csv)" for part in parts]
+        """Definitions come before the transaction, since MySQL would commit at each of them."""
+        dialect, targets = DIALECTS[self.product], {spec: spec.within(self.schema) for spec in tables}
+        definitions = [dialect.create_schema(self.schema)] if self.schema else []
+        definitions += [statement for target in targets.values() for statement in dialect.create(target)]
+        definitions += [dialect.create_view(view, self.schema) for view in views_over(tables)]
+        deletions = [f"DELETE FROM {target.name}" for target in reversed(targets.values())]
+        lines = [f"{statement};" for statement in (*definitions, "BEGIN", *deletions)]
+        for spec, target in targets.items():
+            for part in files.names(self.spark, f"{self.folder}/{spec.name}", "part-*"):
+                lines.append(LOADERS[self.product].command.format(table=target.name, file=f"{spec.name}/{part}"))
         return "\n".join([*lines, "COMMIT;", ""])
 
 
-def _csv_line(spec: TableSpec) -> str:
-    """A row as COPY wants it: null is an empty field and all text is quoted. Spark's CSV writer cannot do both."""
-    values = ", ".join(
-        f"""'"' || replace({field.name}, '"', '""') || '"' """ if field.type == "string" else f"string({field.name})"
-        for field in spec.fields
-    )
-    return f"array_join(array({values}), ',', '')"
+def _csv_line(spec: TableSpec, loader: Loader) -> str:
+    """A row as bulk loaders want it: all text is quoted, and null is not. Spark's CSV writer cannot do both."""
+
+    def written(field: Field) -> str:
+        if field.type == "string":
+            return f"""'"' || replace({field.name}, '"', '""') || '"' """
+        return f"string({loader.truth_type}({field.name}))" if field.type == "boolean" else f"string({field.name})"
+
+    return f"array_join(array({', '.join(map(written, spec.fields))}), ',', '{loader.null}')"

@@ -12,67 +12,84 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from parcelmart.model.spec import Field, TableSpec, text
+from parcelmart.model.spec import TableSpec, fields, in_schema, text
+from parcelmart.model.views import views_over
 from parcelmart.sinks.base import Published, screened
 from parcelmart.sources.database import Database
 from parcelmart.storage.table import Table
 
 # Up to which commit each stored table has been published. It changes in the same transaction as they do.
 PUBLISHED_COMMITS = TableSpec(
-    "published_commits", (text("table_name", 50, required=True), Field("last_commit", "bigint")), ("table_name",)
+    "published_commits",
+    (text("table_name", 50, required=True), *fields("bigint", "last_commit", "rollbacks")),
+    primary_key=("table_name",),
 )
 
 
 @dataclass(frozen=True)
 class JdbcSink:
-    """Writes to a database that all executors can reach, creating the tables that it lacks."""
+    """Writes to a database that all executors can reach, creating the `schema`, tables and views that it lacks."""
 
     database: Database
     held_back_dir: str
+    schema: str = ""
     name: str = "JDBC"
 
     def replace(self, tables: Mapping[TableSpec, DataFrame]) -> dict[TableSpec, Published]:
+        self._create(tables)
         sent = {spec: self._send(spec, rows, spec.name, tables) for spec, rows in tables.items()}
-        self._apply(tables, [f"DELETE FROM {spec.name}" for spec in reversed(tables)])
+        self._apply(tables, self._deletions(tables))
         return sent
 
-    def catch_up(self, tables: Mapping[TableSpec, Table]) -> dict[TableSpec, Published]:
-        """Send what was committed since the last publication; all of a table, if that has been compacted away."""
-        database, dialect = self.database, self.database.dialect
-        self._create(PUBLISHED_COMMITS)
-        published = dict(database.read(dbtable=PUBLISHED_COMMITS.name).collect())
+    def catch_up(self, tables: Mapping[TableSpec, Table], rollbacks: int = 0) -> dict[TableSpec, Published]:
+        """Send what was committed since the last publication; everything, if there has been a rollback since."""
+        database, dialect, ledger = self.database, self.database.dialect, PUBLISHED_COMMITS.within(self.schema).name
+        self._create([PUBLISHED_COMMITS, *tables])
+        entries = database.read(dbtable=ledger).collect()
+        published = {row.table_name: row.last_commit for row in entries if row.rollbacks == rollbacks}
+        statements = [] if len(published) == len(entries) else self._deletions([PUBLISHED_COMMITS, *tables])
         # Facts are looked at first, so that a load running meanwhile cannot put them ahead of their dimensions.
         newest = {spec: tables[spec].last_commit() for spec in reversed(tables)}
-        behind = [spec for spec in tables if newest[spec] != published.get(spec.name)]
-        whole = {spec: table.read() for spec, table in tables.items()}
-        sent, statements, name_column = {}, [], dialect.quoted("table_name")
-        for spec in behind:
-            rows = tables[spec].read(after=published.get(spec.name), before=newest[spec] + 1)
-            sent[spec] = self._send(spec, rows, f"{spec.name}/commit={newest[spec]}", whole)
-            if tables[spec].key and spec.name in published:
-                database.execute([dialect.index(_incoming(spec), spec.primary_key)])
-                statements.append(dialect.update_known(spec, _incoming(spec)))
-            statements.append(f"DELETE FROM {PUBLISHED_COMMITS.name} WHERE {name_column} = '{spec.name}'")
-            statements.append(f"INSERT INTO {PUBLISHED_COMMITS.name} VALUES ('{spec.name}', {newest[spec]})")
-        self._apply(behind, statements)
-        return {spec: sent.get(spec, Published(0, 0)) for spec in tables}
-
-    def _send(self, spec: TableSpec, rows: DataFrame, folder: str, parents: Mapping[TableSpec, DataFrame]) -> Published:
-        accepted, counts = screened(rows, spec, parents, f"{self.held_back_dir}/{folder}")
-        self.database.overwrite(accepted.hint("rebalance"), _incoming(spec))
+        sent = {}
+        for spec, table in tables.items():
+            since, target = published.get(spec.name), spec.within(self.schema)
+            if since == newest[spec]:
+                continue
+            rows = table.read(after=since, before=newest[spec] + 1)
+            sent[spec] = self._send(spec, rows, f"{spec.name}/commit={newest[spec]}", tables)
+            if since is not None and table.replaces_rows(after=since):
+                database.execute([dialect.index(_incoming(target), spec.primary_key)])
+                statements.append(dialect.update_known(target, _incoming(target)))
+            statements.append(f"DELETE FROM {ledger} WHERE {dialect.quoted('table_name')} = '{spec.name}'")
+            statements.append(f"INSERT INTO {ledger} VALUES ('{spec.name}', {newest[spec]}, {rollbacks})")
+        self._apply(sent, statements)
+        return {spec: sent.get(spec, Published()) for spec in tables}
+
+    def _send(self, spec: TableSpec, rows: DataFrame, folder: str, tables: Collection[TableSpec]) -> Published:
+        accepted, counts = screened(rows, spec, tables, f"{self.held_back_dir}/{folder}")
+        self.database.overwrite(accepted.hint("rebalance"), _incoming(spec.within(self.schema)))
         return counts
 
+    def _deletions(self, tables: Collection[TableSpec]) -> list[str]:
+        return [f"DELETE FROM {spec.within(self.schema).name}" for spec in reversed(tables)]
+
     def _apply(self, tables: Collection[TableSpec], first: list[str]) -> None:
         """Run the `first` statements and take in the incoming rows, all in one transaction."""
-        for spec in tables:
-            self._create(spec)
-        inserts = [self.database.dialect.insert_missing(spec, _incoming(spec)) for spec in tables]
+        targets = [spec.within(self.schema) for spec in tables]
+        inserts = [self.database.dialect.insert_missing(target, _incoming(target)) for target in targets]
         self.database.execute([*first, *inserts])
-        self.database.execute(f"DROP TABLE {_incoming(spec)}" for spec in tables)
+        self.database.execute(f"DROP TABLE {_incoming(target)}" for target in targets)
 
-    def _create(self, spec: TableSpec) -> None:
-        if not self.database.has_table(spec.name):
-            self.database.execute(self.database.dialect.create(spec))
+    def _create(self, tables: Collection[TableSpec]) -> None:
+        database, dialect = self.database, self.database.dialect
+        if self.schema and not database.has_schema(self.schema):
+            database.execute([dialect.create_schema(self.schema)])
+        for target in (spec.within(self.schema) for spec in tables):
+            if not database.has_table(target.name):
+                database.execute(dialect.create(target))
+        for view in views_over(tables):
+            if not database.has_table(in_schema(view.name, self.schema)):
+                database.execute([dialect.create_view(view, self.schema)])
 
 
 def _incoming(spec: TableSpec) -> str:

@@ -39,7 +39,7 @@ class Database:
     def dialect(self) -> Dialect:
         return dialect_of(self.url)
 
-    def records(self, entity: Entity, days: Sequence[date]) -> DataFrame:
+    def records(self, entity: Entity, days: Sequence[date], keep_unreadable: bool = False) -> DataFrame:
         """The whole table that is named like the entity, in the declared types, as the extract of one run day."""
         if len(days) != 1:
             raise ValueError("a database shows only its present state, so it can be ingested for one run day only")
@@ -57,14 +57,25 @@ class Database:
 
     def overwrite(self, rows: DataFrame, table: str) -> None:
         """Drop and recreate a table with these rows, written over several connections at once."""
-        rows.write.format("jdbc").options(**self._options(dbtable=table)).mode("overwrite").save()
+        options = self._options(dbtable=table, createTableOptions=self.dialect.table_options)
+        rows.write.format("jdbc").options(**options).mode("overwrite").save()
 
     def has_table(self, name: str) -> bool:
+        """Whether a table or view exists, in the schema that its name gives or else in the connection's own."""
+        with self._connection() as connection:
+            catalog = connection.getMetaData()
+            schema, _, table = (name.upper() if catalog.storesUpperCaseIdentifiers() else name).rpartition(".")
+            place = connection.getCatalog(), schema or connection.getSchema()
+            if schema and not catalog.supportsSchemasInTableDefinitions():
+                place = schema, None
+            with closing(catalog.getTables(*place, table, None)) as found:
+                return found.next()
+
+    def has_schema(self, name: str) -> bool:
         with self._connection() as connection:
             catalog = connection.getMetaData()
             stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
-            found = catalog.getTables(connection.getCatalog(), connection.getSchema(), stored_name, None)
-            with closing(found):
+            with closing(catalog.getSchemas(None, stored_name)) as found:
                 return found.next()
 
     def execute(self, statements: Iterable[str]) -> None:

@@ -5,21 +5,29 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from parcelmart.model.spec import Field, TableSpec
+from parcelmart.model.spec import Field, TableSpec, in_schema
+from parcelmart.model.views import PUNCTUALITY_DAYS, TOP_PERFORMERS, ViewSpec
 
 
 @dataclass(frozen=True)
 class Dialect:
     """How a database spells things; the defaults are PostgreSQL's.
 
-    `casts_text` is for databases in which Spark stores text as large objects that cannot be compared.
+    `casts_text` is for databases in which Spark stores text as large objects that cannot be compared, and
+    `indexes_in_table` for those that cannot skip an index which exists. `table_options` end every CREATE TABLE.
     """
 
     quote: str = '"'
     unlimited_text: str = "TEXT"
     timestamp: str = "TIMESTAMP"
     if_absent: str = " IF NOT EXISTS"
+    or_replace: str = " OR REPLACE"
     casts_text: bool = False
+    indexes_in_table: bool = False
+    table_options: str = ""
+    days_ago: str = "CURRENT_DATE - INTERVAL '{}' DAY"
+    this_year: str = "EXTRACT(YEAR FROM CURRENT_DATE)"
+    first_rows: str = "LIMIT {}"
 
     def quoted(self, *columns: str) -> str:
         return ", ".join(f"{self.quote}{column}{self.quote}" for column in columns)
@@ -40,13 +48,27 @@ class Dialect:
         for parent in table.parents:
             key = self.quoted(*parent.primary_key)
             parts.append(f"FOREIGN KEY ({key}) REFERENCES {parent.name} ({key})")
+        indexes = [self.index(table.name, columns) for columns in table.indexes if not self.indexes_in_table]
+        if self.indexes_in_table:
+            parts += [f"INDEX {_index_name(table.name, index)} ({self.quoted(*index)})" for index in table.indexes]
         body = ",\n    ".join(parts)
-        indexes = [self.index(table.name, columns) for columns in table.indexes]
-        return [f"CREATE TABLE{self.if_absent} {table.name} (\n    {body}\n)", *indexes]
+        return [f"CREATE TABLE{self.if_absent} {table.name} (\n    {body}\n){self.table_options}", *indexes]
+
+    def create_schema(self, name: str) -> str:
+        return f"CREATE SCHEMA{self.if_absent} {name}"
+
+    def create_view(self, view: ViewSpec, schema: str) -> str:
+        query = view.query.replace('"', self.quote).format(
+            *(in_schema(mart.name, schema) for mart in view.marts),
+            period_start=self.days_ago.format(PUNCTUALITY_DAYS),
+            this_year=self.this_year,
+            top_only=self.first_rows.format(TOP_PERFORMERS),
+        )
+        return f"CREATE{self.or_replace} VIEW {in_schema(view.name, schema)} AS\n{query}"
 
     def index(self, table_name: str, columns: Sequence[str]) -> str:
-        name = f"{table_name}_by_{'_'.join(columns)}"
-        return f"CREATE INDEX{self.if_absent} {name} ON {table_name} ({self.quoted(*columns)})"
+        name, if_absent = _index_name(table_name, columns), "" if self.indexes_in_table else self.if_absent
+        return f"CREATE INDEX{if_absent} {name} ON {table_name} ({self.quoted(*columns)})"
 
     def insert_missing(self, table: TableSpec, incoming: str) -> str:
         """Copy the rows with unknown keys from table `incoming`. DISTINCT drops what a retried task wrote twice."""
@@ -75,15 +97,32 @@ class Dialect:
         return " AND ".join(f"{table.name}.{self.quoted(key.name)} = {self._value(incoming, key)}" for key in keys)
 
 
-_MYSQL = Dialect(quote="`", unlimited_text="LONGTEXT", timestamp="DATETIME(6)", if_absent="")
+def _index_name(table_name: str, columns: Sequence[str]) -> str:
+    return f"{table_name.rpartition('.')[2]}_by_{'_'.join(columns)}"
+
+
+def _mysql(collation: str) -> Dialect:
+    """Its default collation ignores case, accents and trailing spaces, and so would make different keys collide."""
+    options = f" DEFAULT CHARSET=utf8mb4 COLLATE={collation}"
+    return Dialect("`", "LONGTEXT", "DATETIME(6)", indexes_in_table=True, table_options=options)
+
+
 DIALECTS = {
     "postgresql": Dialect(),
-    "mysql": _MYSQL,
-    "mariadb": _MYSQL,
-    "derby": Dialect(unlimited_text="VARCHAR(32672)", if_absent="", casts_text=True),
+    "mysql": _mysql("utf8mb4_0900_bin"),
+    "mariadb": _mysql("utf8mb4_nopad_bin"),
+    "derby": Dialect(
+        unlimited_text="VARCHAR(32672)",
+        if_absent="",
+        or_replace="",
+        casts_text=True,
+        days_ago="DATE({{fn TIMESTAMPADD(SQL_TSI_DAY, -{}, CURRENT_DATE)}})",
+        this_year="YEAR(CURRENT_DATE)",
+        first_rows="FETCH FIRST {} ROWS ONLY",
+    ),
 }
 
 
 def dialect_of(url: str) -> Dialect:
-    """The dialect for `jdbc:<product>:...`."""
+    """The dialect for `jdbc:<product>:...`. Reading needs only its quotes, which are the standard's in all others."""
     return DIALECTS.get(url.split(":")[1], Dialect())

@@ -3,31 +3,38 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
+from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
 import pytest
 
 from parcelmart.functions.columns import AUDIT_COLUMNS
+from parcelmart.jobs.marts import Marts
 from parcelmart.jobs.nightly import Locations, bootstrap, run_nights
-from parcelmart.jobs.publish import LAYERS, publish
+from parcelmart.jobs.publish import LAYERS, TARGET_PREFIX, publish, publish_to_database
 from parcelmart.jobs.warehouse import Warehouse
-from parcelmart.model.marts import CUSTOMER_MART
+from parcelmart.model.entities import CUSTOMERS
+from parcelmart.model.marts import CUSTOMER_MART, PERFORMANCE_MART
 from parcelmart.model.spec import Field, TableSpec, text
+from parcelmart.sinks.base import PLACEHOLDER, Published
 from parcelmart.sinks.bulk_files import SCRIPT_NAME, BulkFileSink
 from parcelmart.sinks.jdbc import JdbcSink
 from parcelmart.sources.database import SETTING_PREFIX, Database
 from parcelmart.sources.dialects import dialect_of
 from tests.awkward import TEXTS
-from tests.records import DAY_1, DAY_2, customer, delivery, frame, master_data, values, write_extracts
+from tests.comparison import assert_same_rows
+from tests.records import DAY_1, DAY_2, customer, delivery, driver, frame, master_data, values, write_extracts
 
 NOTES = TableSpec("notes", (Field("id", "int", required=True), text("note", None)), primary_key=("id",))
 
 FIRST_DAY = [
     *master_data(DAY_1),
-    customer(DAY_1, "wordy", customer_name="x" * 201),
+    customer(DAY_1, "wordy", customer_name="x" * 201, gender="x" * 21),
     delivery(DAY_1, "1"),
     delivery(DAY_1, "2", customer_id="wordy"),
+    delivery(DAY_1, "refused", payment_method="x" * 51),
 ]
 
 
@@ -42,34 +49,74 @@ def loaded_into_duckdb(folder: Path) -> duckdb.DuckDBPyConnection:
     """Run a load script, with psql's copy command spelled the way DuckDB needs it."""
     options = """auto_detect false, header false, allow_quoted_nulls false, quote '"', escape '"', """
     script = (folder / SCRIPT_NAME).read_text()
-    script = re.sub(r"\\copy (\w+) FROM '(.+)' WITH \((.+)\)", rf"COPY \1 FROM '{folder}/\2' ({options}\3);", script)
+    script = re.sub(r"\\copy ([\w.]+) FROM '(.+)' WITH \((.+)\)", rf"COPY \1 FROM '{folder}/\2' ({options}\3);", script)
     connection = duckdb.connect()
     connection.execute(script)
     return connection
 
 
-def test_jdbc_sends_only_changes_and_holds_back_refused_rows(spark, configure, database, locations, tmp_path):
-    def published() -> dict[str, tuple[int, int]]:
-        report = values(publish(spark, locations), "table_name", "published_rows", "held_back_rows")
-        return {name: tuple(counts) for name, *counts in report}
+def test_jdbc_sends_only_changes_and_stands_in_for_refused_versions(spark, configure, database, locations, tmp_path):
+    def published() -> dict[str, Published]:
+        report = values(publish(spark, locations), "table_name", *Published._fields)
+        return {name: Published(*counts) for name, *counts in report}
 
     for layer in LAYERS:
         configure(f"{SETTING_PREFIX}.{layer}.url", database.url)
     first = published()
-    assert {first[name] for name in ("stg_customer", "dim_customer", "fact_delivery", CUSTOMER_MART.name)} == {(1, 1)}
+    assert first["stg_customer"] == first[CUSTOMER_MART.name] == (1, 0, 1)
+    assert (first["dim_customer"], first["fact_delivery"]) == ((2, 1, 0), (2, 0, 1))
     held_back = spark.read.parquet(f"{locations.outbox}/held_back/fact_delivery")
-    assert values(held_back, "delivery_id", "refused_for") == [("2", "customer_key")]
+    assert values(held_back, "delivery_id", "refused_for") == [("refused", "payment_method")]
+    assert values(spark.read.parquet(f"{locations.outbox}/held_back/dim_customer"), "customer_name") == ["x" * 201]
 
     second_day = [customer(DAY_2, province="South"), delivery(DAY_2, "3")]
     run_nights(write_extracts(spark, tmp_path / "extracts", second_day), locations, [DAY_2])
+    Warehouse(spark, locations.warehouse).dimensions[CUSTOMERS].table.compact(at_commits=2)
     second = published()
-    assert (second["dim_customer"], second["dim_driver"], second["fact_delivery"]) == ((2, 0), (0, 0), (1, 0))
-    versions = database.read(dbtable="dim_customer")
-    assert values(versions, "province", "is_current") == [("North", False), ("South", True)]
-    assert values(database.read(dbtable="fact_delivery"), "delivery_id") == ["1", "3"]
-    assert values(database.read(dbtable="stg_delivery"), "delivery_id") == ["3"]
+    assert [second[name] for name in ("dim_customer", "dim_driver", "fact_delivery")] == list(map(Published, (2, 0, 1)))
+    assert values(database.read(dbtable="dwh.dim_customer"), "customer_name", "gender", "province", "is_current") == [
+        (PLACEHOLDER, None, "North", True), ("Ada", None, "North", False), ("Ada", None, "South", True),
+    ]
+    assert values(database.read(dbtable="dwh.fact_delivery"), "delivery_id") == ["1", "2", "3"]
+    assert values(database.read(dbtable="staging.stg_delivery"), "delivery_id") == ["3"]
+    assert values(database.read(dbtable="v_top_performers"), "resource_name") == ["Acme Van", "Bo"]
     with pytest.raises(Exception, match="foreign key"):
-        database.execute(["DELETE FROM dim_customer"])
+        database.execute(["DELETE FROM dwh.dim_customer"])
+
+
+def test_published_and_held_back_facts_add_up_to_the_daily_mart(spark, data_dir, tmp_path):
+    report = publish_to_database(spark, str(data_dir / "sf0.01"), str(tmp_path))
+    facts = report.where("table_name = 'fact_delivery'").first()
+    daily = Marts(spark, str(tmp_path / "marts")).read(PERFORMANCE_MART)
+    assert facts.published_rows + facts.held_back_rows == sum(values(daily, "total_deliveries"))
+    held_back = spark.read.parquet(str(tmp_path / "outbox" / "held_back" / "fact_delivery"))
+    assert held_back.where("length(payment_method) > 50").count() == facts.held_back_rows
+
+
+def test_the_published_views_show_what_the_dashboard_does(spark, configure, tmp_path):
+    today, stored = date.today(), Locations.under(str(tmp_path))
+    records = [*master_data(today), customer(today, "silent"), *(driver(today, str(id)) for id in range(25))]
+    for age in (0, 30, 31, 91):
+        ids = {"customer_id": "silent", "driver_id": "9"} if age == 91 else {}
+        records.append(delivery(today, str(age), str(today - timedelta(days=age)), on_time_flag=age, **ids))
+    bootstrap(write_extracts(spark, tmp_path / "extracts", records), stored)
+    configure(f"{TARGET_PREFIX}.marts.product", "postgresql")
+    publish(spark, stored, ["marts"])
+    with loaded_into_duckdb(Path(stored.outbox, "marts")) as connection:
+        assert connection.sql("FROM v_executive_summary").fetchall() == [(today, 1, 20, 50, 26, 1, 2, 1)]
+        for view in Marts(spark, stored.marts).register_views(today):
+            assert_same_rows(connection.sql(f"FROM {view}").fetchall(), spark.table(view).drop("position").collect())
+
+
+def test_load_files_for_mysql_tell_keys_apart_by_case(spark, tmp_path):
+    flagged = replace(NOTES, fields=(*NOTES.fields, Field("done", "boolean")), indexes=(("done",),))
+    rows = frame(spark, flagged.schema, [(1, 'NULL "\\N"', True), (2, None, False)]).coalesce(1)
+    BulkFileSink(spark, str(tmp_path), str(tmp_path / "held_back"), product="mysql").replace({flagged: rows})
+    [part] = (tmp_path / "notes").glob("part-*")
+    assert part.read_text() == '1,"NULL ""\\N""",1\n2,NULL,0\n'
+    definition, transaction = (tmp_path / SCRIPT_NAME).read_text().split("BEGIN;\n")
+    assert definition.endswith("INDEX notes_by_done (`done`)\n) DEFAULT CHARSET=utf8mb4 COLLATE=utf8mb4_0900_bin;\n")
+    assert transaction.startswith(f"DELETE FROM notes;\nLOAD DATA LOCAL INFILE 'notes/{part.name}' INTO TABLE notes ")
 
 
 def test_a_failed_replacement_leaves_the_old_rows(spark, database, tmp_path):
@@ -84,9 +131,10 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, database, tmp_path):
 
 def test_load_files_fill_a_star_schema_whose_keys_are_enforced(spark, locations):
     assert values(publish(spark, locations, ["warehouse"]).select("target").distinct()) == ["FILES"]
-    facts = Warehouse(spark, locations.warehouse).facts.read().where("delivery_id = '1'").drop(*AUDIT_COLUMNS)
+    facts = Warehouse(spark, locations.warehouse).facts.read().where("delivery_id < '3'").drop(*AUDIT_COLUMNS)
     with loaded_into_duckdb(Path(locations.outbox, "warehouse")) as connection:
-        assert connection.sql(f"SELECT {', '.join(facts.columns)} FROM fact_delivery").fetchall() == values(facts)
+        loaded = connection.sql(f"SELECT {', '.join(facts.columns)} FROM dwh.fact_delivery ORDER BY ALL")
+        assert loaded.fetchall() == values(facts)
 
 
 def test_load_files_keep_every_text_and_tell_empty_from_null(spark, tmp_path):
@@ -103,6 +151,6 @@ def test_credentials_come_from_the_configuration_and_are_never_shown(spark, conf
     database = Database.configured(spark, "marts")
     assert database.options == {"password": "made-up"} and "made-up" not in repr(database)
     assert Database.configured(spark, "staging") is None
-    create, *indexes = dialect_of(database.url).create(CUSTOMER_MART)
+    [create] = dialect_of(database.url).create(CUSTOMER_MART)
     assert "`customer_name` VARCHAR(200) NOT NULL" in create and "PRIMARY KEY (`customer_key`)" in create
-    assert len(indexes) == len(CUSTOMER_MART.indexes)
+    assert create.count("INDEX ") == len(CUSTOMER_MART.indexes) and create.endswith("COLLATE=utf8mb4_0900_bin")
