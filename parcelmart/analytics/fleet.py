@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelmart.functions.arithmetic import percentage, ratio
-from parcelmart.functions.columns import all_present, named, union_all
-from parcelmart.functions.times import date_at, date_literal, epoch_seconds
+from parcelmart.functions.columns import all_present, named
+from parcelmart.functions.times import epoch_seconds
 from parcelmart.model.entities import DELIVERIES, DRIVERS, PACKAGES, VEHICLES
-from parcelmart.model.marts import DEFAULT_REPORT_DATE
-from parcelmart.operators.intervals import conflicts, covered_seconds
+from parcelmart.model.views import PUNCTUALITY_DAYS
+from parcelmart.operators.intervals import conflicts
 from parcelmart.operators.lookup import lookup
 from parcelmart.operators.median import exact_medians
 from parcelmart.operators.running import running_totals
-from parcelmart.plans.dashboard import PUNCTUALITY_DAYS
-from parcelmart.plans.marts import RESOURCES, resource_performance
+from parcelmart.plans.marts import resource_performance
 from parcelmart.plans.replay import replay
 from parcelmart.plans.staging import latest
 from parcelmart.plans.star import Star
@@ -48,43 +44,6 @@ def with_rank(resources: DataFrame) -> DataFrame:
     return placed.select(resources.columns)
 
 
-def utilization(star: Star, report_date: date) -> DataFrame:
-    """The share of the clock time up to the report date's end that each driver and vehicle spent on deliveries.
-
-    A resource works from departure to delivery, and overlapping trips count once, so the rate lies
-    between 0 and 100. It is available from the day on which it was first listed or first worked.
-    The facts of all its versions count.
-    """
-    resource = ["resource_type", "resource_identifier"]
-    day_after = date_literal(report_date + timedelta(days=1))
-    closing = epoch_seconds(f"CAST({day_after} AS timestamp_ntz)")
-    trips = star.facts_with({entity: [entity.id] for entity in RESOURCES}).selectExpr(
-        "stack(2, 'DRIVER', driver_id, 'VEHICLE', vehicle_id) AS (resource_type, resource_identifier)",
-        f"{epoch_seconds('departure_time')} AS start",
-        f"least({epoch_seconds('delivery_time')}, {closing}) AS end",
-    )
-    listed = union_all(
-        star.dimensions[entity]
-        .groupBy(*named(resource_type=described["resource_type"], resource_identifier=entity.id))
-        .agg(*named(listed_on="min(effective_date)"))
-        for entity, described in RESOURCES.items()
-    )
-    return (
-        listed.join(covered_seconds(materialized(trips.where("start < end")), resource), resource, "left")
-        .selectExpr(
-            *resource,
-            f"least(listed_on, {date_at('first_moment')}) AS available_from",
-            "coalesce(seconds, 0) AS seconds",
-        )
-        .selectExpr("*", f"24L * greatest(datediff({day_after}, available_from), 0) AS available_hours")
-        .selectExpr(
-            "* EXCEPT (seconds)",
-            f"CAST({ratio('seconds', '3600')} AS decimal(15,2)) AS working_hours",
-            f"{percentage('seconds', '3600 * available_hours')} AS utilization_rate",
-        )
-    )
-
-
 def trailing_punctuality(deliveries: DataFrame, days: int = PUNCTUALITY_DAYS) -> DataFrame:
     """Per driver and working day, the on-time share of that day and the `days` before. The window sees daily sums."""
     period = f"OVER (PARTITION BY driver_id ORDER BY unix_date(date_value) RANGE {days} PRECEDING)"
@@ -156,13 +115,6 @@ def resource_rank_and_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     return with_rank(resources)
 
 
-def resource_utilization_rate(
-    spark: SparkSession, source_dir: str, report_date: date = DEFAULT_REPORT_DATE
-) -> DataFrame:
-    """The utilization rate that the resource mart declares but leaves empty."""
-    return utilization(replay(Extracts(spark, source_dir), DRIVERS, VEHICLES), report_date)
-
-
 def rolling_on_time_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """The dashboard's trailing punctuality for every driver and working day, weighted by deliveries."""
     return trailing_punctuality(latest(Extracts(spark, source_dir), DELIVERIES))

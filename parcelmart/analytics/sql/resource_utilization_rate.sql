@@ -1,20 +1,33 @@
--- Each trip counts from where the resource's earlier trips left off.
--- uses: load_fact_delivery, first_staged
-WITH trips AS (
-    SELECT unnest(['driver', 'vehicle']) AS dimension, unnest([driver_id, vehicle_id]) AS id,
-           departure_time AS starts, least(delivery_time, TIMESTAMP '2025-07-01') AS ends
-    FROM load_fact_delivery
-    WHERE starts < ends
-), added AS (
-    SELECT *, greatest(0, epoch(ends) - epoch(greatest(starts, max(ends) OVER earlier))) AS seconds
-    FROM trips
-    WINDOW earlier AS (PARTITION BY dimension, id ORDER BY starts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+-- uses: worked_spans, first_staged
+WITH versions AS (
+    SELECT 'DRIVER' AS resource_type, driver_id AS resource_identifier, status, effective_date, expiry_date
+    FROM load_dim_driver
+    UNION ALL SELECT 'VEHICLE', vehicle_id, status, effective_date, expiry_date FROM load_dim_vehicle
+), capacity AS (
+    SELECT resource_type, resource_identifier,
+           if(row_number() OVER (PARTITION BY resource_type, resource_identifier ORDER BY effective_date) = 1,
+              least(effective_date, first_trip), effective_date)::TIMESTAMP AS starts,
+           least(expiry_date, DATE '2025-07-01')::TIMESTAMP AS ends
+    FROM versions
+    NATURAL LEFT JOIN (SELECT resource_type, resource_identifier, min(starts)::DATE AS first_trip FROM worked_spans GROUP BY ALL)
+    QUALIFY lower(status) IN ('active', 'available') AND starts < ends
+), seconds AS (
+    SELECT resource_type, resource_identifier, epoch(ends) - epoch(starts) AS offered FROM capacity
+    UNION ALL BY NAME
+    SELECT resource_type, resource_identifier, epoch(ends) - epoch(starts) AS worked FROM worked_spans
+    UNION ALL BY NAME
+    SELECT resource_type, resource_identifier,
+           greatest(0, epoch(least(c.ends, w.ends)) - epoch(greatest(c.starts, w.starts))) AS used
+    FROM capacity c JOIN worked_spans w USING (resource_type, resource_identifier)
+), totals AS (
+    SELECT upper(dimension) AS resource_type, id AS resource_identifier, coalesce(sum(COLUMNS('offered|worked|used')), 0)
+    FROM first_staged LEFT JOIN seconds ON upper(dimension) = resource_type AND id = resource_identifier
+    WHERE dimension IN ('driver', 'vehicle')
+    GROUP BY dimension, id
 )
-SELECT upper(dimension) AS resource_type, id AS resource_identifier,
-       least(first_day, min(starts)::DATE) AS available_from,
-       24 * greatest(DATE '2025-07-01' - available_from, 0) AS available_hours,
-       round((coalesce(sum(seconds), 0) / 3600)::DECIMAL(38, 10), 2)::DECIMAL(15, 2) AS working_hours,
-       round((coalesce(sum(seconds), 0) / 36 / nullif(available_hours, 0))::DECIMAL(38, 10), 2)::DOUBLE AS utilization_rate
-FROM first_staged LEFT JOIN added USING (dimension, id)
-WHERE dimension IN ('driver', 'vehicle')
-GROUP BY dimension, id, first_day
+SELECT resource_type, resource_identifier,
+       round((offered / 3600)::DECIMAL(38, 10), 2)::DECIMAL(15, 2) AS available_hours,
+       round((worked / 3600)::DECIMAL(38, 10), 2)::DECIMAL(15, 2) AS working_hours,
+       round(((worked - used) / 3600)::DECIMAL(38, 10), 2)::DECIMAL(15, 2) AS worked_unavailable_hours,
+       round((100 * used / nullif(offered, 0))::DECIMAL(38, 10), 2)::DOUBLE AS utilization_rate
+FROM totals

@@ -11,7 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelmart.analytics.finance import with_growth_and_share
-from parcelmart.analytics.fleet import utilization, with_rank
+from parcelmart.analytics.fleet import with_rank
+from parcelmart.analytics.utilization import utilization
 from parcelmart.functions.arithmetic import money
 from parcelmart.functions.columns import AUDIT_COLUMNS, named, union_all
 from parcelmart.jobs.warehouse import Warehouse
@@ -26,6 +27,7 @@ from parcelmart.model.marts import (
     RESOURCE_MART,
 )
 from parcelmart.model.spec import TableSpec
+from parcelmart.model.views import EXECUTIVE_VIEW, FINANCIAL_VIEW, TOP_PERFORMERS_VIEW, views_over
 from parcelmart.plans import dashboard, marts
 from parcelmart.plans.replay import replay, replay_with_warehouse_keys
 from parcelmart.plans.star import Star
@@ -72,7 +74,10 @@ ENRICHED_RECIPES = RECIPES | {mart: RECIPES[mart]._replace(build=build) for mart
 
 @dataclass(frozen=True)
 class Marts:
-    """The stored marts: one plain Parquet folder each, which any reporting tool can read."""
+    """The stored marts: one plain Parquet folder each, `mart=<name>`, which any reporting tool can read.
+
+    Being partitions of one parent, they are written beside the old files and switched only on success.
+    """
 
     spark: SparkSession
     folder: str
@@ -87,29 +92,40 @@ class Marts:
             if missing := [entity.singular for entity in recipe.required if entity not in star.dimensions]:
                 log.warning("skipped %s: there is no %s dimension", mart.name, " or ".join(missing))
                 return None
-            return files.overwrite(recipe.build(star, report_date), self._path(mart))["rows"]
+            rows = recipe.build(star, report_date)
+            labelled = rows.selectExpr("*", f"'{mart.name}' AS mart")
+            if not (size := files.overwrite(labelled, self.folder, "mart", only_written_partitions=True)["rows"]):
+                files.overwrite(rows.limit(0), self.path(mart))
+            return size
 
         return {mart.name: size for mart, size in concurrently(self.spark, replace, recipes).items()}
 
     def read(self, mart: TableSpec) -> DataFrame:
-        return self.spark.read.schema(mart.schema).parquet(files.require_finished(self.spark, self._path(mart)))
+        return self.spark.read.schema(mart.schema).parquet(files.require(self.spark, self.path(mart)))
 
     def executive_summary(self, report_date: date) -> DataFrame:
         return dashboard.executive_view(*map(self.read, (PERFORMANCE_MART, RESOURCE_MART, CUSTOMER_MART)), report_date)
 
     def register_views(self, report_date: date) -> list[str]:
-        """Make the marts and the three dashboard views available to `spark.sql`; return the views' names."""
-        views = {
-            "v_executive_summary": self.executive_summary(report_date),
-            "v_top_performers": dashboard.top_performers_view(self.read(RESOURCE_MART)),
-            "v_financial_summary": dashboard.financial_view(self.read(FINANCIAL_MART), report_date),
+        """Make the stored marts, and each view whose marts exist, known to `spark.sql`; return the views' names."""
+        stored = {mart: self.read(mart) for mart in self.present()}
+        plans = {
+            EXECUTIVE_VIEW: lambda *needed: dashboard.executive_view(*needed, report_date),
+            TOP_PERFORMERS_VIEW: dashboard.top_performers_view,
+            FINANCIAL_VIEW: lambda needed: dashboard.financial_view(needed, report_date),
         }
-        for name, rows in (views | {mart.name: self.read(mart) for mart in MART_TABLES}).items():
+        views = {view.name: plans[view](*map(stored.get, view.marts)) for view in views_over(stored)}
+        if skipped := [view.name for view in plans if view.name not in views]:
+            log.warning("skipped %s for lack of a mart", " and ".join(skipped))
+        for name, rows in (views | {mart.name: rows for mart, rows in stored.items()}).items():
             rows.createOrReplaceTempView(name)
         return list(views)
 
-    def _path(self, mart: TableSpec) -> str:
-        return f"{self.folder}/{mart.name}"
+    def present(self) -> list[TableSpec]:
+        return [mart for mart in MART_TABLES if files.exists(self.spark, self.path(mart))]
+
+    def path(self, mart: TableSpec) -> str:
+        return f"{self.folder}/mart={mart.name}"
 
 
 def build_marts(

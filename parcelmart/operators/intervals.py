@@ -31,12 +31,18 @@ def sweep(events: DataFrame, by: Sequence[str], **more_totals: str) -> DataFrame
     return running_totals(events, by, "moment", _BUCKET_SECONDS, totals)
 
 
-def covered_seconds(intervals: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, the `seconds` in at least one interval, and the `first_moment` of any."""
-    # A covered stretch begins where nothing was open before, and ends where nothing stays open.
-    begins, ends = "opened - opens = closed - closes", "opened = closed"
-    seconds = f"sum(if({ends}, moment, 0) - if({begins}, moment, 0))"
-    return sweep(endpoints(intervals), by).groupBy(*by).agg(*named(seconds=seconds, first_moment="min(moment)"))
+def covered_seconds(intervals: DataFrame, by: Sequence[str], marked: str) -> DataFrame:
+    """Per group, the seconds in any interval that is `marked`, those in any other, and those in one of each kind."""
+    events = endpoints(intervals).selectExpr("*", f"if({marked}, opens - closes, 0) AS marked_change")
+    other, other_change = "opened - closed - marked_open", "opens - closes - marked_change"
+    states = {
+        "marked_seconds": ("marked_open > marked_change", "marked_open > 0"),
+        "other_seconds": (f"{other} > {other_change}", f"{other} > 0"),
+    }
+    states["shared_seconds"] = tuple(" AND ".join(both) for both in zip(*states.values()))
+    # A moment at which a state ends adds its time, and one at which it begins takes its time off.
+    seconds = {name: f"sum(moment * (int({before}) - int({after})))" for name, (before, after) in states.items()}
+    return sweep(events, by, marked_open="marked_change").groupBy(*by).agg(*named(**seconds))
 
 
 def conflicts(intervals: DataFrame, id_column: str, group: str, side: str) -> DataFrame:

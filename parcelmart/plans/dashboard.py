@@ -7,19 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parcelmart.functions.arithmetic import percentage
 from parcelmart.functions.columns import named, union_all
 from parcelmart.functions.times import date_literal
 from parcelmart.model.entities import CUSTOMERS, DRIVERS, ROUTES, VEHICLES
 from parcelmart.model.marts import DEFAULT_REPORT_DATE
+from parcelmart.model.spec import MONEY_TOTAL
+from parcelmart.model.views import INACTIVE_AFTER_DAYS, PUNCTUALITY_DAYS, TOP_PERFORMERS
 from parcelmart.plans import marts
-from parcelmart.plans.replay import replay, replay_with_warehouse_keys
+from parcelmart.plans.replay import replay
 from parcelmart.sources.extracts import Extracts
 
-# The dashboard's trailing period, the silence after which a customer is inactive, and the length of its top list.
-PUNCTUALITY_DAYS = 30
-INACTIVE_AFTER_DAYS = 90
-TOP_PERFORMERS = 20
-
 
 def executive_view(performance: DataFrame, resources: DataFrame, customers: DataFrame, report_date: date) -> DataFrame:
     """One row of key figures. The three marts are stacked and aggregated together, so nothing is joined."""
@@ -77,14 +75,23 @@ def financial_view(financials: DataFrame, report_date: date) -> DataFrame:
 
 def executive_summary(spark: SparkSession, source_dir: str, report_date: date = DEFAULT_REPORT_DATE) -> DataFrame:
     """The day's deliveries and revenue, recent punctuality, and the numbers of active resources and customers."""
-    replayed = replay_with_warehouse_keys(Extracts(spark, source_dir), CUSTOMERS, DRIVERS, VEHICLES)
-    star = replayed.materialized(*marts.FACT_COLUMNS)
-    return executive_view(
-        marts.delivery_performance(star),
-        marts.resource_performance(star),
-        marts.customer_analytics(star, report_date),
-        report_date,
+    extracts = Extracts(spark, source_dir)
+    # The marts' own plans would have all their measures stored; the summary needs three columns of the facts.
+    star = replay(extracts, CUSTOMERS).materialized("delivery_time", "on_time_flag", "total_delivery_cost")
+    days = (
+        star.facts.groupBy(*named(date_type="'DAILY'", date_value="to_date(delivery_time)"))
+        .agg(*marts.measures("total_deliveries", "on_time_deliveries", "total_revenue"))
+        .selectExpr(
+            "* EXCEPT (total_revenue)",
+            f"CAST(total_revenue AS {MONEY_TOTAL}) AS total_revenue",
+            f"{percentage('on_time_deliveries', 'total_deliveries')} AS on_time_percentage",
+        )
+    )
+    silences = star.facts.groupBy("customer_key").agg(
+        *named(days_since_last_order=f"datediff({date_literal(report_date)}, to_date(max(delivery_time)))")
     )
+    customers = star.current(CUSTOMERS).join(silences, "customer_key", "left")
+    return executive_view(days, marts.current_resources(replay(extracts, DRIVERS, VEHICLES)), customers, report_date)
 
 
 def top_performers(spark: SparkSession, source_dir: str) -> DataFrame:

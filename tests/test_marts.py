@@ -11,7 +11,7 @@ import pytest
 
 from parcelmart.analytics.deliveries import damage_rates
 from parcelmart.jobs.incremental import daily_figures, refresh
-from parcelmart.jobs.marts import Marts, build_marts
+from parcelmart.jobs.marts import RECIPES, Marts, Recipe, build_marts
 from parcelmart.jobs.warehouse import Warehouse
 from parcelmart.model.marts import CUSTOMER_MART, FINANCIAL_MART, MART_TABLES, PERFORMANCE_MART, RESOURCE_MART
 from parcelmart.plans.dimensions import with_company_calendar
@@ -56,7 +56,7 @@ def marts(spark, warehouse_dir, tmp_path_factory) -> Marts:
 
 @pytest.mark.parametrize("mart", MART_TABLES, ids=lambda mart: mart.name)
 def test_rebuilt_marts_keep_their_declared_types_and_keys(spark, marts, mart):
-    stored = spark.read.parquet(f"{marts.folder}/{mart.name}")
+    stored = spark.read.parquet(marts.path(mart))
     assert stored.dtypes == [(field.name, field.type) for field in mart.fields]
     assert repeated_keys(stored, mart).isEmpty()
 
@@ -113,10 +113,10 @@ def test_enriched_marts_fill_what_the_plain_ones_only_declare(spark, warehouse_d
     enriched = Marts(spark, str(tmp_path))
     longer = enriched.read(PERFORMANCE_MART).where("day_of_week IS NULL")
     assert values(longer, "date_type", "month", "total_deliveries") == [("MONTHLY", 9, 3), ("QUARTERLY", None, 3)]
-    # Three trips of an hour and a half, two of them at the same time, in 121 days.
+    # Three trips of an hour and a half, two of them at the same time, in 121 days. One driver is resting.
     columns = ["resource_identifier", "performance_rank", "total_working_hours", "utilization_rate"]
     resources = values(enriched.read(RESOURCE_MART), *columns)
-    assert resources == [("d", 1, 4.5, 0.1), ("idle", 2, None, 0), ("v", 1, 4.5, 0.1)]
+    assert resources == [("d", 1, 4.5, 0.1), ("idle", 2, None, None), ("v", 1, 4.5, 0.1)]
     assert values(enriched.read(FINANCIAL_MART), "market_share_pct") == [100, 100]
     assert values(enriched.executive_summary(THURSDAY)) == values(marts.executive_summary(THURSDAY))
 
@@ -127,6 +127,22 @@ def test_an_absent_dimension_skips_or_thins_only_the_marts_that_need_it(spark, w
     assert list(sizes.values()) == [None, 2, 3, 1]
     financials = Marts(spark, str(tmp_path)).read(FINANCIAL_MART)
     assert values(financials, "analysis_dimension", "labor_cost", "market_share_pct") == [("REGION", 0, None)]
+    assert Marts(spark, str(tmp_path)).register_views(DAY_2) == ["v_top_performers", "v_financial_summary"]
+
+
+def test_a_failed_rebuild_leaves_the_old_mart_and_an_empty_one_empties_it(spark, warehouse_dir, tmp_path):
+    stored, star = Marts(spark, str(tmp_path)), Warehouse(spark, warehouse_dir).star()
+
+    def rebuild(condition: str) -> None:
+        recipe = Recipe(lambda *inputs: RECIPES[PERFORMANCE_MART].build(*inputs).where(condition))
+        stored.build(star, DAY_2, {PERFORMANCE_MART: recipe})
+
+    rebuild("true")
+    with pytest.raises(Exception, match="power cut"):
+        rebuild("assert_true(rand() < 0, 'power cut') IS NULL")
+    assert values(stored.read(PERFORMANCE_MART), "date_value") == [MONDAY, THURSDAY]
+    rebuild("year < 0")
+    assert stored.read(PERFORMANCE_MART).isEmpty()
 
 
 def test_without_facts_every_mart_is_skipped(spark, tmp_path: Path):

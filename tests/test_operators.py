@@ -137,11 +137,11 @@ def test_conflicts_among_many_intervals_that_all_overlap(spark):
 
 
 def test_covered_seconds_count_overlaps_once(spark, intervals):
-    hours = defaultdict(set)
+    hours = defaultdict(lambda: (set(), set()))
     for _, owner, _, start, end in intervals:
-        hours[owner] |= set(range(start, end, 3600))
-    expected = sorted((owner, 3600 * len(covered), min(covered)) for owner, covered in hours.items())
-    assert values(covered_seconds(frame(spark, INTERVALS, intervals), ["owner"])) == expected
+        hours[owner][end % 7200 == 0].update(range(start, end, 3600))
+    expected = sorted((owner, *(3600 * len(part) for part in (a, b, a & b))) for owner, (b, a) in hours.items())
+    assert values(covered_seconds(frame(spark, INTERVALS, intervals), ["owner"], "end % 7200 = 0")) == expected
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
