@@ -7,13 +7,17 @@ record may be dropped as late.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from parcelmart.functions.times import date_literal
 from parcelmart.model.entities import DELIVERIES, Entity
-from parcelmart.operators.dedup import first_per_key
 from parcelmart.sources.extracts import Extracts
+from parcelmart.storage import files
 from parcelmart.storage.table import Table
 
 
@@ -65,10 +69,19 @@ class TableStream(ABC):
         self.start(extracts, **options).awaitTermination()
         return self.read()
 
-    def table(self, name: str, schema: str, *key: str) -> Table:
-        self._tables.append(Table(self.spark, f"{self.folder}/{name}", schema, key))
+    def table(self, name: str, schema: str, *key: str, partition_by: tuple[str, ...] = ()) -> Table:
+        self._tables.append(Table(self.spark, f"{self.folder}/{name}", schema, key, partition_by))
         return self._tables[-1]
 
+    def spooled(self, batch: DataFrame, **metrics: str) -> tuple[DataFrame, dict]:
+        """A batch stored for several readers, with SQL aggregates of it.
+
+        Spark saves a stream's state while the batch is computed, which must happen exactly once, even in a repeat.
+        """
+        spool = f"{self.folder}/last_batch"
+        seen = files.overwrite(batch, spool, **metrics)
+        return self.spark.read.schema(batch.schema).parquet(spool), seen
+
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         for table in self._tables:
             # A table that has this batch already must keep it apart from the state before.
@@ -77,8 +90,14 @@ class TableStream(ABC):
         self.merge(batch, batch_id)
 
 
-def superseding(batch: DataFrame, table: Table, batch_id: int) -> DataFrame:
-    """Per key, the batch's record that precedes all seen so far by `precedence`; `stored` is the one it replaces."""
-    stored = table.read(before=batch_id, keys=batch.select(*table.key)).selectExpr(*table.key, "struct(*) AS stored")
-    contenders = first_per_key(batch, table.key, ["precedence"]).join(stored, list(table.key), "left")
-    return contenders.where("stored IS NULL OR precedence < stored.precedence")
+def with_batch_time(records: DataFrame) -> DataFrame:
+    """In a stream, the current time is that of the batch, which Spark logs and keeps when it repeats the batch.
+
+    An aggregate that includes it can tell what the present batch changed.
+    """
+    return records.withColumn("batch_time", F.current_timestamp())
+
+
+def among(column: str, days: Collection[date]) -> str:
+    """A filter on a column of dates by which a table is partitioned."""
+    return f"{column} IN ({', '.join(map(date_literal, sorted(days)))})" if days else "false"

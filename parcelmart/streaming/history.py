@@ -2,40 +2,54 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelmart.functions.times import date_literal
 from parcelmart.model.entities import CUSTOMERS
 from parcelmart.model.spec import schema_of
 from parcelmart.model.warehouse import VALIDITY
+from parcelmart.operators.dedup import first_per_key
 from parcelmart.plans.dimensions import history
 from parcelmart.plans.staging import converted, identified
 from parcelmart.sources.extracts import Extracts
 from parcelmart.storage.scratch import work_folder
-from parcelmart.streaming.base import TableStream, superseding
+from parcelmart.streaming.base import TableStream, among
 
 
 class CustomerHistory(TableStream):
     """Keeps each customer's record of every day, and redraws the history of the customers that a batch changes.
 
     Versions alone would not do: a late record can split a version, and only the records of the days
-    after it tell where the old values came back.
+    after it tell where the old values came back. Up to a batch's first day, though, the versions say all
+    that the records would, so a batch reads no record of an earlier day.
     """
 
     inputs = (CUSTOMERS,)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        record = f"precedence bigint, extract_date date, {schema_of(CUSTOMERS.fields)}"
-        self.records = self.table("records", record, "customer_id", "extract_date")
+        record = f"row_id bigint, {schema_of(CUSTOMERS.fields)}, extract_date date"
+        self.records = self.table("records", record, "customer_id", "extract_date", partition_by=("extract_date",))
         self.versions = self.table("history", schema_of((*CUSTOMERS.fields, *VALIDITY)), "customer_id")
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return converted(identified(records, CUSTOMERS), CUSTOMERS).withColumnRenamed("row_id", "precedence")
+        return converted(identified(records, CUSTOMERS), CUSTOMERS)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.records.commit_once(superseding(batch, self.records, batch_id).drop("stored"), batch_id)
+        key = list(self.records.key)
+        arrived, seen = self.spooled(first_per_key(batch, key, ["row_id"]), days="collect_set(extract_date)")
+        rivals = self.records.read(before=batch_id, keys=arrived.select(key), where=among("extract_date", seen["days"]))
+        judged = arrived.join(rivals.selectExpr(*key, "row_id AS rival"), key, "left")
+        self.records.commit_once(judged.where("rival IS NULL OR row_id < rival").drop("rival"), batch_id)
+
         changed = self.records.changes(after=batch_id - 1).select("customer_id")
-        self.versions.commit_once(history(self.records.read(keys=changed).drop("precedence"), CUSTOMERS), batch_id)
+        first_day = date_literal(min(seen["days"], default=date.max))
+        earlier = self.versions.read(before=batch_id, keys=changed).where(f"effective_date < {first_day}")
+        later = self.records.read(keys=changed, where=f"extract_date >= {first_day}").drop("row_id")
+        snapshots = later.unionByName(earlier.selectExpr(*CUSTOMERS.columns, "effective_date AS extract_date"))
+        self.versions.commit_once(history(snapshots, CUSTOMERS), batch_id)
 
     def read(self) -> DataFrame:
         return self.versions.read()

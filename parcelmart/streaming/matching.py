@@ -4,74 +4,91 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelmart.functions.columns import union_all
+from parcelmart.functions.columns import named, union_all
 from parcelmart.model.entities import DELIVERIES, PACKAGES
 from parcelmart.operators.dedup import first_per_key
 from parcelmart.operators.lookup import lookup
 from parcelmart.plans.staging import converted, identified
 from parcelmart.sources.extracts import Extracts
 from parcelmart.storage.scratch import work_folder
-from parcelmart.streaming.base import TableStream, superseding
+from parcelmart.streaming.base import TableStream, among, with_batch_time
 
-_PRECEDENCE = "precedence struct<seen: date, row_id: bigint, position: int>"
+_MATCH = (
+    "delivery_id string, row_id bigint, package_id string, "
+    "package_seen date, package_type string, fragile boolean, delivery_seen date"
+)
 _STATE = """CASE WHEN package_id IS NULL THEN 'NO_ID'
                  WHEN package_seen IS NULL THEN 'WAITING'
-                 WHEN package_seen > precedence.seen THEN 'LATE'
+                 WHEN package_seen > delivery_seen THEN 'LATE'
                  ELSE 'READY' END"""
 
 
 class PackageMatch(TableStream):
-    """Keeps the first record of every package and delivery. A delivery waits in the table until its package comes.
+    """Matches the first record of every delivery with that of its package. It waits in the table until that comes.
+
+    The state store holds the first records. A delivery also touches its package's entry there, which hands
+    the package to the batch and notes the delivery's run day. So stored matches are read only when a package
+    arrives or changes after its deliveries, and then only those of the noted days.
 
     A stream-to-stream join could not do this: it can neither show an unmatched delivery without a
     watermark, nor take a match back when an earlier record turns up.
     """
 
     inputs = (DELIVERIES, PACKAGES)
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        package = "package_id string, package_type string, fragile boolean"
-        self.packages = self.table("packages", f"{_PRECEDENCE}, {package}", "package_id")
-        match = f"{_PRECEDENCE}, delivery_id string, {package}, package_seen date, state string"
-        self.matches = self.table("matches", match, "delivery_id")
+        self.matches = self.table("matches", _MATCH, "delivery_id", "row_id", partition_by=("delivery_seen",))
 
     def prepare(self, deliveries: DataFrame, packages: DataFrame) -> DataFrame:
-        """Both streams as one, so that a single query updates both tables. Package records have no `delivery_id`."""
-        return union_all(
+        """Both streams as one aggregate, with an entry for each delivery and each package."""
+        deliveries = converted(identified(deliveries, DELIVERIES), DELIVERIES)
+        deliveries = deliveries.select("delivery_id", "extract_date", "row_id", "package_id")
+        packages = converted(identified(packages, PACKAGES), PACKAGES)
+        entries = union_all(
             [
-                converted(identified(deliveries, DELIVERIES), DELIVERIES).selectExpr(
-                    "struct(extract_date AS seen, row_id, 0 AS position) AS precedence", "delivery_id", "package_id"
-                ),
-                converted(identified(packages, PACKAGES), PACKAGES).selectExpr(
-                    "struct(extract_date AS seen, row_id, position) AS precedence",
-                    "package_id", "package_type", "fragile",
-                ),
+                deliveries.selectExpr("true AS is_delivery", "delivery_id AS id", "*"),
+                packages.selectExpr("false AS is_delivery", "package_id AS id", "*"),
+                deliveries.selectExpr("false AS is_delivery", "package_id AS id", "extract_date AS wanted_on"),
             ]
         )
+        record = "struct(extract_date AS seen, row_id, position, batch_time, package_id, package_type, fragile)"
+        return (
+            with_batch_time(entries.where("id IS NOT NULL"))
+            .groupBy("is_delivery", "id")
+            .agg(
+                *named(
+                    record=f"min(if(wanted_on IS NULL, {record}, NULL))",
+                    wanted_on="collect_set(wanted_on)",
+                    first_wanted="min(if(wanted_on IS NULL, NULL, batch_time))",
+                    this_batch="max(batch_time)",
+                )
+            )
+            .where("record IS NOT NULL")
+            .selectExpr("* EXCEPT (record)", "record.*")
+        )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        packages = batch.where("delivery_id IS NULL").drop("delivery_id")
-        self.packages.commit_once(superseding(packages, self.packages, batch_id).drop("stored"), batch_id)
-
-        columns = ["precedence", "delivery_id", "package_id"]
-        arrived = batch.where("delivery_id IS NOT NULL").select(*columns)
-        new_packages = self.packages.changes(after=batch_id - 1).select("package_id")
-        earlier = self.matches.changes(before=batch_id).select(*columns)
-        affected = lookup(earlier, new_packages, ["package_id"], how="inner", spread_by=["delivery_id"])
-        known = self.matches.read(before=batch_id, keys=affected.union(arrived).select("delivery_id")).select(*columns)
-        due = first_per_key(known.union(arrived), ["delivery_id"], ["precedence"])
-
-        wanted = self.packages.read(keys=due.select("package_id"))
-        wanted = wanted.selectExpr("* EXCEPT (precedence)", "precedence.seen AS package_seen")
-        matched = lookup(due, wanted, ["package_id"], spread_by=["delivery_id"])
-        self.matches.commit_once(matched.selectExpr("*", f"{_STATE} AS state"), batch_id)
+        entries, _ = self.spooled(batch)
+        changed = entries.where("batch_time = this_batch")
+        arrived = changed.where("is_delivery")
+        arrived = arrived.selectExpr("id AS delivery_id", "row_id", "package_id", "seen AS delivery_seen")
+        awaited = changed.where("first_wanted < this_batch")
+        days = [day for (day,) in awaited.selectExpr("explode(wanted_on)").distinct().collect()]
+        earlier = self.matches.changes(before=batch_id).where(among("delivery_seen", days)).select(arrived.columns)
+        waiting = lookup(earlier, awaited.select("package_id"), ["package_id"], how="inner", spread_by=["delivery_id"])
+
+        packages = entries.where("NOT is_delivery")
+        packages = packages.selectExpr("package_id", "seen AS package_seen", "package_type", "fragile")
+        matched = lookup(arrived.union(waiting.distinct()), packages, ["package_id"], spread_by=["delivery_id"])
+        self.matches.commit_once(matched.hint("rebalance", "delivery_seen"), batch_id)
 
     def read(self) -> DataFrame:
-        return self.matches.read().selectExpr(
-            "delivery_id", "package_id", "precedence.seen AS delivery_seen",
-            "package_seen", "package_type", "fragile", "state",
-        )
+        """A record that was first until an earlier one turned up stays in the table, and is passed over here."""
+        first = first_per_key(self.matches.changes(), ["delivery_id"], ["delivery_seen", "row_id", "commit DESC"])
+        shown = ["delivery_id", "package_id", "delivery_seen", "package_seen", "package_type", "fragile"]
+        return first.selectExpr(*shown, f"{_STATE} AS state")
 
 
 def stream_delivery_package_match(spark: SparkSession, source_dir: str) -> DataFrame:

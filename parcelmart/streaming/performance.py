@@ -10,7 +10,7 @@ from parcelmart.model.spec import MONEY, MONEY_TOTAL, Field, TableSpec, fields
 from parcelmart.plans.staging import converted, identified
 from parcelmart.sources.extracts import Extracts
 from parcelmart.storage.scratch import work_folder
-from parcelmart.streaming.base import TableStream, superseding
+from parcelmart.streaming.base import TableStream, among, with_batch_time
 
 # Which deliveries each count includes.
 COUNTS = {
@@ -27,30 +27,47 @@ DAILY = TableSpec(
     primary_key=("date_value",),
 )
 
-_PRECEDENCE = "struct<age: int, row_id: bigint>"
 _COUNTED = f"struct<date_value: date, status: string, on_time: boolean, revenue: {MONEY}>"
+# The month under which a record is stored. One without a delivery time counts nowhere, and goes by its run day.
+_MONTH = "trunc(coalesce(to_date(delivery_time), extract_date), 'month')"
 
 
 class DailyPerformance(TableStream):
-    """Keeps what each delivery counts as. A batch adds its records to their dates and takes replaced ones off."""
+    """Keeps what each delivery counts as. A batch adds its records to their dates and takes replaced ones off.
+
+    The state store holds each delivery's winning record and the months that it has been in. So a new delivery
+    or an outdated record needs no stored row at all, and a correction only those of its own months.
+    """
+
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = f"delivery_id string, precedence {_PRECEDENCE}, counted {_COUNTED}, replaced {_COUNTED}"
-        self.deliveries = self.table("deliveries", schema, "delivery_id")
+        schema = f"delivery_id string, counted {_COUNTED}, replaced {_COUNTED}, month date"
+        self.deliveries = self.table("deliveries", schema, "delivery_id", partition_by=("month",))
         self.daily = self.table(DAILY.name, DAILY.schema, "date_value")
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return converted(identified(records, DELIVERIES), DELIVERIES).selectExpr(
-            "delivery_id",
-            "struct(-unix_date(extract_date) AS age, row_id) AS precedence",
-            """struct(to_date(delivery_time) AS date_value, delivery_status AS status,
-                      on_time_flag AS on_time, total_delivery_cost AS revenue) AS counted""",
+        counted = """struct(to_date(delivery_time) AS date_value, delivery_status AS status,
+                            on_time_flag AS on_time, total_delivery_cost AS revenue)"""
+        record = f"struct(-unix_date(extract_date), row_id, batch_time, {counted} AS counted, {_MONTH} AS month)"
+        times = {"first_batch": "min(batch_time)", "this_batch": "max(batch_time)"}
+        return (
+            with_batch_time(converted(identified(records, DELIVERIES), DELIVERIES))
+            .groupBy("delivery_id")
+            .agg(*named(winner=f"min({record})", months=f"collect_set({_MONTH})", **times))
+            .where("winner.batch_time = this_batch")
+            .selectExpr("*", "winner.counted", "winner.month", "first_batch < this_batch AS is_known")
+            .select("delivery_id", "counted", "month", "months", "is_known")
         )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        corrections = superseding(batch, self.deliveries, batch_id)
-        self.deliveries.commit_once(corrections.selectExpr(*batch.columns, "stored.counted AS replaced"), batch_id)
+        winners, _ = self.spooled(batch)
+        known = winners.where("is_known")
+        months = among("month", [month for (month,) in known.selectExpr("explode(months)").distinct().collect()])
+        stored = self.deliveries.read(before=batch_id, keys=known.select("delivery_id"), where=months)
+        corrections = winners.join(stored.selectExpr("delivery_id", "counted AS replaced"), "delivery_id", "left")
+        self.deliveries.commit_once(corrections.drop("months", "is_known").hint("rebalance", "month"), batch_id)
         differences = (
             self.deliveries.changes(after=batch_id - 1)
             .selectExpr("stack(2, 1, counted, -1, replaced) AS (sign, delivery)")

@@ -12,10 +12,9 @@ from parcelmart.functions.times import seconds_between
 from parcelmart.model.entities import DELIVERIES
 from parcelmart.plans.staging import converted, identified
 from parcelmart.sources.extracts import Extracts
-from parcelmart.storage import files
 from parcelmart.storage.scratch import work_folder
 from parcelmart.storage.table import Table
-from parcelmart.streaming.base import TableStream
+from parcelmart.streaming.base import TableStream, with_batch_time
 
 # A longer pause between two pickups ends a shift.
 MAX_GAP_SECONDS = 4 * 3600
@@ -43,20 +42,15 @@ class PickupStream(TableStream):
     def prepare(self, records: DataFrame) -> DataFrame:
         pickup = ["delivery_id", self.owner, "pickup_time"]
         return (
-            converted(identified(records, DELIVERIES), DELIVERIES)
+            with_batch_time(converted(identified(records, DELIVERIES), DELIVERIES))
             .dropna(subset=pickup)
-            # In a stream this is the time of the batch, which Spark logs and keeps when it repeats the batch.
-            .withColumn("batch_time", F.current_timestamp())
             .groupBy(*pickup)
             .agg(*named(is_new="min(batch_time) = max(batch_time)"))
             .where("is_new")
         )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark saves the state while the batch is computed, which must happen exactly once, even in a repeat.
-        spool = f"{self.folder}/last_batch"
-        files.overwrite(self.summarize(batch), spool)
-        arrived = self.spark.read.schema(self.summary.schema).parquet(spool)
+        arrived, _ = self.spooled(self.summarize(batch))
         known = self.summary.read(before=batch_id, keys=arrived.select(*self.summary.key))
         self.summary.commit_once(self.combine(known.unionByName(arrived)), batch_id)
 

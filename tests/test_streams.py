@@ -19,7 +19,7 @@ from parcelmart.streaming.landing import DeliveryLanding
 from parcelmart.streaming.pickups import DriverShifts
 from tests.awkward import awkward_records
 from tests.comparison import assert_matches_sql, duck
-from tests.records import DAY_1, Record, delivery, values, write_extracts
+from tests.records import DAY_1, DAY_2, DAY_3, Record, customer, delivery, master_data, package, values, write_extracts
 
 
 def shuffled_parts(parts: int) -> list[list[Record]]:
@@ -30,6 +30,13 @@ def shuffled_parts(parts: int) -> list[list[Record]]:
     return [records[start::parts] for start in range(parts)]
 
 
+def assert_as_defined(result, name: str, source) -> None:
+    definition = sql_definition(f"stream_{name}")
+    with duck(str(source)) as connection:
+        columns = connection.sql(definition).columns
+    assert_matches_sql(result.select(*columns), definition, str(source))
+
+
 @pytest.mark.parametrize("name", STREAM_JOBS)
 def test_the_result_depends_neither_on_order_nor_on_stops(spark, tmp_path, monkeypatch, name):
     first, second, third = shuffled_parts(3)
@@ -48,12 +55,26 @@ def test_the_result_depends_neither_on_order_nor_on_stops(spark, tmp_path, monke
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(files, "overwrite", stop_after_one_write)
         run(second)
-    result = run(third)
-
-    definition = sql_definition(f"stream_{name}")
-    with duck(str(source)) as connection:
-        columns = connection.sql(definition).columns
-    assert_matches_sql(result.select(*columns), definition, str(source))
+    assert_as_defined(run(third), name, source)
+
+
+@pytest.mark.parametrize("name", ["daily_performance", "customer_history", "delivery_package_match"])
+def test_a_small_batch_does_not_read_the_records_of_other_periods(spark, tmp_path, name):
+    def run(*records: Record) -> None:
+        job.start(write_extracts(spark, tmp_path / "extracts", records)).awaitTermination()
+
+    job = STREAM_JOBS[name](spark, str(tmp_path / "job"))
+    run(*master_data(DAY_1), delivery(DAY_1, "old"), delivery(DAY_2, "recent", "2024-12-30", package_id="late"))
+    # September's files are corrupted on purpose, so that a batch which opened one would fail.
+    september = {path: path.read_bytes() for path in (tmp_path / "job").rglob("*=2024-09-*/*.parquet")}
+    for path in september:
+        path.write_bytes(b"unreadable")
+    january = [delivery(DAY_3, id, "2025-01-02") for id in ("recent", "new")]
+    run(customer(DAY_3, gender="F"), package(DAY_3, "late"), *january)
+    for path, content in september.items():
+        path.write_bytes(content)
+    assert september
+    assert_as_defined(job.read(), name, tmp_path / "extracts")
 
 
 def test_a_late_pickup_unites_two_shifts_even_if_its_batch_is_repeated(spark, tmp_path):
