@@ -6,20 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelmart.functions.arithmetic import money
 from parcelmart.functions.columns import labels_where, named
-from parcelmart.model.entities import DELIVERIES, DELIVERY_DETAILS
+from parcelmart.model.entities import DELIVERIES, DIMENSIONS
 from parcelmart.plans.facts import IS_COMPLETE
 from parcelmart.plans.replay import replay
 from parcelmart.plans.staging import latest
+from parcelmart.plans.star import Star
 from parcelmart.sources.extracts import Extracts
 
+# All that a fact says about its delivery: the six business ids, and the details.
+FACT_CONTENT = [field.name for field in DELIVERIES.attributes]
+BUSINESS_IDS = {entity: [entity.id] for entity in DIMENSIONS}
 
-def corrected_since_load(facts: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The facts that differ from their delivery's latest record, with the columns and the revenue at stake."""
-    details = [field.name for field in DELIVERY_DETAILS]
-    differences = labels_where({column: f"NOT ({column} <=> source.{column})" for column in details})
-    source = deliveries.selectExpr("delivery_id", "extract_date", f"struct({', '.join(details)}) AS source")
+
+def corrected_since_load(star: Star, deliveries: DataFrame) -> DataFrame:
+    """The facts that differ from their delivery's latest record, with the columns and the revenue at stake.
+
+    A null total counts as 0 in the difference.
+    """
+    differences = labels_where({column: f"NOT ({column} <=> source.{column})" for column in FACT_CONTENT})
+    source = deliveries.selectExpr("delivery_id", "extract_date", f"struct({', '.join(FACT_CONTENT)}) AS source")
     return (
-        facts.join(source, "delivery_id")
+        star.facts_with(BUSINESS_IDS)
+        .join(source, "delivery_id")
         .select(
             "delivery_id",
             "load_date",
@@ -57,7 +65,7 @@ def load_delays(looked_up: DataFrame) -> DataFrame:
 def stale_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The corrections that the marts never see, because a stored fact is not updated."""
     extracts = Extracts(spark, source_dir)
-    return corrected_since_load(replay(extracts).facts, latest(extracts, DELIVERIES))
+    return corrected_since_load(replay(extracts), latest(extracts, DELIVERIES))
 
 
 def fact_load_delay(spark: SparkSession, source_dir: str) -> DataFrame:
