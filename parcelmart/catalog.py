@@ -1,11 +1,24 @@
 """Everything that can be run on a folder of extract tables alone, by name. Each takes (spark, source_dir)."""
 
-from parcelmart.analytics import customers, deliveries, finance, fleet, network, summaries
-from parcelmart.jobs import corrections, facts, incremental, ingest, marts, nightly, publish, stage, warehouse
+from parcelmart.analytics import backlog, customers, deliveries, finance, fleet, network, summaries, utilization
+from parcelmart.jobs import (
+    corrections,
+    erasure,
+    facts,
+    incremental,
+    ingest,
+    marts,
+    nightly,
+    publish,
+    restate,
+    rollback,
+    stage,
+    warehouse,
+)
 from parcelmart.jobs import dimensions as dimension_loads
 from parcelmart.learning import forecast, inactivity, segments, trips
 from parcelmart.plans import dashboard, dimensions, staging
-from parcelmart.quality import constraints, documents, freshness, histories, keys, reconciliation, rules
+from parcelmart.quality import constraints, documents, freshness, histories, keys, profile, reconciliation, rules
 from parcelmart.streaming import history, landing, matching, performance, pickups
 
 _BACKFILLS = (
@@ -19,6 +32,9 @@ _BACKFILLS = (
     incremental.incremental_mart_refresh,
     corrections.upsert_deliveries,
     corrections.dim_customer_with_deletes,
+    restate.restate_fact_table,
+    rollback.rollback_warehouse_load,
+    erasure.erase_customer_data,
 )
 
 _TABLES = (
@@ -63,6 +79,7 @@ _CHECKS = (
     freshness.stale_facts,
     freshness.fact_load_delay,
     histories.dimension_churn,
+    profile.staging_column_profile,
 )
 
 _ANALYSES = (
@@ -81,11 +98,13 @@ _ANALYSES = (
     finance.fiscal_quarter_revenue,
     finance.receivables_aging,
     fleet.resource_rank_and_hours,
-    fleet.resource_utilization_rate,
     fleet.rolling_on_time_rate,
     fleet.fleet_compliance,
     fleet.driver_double_bookings,
     fleet.fuel_use_outliers,
+    utilization.resource_utilization_rate,
+    utilization.planned_time_utilization,
+    backlog.open_delivery_backlog,
     network.route_performance,
     network.fastest_province_paths,
     network.warehouse_daily_load,

@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelmart.catalog import REPORTS, STREAM_JOBS
 from parcelmart.functions.columns import union_all
 from parcelmart.jobs import corrections, incremental, ingest, marts, nightly, publish, repair, stage, warehouse
+from parcelmart.jobs.erasure import erase_customers
 from parcelmart.jobs.nightly import Locations
+from parcelmart.jobs.restate import restate_from_raw
+from parcelmart.jobs.rollback import roll_back
 from parcelmart.model.entities import CSV_ENTITIES, DATABASE_ENTITIES, DELIVERIES, ENTITIES, JSON_ENTITIES
 from parcelmart.quality.histories import broken_versions
 from parcelmart.quality.keys import audit_warehouse
@@ -111,6 +114,25 @@ def _repair(spark: SparkSession, options: Namespace) -> DataFrame | dict:
     return versions.groupBy("action").count()
 
 
+def _restate(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Correct stale facts, and add skipped deliveries that can be loaded by now, from the raw zone."""
+    locations = _locations(options)
+    return restate_from_raw(spark, locations.raw, locations.warehouse).orderBy("year", "month", ascending=False)
+
+
+def _rollback(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Undo the warehouse loads from a run day on, so that those nights can be run again."""
+    locations = _locations(options)
+    report, nights = roll_back(spark, locations.warehouse, options.since), locations.nights(spark)
+    nights.empty_days(day for day in nights.days() if day >= options.since)
+    return report
+
+
+def _erase(spark: SparkSession, options: Namespace) -> dict:
+    """Erase the personal data of deactivated or listed customers from every stored layer. This cannot be undone."""
+    return erase_customers(spark, _locations(options), spark.read.parquet(options.ids) if options.ids else None)
+
+
 def _audit(spark: SparkSession, options: Namespace) -> None:
     """Check the stored warehouse's keys, references and histories; fail if any is broken."""
     stored = warehouse.Warehouse(spark, _locations(options).warehouse)
@@ -164,7 +186,8 @@ def _source(spark: SparkSession, options: Namespace) -> SourceSystems:
     elif database := Database.configured(spark, "source", options.database):
         sources |= dict.fromkeys(DATABASE_ENTITIES, database)
     if options.files:
-        sources |= dict.fromkeys((*CSV_ENTITIES, *JSON_ENTITIES), DropFolder(spark, options.files))
+        dropped = DropFolder(spark, options.files, multiline_csv=not options.split_csv)
+        sources |= dict.fromkeys((*CSV_ENTITIES, *JSON_ENTITIES), dropped)
     if not sources:
         raise ValueError("give --extracts, --files or --database")
     return SourceSystems(spark, sources)
@@ -179,6 +202,7 @@ def _parser() -> ArgumentParser:
     dated.add_argument("--day", type=date.fromisoformat, default=date.today(), help="the run day (default: today)")
     sourced = ArgumentParser(add_help=False)
     sourced.add_argument("--files", metavar="FOLDER", help="the CSV and JSON files; {day} stands for the run day")
+    sourced.add_argument("--split-csv", action="store_true", help="no field has a line break: tasks can share a file")
     tables = sourced.add_mutually_exclusive_group()
     tables.add_argument("--database", metavar="URL", help="the JDBC address of routes, warehouses and deliveries")
     tables.add_argument("--extracts", metavar="FOLDER", help="the extract tables of all entities")
@@ -208,6 +232,10 @@ def _parser() -> ArgumentParser:
     chain.add_argument("--since", type=date.fromisoformat, help="the first run day of a backfill")
     command("bootstrap", _bootstrap, stored, extracted)
     command("repair", _repair, stored, dated).add_argument("entity", choices=_ENTITIES)
+    command("restate", _restate, stored)
+    undoing = command("rollback", _rollback, stored)
+    undoing.add_argument("--since", type=date.fromisoformat, required=True, help="the first run day to undo")
+    command("erase", _erase, stored).add_argument("--ids", metavar="TABLE", help="a Parquet table of customer_id")
     command("audit", _audit, stored, dated)
     command("dashboard", _dashboard, stored, dated)
     publishing = command("publish", _publish, stored)

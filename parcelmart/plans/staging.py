@@ -54,11 +54,15 @@ def staged(extracts: Extracts, entity: Entity) -> DataFrame:
     return clean(extracts.records(entity), entity)
 
 
+def newest(records: DataFrame, entity: Entity, as_given: Sequence[str] = ()) -> DataFrame:
+    """Per business id, the staged record of the last run day that lists it."""
+    last = first_per_key(identified(records, entity), [entity.id], ["extract_date DESC", *entity.read_order])
+    return converted(last, entity, as_given).drop(*entity.read_order)
+
+
 def latest(extracts: Extracts, entity: Entity, as_given: Sequence[str] = ()) -> DataFrame:
-    """What is known now: per business id, the staged record of the last run day that lists it."""
-    records = identified(extracts.records(entity), entity)
-    newest = first_per_key(records, [entity.id], ["extract_date DESC", *entity.read_order])
-    return converted(newest, entity, as_given).drop(*entity.read_order)
+    """What is known now: the `newest` records of all run days."""
+    return newest(extracts.records(entity), entity, as_given)
 
 
 def first_seen(extracts: Extracts, entity: Entity) -> DataFrame:

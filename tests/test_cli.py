@@ -26,7 +26,7 @@ def test_stage_by_stage_up_to_the_dashboard(spark, source, tmp_path, capsys):
         assert main([command, *where]) == 0
     shown = capsys.readouterr().out
     assert all(text in shown for text in ("deliveries: 1", "daily_figures: 1", "v_top_performers", "Acme Van"))
-    assert (tmp_path / "elsewhere" / "mart_customer_analytics").exists()
+    assert (tmp_path / "elsewhere" / "mart=mart_customer_analytics").exists()
 
     customers = Warehouse(spark, str(tmp_path / "warehouse")).dimensions[CUSTOMERS]
     customers.table.commit(customers.read().selectExpr("* EXCEPT (is_current)", "false AS is_current"))
@@ -47,7 +47,7 @@ def test_a_failed_night_stops_the_chain_and_the_same_command_finishes_it(spark,
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
         patch.setattr(nightly, "load_warehouse", fail_on_the_second_day)
         main(command)
-    assert values(spark.read.parquet(f"{locations.marts}/mart_customer_analytics"), "province") == ["North"]
+    assert values(spark.read.parquet(f"{locations.marts}/mart=mart_customer_analytics"), "province") == ["North"]
 
     main(command)
     nights = locations.nights(spark).read()
