@@ -9,7 +9,7 @@ furniture and the edges of groups of blocks leave blank ones.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, groupby, pairwise
 from operator import attrgetter
@@ -127,18 +127,37 @@ def _with_gaps(page: Page, lines: list[Line], width: int) -> Iterator[Line]:
 
     Furniture leaves a single blank line however long it is, so an advert does not cut an article in two.
     """
-    held = Counter(line.element for line in lines if line.text)
-    for element in reversed(page.elements):
-        held[element.parent] += held[element]
-    group = {None: None}
-    for element in page.elements:
-        is_group = element.tag in _GROUPING_TAGS and held[element] > 1
-        group[element] = element if is_group else group[element.parent]
+    group = _groups(page, lines)
     previous = Line()
     for before, line in pairwise([previous, *lines]):
         if line.text:
-            if group[line.element] is not group[previous.element] and not previous.part.heading:
+            if group[line.element] != group[previous.element] and not previous.part.heading:
                 yield from [Line()] * width
             previous = line
         if line.text or before.text:
             yield line
+
+
+def _groups(page: Page, lines: list[Line]) -> dict[Element | None, Hashable]:
+    """Each element's group of blocks: that of the innermost container with more than one line.
+
+    Sibling sections, and siblings of the same class, are chapters of one group. A box that a longer text
+    runs around belongs to that text.
+    """
+    held = Counter(line.element for line in lines if line.text)
+    for element in reversed(page.elements):
+        held[element.parent] += held[element]
+    group = {None: None}
+    for element in page.elements:
+        kind = element.attributes.get("class") or element.tag == "section"
+        own = (element.parent, kind) if kind else element
+        group[element] = own if element.tag in _GROUPING_TAGS and held[element] > 1 else group[element.parent]
+
+    by_group = groupby((line for line in lines if line.text), lambda line: group[line.element])
+    runs = [(key, _size(list(run))) for key, run in by_group]
+    hosts = {
+        box: host
+        for (host, before), (box, size), (resumed, after) in zip(runs, runs[1:], runs[2:])
+        if host == resumed and size < before + after
+    }
+    return {element: hosts.get(key, key) for element, key in group.items()}

@@ -23,6 +23,8 @@ FURNITURE_WORDS = frozenset(
 )
 # A class such as `has-sidebar` or `tag-cookies` describes the page and does not name the element.
 DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+# An `entry-header` is that of the article, not of the site.
+ARTICLE_WORDS = frozenset("article entry post story".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -88,6 +90,8 @@ def _marks(element: Element) -> set[str]:
         words = {word.lower() for word in _NAME_WORD.findall(name)}
         if not words & DESCRIBING_WORDS:
             marks |= words & FURNITURE_WORDS
+        if words & ARTICLE_WORDS:
+            marks.discard("header")
     return marks
 
 

@@ -35,6 +35,11 @@ LAYOUTS = {
     "advert within a div": f"<div>{ARTICLE.replace('<p>The end', f'<div class=ad>{OTHER * 4}</div><p>The end')}</div>",
     "beside the article": f"<main><article>{ARTICLE}</article><div><h2>Readers say</h2>{OTHER}</div></main>",
     "teasers": f"<div>{ARTICLE}</div><div>{'<article><h2>Elsewhere</h2><p>Read on.</p></article>' * 2}</div>",
+    "chapters": f"<div><section>{ARTICLE.replace('<p>No.', '</section><section><p>No.')}</section></div>".replace(
+        "So.</p>", "So.</p></section><section>"
+    ),
+    "box within": f"<div>{ARTICLE.replace('<p>No.', '<div><p>No.').replace('So.</p>', 'So.</p></div>')}</div>{LINKS}",
+    "own header": f"<div><header class=entry-header>{ARTICLE.replace('</h1>', '</h1></header>')}</div>",
     "hidden": f"""<title>Tab</title><style>p{{}}</style><script>x = "</p><p>{OTHER}"</script><!-- {OTHER} -->
         <div style="display: none">{OTHER}</div><div hidden>{OTHER}</div><div>{ARTICLE}</div><svg><text>Logo</text>""",
 }
