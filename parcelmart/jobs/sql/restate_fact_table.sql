@@ -8,12 +8,13 @@ WITH usable AS (
     ) JOIN first_staged USING (dimension, id)
     GROUP BY delivery_id HAVING count(*) = 6
 ), judged AS (
-    SELECT delivery_id IN (FROM usable) AS is_usable, delivery_id IN (SELECT delivery_id FROM stale_facts) AS is_stale,
+    SELECT usable.delivery_id IS NOT NULL AS is_usable, stale_facts.delivery_id IS NOT NULL AS is_stale,
            date_trunc('month', fact.delivery_time) AS old_month,
            date_trunc('month', if(is_usable, source.delivery_time, fact.delivery_time)) AS new_month,
            [fact.delivery_status, if(is_usable, source.delivery_status, fact.delivery_status)] AS statuses,
            [fact.total_delivery_cost, if(is_usable, source.total_delivery_cost, fact.total_delivery_cost)] AS totals
     FROM latest_deliveries source LEFT JOIN load_fact_delivery fact USING (delivery_id)
+    LEFT JOIN usable USING (delivery_id) LEFT JOIN stale_facts USING (delivery_id)
 ), both_states AS (
     SELECT *, unnest([false, true]) AS is_after, unnest([old_month, new_month]) AS first_day,
            unnest(statuses) = 'Delivered' AS is_completed, unnest(totals) AS total
