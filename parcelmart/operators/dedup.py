@@ -1,4 +1,4 @@
-"""The first rows of every group."""
+"""The first rows of every group, and the rows of given groups."""
 
 from __future__ import annotations
 
@@ -20,3 +20,13 @@ def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], count
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One whole row per key. Unlike `min_by` on a struct, this lets unused columns be pruned from the scan."""
     return top_per_key(rows, key, order, 1, "_position").drop("_position")
+
+
+def among_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal a row of `keys` in its columns. Rows that lie in buckets of such a column are not shuffled.
+
+    The keys are made distinct as one struct. Had that left them partitioned by the columns themselves, Spark
+    would keep whichever side has more partitions in place, and might shuffle the rows instead.
+    """
+    distinct = keys.selectExpr("struct(*) AS key").distinct().select("key.*")
+    return rows.join(distinct, keys.columns, "left_semi")

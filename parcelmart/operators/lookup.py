@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelmart.operators.dedup import among_keys
+
 # A key is hot if it has rows for two slices. A slice is at least 1 / MAX_SLICES of all rows, so neither
 # the broadcast list of hot keys nor the number of their slices can exceed MAX_SLICES.
 MAX_SLICES = 100_000
@@ -30,7 +32,7 @@ def narrowed(history: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     keys = rows.select(key)
     if fits_broadcast(history) or _size(history.select(key)) < NARROW_FROM_RATIO * _size(keys):
         return history
-    return history.join(keys.distinct(), key, "left_semi")
+    return among_keys(history, keys)
 
 
 def lookup(

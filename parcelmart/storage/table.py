@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelmart.model.spec import TableSpec
+from parcelmart.operators.dedup import among_keys
 from parcelmart.session import empty_frame
 from parcelmart.storage import files
 
@@ -67,7 +68,7 @@ class Table:
         """
         rows = self.changes(after, before).where(where)
         if keys is not None:
-            rows = rows.join(keys.distinct(), keys.columns, "left_semi")
+            rows = among_keys(rows, keys)
         return (self._newest(rows) if len(self._commits(after, before)[1]) > 1 else rows).drop("commit")
 
     def replaces_rows(self, after: int) -> bool:
