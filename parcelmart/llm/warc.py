@@ -112,7 +112,7 @@ class Archive:
         """All records; `payload` is null in revisits. The seek tables let many tasks share a bundle."""
         runs = self.index().selectExpr("bundle", f"frame - frame % {FRAMES_PER_READ} AS first_frame").distinct()
         # These few rows stand for much work, so their tasks must not be merged for being small.
-        runs = runs.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), "bundle", "first_frame")
+        runs = runs.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         bundles = self._bundles
         return runs.mapInArrow(lambda batches: _scan(batches, bundles), from_arrow_schema(RECORDS))
 
