@@ -51,9 +51,8 @@ class FactTable:
         self.spec = FACT_DELIVERY
         self.table = MonthlyTable(spark, f"{warehouse_dir}/{self.spec.name}", self.spec.schema)
         self.rejects = DailyFolder(spark, f"{warehouse_dir}/fact_rejects", REJECTS_SCHEMA, "extract_date")
-        self._ids = BucketedTable(
-            spark, f"{warehouse_dir}/loaded_ids", _LOADED_IDS, bucket_by="delivery_id", figures=_ID_FIGURES
-        )
+        by_id = {"key": ("delivery_id",), "bucket_by": "delivery_id"}
+        self._ids = BucketedTable(spark, f"{warehouse_dir}/loaded_ids", _LOADED_IDS, figures=_ID_FIGURES, **by_id)
 
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(*self.spec.columns)
@@ -72,11 +71,10 @@ class FactTable:
                 columns[-1] = f"{self.table.last_commit()}L AS fact_commit"
                 self._ids.replace_all(self.table.changes().selectExpr(*columns))
             else:
-                self._ids.compact()
                 self._ids.commit(self.table.changes(after=listed_up_to).selectExpr(*columns))
             commits = self._ids.figures_by_commit()
         last_load = date.fromisoformat(highest("last_load", str(date.min)))
-        return Loaded(self._ids.read(), sum(figures["rows"] for figures in commits), highest("key", 0), last_load)
+        return Loaded(self._ids.changes(), sum(figures["rows"] for figures in commits), highest("key", 0), last_load)
 
     @scratch_scope()
     def load(self, deliveries: DataFrame, current: Mapping[Entity, DataFrame], run_day: date) -> LoadCounts:
@@ -84,10 +82,12 @@ class FactTable:
 
         The lookups run once, and both outputs and the day's counts come from their stored result.
         """
-        ids, total, highest_key, last_load = self.loaded()
+        (ids, total, highest_key, last_load), with_keys = together(
+            self.table.spark, self.loaded, lambda: with_current_keys(deliveries, current)
+        )
         inserted = ids.where(f"load_date = {date_literal(run_day)}").count() if last_load >= run_day else 0
         known = narrowed(ids.selectExpr("delivery_id", "true AS known"), deliveries, "delivery_id")
-        lookups = with_current_keys(deliveries, current).join(known, "delivery_id", "left")
+        lookups = with_keys.join(known, "delivery_id", "left")
         outcomes = {"skipped": f"count_if(NOT {IS_COMPLETE})", "added": f"count_if({IS_COMPLETE} AND known IS NULL)"}
         looked_up, counts = measured(lookups, **outcomes)
         writes = [lambda: self.rejects.replace_days(rejects(looked_up).hint("rebalance"), [run_day])]

@@ -25,7 +25,8 @@ def roll_back(spark: SparkSession, warehouse_dir: str, first_day: date) -> DataF
 
     Only the warehouse is read. Each table changes at once, and the facts go first, so none ever points at a
     removed row. A stopped rollback blocks further loads until it is run again; repeating a finished one
-    changes nothing. The undone days can then be loaded as if for the first time.
+    changes nothing. The undone days can then be loaded as if for the first time. Marts and the tables of
+    corrections are not touched.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     progress, day = warehouse.progress, date_literal(first_day)

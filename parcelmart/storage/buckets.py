@@ -46,6 +46,10 @@ class BucketedTable(Table):
             files.write_text(self.spark, f"{self.path}/_buckets", count)
         return int(count)
 
+    def _in_few_files(self, rows: DataFrame) -> DataFrame:
+        """Each bucket is compacted where it lies."""
+        return rows
+
     def _write(self, rows: DataFrame, folder: str) -> int:
         buckets, seen, name = self._buckets(), Observation(), f"parcelmart_{uuid.uuid4().hex}"
         (

@@ -97,7 +97,7 @@ class Table:
         generation, numbers = self._commits()
         if len(numbers) >= at_commits:
             rows = self._newest(self.changes()).withColumnRenamed("commit", "origin")
-            self._write(rows.hint("rebalance", *self.partition_by), self._folder(generation + 1, numbers[-1]))
+            self._write(self._in_few_files(rows), self._folder(generation + 1, numbers[-1]))
 
     def replace_all(self, rows: DataFrame) -> int:
         """Make these rows the whole table, as a new generation, and return their number."""
@@ -110,6 +110,9 @@ class Table:
         newest = F.expr(f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY commit DESC)")
         return changes.withColumn("_newest", newest).where("_newest = 1").drop("_newest")
 
+    def _in_few_files(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *self.partition_by)
+
     def _write(self, rows: DataFrame, folder: str) -> int:
         return files.overwrite(rows, folder, *self.partition_by)["rows"]
 

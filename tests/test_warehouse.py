@@ -10,12 +10,13 @@ import pytest
 from parcelmart.functions.columns import AUDIT_COLUMNS
 from parcelmart.jobs.corrections import Roster, current_deliveries, upsert_day
 from parcelmart.jobs.dimensions import Dimension, LoadCounts
+from parcelmart.jobs.facts import FactTable
 from parcelmart.jobs.ingest import ingest
 from parcelmart.jobs.progress import OutOfOrderError
 from parcelmart.jobs.repair import load_late_deliveries, repair_from_raw
 from parcelmart.jobs.stage import stage_history
 from parcelmart.jobs.warehouse import Warehouse, load_warehouse, readable_facts
-from parcelmart.model.entities import CUSTOMERS, DELIVERIES
+from parcelmart.model.entities import CUSTOMERS, DELIVERIES, DIMENSIONS
 from parcelmart.model.warehouse import DIMENSION_TABLES, FACT_DELIVERY
 from parcelmart.operators import lookup
 from parcelmart.plans.replay import replay_dimension
@@ -182,6 +183,18 @@ def test_stopped_and_repeated_loads_end_like_an_undisturbed_one(spark, staging,
     assert [stored_files(tmp_path / name) for name in counts] == written
 
 
+def test_the_list_of_loaded_ids_survives_compaction(spark, tmp_path, monkeypatch):
+    compact, days = Table.compact, (DAY_1, DAY_2, DAY_3, DAY_4)
+    monkeypatch.setattr(Table, "compact", lambda table: compact(table, at_commits=2))
+    records = [delivery(day, str(id)) for number, day in enumerate(days) for id in range(number + 1)]
+    snapshots = stage_history(write_extracts(spark, tmp_path / "extracts", records), [DELIVERIES])
+    current = {e: frame(spark, f"{e.id} string, {e.key} long", [(e.singular[0], 1)]) for e in DIMENSIONS}
+    facts = FactTable(spark, str(tmp_path))
+    counts = [facts.load(snapshots.read(DELIVERIES, day), current, day) for day in days]
+    assert counts == [LoadCounts(listed, 1, 0, 0, listed) for listed in (1, 2, 3, 4)]
+    assert (tmp_path / "loaded_ids" / "generation=1").exists()
+
+
 def test_the_audit_finds_repeated_keys_and_dangling_facts(loaded):
     tables = {part.spec: part.read() for part in loaded.parts}
     first_version = tables[DIMENSION_TABLES[CUSTOMERS]].where("customer_key = 1")
