@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +13,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelmart.functions.columns import named
+from parcelmart.functions.columns import named, union_all
 from parcelmart.llm.components import connected_components, smallest_reachable
 from parcelmart.llm.tiles import by_tile, tiled
-from parcelmart.llm.workers import list_array, per_batch
+from parcelmart.llm.workers import list_array, per_batch, per_row
+from parcelmart.operators.dedup import among_keys
 from parcelmart.operators.lookup import lookup
-from parcelmart.storage.scratch import materialized
+from parcelmart.storage.scratch import materialized, measured
+
+# Vectors of different lengths never share a bucket.
+_BUCKET = "concat_ws(' ', size(vector), place, code)"
+_ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -70,32 +75,66 @@ def vector_components(
             *named(id="min(id)", copies="count(*)", vector="any_value(vector)", codes="any_value(codes)")
         )
     )
-    found = reduce(
-        DataFrame.union, (_search(originals, first, hashing) for first in range(0, tables, hashing.tables_at_once))
-    )
-    links = found.where("id <> root").selectExpr("root AS a", "id AS b").distinct()
+    originals = _with_families(originals, hashing)
+    found = union_all(_search(originals, first, hashing) for first in range(0, tables, hashing.tables_at_once))
+    links = found.select("root", "id").union(originals.select("family", "id")).toDF("a", "b").where("a <> b")
+    family_sizes = originals.groupBy("family").agg(*named(relatives="sum(copies) - 1"))
     verdicts = (
-        originals.join(found.groupBy("id").agg(*named(partners="sum(partners)")), "id", "left")
+        lookup(originals.select("id", "digest", "family"), family_sizes, ["family"], spread_by=["id"])
+        .join(found.groupBy("id").agg(*named(partners="sum(partners)")), "id", "left")
         .join(connected_components(links).toDF("id", "component"), "id", "left")
-        .selectExpr("digest", "coalesce(partners, 0) + copies - 1 AS links", "coalesce(component, id) AS component")
+        .selectExpr("digest", "relatives + coalesce(partners, 0) AS links", "coalesce(component, id) AS component")
     )
     judged = lookup(coded.select("id", "digest"), verdicts, ["digest"], spread_by=["id"])
     result = judged.selectExpr("id", "coalesce(links, 0)", "coalesce(component, id)", "coalesce(component, id) = id")
     return result.toDF(id_column, "n_links", "component_id", "kept")
 
 
+def _with_families(originals: DataFrame, hashing: Hashing) -> DataFrame:
+    """Gather crowds of near copies into families, whose members need not be compared with one another.
+
+    The centre of a crowded bucket is its vector that lies in the most crowded buckets. A vector joins the
+    `family` of its best centre if the angle between them is at most half the threshold's, for then any two
+    members are linked by the triangle inequality. `centres` gives, by table, the centre of its crowded bucket.
+    """
+    entries = originals.selectExpr("*", "posexplode(codes) AS (place, code)")
+    entries = entries.selectExpr("id", "place", f"{_BUCKET} AS bucket")
+    crowded, seen = measured(entries.groupBy("bucket").count().where(F.col("count") > hashing.block_rows))
+    if not seen["rows"]:
+        return originals.selectExpr("*", "id AS family", "CAST(NULL AS map<int, long>) AS centres")
+    entries = materialized(lookup(entries, crowded, ["bucket"], spread_by=["id"], how="inner"))
+    ranked = entries.selectExpr("bucket", "struct(sum(count) OVER (PARTITION BY id) AS centrality, id) AS member")
+    centres = materialized(ranked.groupBy("bucket").agg(*named(centre="max(member)")))
+    hubs = lookup(entries, centres, ["bucket"], spread_by=["id"]).groupBy("id")
+    hubs = hubs.agg(*named(hub="max(centre).id", centres="map_from_entries(collect_list(struct(place, centre.id)))"))
+    hubs = materialized(hubs)
+
+    hub_vectors = among_keys(originals.selectExpr("id AS hub", "vector AS hub_vector"), hubs.select("hub"))
+    in_crowds = lookup(originals.join(hubs, "id"), materialized(hub_vectors), ["hub"], spread_by=["id"], census=hubs)
+    cosine = per_row(originals.sparkSession, lambda a, b: _cosines(np.array([a]), np.array([b])).item(), "double")
+    is_near = cosine("vector", "hub_vector") >= math.cos(math.acos(hashing.threshold) / 2) + _ROUNDING_MARGIN
+    families = in_crowds.select("id", "centres", F.when(is_near, F.col("hub")).alias("family"))
+    return materialized(originals.join(families, "id", "left").withColumn("family", F.coalesce("family", "id")))
+
+
 def _search(originals: DataFrame, first_table: int, hashing: Hashing) -> DataFrame:
-    """For some tables and each tile in them: how many `partners` an `id` has there, and the `root` of its tree."""
-    entries = originals.selectExpr(
-        "*", f"posexplode(slice(codes, {first_table + 1}, {hashing.tables_at_once})) AS (place, code)"
-    ).selectExpr(
-        "id",
-        "concat_ws(' ', size(vector), place, code) AS contest",
-        "'both' AS role",
-        "1 AS weight",
-        "copies",
-        "vector",
-        f"slice(codes, 1, {first_table} + place) AS earlier_codes",
+    """For some tables and each tile in them: how many `partners` an `id` has there, and the `root` of its tree.
+
+    In a crowded bucket, the centre's family meets only the other vectors, and those also meet one another.
+    """
+    roles = """CASE WHEN centres[place] = family THEN array('left')
+                    WHEN centres[place] IS NOT NULL THEN array('right', 'both')
+                    ELSE array('both') END"""
+    entries = (
+        originals.selectExpr("*", "posexplode(codes) AS (place, code)")
+        .where(f"place - {first_table} BETWEEN 0 AND {hashing.tables_at_once - 1}")
+        .selectExpr("*", f"explode({roles}) AS role")
+        .selectExpr(
+            "id", "family", "copies", "vector", "role",
+            f"concat({_BUCKET}, if(role = 'both', '', ' centre')) AS contest",
+            "1 AS weight",
+            "slice(codes, 1, place) AS earlier_codes",
+        )
     )
     tiles = by_tile(tiled(entries, hashing.block_rows))
     return materialized(
@@ -105,15 +144,14 @@ def _search(originals: DataFrame, first_table: int, hashing: Hashing) -> DataFra
 
 def _partners(tile: pa.Table, threshold: float) -> pa.Table:
     tile = tile.sort_by("id")
-    vectors = _rescaled(_matrix(tile["vector"]))
-    norms = np.linalg.norm(vectors, axis=1)
+    vectors = _matrix(tile["vector"])
     left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
-    close = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= threshold
+    close = _cosines(vectors[left], vectors[right]) >= threshold
     on_left, on_right = np.nonzero(np.triu(close, 1) if np.array_equal(left, right) else close)
     a, b = left[on_left], right[on_right]
-    # A pair belongs to the first table in which it collides, so that it is counted once.
-    for codes in _matrix(tile["earlier_codes"]).T:
-        apart = codes[a] != codes[b]
+    # A pair is counted once: with its family, or else in the first table in which it collides.
+    for labels in (tile["family"].to_numpy(), *_matrix(tile["earlier_codes"]).T):
+        apart = labels[a] != labels[b]
         a, b = a[apart], b[apart]
     ids, copies, partners = tile["id"].to_numpy(), tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
     np.add.at(partners, a, copies[b])
@@ -148,6 +186,11 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), len(lists[0]))
 
 
+def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    left, right = _rescaled(left), _rescaled(right)
+    return left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
+
+
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
     """Doubles, scaled by powers of two: that rounds nothing, and keeps squares from overflowing or vanishing."""
     vectors = vectors.astype(np.float64)

@@ -16,10 +16,10 @@ from tests.records import frame, values
 
 @pytest.fixture(scope="module")
 def clustered() -> np.ndarray:
-    """Loose clusters with many cosines near the threshold, a tight crowd, exact copies and loners."""
+    """Loose clusters with many cosines near the threshold, a crowd with a fringe, exact copies and loners."""
     draw = np.random.default_rng(1)
     loose = np.repeat(draw.normal(size=(30, 32)), 10, axis=0) + draw.normal(scale=0.35, size=(300, 32))
-    crowd = draw.normal(size=32) + draw.normal(scale=0.02, size=(250, 32))
+    crowd = draw.normal(size=32) + draw.normal(size=(250, 32)) * np.linspace(0.01, 0.3, 250)[:, None]
     return draw.permutation(np.vstack([loose, crowd, loose[:40], loose[:5], draw.normal(size=(100, 32))])).astype("f")
 
 
