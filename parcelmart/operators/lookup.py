@@ -44,6 +44,8 @@ def lookup(
     how: str = "left",
     where: str = "true",
     census: DataFrame | None = None,
+    counted_with: Sequence[str] = (),
+    strategy: str | None = None,
 ) -> DataFrame:
     """Add the table's other columns to the rows that equal it in `on` and satisfy `where`.
 
@@ -53,15 +55,22 @@ def lookup(
 
     Hot keys are counted in `census`, by default the rows themselves. Pass a frame with similar key
     frequencies that is cheaper to compute, such as the start of a chain of lookups. It has no
-    influence on the result.
+    influence on the result. Lookups on single columns that name the same columns as `counted_with`
+    share one pass over the census. `strategy` is a join hint for a table that is not broadcast.
     """
     keys = list(on)
     if not fits_broadcast(table):
         types = dict(rows.dtypes)
-        key_hash = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in on)})"
-        hot = _hot_keys(rows if census is None else census, key_hash)
+
+        def hashed(*columns: str) -> str:
+            return f"xxhash64({', '.join(f'CAST({column} AS {types[column]})' for column in columns)})"
+
+        key_hash = hashed(*on)
+        counted = f"explode(array({', '.join(map(hashed, counted_with))}))" if counted_with else key_hash
+        hot = _hot_keys(rows if census is None else census, counted)
         rows = _sliced(rows, hot, key_hash, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_slices, 1))")
         table = _sliced(table, hot, key_hash, "explode(sequence(0, coalesce(_slices, 1) - 1))")
+        table = table.hint(strategy) if strategy else table
         keys.append("_slice")
     renamed = {key: f"_table_{key}" for key in keys}
     equal = " AND ".join(f"{key} = {other}" for key, other in renamed.items())

@@ -19,6 +19,8 @@ from parcelmart.operators.lookup import lookup, narrowed
 
 IS_COMPLETE = "missing = ''"
 
+_IDS = [entity.id for entity in DIMENSIONS]
+
 REJECTS_SCHEMA = (
     f"extract_date date, {schema_of(DELIVERIES.fields)}, source_file string, missing string, missing_count int"
 )
@@ -29,7 +31,7 @@ def with_current_keys(deliveries: DataFrame, current: Mapping[Entity, DataFrame]
     rows = deliveries
     for entity in DIMENSIONS:
         keys = narrowed(current[entity].select(entity.id, entity.key), deliveries, entity.id)
-        rows = lookup(rows, keys, [entity.id], spread_by=["delivery_id"], census=deliveries)
+        rows = lookup(rows, keys, [entity.id], spread_by=["delivery_id"], census=deliveries, counted_with=_IDS)
     return with_missing(rows, {entity: entity.key for entity in DIMENSIONS})
 
 
@@ -38,7 +40,10 @@ def with_version_valid_on(
 ) -> DataFrame:
     """Add the version that was valid on the day in column `day`: its effective date and `columns` (select items)."""
     table = versions.selectExpr(entity.id, "effective_date", "expiry_date", *columns)
-    found = lookup(deliveries, table, [entity.id], where=valid_on(day), spread_by=["delivery_id"], census=census)
+    ids = [column for column in _IDS if column in deliveries.columns]
+    found = lookup(
+        deliveries, table, [entity.id], where=valid_on(day), spread_by=["delivery_id"], census=census, counted_with=ids
+    )
     return found.selectExpr("* EXCEPT (effective_date, expiry_date)", f"effective_date AS {entity.version}")
 
 

@@ -61,8 +61,10 @@ class StoredStar(Star):
         self._facts = facts
 
     def facts_with(self, attributes: Attributes) -> DataFrame:
-        rows = self._facts
+        rows, keys = self._facts, [entity.key for entity in attributes]
         for entity, columns in attributes.items():
             versions = self.dimensions[entity].selectExpr(entity.key, *columns)
-            rows = lookup(rows, versions, [entity.key], spread_by=["delivery_id"], census=self._facts)
+            rows = lookup(
+                rows, versions, [entity.key], spread_by=["delivery_id"], census=self._facts, counted_with=keys
+            )
         return rows

@@ -16,6 +16,7 @@ from parcelmart.jobs.warehouse import Warehouse
 from parcelmart.model.entities import DELIVERIES, PACKAGES
 from parcelmart.model.marts import MART_TABLES
 from parcelmart.operators import lookup
+from parcelmart.plans.replay import replay
 from parcelmart.plans.staging import staged
 from tests.records import DAY_1, DAY_2, delivery, master_data, write_extracts
 
@@ -75,6 +76,16 @@ def test_a_mart_reads_the_facts_once_and_stays_distributed(warehouse, plan_of, m
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|EvalPython", plan)
 
 
+@pytest.mark.usefixtures("as_at_scale")
+def test_the_hot_keys_of_all_six_ids_are_found_in_one_pass(spark, tmp_path, plan_of, monkeypatch):
+    monkeypatch.setattr(lookup, "MIN_SLICE_ROWS", 2)
+    records = [*master_data(DAY_1), *(delivery(DAY_1, str(id)) for id in range(9))]
+    replayed = replay(write_extracts(spark, tmp_path, records)).facts
+    assert len(replayed.collect()) == 9
+    executed = plan_of(replayed).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"- BroadcastExchange", executed)) == 1
+
+
 def test_a_month_of_facts_is_found_by_its_partition(warehouse, plan_of):
     plan = plan_of(warehouse.facts.read().where("year = 2024 AND month = 9"))
     assert re.search(r"PartitionFilters: .*year#\d+ = 2024.*month#\d+ = 9", plan)
