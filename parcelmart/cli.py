@@ -133,6 +133,12 @@ def _erase(spark: SparkSession, options: Namespace) -> dict:
     return erase_customers(spark, _locations(options), spark.read.parquet(options.ids) if options.ids else None)
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite every warehouse table in few files. Loads do that for the dimensions, but never for the facts."""
+    for part in warehouse.Warehouse(spark, _locations(options).warehouse).parts:
+        part.table.compact(at_commits=2)
+
+
 def _audit(spark: SparkSession, options: Namespace) -> None:
     """Check the stored warehouse's keys, references and histories; fail if any is broken."""
     stored = warehouse.Warehouse(spark, _locations(options).warehouse)
@@ -236,6 +242,7 @@ def _parser() -> ArgumentParser:
     undoing = command("rollback", _rollback, stored)
     undoing.add_argument("--since", type=date.fromisoformat, required=True, help="the first run day to undo")
     command("erase", _erase, stored).add_argument("--ids", metavar="TABLE", help="a Parquet table of customer_id")
+    command("compact", _compact, stored)
     command("audit", _audit, stored, dated)
     command("dashboard", _dashboard, stored, dated)
     publishing = command("publish", _publish, stored)

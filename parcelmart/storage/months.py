@@ -33,7 +33,9 @@ class MonthlyTable(Table):
         return super().commit(rows)
 
     def replaces_rows(self, after: int) -> bool:
-        return any(self._replacements(*self._commits(after)).values())
+        """A compaction forgets which of its commits replaced months, so it is taken to have had such a one."""
+        generation, numbers = self._commits()
+        return generation > 0 and numbers[0] > after or any(self._replacements(*self._commits(after)).values())
 
     def _scan(self, generation: int, numbers: list[int]) -> DataFrame:
         rows = super()._scan(generation, numbers)

@@ -139,7 +139,7 @@ def test_a_stopped_erasure_is_finished_and_leaves_no_copy(spark, locations, tmp_
         return [row for path in paths for row in pq.ParquetFile(path).read().to_pylist()]
 
     dimension, rename = Warehouse(spark, locations.warehouse).dimensions[CUSTOMERS], rewrite._rename_over
-    dimension.table.compact(at_commits=2)
+    main(["compact", "--root", str(tmp_path)])
     before = everything_stored()
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
         patch.setattr(rewrite, "_rename_over", lambda *paths: fail(rename(*paths)))

@@ -89,6 +89,9 @@ def test_months_are_replaced_only_by_a_finished_commit(spark, tmp_path):
     table.commit(frame(spark, schema, [(4, 2024, 2)]))
     assert values(table.read(), "amount") == [3, 4, 10]
     assert table.replaces_rows(after=0) and not table.replaces_rows(after=1)
+    table.compact(at_commits=2)
+    assert values(table.changes(), "amount", "commit") == [(3, 0), (4, 2), (10, 1)]
+    assert table.replaces_rows(after=0) and not table.replaces_rows(after=2)
 
 
 def test_replacing_a_day_leaves_the_files_of_other_days_alone(spark, tmp_path):
