@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from parcelmart.functions.columns import named, union_all
 from parcelmart.llm.tool_schemas import argument_problems
+from parcelmart.operators.lookup import lookup
 from parcelmart.storage.scratch import materialized
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
@@ -34,47 +35,42 @@ _IN_DEPENDENCY_ORDER = f"""aggregate(
 
 
 def format_conversations(messages: DataFrame, tools: Mapping[str, Mapping], part_turns: int = 1_024) -> DataFrame:
-    """One row per `conv_id` and `part`, with its canonical `json`, counts, `problems` and whether it is `valid`.
+    """Each conversation's canonical `json`, its counts, its `problems` and whether it is `valid`.
 
-    `tools` gives each tool's JSON Schema for its arguments. A part holds `part_turns` turn numbers, so no
-    task has to hold an endless conversation; links are still made across parts. The JSON has sorted keys, also
-    within arguments, no spacing and no null fields.
+    `tools` gives each tool's JSON Schema for its arguments. The JSON has sorted keys, also within arguments,
+    no spacing and no null fields. No task has to hold an endless conversation: it comes as one row per `part`
+    of `part_turns` turn numbers, and a part with more messages than that is cut further into ordered `piece`s.
+    Links are still made across them.
 
-    Nothing is dropped. A result without a call stays at its own turn, calls on or behind a cycle come last
-    in their message, results go to the first of several calls with their id, and arguments that are not JSON
-    are kept as `raw_arguments`; all of that is listed in `problems`. Null arguments are an empty object.
+    Nothing is dropped. The first result with an id follows the first call with that id, and other results stay
+    at their own turn. Calls on or behind a cycle come last in their message, and arguments that are not JSON
+    are kept as `raw_arguments`. All of that is listed in `problems`. Null arguments are an empty object.
     Rows that repeat whole count once. Messages without a turn open part 0, ties go by a hash of the content,
     and a null `conv_id` is a conversation of its own. The two tool columns may be absent; others are ignored.
     """
     messages = _normalized(messages)
     spoken = messages.where("NOT is_result").selectExpr("*", f"{_IN_DEPENDENCY_ORDER} AS ordered").drop("calls")
-    calls = materialized(_calls(spoken, tools))
-    callers = materialized(
-        calls.groupBy("link").agg(*named(caller="min(struct(place, rank))", conv_id="min(conv_id)", id="min(id)"))
-    )
-    callers_by_link = callers.select("link", "caller").hint("shuffle_hash")
-
     results = messages.where("is_result").select("conv_id", "place", "role", "text", "answers", _link("answers"))
-    results = results.join(callers_by_link, "link", "left")
-    entries = union_all(
-        [
-            spoken.select("conv_id", "place", _spoken_json(), *named(rank="-1", calls="size(ordered.calls)")),
-            results.select(
-                "conv_id",
-                _json(content=F.col("text"), role=F.col("role"), tool_call_id=F.col("answers")),
-                *named(
-                    sent="place",
-                    place="coalesce(caller.place, place)",
-                    rank="coalesce(caller.rank, -1)",
-                    problem=f"if(caller IS NULL, {_about('answers', repr('result without a call'))}, NULL)",
-                ),
+    calls = materialized(_calls(spoken, tools))
+    links = materialized(_links(calls, results))
+
+    follows_call = "caller IS NOT NULL AND place = first_result"
+    entries = [
+        spoken.select("conv_id", "place", _spoken_json(), *named(rank="-1", calls="size(ordered.calls)")),
+        _linked(results, links).select(
+            "conv_id",
+            _json(content=F.col("text"), role=F.col("role"), tool_call_id=F.col("answers")),
+            *named(
+                rank=f"if({follows_call}, caller.rank, -1)",
+                place=f"if({follows_call}, caller.place, place)",
+                problem=f"if(caller IS NULL, {_about('answers', repr('result without a call'))}, NULL)",
             ),
-            calls.selectExpr("conv_id", "place", "explode(problems) AS problem"),
-            _count_problems(calls, messages),
-            _dependency_problems(calls, callers_by_link),
-        ]
-    )
-    return _assembled(entries, part_turns)
+        ),
+        calls.selectExpr("conv_id", "place", "explode(problems) AS problem"),
+        _count_problems(links),
+        _dependency_problems(calls, links),
+    ]
+    return _assembled(_in_pieces(union_all(entries), messages, part_turns))
 
 
 def _normalized(messages: DataFrame) -> DataFrame:
@@ -138,37 +134,57 @@ def _calls(spoken: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     return calls.select("conv_id", "place", "rank", "id", "depends_on", _link("id"), *problems).distinct()
 
 
-def _count_problems(calls: DataFrame, messages: DataFrame) -> DataFrame:
+def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """One row per id that is called: its first `caller`, how many `calls` it has, and its first and last result."""
+    uses = [calls.selectExpr("link", "struct(place, rank) AS caller"), results.select("link", "place")]
+    ends = named(caller="min(caller)", calls="count(caller)", first_result="min(place)", last_result="max(place)")
+    return union_all(uses).where("link IS NOT NULL").groupBy("link").agg(*ends).where("calls > 0")
+
+
+def _linked(rows: DataFrame, links: DataFrame) -> DataFrame:
+    ends = links.select("link", "caller", "first_result")
+    return lookup(rows, ends, ["link"], spread_by=["conv_id", "place"], strategy="shuffle_hash")
+
+
+def _count_problems(links: DataFrame) -> DataFrame:
     """Ids that do not have exactly one call and one result."""
-    answers = messages.where("is_result").select(_link("answers"), F.col("place").alias("answer"))
-    counts = union_all([calls.select("link", "place"), answers]).where("link IS NOT NULL").groupBy("link")
-    counts = counts.agg(*named(place="min(place)", calls="count(place)", first="min(answer)", last="max(answer)"))
     faults = """array(
         CASE WHEN calls > 1 THEN 'repeated id' END,
-        CASE WHEN first IS NULL THEN 'no result' WHEN first < last THEN 'several results' END)"""
-    faulty = counts.where("calls > 0").selectExpr("link", "place", f"explode(array_compact({faults})) AS fault")
+        CASE WHEN first_result IS NULL THEN 'no result' WHEN first_result < last_result THEN 'several results' END)"""
+    faulty = links.selectExpr("link", "caller.place", f"explode(array_compact({faults})) AS fault")
     return faulty.selectExpr("link.conv_id", "place", f"{_about('link.id', 'fault')} AS problem")
 
 
-def _dependency_problems(calls: DataFrame, callers_by_link: DataFrame) -> DataFrame:
+def _dependency_problems(calls: DataFrame, links: DataFrame) -> DataFrame:
     """Dependencies that no order within a message can meet: on unknown calls, or on those of later messages."""
     needs = calls.selectExpr("conv_id", "place", "id", "explode(depends_on) AS needed").select("*", _link("needed"))
-    unmet = needs.join(callers_by_link, "link", "left").where("caller IS NULL OR caller.place > place")
+    unmet = _linked(needs, links).where("caller IS NULL OR caller.place > place")
     fault = "if(caller IS NULL, 'unknown dependency', 'dependency on a later turn')"
     return unmet.selectExpr("conv_id", "place", f"{_about('id', fault)} AS problem")
 
 
-def _assembled(entries: DataFrame, part_turns: int) -> DataFrame:
-    part = f"coalesce(floor(place.turn / {part_turns}), 0)"
-    parts = entries.groupBy("conv_id", *named(part=part)).agg(
+def _in_pieces(entries: DataFrame, messages: DataFrame, part_turns: int) -> DataFrame:
+    """Add `part` and `piece`. Only repeated turn numbers can crowd a part, which is then cut by turn and hash range."""
+    key = f"struct(conv_id, coalesce(floor(place.turn / {part_turns}), 0) AS part) AS key"
+    sizes = messages.selectExpr(key, "place").distinct().groupBy("key").count().where(f"count > {part_turns}")
+    crowded = materialized(sizes.selectExpr("key", f"ceil(count / {part_turns}) AS ranges"))
+    turn_in_part = f"coalesce(pmod(place.turn, {part_turns}) + 1, 0)"
+    hash_range = f"shiftright((shiftright(place.tie, 32) + {2**31}) * ranges, 32)"
+    placed = lookup(entries.selectExpr("*", key), crowded, ["key"], spread_by=["place"])
+    return placed.selectExpr("*", "key.part", f"coalesce({turn_in_part} * ranges + {hash_range}, 0) AS piece")
+
+
+def _assembled(entries: DataFrame) -> DataFrame:
+    parts = entries.groupBy("conv_id", "part", "piece").agg(
         *named(
-            messages="sort_array(collect_set(if(json IS NULL, NULL, struct(place, rank, sent, json, calls))))",
+            messages="sort_array(collect_set(if(json IS NULL, NULL, struct(place, rank, json, calls))))",
             problems="sort_array(collect_set(problem))",
         )
     )
     return parts.selectExpr(
         "conv_id",
         "part",
+        "piece",
         """concat('{"messages":[', array_join(messages.json, ','), ']}') AS json""",
         "size(messages) AS n_messages",
         "aggregate(messages.calls, 0, (total, calls) -> total + coalesce(calls, 0)) AS n_calls",

@@ -56,7 +56,7 @@ def test_results_follow_their_calls_in_canonical_json(spark):
         {"role": "user", "content": "Still there?"},
     ]
     canonical = json.dumps({"messages": messages}, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
-    assert values(formatted(spark, rows * 2)) == [(1, 0, canonical, 5, 2, [], True)]
+    assert values(formatted(spark, rows * 2)) == [(1, 0, 0, canonical, 5, 2, [], True)]
 
 
 def test_random_dependencies_are_respected(spark):
@@ -107,6 +107,18 @@ def test_odd_messages_and_an_endless_conversation(spark):
     ]
 
 
+def test_a_conversation_whose_turn_numbers_repeat_is_cut_into_ordered_pieces(spark):
+    def messages(**options) -> list[list[dict]]:
+        return [json.loads(text)["messages"] for _, text in values(formatted(spark, rows, **options), "piece", "json")]
+
+    rows = [says(1, turn, str(number)) for number in range(200) for turn in (None, 0)]
+    for id in map(str, range(200)):
+        rows += [calls(1, 1, call(id)), result(1, 2, id), result(1, 3, "0", id)]
+    pieces = messages(part_turns=50)
+    assert max(map(len, pieces)) <= 50
+    assert [[message for piece in pieces for message in piece]] == messages()
+
+
 @pytest.mark.usefixtures("as_at_scale")
 def test_plain_chats_need_no_tool_columns_and_no_python(spark, capsys):
     chat = format_conversations(frame(spark, MESSAGES, [says(1, 0, "Hi")]).drop("tool_calls", "tool_call_id"), {})
