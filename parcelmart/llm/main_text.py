@@ -110,11 +110,11 @@ def _size(lines: list[Line]) -> int:
 def _declared(lines: list[Line], least_share: float) -> list[Line]:
     """The lines of what the page calls its article, or else its main part, if that is believable.
 
-    Teasers are marked as articles too, so it takes the top heading or a fair share of the text.
+    Teasers are marked as articles too, so it takes a fair share of the text, or the top heading in or just above it.
     """
     articles = defaultdict(list)
-    for line in lines:
-        articles[line.part.article].append(line)
+    for line, following in pairwise([*lines, Line()]):
+        articles[line.part.article or (following.part.article if line.part.heading == "h1" else None)].append(line)
     least = least_share * max(map(_size, articles.values()), default=0)
     articles.pop(None, None)
     titled = [article for article in articles.values() if any(line.part.heading == "h1" for line in article)]

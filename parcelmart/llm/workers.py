@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
@@ -44,7 +45,7 @@ def _ship_package(context: SparkContext) -> None:
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     spark = SparkSession(context)
     # Executors may join at any time, so the folder is made outside the caller's scratch scope.
-    path = f"{Context().run(work_folder, spark)}/parcelmart-tasks.zip"
+    path = f"{Context().run(work_folder, spark)}/parcelmart-{uuid.uuid4().hex}.zip"
     file_system, location = files.locate(spark, path)
     with closing(file_system.create(location)) as stream:
         stream.write(packed.getvalue())

@@ -40,6 +40,7 @@ LAYOUTS = {
     ),
     "box within": f"<div>{ARTICLE.replace('<p>No.', '<div><p>No.').replace('So.</p>', 'So.</p></div>')}</div>{LINKS}",
     "own header": f"<div><header class=entry-header>{ARTICLE.replace('</h1>', '</h1></header>')}</div>",
+    "title above": f"{ARTICLE.replace('</h1>', '</h1><article>')}</article>{OTHER * 4}",
     "hidden": f"""<title>Tab</title><style>p{{}}</style><script>x = "</p><p>{OTHER}"</script><!-- {OTHER} -->
         <div style="display: none">{OTHER}</div><div hidden>{OTHER}</div><div>{ARTICLE}</div><svg><text>Logo</text>""",
 }
