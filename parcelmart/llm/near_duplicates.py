@@ -20,8 +20,9 @@ from parcelmart.llm.workers import list_array, per_batch, text_or_empty
 from parcelmart.operators.lookup import lookup
 from parcelmart.storage.scratch import materialized
 
-# What a document costs in a tile besides its shingles, so that a block of tiny texts stays small too.
-_ROW_WEIGHT = 200
+# What a document costs in a tile besides its shingles. A tile's comparisons grow with the square of its rows,
+# so a block of short texts must not get many more of them than one of long texts.
+_ROW_WEIGHT = 1_500
 
 
 @dataclass(frozen=True)
