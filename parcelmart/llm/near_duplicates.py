@@ -79,11 +79,12 @@ def without_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each class, with all its columns.
 
-    Of rows that repeat an id, the least stays. Rows without an id cannot be told apart, and all stay.
+    Of rows that repeat an id, one with the least text stays. Rows without an id cannot be told apart, and all stay.
     """
     kept = near_duplicate_classes(docs, similarity, id_column, text_column).where("kept").select(id_column).toDF("id")
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.struct("*").alias("row"))
-    chosen = rows.join(kept.hint("merge"), "id", "left_semi").groupBy("id").agg(F.min("row").alias("row"))
+    by_id = rows.join(kept.hint("merge"), "id", "left_semi").groupBy("id")
+    chosen = by_id.agg(F.min_by("row", F.struct(F.col("row")[text_column])).alias("row"))
     return chosen.select("row.*").union(docs.where(F.col(id_column).isNull()))
 
 

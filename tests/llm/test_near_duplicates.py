@@ -92,6 +92,7 @@ def test_odd_rows_and_the_exact_threshold(spark):
 
 def test_one_whole_row_of_each_class_stays(spark):
     docs = with_clashes(documents(spark, [(2, "a b"), (1, "A b"), (1, "A b"), (3, None), (None, "a b"), (None, "a b")]))
+    docs = docs.selectExpr("*", "map('cannot', 'be ordered') AS tags")
     staying = without_near_duplicates(docs)
     assert staying.dtypes == docs.dtypes
     assert values(staying, "doc_id", "text") == [(None, "a b"), (None, "a b"), (1, "A b"), (3, None)]
