@@ -15,7 +15,7 @@ from parcelmart.model.entities import CUSTOMERS, DELIVERIES, DRIVERS, PACKAGES,
 from parcelmart.model.warehouse import DIM_DATE, DIMENSION_TABLES
 from parcelmart.operators.dedup import first_per_key
 from parcelmart.operators.history import differs
-from parcelmart.operators.numbering import number_rows
+from parcelmart.operators.numbering import number_ranges
 from parcelmart.plans.dimensions import as_date_rows, as_dimension_rows, delivery_dates, expired, opened
 from parcelmart.plans.replay import replay_dimension
 from parcelmart.session import together
@@ -78,13 +78,13 @@ class Dimension:
         last_change = max((date.fromisoformat(figures["last_change"]) for figures in commits), default=None)
         if last_change and last_change > run_day:
             raise OutOfOrderError(f"{self.spec.name} is ahead of {run_day}; work that day in as a late extract")
-        # The changes are stored because numbering reads them twice, once of that to find their ranges.
-        staged_rows, (changes, seen) = together(
-            self.table.spark, snapshot.count, lambda: measured(self.changes_in(snapshot))
+        # Finding the ranges reads the changes once more. Behind a shuffle of their own, that does not repeat the join.
+        ranges = self.changes_in(snapshot).hint("rebalance").repartitionByRange(entity.id)
+        staged_rows, (keyed, added) = together(
+            self.table.spark, snapshot.count, lambda: number_ranges(ranges, [entity.id], entity.key, highest_key)
         )
-        added, inserted, closed = seen["rows"], seen["rows"], 0
+        inserted, closed = added, 0
         if added:
-            keyed = number_rows(changes, [entity.id], entity.key, after=highest_key)
             closed = self.table.commit(as_dimension_rows(opened(keyed), entity).unionByName(expired(keyed))) - added
         if last_change == run_day:
             all_attempts = self.read().selectExpr(f"count_if(effective_date = {day})", f"count_if(expiry_date = {day})")

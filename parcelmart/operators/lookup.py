@@ -14,6 +14,8 @@ from parcelmart.operators.dedup import among_keys
 MAX_SLICES = 100_000
 MIN_SLICE_ROWS = 1_000
 
+CENSUS_COUNT = "_census_count"
+
 # Narrowing a table down pays once its keys take this many times the space of those that are asked for.
 NARROW_FROM_RATIO = 8
 
@@ -54,9 +56,10 @@ def lookup(
     those keys are copied to the slices. `how` is "left" or "inner".
 
     Hot keys are counted in `census`, by default the rows themselves. Pass a frame with similar key
-    frequencies that is cheaper to compute, such as the start of a chain of lookups. It has no
-    influence on the result. Lookups on single columns that name the same columns as `counted_with`
-    share one pass over the census. `strategy` is a join hint for a table that is not broadcast.
+    frequencies that is cheaper to compute, such as the start of a chain of lookups, or keys that are
+    counted already in the column `CENSUS_COUNT`. It has no influence on the result. Lookups on single
+    columns that name the same columns as `counted_with` share one pass over the census. `strategy` is
+    a join hint for a table that is not broadcast.
     """
     keys = list(on)
     if not fits_broadcast(table):
@@ -85,7 +88,9 @@ def _size(rows: DataFrame) -> int:
 
 def _hot_keys(census: DataFrame, key_hash: str) -> DataFrame:
     """Keys are counted by hash: that is narrow, covers null, and a collision only splits one key more."""
-    counts = census.selectExpr(f"{key_hash} AS _hot").groupBy("_hot").count()
+    weight = CENSUS_COUNT if CENSUS_COUNT in census.columns else "1"
+    by_key = census.selectExpr(f"{key_hash} AS _hot", f"{weight} AS _weight").groupBy("_hot")
+    counts = by_key.agg(F.sum("_weight").alias("count"))
     slice_rows = counts.selectExpr(f"greatest(ceil(sum(count) / {MAX_SLICES}), {MIN_SLICE_ROWS})").scalar()
     return counts.select("_hot", F.floor(F.col("count") / slice_rows).alias("_slices")).where("_slices > 1")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from parcelmart.operators.dedup import first_per_key, top_per_key
 from parcelmart.operators.graphs import connected_components, shortest_paths
 from parcelmart.operators.intervals import conflicts, covered_seconds
-from parcelmart.operators.lookup import lookup, narrowed
+from parcelmart.operators.lookup import CENSUS_COUNT, lookup, narrowed
 from parcelmart.operators.median import exact_medians
 from parcelmart.operators.numbering import number_rows, with_distinct_numbers
 from parcelmart.operators.running import running_totals
@@ -53,6 +53,8 @@ def test_lookup_spreads_a_hot_key_over_the_tasks(spark):
     table = spark.range(200_000).selectExpr("id AS key")
     assert largest_share(rows.join(table, "key")) > 0.5
     assert largest_share(lookup(rows, table, ["key"], how="inner", spread_by=["id"])) < 0.2
+    counted = rows.groupBy("key").count().toDF("key", CENSUS_COUNT)
+    assert largest_share(lookup(rows, table, ["key"], how="inner", spread_by=["id"], census=counted)) < 0.2
 
 
 @pytest.mark.usefixtures("as_at_scale")
