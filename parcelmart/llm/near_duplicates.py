@@ -17,7 +17,7 @@ from parcelmart.llm.bag_minhash import band_hashes, places_in_runs, shingle_bag,
 from parcelmart.llm.components import connected_components
 from parcelmart.llm.tiles import by_tile, tiled
 from parcelmart.llm.workers import list_array, per_batch, text_or_empty
-from parcelmart.operators.lookup import lookup
+from parcelmart.operators.lookup import CENSUS_COUNT, lookup
 from parcelmart.storage.scratch import materialized
 
 # What a document costs in a tile besides its shingles. A tile's comparisons grow with the square of its rows,
@@ -120,7 +120,8 @@ def _with_hubs(originals: DataFrame) -> DataFrame:
     entries = originals.selectExpr("id", f"size + {_ROW_WEIGHT} AS weight", "explode(buckets) AS bucket")
     shared = materialized(entries.groupBy("bucket").count().where("count > 1"))
     gathered = named(weight="max(weight)", buckets="collect_set(bucket)")
-    sharing = lookup(entries, shared, ["bucket"], spread_by=["id"], how="inner")
+    census = shared.toDF("bucket", CENSUS_COUNT)
+    sharing = lookup(entries, shared, ["bucket"], spread_by=["id"], how="inner", census=census)
     sharing = materialized(sharing.groupBy("id").agg(*gathered, *named(centrality="sum(count)")))
     entries = sharing.selectExpr("id", "weight", "centrality", "explode(buckets) AS bucket")
     centres = entries.groupBy("bucket").agg(*named(centre="max(struct(centrality, id))"))
