@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,12 @@ from parcelmart.storage.scratch import materialized, measured
 _BUCKET = "concat_ws(' ', size(vector), place, code)"
 _ROUNDING_MARGIN = 1e-9
 
+# A sketch holds a vector's first signs, and so also its codes in the first tables.
+SKETCH_BITS = 256
+# Of the pairs that the recall allows to be missed, this share is left to the sketches and the rest to the tables.
+_SKETCH_MISSES = 0.01
+_SEATS = ("id", "place", "contest", "left_block", "right_block", "is_left", "is_right")
+
 
 @dataclass(frozen=True)
 class Hashing:
@@ -45,8 +53,20 @@ class Hashing:
     def shape(self, vectors: int) -> tuple[int, int]:
         """The number of tables, and of hyperplanes in each."""
         bits = max(4, math.ceil(math.log2(max(vectors, 1) / self.bucket_rows)))
-        same_code = (1 - math.acos(self.threshold) / math.pi) ** bits
-        return (math.ceil(math.log(1 - self.recall) / math.log1p(-same_code)) if same_code < 1 else 1), bits
+        same_code, missed = (1 - self._sign_flip) ** bits, (1 - self.recall) * (1 - _SKETCH_MISSES)
+        return (math.ceil(math.log(missed) / math.log1p(-same_code)) if same_code < 1 else 1), bits
+
+    def sketch_distance(self) -> int:
+        """In how many bits two sketches may differ for their vectors to be compared: a binomial quantile."""
+        flip, missed = self._sign_flip, (1 - self.recall) * _SKETCH_MISSES
+        distances = range(SKETCH_BITS, 0, -1)
+        chances = (math.comb(SKETCH_BITS, k) * flip**k * (1 - flip) ** (SKETCH_BITS - k) for k in distances)
+        return sum(at_least > missed for at_least in accumulate(chances))
+
+    @property
+    def _sign_flip(self) -> float:
+        """The chance that a random hyperplane separates a pair at the threshold."""
+        return math.acos(self.threshold) / math.pi
 
 
 def vector_components(
@@ -54,9 +74,10 @@ def vector_components(
 ) -> DataFrame:
     """One row per integer id: its `n_links`, the smallest id that it reaches as `component_id`, and `kept`.
 
-    Two vectors are linked if they have the same sign code in some table and their cosine, in double
-    precision, reaches the threshold. Equal vectors go through the search as one. A bucket is compared tile
-    by tile, and a tile returns only counts and a spanning forest, so the pairs are never listed.
+    Two vectors are linked if they have the same sign code in some table, their sketches are close, and their
+    cosine, in double precision, reaches the threshold. Only the sketch, 32 bytes at any dimension, travels to
+    every table; the vector follows where it has a likely partner. Equal vectors go through the search as one.
+    A bucket is compared tile by tile, and a tile returns only counts and a spanning forest, never the pairs.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing; nor do
     vectors of different lengths. Of rows that repeat an id, the least vector counts. Rows without an id are
@@ -66,17 +87,17 @@ def vector_components(
     tables, bits = hashing.shape(rows.count())
     rows = rows.where("id IS NOT NULL").groupBy("id").agg(F.min("vector").alias("vector"))
     code = per_batch(
-        rows.sparkSession, lambda batch: _coded(batch, tables, bits, hashing.seed), "digest binary, codes array<long>"
+        rows.sparkSession,
+        lambda batch: _coded(batch, tables, bits, hashing.seed),
+        "digest binary, sketch binary, codes array<long>",
     )
     coded = materialized(rows.select("*", code("vector").alias("coded")).select("id", "vector", "coded.*"))
     usable = coded.where("digest IS NOT NULL")
-    originals = materialized(
-        usable.groupBy("digest").agg(
-            *named(id="min(id)", copies="count(*)", vector="any_value(vector)", codes="any_value(codes)")
-        )
-    )
+    alike = {name: f"any_value({name})" for name in ("vector", "sketch", "codes")}
+    originals = materialized(usable.groupBy("digest").agg(*named(id="min(id)", copies="count(*)", **alike)))
     originals = _with_families(originals, hashing)
-    found = union_all(_search(originals, first, hashing) for first in range(0, tables, hashing.tables_at_once))
+    firsts = range(0, tables, hashing.tables_at_once)
+    found = _verified(originals, union_all(_screened(originals, first, bits, hashing) for first in firsts), hashing)
     links = found.select("root", "id").union(originals.select("family", "id")).toDF("a", "b").where("a <> b")
     family_sizes = originals.groupBy("family").agg(*named(relatives="sum(copies) - 1"))
     verdicts = (
@@ -117,8 +138,8 @@ def _with_families(originals: DataFrame, hashing: Hashing) -> DataFrame:
     return materialized(originals.join(families, "id", "left").withColumn("family", F.coalesce("family", "id")))
 
 
-def _search(originals: DataFrame, first_table: int, hashing: Hashing) -> DataFrame:
-    """For some tables and each tile in them: how many `partners` an `id` has there, and the `root` of its tree.
+def _screened(originals: DataFrame, first_table: int, bits: int, hashing: Hashing) -> DataFrame:
+    """For some tables, the seats in their tiles of those vectors whose sketch is close to another one there.
 
     In a crowded bucket, the centre's family meets only the other vectors, and those also meet one another.
     """
@@ -130,13 +151,30 @@ def _search(originals: DataFrame, first_table: int, hashing: Hashing) -> DataFra
         .where(f"place - {first_table} BETWEEN 0 AND {hashing.tables_at_once - 1}")
         .selectExpr("*", f"explode({roles}) AS role")
         .selectExpr(
-            "id", "family", "copies", "vector", "role",
+            "id", "family", "sketch", "place", "role",
             f"concat({_BUCKET}, if(role = 'both', '', ' centre')) AS contest",
             "1 AS weight",
-            "slice(codes, 1, place) AS earlier_codes",
         )
     )
-    tiles = by_tile(tiled(entries, hashing.block_rows))
+    placed, distance = tiled(entries, hashing.block_rows), hashing.sketch_distance()
+    seats = by_tile(placed).applyInArrow(lambda tile: _likely(tile, bits, distance), placed.select(*_SEATS).schema)
+    return materialized(seats)
+
+
+def _likely(tile: pa.Table, bits: int, distance: int) -> pa.Table:
+    sketches = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint64).reshape(len(tile), -1)
+    left, right = _sides(tile)
+    differing = sum(np.bitwise_count(word[left, None] ^ word[right]).astype(np.uint16) for word in sketches.T)
+    earlier_bits = min(tile["place"][0].as_py(), SKETCH_BITS // bits) * bits
+    earlier_codes = _codes(np.unpackbits(sketches.view(np.uint8), axis=1)[:, :earlier_bits], bits)
+    a, b = _new_pairs(differing <= distance, left, right, (tile["family"].to_numpy(), *earlier_codes.T))
+    return tile.select(_SEATS).take(np.union1d(a, b))
+
+
+def _verified(originals: DataFrame, seats: DataFrame, hashing: Hashing) -> DataFrame:
+    """For each tile: how many `partners` an `id` has there by exact cosine, and the `root` of its tree."""
+    seated = originals.select("id", "family", "copies", "vector", "codes").join(seats, "id")
+    tiles = by_tile(seated.selectExpr("* EXCEPT (codes)", "slice(codes, 1, place) AS earlier_codes"))
     return materialized(
         tiles.applyInArrow(lambda tile: _partners(tile, hashing.threshold), "id long, partners long, root long")
     )
@@ -144,15 +182,9 @@ def _search(originals: DataFrame, first_table: int, hashing: Hashing) -> DataFra
 
 def _partners(tile: pa.Table, threshold: float) -> pa.Table:
     tile = tile.sort_by("id")
-    vectors = _matrix(tile["vector"])
-    left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
+    vectors, (left, right) = _matrix(tile["vector"]), _sides(tile)
     close = _cosines(vectors[left], vectors[right]) >= threshold
-    on_left, on_right = np.nonzero(np.triu(close, 1) if np.array_equal(left, right) else close)
-    a, b = left[on_left], right[on_right]
-    # A pair is counted once: with its family, or else in the first table in which it collides.
-    for labels in (tile["family"].to_numpy(), *_matrix(tile["earlier_codes"]).T):
-        apart = labels[a] != labels[b]
-        a, b = a[apart], b[apart]
+    a, b = _new_pairs(close, left, right, (tile["family"].to_numpy(), *_matrix(tile["earlier_codes"]).T))
     ids, copies, partners = tile["id"].to_numpy(), tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
     np.add.at(partners, a, copies[b])
     np.add.at(partners, b, copies[a])
@@ -160,22 +192,52 @@ def _partners(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"id": ids[linked], "partners": partners[linked], "root": ids[roots]})
 
 
+def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return np.flatnonzero(tile["is_left"].to_numpy()), np.flatnonzero(tile["is_right"].to_numpy())
+
+
+def _new_pairs(
+    close: np.ndarray, left: np.ndarray, right: np.ndarray, met_before: Iterable[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the close pairs that share none of the labels.
+
+    That counts a pair once: with its family, or else in the first table in which it collides.
+    """
+    on_left, on_right = np.nonzero(np.triu(close, 1) if np.array_equal(left, right) else close)
+    a, b = left[on_left], right[on_right]
+    for labels in met_before:
+        apart = labels[a] != labels[b]
+        a, b = a[apart], b[apart]
+    return a, b
+
+
 def _coded(vectors: pa.ListArray, tables: int, bits: int, seed: int) -> pa.StructArray:
-    """A digest of each vector that has a direction, and its code in every table."""
+    """A digest and a sketch of each vector that has a direction, and its code in every table."""
     lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
     digests, codes = np.full(len(vectors), None), np.zeros((len(vectors), tables), np.int64)
+    sketches = np.zeros((len(vectors), SKETCH_BITS // 8), np.uint8)
     for length in np.unique(lengths[lengths > 0]).tolist():
         rows = np.flatnonzero(lengths == length)
         matrix = _matrix(vectors.take(rows))
         usable = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
         rows, matrix = rows[usable], _rescaled(matrix[usable])
-        signs = matrix @ _hyperplanes(length, tables * bits, seed) > 0
-        codes[rows] = signs.reshape(-1, tables, bits) @ (1 << np.arange(bits))
+        signs = matrix @ _hyperplanes(length, max(tables * bits, SKETCH_BITS), seed) > 0
+        codes[rows] = _codes(signs[:, : tables * bits], bits)
+        sketches[rows] = np.packbits(signs[:, :SKETCH_BITS], axis=1)
         digests[rows] = np.array([xxhash.xxh3_128_digest(vector.tobytes()) for vector in matrix], object)
-    fields = {"digest": pa.array(digests, pa.binary()), "codes": list_array(codes.ravel(), np.full(len(codes), tables))}
+    fields = {
+        "digest": pa.array(digests, pa.binary()),
+        "sketch": pa.array([sketch.tobytes() for sketch in sketches], pa.binary()),
+        "codes": list_array(codes.ravel(), np.full(len(codes), tables)),
+    }
     return pa.record_batch(fields).to_struct_array()
 
 
+def _codes(signs: np.ndarray, bits: int) -> np.ndarray:
+    """Each run of `bits` signs in a row as a number."""
+    return signs.reshape(len(signs), signs.shape[1] // bits, bits) @ (1 << np.arange(bits))
+
+
 @lru_cache(maxsize=4)
 def _hyperplanes(dimensions: int, count: int, seed: int) -> np.ndarray:
     return np.random.default_rng(seed).standard_normal((dimensions, count))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from parcelmart.llm.similar_vectors import Hashing, _coded, vector_components
+from parcelmart.llm.similar_vectors import SKETCH_BITS, Hashing, _coded, _likely, vector_components
 from tests.llm.corpus import with_clashes
 from tests.llm.graphs import smallest_members
 from tests.records import frame, values
@@ -51,6 +51,32 @@ def test_fewer_tables_reach_the_asked_recall_and_invent_no_link(spark, clustered
     assert 0.9 <= counts[in_loose_clusters].sum() / exact[in_loose_clusters].sum() < 1
 
 
+def sketches_of(vectors: np.ndarray) -> pa.Array:
+    return _coded(pa.array(vectors.tolist()), 32, 8, 0).field("sketch")
+
+
+def test_sketches_let_pairs_at_the_threshold_through_and_stop_unrelated_ones():
+    draw = np.random.default_rng(2)
+    first, across = np.linalg.qr(draw.normal(size=(5_000, 64, 2))).Q.transpose(2, 0, 1)
+
+    def distances(others: np.ndarray) -> np.ndarray:
+        pairs = zip(sketches_of(first).to_pylist(), sketches_of(others).to_pylist())
+        return np.array([(int.from_bytes(a) ^ int.from_bytes(b)).bit_count() for a, b in pairs])
+
+    at_threshold = 0.9 * first + math.sqrt(1 - 0.9**2) * across
+    assert distances(at_threshold).max() <= Hashing().sketch_distance() < distances(across).min()
+    assert [Hashing(threshold=cosine).sketch_distance() for cosine in (1, -1)] == [0, SKETCH_BITS]
+
+
+@pytest.mark.parametrize(("table", "seated"), [(0, [7, 200]), (1, []), (40, [])])
+def test_a_vector_is_fetched_only_for_a_likely_partner_that_it_has_not_met_before(table, seated):
+    loners = np.random.default_rng(3).normal(size=(200, 768))
+    alike = {"place": table, "contest": "", "left_block": 0, "right_block": 0, "is_left": True, "is_right": True}
+    own = {"id": range(201), "family": range(201), "sketch": sketches_of(np.vstack([loners, 3 * loners[7]]))}
+    tile = pa.table(own | {name: [value] * 201 for name, value in alike.items()})
+    assert _likely(tile, 8, Hashing().sketch_distance())["id"].to_pylist() == seated
+
+
 def test_odd_vectors_and_the_exact_threshold(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [
