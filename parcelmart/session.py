@@ -33,6 +33,10 @@ SETTINGS = {
     ),
     # A backfill runs the same few hundred generated classes for every day.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A job has its application to itself, and a class loader per session only makes compiling those classes slower.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python call site of every column expression costs several calls into the JVM each time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
