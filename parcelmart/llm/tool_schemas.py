@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,10 +19,12 @@ _OPENINGS = {
     "null": "^n",
 }
 _CHECKED = {
-    *("type", "enum", "minimum", "maximum", "minLength", "maxLength", "pattern"),
-    *("properties", "required", "additionalProperties", "items", "minItems", "maxItems"),
+    *("type", "enum", "const", "minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum"),
+    *("minLength", "maxLength", "pattern", "items", "minItems", "maxItems", "uniqueItems"),
+    *("properties", "required", "additionalProperties", "allOf", "anyOf", "oneOf", "not", "$ref"),
 }
-_DESCRIPTIVE = {"$schema", "title", "description", "default", "examples", "format"}
+_DEFINITIONS = ("$defs", "definitions")
+_DESCRIPTIVE = {"$schema", "$comment", "title", "description", "default", "examples", "format", *_DEFINITIONS}
 
 
 def argument_problems(name: Column, arguments: Column, tools: Mapping[str, Mapping]) -> Column:
@@ -33,25 +35,64 @@ def argument_problems(name: Column, arguments: Column, tools: Mapping[str, Mappi
     return problems.otherwise(F.array(F.lit("unknown tool")))
 
 
-def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
+def violations(value: Column, schema: Mapping) -> Column:
     """The rules that a variant breaks, such as `$.limit: maximum`. An absent value breaks none.
 
-    A schema that uses a keyword which is not checked here is refused, rather than passing everything.
+    A schema that uses a keyword which is not checked here is refused, rather than passing everything. So is
+    a `$ref` that leads back to itself, or anywhere but to one of the schema's own top-level definitions.
     """
-    unknown = set(schema) - _CHECKED - _DESCRIPTIVE
-    if unknown or not isinstance(schema.get("additionalProperties", True), bool):
-        raise ValueError(f"unsupported schema keywords at {path}: {sorted(unknown) or ['additionalProperties']}")
+    definitions = {f"#/{place}/{name}": part for place in _DEFINITIONS for name, part in schema.get(place, {}).items()}
+    return _violations(value, schema, "$", definitions)
+
+
+def _violations(value: Column, schema: Mapping, path: str, definitions: Mapping[str, Mapping]) -> Column:
+    def fitting(parts: Sequence[Mapping]) -> Column:
+        fits = [(F.size(_violations(value, part, path, definitions)) == 0).cast("int") for part in parts]
+        return F.when(value.isNotNull(), sum(fits))
+
+    def of_each(values: Column, part: Mapping, step: str) -> Column:
+        nested = F.transform(values, lambda each: _violations(each, part, path + step, definitions))
+        return F.coalesce(F.array_distinct(F.flatten(nested)), F.array())
+
+    if unknown := set(schema) - _CHECKED - _DESCRIPTIVE:
+        raise ValueError(f"unsupported schema keywords at {path}: {sorted(unknown)}")
     fields, items = value.try_cast("map<string, variant>"), value.try_cast("array<variant>")
-    own = [F.when(broken, F.lit(f"{path}{rule}")) for rule, broken in _rules(value, fields, items, schema)]
+    properties, additional = schema.get("properties", {}), schema.get("additionalProperties", True)
+    undeclared = F.map_values(F.map_filter(fields, lambda key, _: ~key.isin(list(properties))))
+    rules = [*_rules(value, fields, items, schema), *_alternatives(schema, fitting)]
+    if additional is False:
+        rules.append((": additionalProperties", F.array_size(undeclared) > 0))
+
+    own = [F.when(broken, F.lit(f"{path}{rule}")) for rule, broken in rules]
     found = [F.array_compact(F.array(*own).cast("array<string>"))]
-    for name, part in schema.get("properties", {}).items():
-        found.append(violations(fields[name], part, f"{path}.{name}"))
+    found += [_violations(value, part, path, definitions) for part in schema.get("allOf", ())]
+    found += [_violations(fields[name], part, f"{path}.{name}", definitions) for name, part in properties.items()]
+    if isinstance(additional, Mapping):
+        found.append(of_each(undeclared, additional, ".*"))
     if "items" in schema:
-        of_items = F.transform(items, lambda item: violations(item, schema["items"], f"{path}[]"))
-        found.append(F.coalesce(F.array_distinct(F.flatten(of_items)), F.array()))
+        found.append(of_each(items, schema["items"], "[]"))
+    if reference := schema.get("$ref"):
+        if reference not in definitions:
+            raise ValueError(f"unknown or recursive reference at {path}: {reference}")
+        others = {name: part for name, part in definitions.items() if name != reference}
+        found.append(_violations(value, definitions[reference], path, others))
     return F.concat(*found)
 
 
+def _alternatives(schema: Mapping, fitting: Callable[[Sequence[Mapping]], Column]) -> Iterator[tuple[str, Column]]:
+    """The rules on how many of several schemas a value fits, which `fitting` counts."""
+    if "anyOf" in schema:
+        yield ": anyOf", fitting(schema["anyOf"]) == 0
+    if "oneOf" in schema:
+        yield ": oneOf", fitting(schema["oneOf"]) != 1
+    if "not" in schema:
+        yield ": not", fitting([schema["not"]]) == 1
+
+
+def _canonical(constant: object) -> Column:
+    return F.to_json(F.parse_json(F.lit(json.dumps(constant))))
+
+
 def _rules(value: Column, fields: Column, items: Column, schema: Mapping) -> Iterator[tuple[str, Column]]:
     """Each rule with the condition for breaking it, which is null where the rule does not apply to the value."""
     text = F.to_json(value)
@@ -63,7 +104,16 @@ def _rules(value: Column, fields: Column, items: Column, schema: Mapping) -> Ite
         if "integer" in types and "number" not in types:
             yield ": type", number % 1 != 0
     if "enum" in schema:
-        yield ": enum", ~text.isin([F.to_json(F.parse_json(F.lit(json.dumps(choice)))) for choice in schema["enum"]])
+        yield ": enum", ~text.isin([_canonical(choice) for choice in schema["enum"]])
+    if "const" in schema:
+        yield ": const", text != _canonical(schema["const"])
+    if "exclusiveMinimum" in schema:
+        yield ": exclusiveMinimum", number <= schema["exclusiveMinimum"]
+    if "exclusiveMaximum" in schema:
+        yield ": exclusiveMaximum", number >= schema["exclusiveMaximum"]
+    if schema.get("uniqueItems"):
+        different = F.array_distinct(F.transform(items, lambda item: F.to_json(item)))
+        yield ": uniqueItems", F.array_size(different) < F.array_size(items)
     if "pattern" in schema:
         yield ": pattern", ~string.rlike(schema["pattern"])
     sizes = (("minimum", "maximum", number), ("minLength", "maxLength", F.length(string)))
@@ -74,6 +124,3 @@ def _rules(value: Column, fields: Column, items: Column, schema: Mapping) -> Ite
             yield f": {most}", size > schema[most]
     for name in schema.get("required", ()):
         yield f".{name}: required", ~F.map_contains_key(fields, name)
-    if not schema.get("additionalProperties", True):
-        declared = list(schema.get("properties", ()))
-        yield ": additionalProperties", F.exists(F.map_keys(fields), lambda key: ~key.isin(declared))

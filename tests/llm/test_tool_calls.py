@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 import re
+from collections.abc import Iterable
 
 import pytest
 from pyspark.sql import functions as F
@@ -132,6 +133,11 @@ def test_no_messages_give_no_rows(spark):
     assert formatted(spark, []).isEmpty()
 
 
+def checked(spark, texts: Iterable[str], schema: dict) -> dict[str, list[str]]:
+    rows = frame(spark, "text string", zip(texts))
+    return dict(rows.select("text", violations(F.parse_json("text"), schema)).collect())
+
+
 def test_nested_schemas(spark):
     stop = {"type": "object", "required": ["city"], "properties": {"city": {"minLength": 2, "pattern": "^[A-Z]"}}}
     schema = {
@@ -156,7 +162,43 @@ def test_nested_schemas(spark):
             "$.stops[].city: pattern", "$.stops[].city: minLength",
         ],
     }
-    texts = frame(spark, "text string", zip(cases))
-    assert dict(texts.select("text", violations(F.parse_json("text"), schema)).collect()) == cases
-    with pytest.raises(ValueError, match="oneOf"):
-        violations(F.parse_json("text"), {"oneOf": []})
+    assert checked(spark, cases, schema) == cases
+
+
+def test_alternatives_references_and_open_objects(spark):
+    schema = {
+        "$defs": {"share": {"type": "number", "exclusiveMinimum": 0, "exclusiveMaximum": 1}},
+        "properties": {
+            "discount": {"anyOf": [{"$ref": "#/$defs/share"}, {"type": "null"}]},
+            "seats": {"oneOf": [{"type": "integer"}, {"type": "number", "minimum": 5}]},
+            "fare": {"allOf": [{"type": "string"}, {"not": {"const": "free"}}]},
+            "stops": {"uniqueItems": True},
+            "version": {"const": {"major": 1}},
+        },
+        "additionalProperties": {"$ref": "#/$defs/share"},
+    }
+    cases = {
+        "{}": [],
+        '{"discount": null, "seats": 2, "fare": "flex", "stops": [1, "1"], "version": {"major": 1.0}}': [],
+        '{"discount": 0.5, "seats": 5.5, "tax": 0.2}': [],
+        '{"discount": 1, "seats": 6}': ["$.discount: anyOf", "$.seats: oneOf"],
+        '{"seats": null, "version": null}': ["$.seats: oneOf", "$.version: const"],
+        '{"fare": "free"}': ["$.fare: not"],
+        '{"fare": 1}': ["$.fare: type"],
+        '{"stops": [{"a": 1, "b": 2}, {"b": 2.0, "a": 1}]}': ["$.stops: uniqueItems"],
+        '{"tax": 0, "tip": 1, "toll": 1}': ["$.*: exclusiveMinimum", "$.*: exclusiveMaximum"],
+    }
+    assert checked(spark, cases, schema) == cases
+
+
+@pytest.mark.parametrize(
+    ("schema", "reason"),
+    [
+        ({"anyOf": [{"patternProperties": {}}]}, "patternProperties"),
+        ({"$ref": "https://example.org/schema"}, "reference"),
+        ({"$defs": {"tree": {"items": {"$ref": "#/$defs/tree"}}}, "$ref": "#/$defs/tree"}, "reference"),
+    ],
+)
+def test_a_schema_that_cannot_be_checked_is_refused(spark, schema, reason):
+    with pytest.raises(ValueError, match=reason):
+        checked(spark, ["{}"], schema)
