@@ -11,6 +11,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from parcelmart.model.spec import TableSpec, fields, in_schema, text
 from parcelmart.model.views import views_over
@@ -25,20 +26,27 @@ PUBLISHED_COMMITS = TableSpec(
     primary_key=("table_name",),
 )
 
+# The column of an incoming table that says which statement takes a row in.
+_PORTION = "load_portion"
+
 
 @dataclass(frozen=True)
 class JdbcSink:
-    """Writes to a database that all executors can reach, creating the `schema`, tables and views that it lacks."""
+    """Writes to a database that all executors can reach, creating the `schema`, tables and views that it lacks.
+
+    Incoming rows are dealt by key into portions of about `statement_rows`, so that no insert sorts a whole table.
+    """
 
     database: Database
     held_back_dir: str
     schema: str = ""
     name: str = "JDBC"
+    statement_rows: int = 1_000_000
 
     def replace(self, tables: Mapping[TableSpec, DataFrame]) -> dict[TableSpec, Published]:
         self._create(tables)
         sent = {spec: self._send(spec, rows, spec.name, tables) for spec, rows in tables.items()}
-        self._apply(tables, self._deletions(tables))
+        self._apply(sent, self._deletions(tables))
         return sent
 
     def catch_up(self, tables: Mapping[TableSpec, Table], rollbacks: int = 0) -> dict[TableSpec, Published]:
@@ -67,16 +75,27 @@ class JdbcSink:
 
     def _send(self, spec: TableSpec, rows: DataFrame, folder: str, tables: Collection[TableSpec]) -> Published:
         accepted, counts = screened(rows, spec, tables, f"{self.held_back_dir}/{folder}")
-        self.database.overwrite(accepted.hint("rebalance"), _incoming(spec.within(self.schema)))
+        incoming, portions = _incoming(spec.within(self.schema)), self._portions(counts)
+        dealt = accepted.withColumn(_PORTION, F.pmod(F.xxhash64(*spec.primary_key), F.lit(portions)))
+        self.database.overwrite(dealt.hint("rebalance"), incoming)
+        if portions > 1:
+            self.database.execute([self.database.dialect.index(incoming, [_PORTION])])
         return counts
 
+    def _portions(self, counts: Published) -> int:
+        return counts.published_rows // self.statement_rows + 1
+
     def _deletions(self, tables: Collection[TableSpec]) -> list[str]:
         return [f"DELETE FROM {spec.within(self.schema).name}" for spec in reversed(tables)]
 
-    def _apply(self, tables: Collection[TableSpec], first: list[str]) -> None:
+    def _apply(self, sent: Mapping[TableSpec, Published], first: list[str]) -> None:
         """Run the `first` statements and take in the incoming rows, all in one transaction."""
-        targets = [spec.within(self.schema) for spec in tables]
-        inserts = [self.database.dialect.insert_missing(target, _incoming(target)) for target in targets]
+        dialect, targets = self.database.dialect, {spec.within(self.schema): counts for spec, counts in sent.items()}
+        inserts = [
+            dialect.insert_missing(target, _incoming(target), f"{dialect.quoted(_PORTION)} = {portion}")
+            for target, counts in targets.items()
+            for portion in range(self._portions(counts))
+        ]
         self.database.execute([*first, *inserts])
         self.database.execute(f"DROP TABLE {_incoming(target)}" for target in targets)
 

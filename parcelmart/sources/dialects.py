@@ -70,12 +70,12 @@ class Dialect:
         name, if_absent = _index_name(table_name, columns), "" if self.indexes_in_table else self.if_absent
         return f"CREATE INDEX{if_absent} {name} ON {table_name} ({self.quoted(*columns)})"
 
-    def insert_missing(self, table: TableSpec, incoming: str) -> str:
-        """Copy the rows with unknown keys from table `incoming`. DISTINCT drops what a retried task wrote twice."""
+    def insert_missing(self, table: TableSpec, incoming: str, where: str) -> str:
+        """Copy some rows of table `incoming` if their keys are new. DISTINCT drops what a retried task wrote twice."""
         values = ", ".join(self._value(incoming, field) for field in table.fields)
         return (
             f"INSERT INTO {table.name} ({self.quoted(*table.columns)}) SELECT DISTINCT {values} FROM {incoming} "
-            f"WHERE NOT EXISTS (SELECT 1 FROM {table.name} WHERE {self._same_key(table, incoming)})"
+            f"WHERE {where} AND NOT EXISTS (SELECT 1 FROM {table.name} WHERE {self._same_key(table, incoming)})"
         )
 
     def update_known(self, table: TableSpec, incoming: str) -> str:

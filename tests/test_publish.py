@@ -129,6 +129,15 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, database, tmp_path):
     assert values(database.read(dbtable=NOTES.name)) == [(2, "sent twice")]
 
 
+def test_a_large_table_is_taken_in_by_portions_in_one_transaction(spark, database, tmp_path):
+    sink, notes = JdbcSink(database, str(tmp_path), "dwh", statement_rows=4), [(id, "old") for id in range(30)]
+    sink.replace({NOTES: frame(spark, NOTES.schema, notes + notes[:5])})
+    assert values(database.read(dbtable="dwh.notes")) == notes
+    with pytest.raises(Exception, match="duplicate key"):
+        sink.replace({NOTES: frame(spark, NOTES.schema, [*((id, "new") for id in range(30)), (7, "another")])})
+    assert values(database.read(dbtable="dwh.notes")) == notes
+
+
 def test_load_files_fill_a_star_schema_whose_keys_are_enforced(spark, locations):
     assert values(publish(spark, locations, ["warehouse"]).select("target").distinct()) == ["FILES"]
     facts = Warehouse(spark, locations.warehouse).facts.read().where("delivery_id < '3'").drop(*AUDIT_COLUMNS)
