@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import accumulate
@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from parcelmart.functions.columns import named, union_all
 from parcelmart.llm.components import connected_components, smallest_reachable
 from parcelmart.llm.tiles import by_tile, tiled
-from parcelmart.llm.workers import list_array, per_batch, per_row
+from parcelmart.llm.workers import list_array, per_batch
 from parcelmart.operators.dedup import among_keys
 from parcelmart.operators.lookup import lookup
 from parcelmart.storage.scratch import materialized, measured
 
 # Vectors of different lengths never share a bucket.
-_BUCKET = "concat_ws(' ', size(vector), place, code)"
+_BUCKET = "concat_ws(' ', dimensions, place, code)"
 _ROUNDING_MARGIN = 1e-9
 
 # A sketch holds a vector's first signs, and so also its codes in the first tables.
@@ -84,20 +84,22 @@ def vector_components(
     left out, and other columns are ignored.
     """
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
-    tables, bits = hashing.shape(rows.count())
-    rows = rows.where("id IS NOT NULL").groupBy("id").agg(F.min("vector").alias("vector"))
+    rows, count = _one_per_id(rows.where("id IS NOT NULL"))
+    tables, bits = hashing.shape(count)
     code = per_batch(
         rows.sparkSession,
         lambda batch: _coded(batch, tables, bits, hashing.seed),
         "digest binary, sketch binary, codes array<long>",
     )
-    coded = materialized(rows.select("*", code("vector").alias("coded")).select("id", "vector", "coded.*"))
+    coded = rows.select("*", code("vector").alias("coded"))
+    coded = materialized(coded.selectExpr("id", "vector", "size(vector) AS dimensions", "coded.*"))
     usable = coded.where("digest IS NOT NULL")
-    alike = {name: f"any_value({name})" for name in ("vector", "sketch", "codes")}
+    alike = {name: f"any_value({name})" for name in ("dimensions", "sketch", "codes")}
     originals = materialized(usable.groupBy("digest").agg(*named(id="min(id)", copies="count(*)", **alike)))
-    originals = _with_families(originals, hashing)
-    firsts = range(0, tables, hashing.tables_at_once)
-    found = _verified(originals, union_all(_screened(originals, first, bits, hashing) for first in firsts), hashing)
+    stored = usable.select("id", "vector")
+    originals = _with_families(originals, stored, hashing)
+    seats = union_all(_screened(originals, first, bits, hashing) for first in range(0, tables, hashing.tables_at_once))
+    found = _verified(originals, stored, seats, hashing)
     links = found.select("root", "id").union(originals.select("family", "id")).toDF("a", "b").where("a <> b")
     family_sizes = originals.groupBy("family").agg(*named(relatives="sum(copies) - 1"))
     verdicts = (
@@ -111,7 +113,13 @@ def vector_components(
     return result.toDF(id_column, "n_links", "component_id", "kept")
 
 
-def _with_families(originals: DataFrame, hashing: Hashing) -> DataFrame:
+def _one_per_id(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The least vector of each id, and their number. Counting the ids first spares unique ones the shuffle."""
+    listed, different = rows.selectExpr("count(id)", "count(DISTINCT id)").first()
+    return rows if listed == different else rows.groupBy("id").agg(F.min("vector").alias("vector")), different
+
+
+def _with_families(originals: DataFrame, vectors: DataFrame, hashing: Hashing) -> DataFrame:
     """Gather crowds of near copies into families, whose members need not be compared with one another.
 
     The centre of a crowded bucket is its vector that lies in the most crowded buckets. A vector joins the
@@ -130,9 +138,9 @@ def _with_families(originals: DataFrame, hashing: Hashing) -> DataFrame:
     hubs = hubs.agg(*named(hub="max(centre).id", centres="map_from_entries(collect_list(struct(place, centre.id)))"))
     hubs = materialized(hubs)
 
-    hub_vectors = among_keys(originals.selectExpr("id AS hub", "vector AS hub_vector"), hubs.select("hub"))
-    in_crowds = lookup(originals.join(hubs, "id"), materialized(hub_vectors), ["hub"], spread_by=["id"], census=hubs)
-    cosine = per_row(originals.sparkSession, lambda a, b: _cosines(np.array([a]), np.array([b])).item(), "double")
+    hub_vectors = among_keys(vectors.toDF("hub", "hub_vector"), hubs.select("hub"))
+    in_crowds = lookup(vectors.join(hubs, "id"), materialized(hub_vectors), ["hub"], spread_by=["id"], census=hubs)
+    cosine = per_batch(originals.sparkSession, _paired_cosines, "double")
     is_near = cosine("vector", "hub_vector") >= math.cos(math.acos(hashing.threshold) / 2) + _ROUNDING_MARGIN
     families = in_crowds.select("id", "centres", F.when(is_near, F.col("hub")).alias("family"))
     return materialized(originals.join(families, "id", "left").withColumn("family", F.coalesce("family", "id")))
@@ -171,9 +179,9 @@ def _likely(tile: pa.Table, bits: int, distance: int) -> pa.Table:
     return tile.select(_SEATS).take(np.union1d(a, b))
 
 
-def _verified(originals: DataFrame, seats: DataFrame, hashing: Hashing) -> DataFrame:
+def _verified(originals: DataFrame, vectors: DataFrame, seats: DataFrame, hashing: Hashing) -> DataFrame:
     """For each tile: how many `partners` an `id` has there by exact cosine, and the `root` of its tree."""
-    seated = originals.select("id", "family", "copies", "vector", "codes").join(seats, "id")
+    seated = originals.select("id", "family", "copies", "codes").join(seats, "id").join(vectors, "id")
     tiles = by_tile(seated.selectExpr("* EXCEPT (codes)", "slice(codes, 1, place) AS earlier_codes"))
     return materialized(
         tiles.applyInArrow(lambda tile: _partners(tile, hashing.threshold), "id long, partners long, root long")
@@ -213,15 +221,13 @@ def _new_pairs(
 
 def _coded(vectors: pa.ListArray, tables: int, bits: int, seed: int) -> pa.StructArray:
     """A digest and a sketch of each vector that has a direction, and its code in every table."""
-    lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
     digests, codes = np.full(len(vectors), None), np.zeros((len(vectors), tables), np.int64)
     sketches = np.zeros((len(vectors), SKETCH_BITS // 8), np.uint8)
-    for length in np.unique(lengths[lengths > 0]).tolist():
-        rows = np.flatnonzero(lengths == length)
+    for rows in _by_length(vectors):
         matrix = _matrix(vectors.take(rows))
         usable = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
         rows, matrix = rows[usable], _rescaled(matrix[usable])
-        signs = matrix @ _hyperplanes(length, max(tables * bits, SKETCH_BITS), seed) > 0
+        signs = matrix @ _hyperplanes(matrix.shape[1], max(tables * bits, SKETCH_BITS), seed) > 0
         codes[rows] = _codes(signs[:, : tables * bits], bits)
         sketches[rows] = np.packbits(signs[:, :SKETCH_BITS], axis=1)
         digests[rows] = np.array([xxhash.xxh3_128_digest(vector.tobytes()) for vector in matrix], object)
@@ -243,6 +249,12 @@ def _hyperplanes(dimensions: int, count: int, seed: int) -> np.ndarray:
     return np.random.default_rng(seed).standard_normal((dimensions, count))
 
 
+def _by_length(vectors: pa.ListArray) -> Iterator[np.ndarray]:
+    """For each length but zero, the rows whose vectors have it."""
+    lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
+    return (np.flatnonzero(lengths == length) for length in np.unique(lengths[lengths > 0]))
+
+
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Lists of one length as rows. Null components become NaN."""
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), len(lists[0]))
@@ -253,6 +265,15 @@ def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
 
 
+def _paired_cosines(left: pa.ListArray, right: pa.ListArray) -> pa.Array:
+    """The cosine of each row's two vectors, which have the same length."""
+    cosines = np.zeros(len(left))
+    for rows in _by_length(left):
+        a, b = (_rescaled(_matrix(side.take(rows))) for side in (left, right))
+        cosines[rows] = np.vecdot(a, b) / (np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1))
+    return pa.array(cosines)
+
+
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
     """Doubles, scaled by powers of two: that rounds nothing, and keeps squares from overflowing or vanishing."""
     vectors = vectors.astype(np.float64)

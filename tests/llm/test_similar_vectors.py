@@ -51,6 +51,15 @@ def test_fewer_tables_reach_the_asked_recall_and_invent_no_link(spark, clustered
     assert 0.9 <= counts[in_loose_clusters].sum() / exact[in_loose_clusters].sum() < 1
 
 
+@pytest.mark.usefixtures("as_at_scale")
+def test_crowds_of_different_lengths_stay_apart(spark):
+    draw = np.random.default_rng(4)
+    crowds = [draw.normal(size=length) + draw.normal(scale=0.01, size=(40, length)) for length in (8, 16)]
+    rows = enumerate(vector.tolist() for pair in zip(*crowds) for vector in pair)
+    found = vector_components(frame(spark, "vec_id long, embedding array<double>", rows), Hashing(block_rows=10))
+    assert values(found) == [(id, 39, id % 2, id < 2) for id in range(80)]
+
+
 def sketches_of(vectors: np.ndarray) -> pa.Array:
     return _coded(pa.array(vectors.tolist()), 32, 8, 0).field("sketch")
 
