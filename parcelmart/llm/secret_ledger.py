@@ -59,9 +59,12 @@ class SecretLedger:
         text = text_or_empty(text_column)
         addressed = versions.select(F.struct(*keys).alias("place"), text.alias("text"))
         addressed = addressed.select("*", _blob(F.col("text")).alias("blob"), F.xxhash64("place").alias("lot"))
-        places = materialized(addressed.drop("text"))
+        places, listed = measured(addressed.drop("text"))
         unseen, seen = measured(self._unseen(places), pairs="coalesce(sum(size(rules)), 0)")
-        if seen["rows"]:
+        if 0 < seen["pairs"] == listed["rows"] * len(self.rules):
+            # Every text is new and has no copy, as in a deduplicated corpus, so each is scanned where it lies.
+            self._record(addressed.withColumn("rules", self._every_rule()))
+        elif seen["pairs"]:
             # The lot picks one copy of each blob, and keeps the other copies from piling up in its task.
             self._record(addressed.drop("place").join(unseen, ["blob", "lot"]).dropDuplicates(["blob", "lot"]))
         reported = lookup(places, materialized(self._spans()), ["blob"], spread_by=["lot"])
@@ -83,6 +86,9 @@ class SecretLedger:
     def _versions(self) -> Column:
         return F.lit([rule.version for rule in self.rules]).cast("array<string>")
 
+    def _every_rule(self) -> Column:
+        return F.lit(list(range(len(self.rules)))).cast("array<int>")
+
     def _rule_number(self, version: Column) -> Column:
         """The place of a version among the present rules, or -1."""
         return (F.array_position(self._versions(), version) - 1).cast("int")
@@ -93,8 +99,8 @@ class SecretLedger:
         done = history.select("blob", F.transform("rule_versions", lambda v: self._rule_number(v)).alias("done"))
         blobs = places.select("blob", "lot").unionByName(done, allowMissingColumns=True).groupBy("blob")
         blobs = blobs.agg(*named(lot="min(lot)", done="flatten(collect_set(done))")).where("lot IS NOT NULL")
-        every_rule = F.lit(list(range(len(self.rules)))).cast("array<int>")
-        return blobs.select("blob", "lot", F.array_except(every_rule, "done").alias("rules")).where("size(rules) > 0")
+        rules = F.array_except(self._every_rule(), "done")
+        return blobs.select("blob", "lot", rules.alias("rules")).where("size(rules) > 0")
 
     def _record(self, blobs: DataFrame) -> None:
         rules = self.rules

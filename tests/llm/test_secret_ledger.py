@@ -59,6 +59,15 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     assert scan(GENERAL_RULES, HISTORY) == (0, 0, leaks)
 
 
+@pytest.mark.parametrize("copies", [1, 3])
+def test_each_blob_gets_one_entry_whether_or_not_it_has_copies(spark, tmp_path, copies):
+    ledger, rows = SecretLedger(spark, str(tmp_path)), [("a", 1, LEAK), ("a", 2, "clean"), (None, None, None)]
+    versions = frame(spark, VERSIONS, rows * copies)
+    first, second = ledger.scan(versions), ledger.scan(versions)
+    assert (first.scanned_blobs, second.scanned_blobs, ledger.entries().count()) == (3, 0, 3)
+    assert values(second.findings.where("size(spans) > 0"), "path", "version") == [("a", 1)] * copies
+
+
 def test_a_scan_that_did_not_finish_counts_for_nothing(spark, tmp_path):
     ledger, versions = SecretLedger(spark, str(tmp_path)), frame(spark, VERSIONS, HISTORY)
     ledger.scan(versions)
