@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 from parcelmart.functions.columns import named, stamped
 from parcelmart.functions.times import date_literal
 from parcelmart.jobs.dimensions import LoadCounts
-from parcelmart.model.entities import Entity
+from parcelmart.model.entities import DIMENSIONS, Entity
 from parcelmart.model.warehouse import FACT_DELIVERY
-from parcelmart.operators.lookup import narrowed
+from parcelmart.operators.lookup import Lookup, fits_broadcast, narrowed
+from parcelmart.operators.screen import split_by_keys
 from parcelmart.plans.facts import IS_COMPLETE, REJECTS_SCHEMA, complete_facts, rejects, with_current_keys
 from parcelmart.plans.replay import replay
 from parcelmart.session import together
 from parcelmart.sources.extracts import Extracts
 from parcelmart.storage.buckets import BucketedTable
 from parcelmart.storage.daily import DailyFolder
-from parcelmart.storage.months import MonthlyTable
+from parcelmart.storage.months import MONTH, MonthlyTable, in_months
 from parcelmart.storage.scratch import materialized, measured, scratch_scope, work_folder
 
 log = logging.getLogger(__name__)
@@ -30,6 +31,24 @@ log = logging.getLogger(__name__)
 _LOADED_IDS = "delivery_id string, load_date date, fact_delivery_id bigint, fact_commit bigint"
 _ID_FIGURES = {"key": "max(fact_delivery_id)", "last_load": "string(max(load_date))", "fact_commit": "max(fact_commit)"}
 
+# A month with at least this share of a load's facts gets a file from every task, so a task writes at most ten such.
+_BUSY_SHARE = 0.1
+
+
+def by_date(facts: DataFrame) -> DataFrame:
+    """Ranges of dates gather a month's few late facts into one file and split a busy day over many tasks."""
+    return facts.repartitionByRange("date_key", "delivery_id")
+
+
+def _quiet_months_by_date(facts: DataFrame) -> DataFrame:
+    """`by_date` for only those months whose facts would otherwise be scattered over small files."""
+    if fits_broadcast(facts):
+        return by_date(facts)
+    sizes = dict(facts.groupBy(F.expr(MONTH)).count().collect())
+    least = _BUSY_SHARE * sum(sizes.values())
+    busy = in_months([month for month, size in sizes.items() if size >= least])
+    return facts.where(busy).unionByName(by_date(facts.where(f"NOT ({busy})")))
+
 
 class Loaded(NamedTuple):
     """The `delivery_id` and `load_date` of all facts, with their number, their highest key and the latest load."""
@@ -80,34 +99,39 @@ class FactTable:
     def load(self, deliveries: DataFrame, current: Mapping[Entity, DataFrame], run_day: date) -> LoadCounts:
         """Append a day's complete, unseen deliveries with the keys of the `current` versions; set the others aside.
 
-        The lookups run once, and both outputs and the day's counts come from their stored result.
+        The lookups run once, and the facts and the day's counts come from their stored result. It has keys in
+        place of the six ids, so the few rejected rows are fetched whole from the staged ones.
         """
-        (ids, total, highest_key, last_load), with_keys = together(
-            self.table.spark, self.loaded, lambda: with_current_keys(deliveries, current)
-        )
+        ids, total, highest_key, last_load = self.loaded()
         inserted = ids.where(f"load_date = {date_literal(run_day)}").count() if last_load >= run_day else 0
         known = narrowed(ids.selectExpr("delivery_id", "true AS known"), deliveries, "delivery_id")
-        lookups = with_keys.join(known, "delivery_id", "left")
+        lookups = with_current_keys(deliveries, current, Lookup(known, "delivery_id"))
         outcomes = {"skipped": f"count_if(NOT {IS_COMPLETE})", "added": f"count_if({IS_COMPLETE} AND known IS NULL)"}
-        looked_up, counts = measured(lookups, **outcomes)
-        writes = [lambda: self.rejects.replace_days(rejects(looked_up).hint("rebalance"), [run_day])]
+        looked_up, counts = measured(lookups.drop(*(entity.id for entity in DIMENSIONS)), dense=True, **outcomes)
+        reasons = looked_up.where(f"NOT {IS_COMPLETE}").select("extract_date", "delivery_id", "missing")
+        suspects, _ = split_by_keys(deliveries, reasons.select("delivery_id"))
+        rejected = rejects(suspects.join(reasons, ["extract_date", "delivery_id"]))
+        writes = [lambda: self.rejects.replace_days(rejected.hint("rebalance"), [run_day])]
         if counts["added"]:
-            writes.append(lambda: self.append(complete_facts(looked_up.where("known IS NULL")), highest_key))
+            added = complete_facts(looked_up.where("known IS NULL"))
+            writes.append(lambda: self.append(_quiet_months_by_date(added), highest_key, in_place=True))
         together(self.table.spark, *writes)
         if counts["skipped"]:
             log.warning("%s: skipped %d incomplete deliveries, see %s", run_day, counts["skipped"], self.rejects.path)
         return LoadCounts(counts["rows"], inserted + counts["added"], 0, counts["skipped"], total + counts["added"])
 
-    def append(self, facts: DataFrame, highest_key: int = 0, replacing: Collection[int] = ()) -> int:
+    def append(
+        self, facts: DataFrame, highest_key: int = 0, replacing: Collection[int] = (), in_place: bool = False
+    ) -> int:
         """Store facts as one commit, in place of the months (yyyyMM) that they are `replacing`.
 
-        Ranges of dates gather a month's few late facts into one file and split a busy day over many
-        tasks. The writing tasks number the facts that have no key yet, so keys are unique but not gapless.
+        They are laid out `by_date`, unless they are to be written `in_place` by the tasks that hold them.
+        The writing tasks number the facts that have no key yet, so keys are unique but not gapless.
         """
         key = f"{highest_key + 1}L + monotonically_increasing_id()"
         if "fact_delivery_id" in facts.columns:
             key = f"coalesce(fact_delivery_id, {key})"
-        keyed = facts.repartitionByRange("date_key", "delivery_id").withColumn("fact_delivery_id", F.expr(key))
+        keyed = (facts if in_place else by_date(facts)).withColumn("fact_delivery_id", F.expr(key))
         rows = keyed if "created_at" in facts.columns else stamped(keyed)
         return self.table.commit(self.spec.conform(rows), replacing)
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,22 @@ CENSUS_COUNT = "_census_count"
 NARROW_FROM_RATIO = 8
 
 
+class Lookup(NamedTuple):
+    """A table in which a row finds at most one match: equal in the column `on`, and satisfying `where`."""
+
+    table: DataFrame
+    on: str
+    where: str = "true"
+
+    @property
+    def added(self) -> list[str]:
+        return [column for column in self.table.columns if column != self.on]
+
+
+def key_hash(*columns: str) -> str:
+    return f"xxhash64({', '.join(columns)})"
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is within the session's broadcast limit, so that Spark will broadcast it."""
     return _size(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -68,11 +85,11 @@ def lookup(
         def hashed(*columns: str) -> str:
             return f"xxhash64({', '.join(f'CAST({column} AS {types[column]})' for column in columns)})"
 
-        key_hash = hashed(*on)
-        counted = f"explode(array({', '.join(map(hashed, counted_with))}))" if counted_with else key_hash
+        on_hash = hashed(*on)
+        counted = f"explode(array({', '.join(map(hashed, counted_with))}))" if counted_with else on_hash
         hot = _hot_keys(rows if census is None else census, counted)
-        rows = _sliced(rows, hot, key_hash, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_slices, 1))")
-        table = _sliced(table, hot, key_hash, "explode(sequence(0, coalesce(_slices, 1) - 1))")
+        rows = _sliced(rows, hot, on_hash, f"pmod({key_hash(*spread_by)}, coalesce(_slices, 1))")
+        table = _sliced(table, hot, on_hash, "explode(sequence(0, coalesce(_slices, 1) - 1))")
         table = table.hint(strategy) if strategy else table
         keys.append("_slice")
     renamed = {key: f"_table_{key}" for key in keys}
@@ -81,20 +98,80 @@ def lookup(
     return joined.drop("_slice", *renamed.values())
 
 
+def chained_lookups(rows: DataFrame, tables: Sequence[Lookup], id_column: str, census: DataFrame) -> DataFrame:
+    """A left `lookup` in one table after the other. The whole rows are shuffled for each that is not broadcast."""
+    counted = [wanted.on for wanted in tables if wanted.on != id_column]
+    for wanted in tables:
+        rows = _joined(rows, wanted, "left", id_column, census, counted)
+    return rows
+
+
+def lookups(
+    rows: DataFrame, tables: Sequence[Lookup], id_column: str, day: str | None = None, census: DataFrame | None = None
+) -> DataFrame:
+    """`chained_lookups` for which the whole rows are shuffled once, however many of the tables are large.
+
+    Only the column that is looked up travels to a large table, with the hash of `id_column` and the `day` as the
+    address to which the match returns. The rows are read once per large table for that, so they should be a scan.
+    Should two rows have the same address, all rows are carried from table to table instead.
+    """
+    census, small, large = rows if census is None else census, [], []
+    for wanted in tables:
+        (small if fits_broadcast(wanted.table) else large).append(wanted)
+    columns = [*rows.columns, *(column for wanted in tables for column in wanted.added)]
+    found = chained_lookups(rows, small, id_column, census)
+    if not large or fits_broadcast(rows):
+        return chained_lookups(found, large, id_column, census).selectExpr(*columns)
+
+    days, asked = [day] if day else [], [wanted.on for wanted in large]
+    hashes = {column: f"if({column} IS NULL, NULL, {key_hash(column)})" for column in asked}
+    most = _largest_groups(rows, hashes | {"_address": key_hash(id_column, *days)})
+    if most.get("_address", 0) > 1:
+        return chained_lookups(found, large, id_column, census).selectExpr(*columns)
+
+    skewed = [column for column in asked if most.get(column, 0) >= 2 * MIN_SLICE_ROWS]
+    asking = rows.selectExpr("*", f"{key_hash(id_column)} AS _address")
+    # The day is no join key, so that all days of an id end up in one partition, ready to be compared.
+    returned = f"{key_hash(id_column)} = _address" + (f" AND {day} >= _day AND {day} <= _day" if day else "")
+    for wanted in large:
+        matches = _joined(asking, wanted, "inner", "_address", census, skewed)
+        answers = matches.selectExpr("_address", *(f"{day} AS _day" for day in days), *wanted.added)
+        found = found.join(answers, F.expr(returned), "left").drop("_address", "_day")
+    return found.selectExpr(*columns)
+
+
+def _joined(
+    rows: DataFrame, wanted: Lookup, how: str, row_id: str, census: DataFrame, skewed: Sequence[str]
+) -> DataFrame:
+    """Only columns that may be `skewed` are sliced. For the others, a table that lies in buckets stays where it is."""
+    table, on, where = wanted
+    if on in skewed:
+        return lookup(rows, table, [on], how=how, where=where, spread_by=[row_id], census=census, counted_with=skewed)
+    return rows.join(table.withColumnRenamed(on, "_key"), F.expr(f"{on} = _key AND ({where})"), how).drop("_key")
+
+
+def _largest_groups(rows: DataFrame, hashes: Mapping[str, str]) -> dict[str, int]:
+    """For each named hash that is not always null, the most rows that share one value of it."""
+    pairs = ", ".join(f"{place}, {hashed}" for place, hashed in enumerate(hashes.values()))
+    listed = rows.selectExpr(f"stack({len(hashes)}, {pairs}) AS (place, hash)").where("hash IS NOT NULL")
+    largest = listed.groupBy("place", "hash").count().groupBy("place").max("count").collect()
+    return {list(hashes)[place]: size for place, size in largest}
+
+
 def _size(rows: DataFrame) -> int:
     """The bytes that Spark plans with, which it derives from the sizes of the files."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def _hot_keys(census: DataFrame, key_hash: str) -> DataFrame:
+def _hot_keys(census: DataFrame, hashed: str) -> DataFrame:
     """Keys are counted by hash: that is narrow, covers null, and a collision only splits one key more."""
     weight = CENSUS_COUNT if CENSUS_COUNT in census.columns else "1"
-    by_key = census.selectExpr(f"{key_hash} AS _hot", f"{weight} AS _weight").groupBy("_hot")
+    by_key = census.selectExpr(f"{hashed} AS _hot", f"{weight} AS _weight").groupBy("_hot")
     counts = by_key.agg(F.sum("_weight").alias("count"))
     slice_rows = counts.selectExpr(f"greatest(ceil(sum(count) / {MAX_SLICES}), {MIN_SLICE_ROWS})").scalar()
     return counts.select("_hot", F.floor(F.col("count") / slice_rows).alias("_slices")).where("_slices > 1")
 
 
-def _sliced(side: DataFrame, hot: DataFrame, key_hash: str, slices: str) -> DataFrame:
-    marked = side.join(F.broadcast(hot), F.expr(f"{key_hash} = _hot"), "left")
+def _sliced(side: DataFrame, hot: DataFrame, hashed: str, slices: str) -> DataFrame:
+    marked = side.join(F.broadcast(hot), F.expr(f"{hashed} = _hot"), "left")
     return marked.selectExpr("*", f"{slices} AS _slice").drop("_hot", "_slices")

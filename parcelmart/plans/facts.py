@@ -15,7 +15,7 @@ from parcelmart.functions.times import date_key, minutes_between
 from parcelmart.model.entities import DELIVERIES, DIMENSIONS, Entity
 from parcelmart.model.spec import schema_of
 from parcelmart.operators.history import valid_on
-from parcelmart.operators.lookup import lookup, narrowed
+from parcelmart.operators.lookup import Lookup, lookup, lookups, narrowed
 
 IS_COMPLETE = "missing = ''"
 
@@ -26,12 +26,10 @@ REJECTS_SCHEMA = (
 )
 
 
-def with_current_keys(deliveries: DataFrame, current: Mapping[Entity, DataFrame]) -> DataFrame:
-    """Add the surrogate key of each dimension's current version, and what is `missing`."""
-    rows = deliveries
-    for entity in DIMENSIONS:
-        keys = narrowed(current[entity].select(entity.id, entity.key), deliveries, entity.id)
-        rows = lookup(rows, keys, [entity.id], spread_by=["delivery_id"], census=deliveries, counted_with=_IDS)
+def with_current_keys(deliveries: DataFrame, current: Mapping[Entity, DataFrame], *more: Lookup) -> DataFrame:
+    """Add the surrogate key of each dimension's current version, what `more` tables hold, and what is `missing`."""
+    keys = [Lookup(narrowed(current[e].select(e.id, e.key), deliveries, e.id), e.id) for e in DIMENSIONS]
+    rows = lookups(deliveries, [*keys, *more], "delivery_id")
     return with_missing(rows, {entity: entity.key for entity in DIMENSIONS})
 
 

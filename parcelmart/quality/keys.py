@@ -90,14 +90,30 @@ def repeated_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def dangling_rows(spec: TableSpec, tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """The rows of a table that point at no row of one of its parents."""
+    """The rows of a table that point at no row of one of its parents.
+
+    The different keys are checked first, so the rows themselves are joined only with parents that lack one.
+    """
     rows = tables[spec]
-    if not spec.parents:
+    if not (parents := _parents_lacking_keys(spec, tables)):
         return rows.limit(0)
-    for parent in spec.parents:
+    for parent in parents:
         keys = tables[parent].selectExpr(*parent.primary_key, f"true AS in_{parent.name}").distinct()
         rows = lookup(rows, keys, parent.primary_key, spread_by=spec.primary_key, census=tables[spec])
-    return rows.where(f"NOT ({all_present(*(f'in_{parent.name}' for parent in spec.parents))})").select(spec.columns)
+    return rows.where(f"NOT ({all_present(*(f'in_{parent.name}' for parent in parents))})").select(spec.columns)
+
+
+def _parents_lacking_keys(spec: TableSpec, tables: Mapping[TableSpec, DataFrame]) -> list[TableSpec]:
+    def unknown_keys(parent: TableSpec) -> DataFrame:
+        key = list(parent.primary_key)
+        # Spark would move an anti join below `distinct`, where all rows of a hot key meet in one task.
+        found = tables[spec].select(key).distinct().join(tables[parent].selectExpr(*key, "true AS known"), key, "left")
+        return found.where("known IS NULL").selectExpr(f"'{parent.name}' AS parent")
+
+    if not spec.parents:
+        return []
+    lacking = {row.parent for row in union_all(map(unknown_keys, spec.parents)).distinct().collect()}
+    return [parent for parent in spec.parents if parent.name in lacking]
 
 
 def audit_warehouse(tables: Mapping[TableSpec, DataFrame], run_day: date) -> DataFrame:
