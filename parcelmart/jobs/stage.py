@@ -41,12 +41,16 @@ class StagingArea:
     def replace(self, entity: Entity, rows: DataFrame) -> int:
         """Replace the entity's whole table, and return its new size."""
         loaded, path = rows.withColumn("load_timestamp", F.current_timestamp()), self._table(entity).path
-        size = files.overwrite(loaded, path, "extract_date")["rows"]
+        size = files.overwrite(loaded, path, "extract_date", dense=True)["rows"]
         if not size:
             # A partitioned write of no rows leaves no file, and other tools need one to see the columns.
             files.overwrite(loaded.limit(0), path)
         return size
 
+    def stage(self, entity: Entity, records: DataFrame) -> int:
+        """`replace` the entity's table with raw records, cleaned."""
+        return self.replace(entity, clean(records, entity, in_place=True))
+
     def read(self, entity: Entity, day: date | None = None) -> DataFrame:
         table = self._table(entity)
         files.require_finished(self.spark, table.path)
@@ -73,7 +77,7 @@ def stage_day(spark: SparkSession, raw_dir: str, staging_dir: str, run_day: date
     staging = StagingArea(spark, staging_dir)
     files.require(spark, raw_dir)
     raw = concurrently(spark, lambda entity: raw_records(spark, raw_dir, entity, run_day), ENTITIES)
-    sizes = concurrently(spark, lambda entity: staging.replace(entity, clean(raw[entity], entity)), ENTITIES)
+    sizes = concurrently(spark, lambda entity: staging.stage(entity, raw[entity]), ENTITIES)
     staging.quality_reports.replace_days(quality_report(raw, sizes), [run_day])
     return {STAGING_TABLES[entity].name: size for entity, size in sizes.items()}
 
@@ -111,7 +115,7 @@ def stage_history(
     staging = StagingArea(extracts.spark, work_folder(extracts.spark))
 
     def stage(entity: Entity) -> int:
-        rows = staged(extracts, entity)
+        rows = staged(extracts, entity, in_place=True)
         return staging.replace(entity, rows.select("extract_date", entity.id, *attributes) if attributes else rows)
 
     concurrently(extracts.spark, stage, entities)

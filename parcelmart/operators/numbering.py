@@ -43,6 +43,7 @@ def number_ranges(ranges: DataFrame, order: Sequence[str], name: str, after: int
     place = f"monotonically_increasing_id() & {(1 << _PLACE_BITS) - 1}"
     placed, seen = measured(
         ranges.sortWithinPartitions(*order).selectExpr("*", "spark_partition_id() AS _range", f"{place} AS _place"),
+        dense=True,
         last_range="coalesce(max(_range), 0)",
     )
     sizes = dict(placed.groupBy("_range").count().collect()) if seen["last_range"] else {}

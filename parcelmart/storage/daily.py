@@ -26,9 +26,8 @@ class DailyFolder:
 
         No other day is touched, and the new files are swapped in only after all of them are written.
         """
-        written = files.overwrite(
-            rows, self.path, self.day_column, only_written_partitions=True, days=f"collect_set({self.day_column})"
-        )
+        seen = f"collect_set({self.day_column})"
+        written = files.overwrite(rows, self.path, self.day_column, only_written_partitions=True, dense=True, days=seen)
         self.empty_days(set(days) - set(written["days"]))
         return written["rows"]
 

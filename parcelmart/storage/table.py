@@ -114,7 +114,7 @@ class Table:
         return rows.hint("rebalance", *self.partition_by)
 
     def _write(self, rows: DataFrame, folder: str) -> int:
-        return files.overwrite(rows, folder, *self.partition_by)["rows"]
+        return files.overwrite(rows, folder, *self.partition_by, dense=True)["rows"]
 
     @property
     def _stored_schema(self) -> str:

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
-from parcelmart.jobs.stage import stage_history
+from parcelmart.jobs.ingest import ingest
+from parcelmart.jobs.stage import stage_day, stage_history
 from parcelmart.jobs.warehouse import Warehouse
+from parcelmart.model.entities import DELIVERIES
+from parcelmart.operators import screen
+from parcelmart.operators.dedup import first_per_key
 from parcelmart.operators.lookup import Lookup, lookups
 from parcelmart.storage import files
 from tests.records import DAY_1, DAY_2, delivery, master_data, values, write_extracts
@@ -59,3 +64,27 @@ def test_a_load_shuffles_whole_deliveries_once(spark, extracts, tmp_path, writte
     assert sum(shuffles(rows, "base_cost") for rows in steps if "known" in rows.columns) == 1
     assert values(warehouse.facts.read(), "delivery_id", "base_cost") == [("1", 14)]
     assert values(warehouse.facts.rejects.read(), "package_id", "missing") == [("unknown", "package")]
+
+
+def passes_screen(rows) -> bool:
+    """Whether some rows are let through unshuffled because a bitmap rules their keys out."""
+    return bool(re.search(r"Filter NOT .*_set#", rows._jdf.queryExecution().optimizedPlan().toString()))
+
+
+@pytest.mark.parametrize("words", [1, screen.SCREEN_WORDS])
+def test_deduplicating_in_place_is_exact_however_full_the_bitmap_is(spark, monkeypatch, words):
+    monkeypatch.setattr(screen, "SCREEN_WORDS", words)
+    rows = spark.range(3000).selectExpr("nullif(id % 2900, 3) AS key", "id")
+    expected = values(first_per_key(rows, ["key"], ["id DESC"]))
+    assert values(screen.first_per_key_in_place(rows, ["key"], ["id DESC"])) == expected
+
+
+def test_a_day_is_staged_in_place_and_stored_densely(spark, extracts, tmp_path, written, configure):
+    configure("spark.sql.parquet.compression.codec", "snappy")
+    assert files.dense_codec(spark) == "snappy"
+    spark.conf.unset("spark.sql.parquet.compression.codec")
+    ingest(extracts, f"{tmp_path}/raw", DAY_1, entities=[DELIVERIES])
+    assert stage_day(spark, f"{tmp_path}/raw", f"{tmp_path}/staging", DAY_1)["stg_delivery"] == 2
+    assert [passes_screen(rows) for rows in written("/stg_delivery")] == [True]
+    stored = [pq.read_metadata(path) for path in tmp_path.glob("*/*deliver*/*/*.parquet")]
+    assert {part.row_group(0).column(0).compression for part in stored} == {"ZSTD"}
