@@ -16,7 +16,6 @@ from parcelmart.model.entities import DELIVERIES, DELIVERY_DETAILS, DIMENSIONS,
 from parcelmart.operators.history import valid_on
 from parcelmart.plans.dimensions import as_date_rows, delivery_dates
 from parcelmart.plans.replay import ReplayedStar, replay_with_warehouse_keys
-from parcelmart.plans.staging import staged
 from parcelmart.plans.star import Star, StoredStar
 from parcelmart.session import concurrently, report_frame, together
 from parcelmart.sources.extracts import Extracts
@@ -85,10 +84,11 @@ class Warehouse:
             raise OutOfOrderError("the warehouse holds other run days already; go on with nightly loads")
         self.progress.start(last_day)
         dimensions = concurrently(self.spark, lambda entity: self.dimensions[entity].bootstrap(extracts), DIMENSIONS)
+        replayed = ReplayedStar(extracts, dimensions)
         if not self.dates.table.exists():
-            self.dates.table.commit(as_date_rows(delivery_dates(staged(extracts, DELIVERIES))))
+            self.dates.table.commit(as_date_rows(delivery_dates(replayed.deliveries)))
         if not self.facts.table.exists():
-            self.facts.append(ReplayedStar(extracts, dimensions).facts)
+            self.facts.append(replayed.facts)
         self.progress.mark(last_day, "finished")
 
 
@@ -129,7 +129,7 @@ def load_fact_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     extracts = Extracts(spark, source_dir)
     dimensions, staging = together(
         spark,
-        lambda: replay_with_warehouse_keys(extracts, *DIMENSIONS).dimensions,
+        lambda: replay_with_warehouse_keys(extracts, *DIMENSIONS, attributes=False).dimensions,
         lambda: stage_history(extracts, [DELIVERIES]),
     )
     facts = FactTable(spark, work_folder(spark))

@@ -8,15 +8,17 @@ multiply with the number of days.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from parcelmart.functions.times import END_OF_TIME
 from parcelmart.model.entities import DELIVERIES, DIMENSIONS, Entity
 from parcelmart.operators.dedup import first_per_key
+from parcelmart.operators.lookup import Lookup, key_hash, lookups
 from parcelmart.operators.numbering import with_distinct_numbers
 from parcelmart.plans.dimensions import history, with_keys
-from parcelmart.plans.facts import complete_facts, with_missing, with_version_valid_on
+from parcelmart.plans.facts import complete_facts, with_missing
 from parcelmart.plans.staging import converted, first_seen, staged
 from parcelmart.plans.star import Attributes, Star
 from parcelmart.session import concurrently
@@ -30,14 +32,20 @@ class ReplayedStar(Star):
         super().__init__(dimensions)
         self.extracts = extracts
 
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        """The staged deliveries of all run days."""
+        return staged(self.extracts, DELIVERIES, in_place=True)
+
     def facts_with(self, attributes: Attributes) -> DataFrame:
         unwanted_ids = [entity.id for entity in DIMENSIONS if entity.id not in attributes.get(entity, ())]
         facts = complete_facts(self.looked_up(attributes)).drop(*unwanted_ids)
-        return first_per_key(facts, ["delivery_id"], ["load_date"])
+        # Lookups in several large dimensions leave the rows partitioned by this hash.
+        return first_per_key(facts, [key_hash("delivery_id"), "delivery_id"], ["load_date"])
 
     def looked_up(self, attributes: Attributes) -> DataFrame:
         """Every staged delivery with what its own day's load found for its ids, and what was `missing` then."""
-        rows, census = staged(self.extracts, DELIVERIES), delivery_census(self.extracts)
+        tables, ends = [], {entity: f"_{entity.singular}_expiry" for entity in DIMENSIONS}
         for entity in DIMENSIONS:
             columns = [column for column in attributes.get(entity, ()) if column != entity.id]
             if entity in self.dimensions:
@@ -48,9 +56,12 @@ class ReplayedStar(Star):
                 # It is enough to know since when an id exists, which spares reading and comparing its attributes.
                 lifetime = ("first_seen AS effective_date", f"{END_OF_TIME} AS expiry_date")
                 versions = first_seen(self.extracts, entity).selectExpr(entity.id, *lifetime)
-            rows = with_version_valid_on(rows, "extract_date", entity, versions, *columns, census=census)
+            validity = (f"effective_date AS {entity.version}", f"expiry_date AS {ends[entity]}")
+            valid = f"{entity.version} <= extract_date AND extract_date < {ends[entity]}"
+            tables.append(Lookup(versions.selectExpr(entity.id, *columns, *validity), entity.id, valid))
+        rows = lookups(self.deliveries, tables, "delivery_id", "extract_date", delivery_census(self.extracts))
         found = {entity: entity.version for entity in DIMENSIONS}
-        return with_missing(rows, found).drop(*found.values())
+        return with_missing(rows, found).drop(*found.values(), *ends.values())
 
 
 def delivery_census(extracts: Extracts) -> DataFrame:
@@ -58,13 +69,17 @@ def delivery_census(extracts: Extracts) -> DataFrame:
     return converted(extracts.records(DELIVERIES), DELIVERIES)
 
 
-def replay_dimension(extracts: Extracts, entity: Entity) -> DataFrame:
-    """All of an entity's versions, with the surrogate keys that the nightly loads give them."""
-    return with_keys(history(staged(extracts, entity), entity), entity)
+def replay_dimension(extracts: Extracts, entity: Entity, attributes: bool = True) -> DataFrame:
+    """All of an entity's versions, with the surrogate keys that the nightly loads give them.
+
+    Without `attributes`, these still decide where a version starts, but are not stored with it.
+    """
+    versions = history(staged(extracts, entity, in_place=True), entity)
+    return with_keys(versions if attributes else versions.drop(*(field.name for field in entity.attributes)), entity)
 
 
 def replay(extracts: Extracts, *entities: Entity) -> ReplayedStar:
-    """The final facts with the given entities' dimensions, as one lazy plan. Its keys only tell versions apart."""
+    """The final facts with the given entities' dimensions, as one plan. Its keys only tell versions apart."""
 
     def versions(entity: Entity) -> DataFrame:
         rows = history(staged(extracts, entity), entity)
@@ -73,7 +88,7 @@ def replay(extracts: Extracts, *entities: Entity) -> ReplayedStar:
     return ReplayedStar(extracts, {entity: versions(entity) for entity in entities})
 
 
-def replay_with_warehouse_keys(extracts: Extracts, *entities: Entity) -> ReplayedStar:
+def replay_with_warehouse_keys(extracts: Extracts, *entities: Entity, attributes: bool = True) -> ReplayedStar:
     """`replay` with the dimensions numbered and stored first, for results that show keys or read a large one twice."""
-    dimensions = concurrently(extracts.spark, lambda entity: replay_dimension(extracts, entity), entities)
+    dimensions = concurrently(extracts.spark, lambda entity: replay_dimension(extracts, entity, attributes), entities)
     return ReplayedStar(extracts, dimensions)

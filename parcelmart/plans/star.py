@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from parcelmart.model.entities import Entity
-from parcelmart.operators.lookup import lookup
+from parcelmart.operators.lookup import Lookup, chained_lookups, fits_broadcast, lookups
 from parcelmart.storage.scratch import materialized
 
 # Per dimension, SQL select items over its versions.
@@ -61,10 +61,13 @@ class StoredStar(Star):
         self._facts = facts
 
     def facts_with(self, attributes: Attributes) -> DataFrame:
-        rows, keys = self._facts, [entity.key for entity in attributes]
-        for entity, columns in attributes.items():
-            versions = self.dimensions[entity].selectExpr(entity.key, *columns)
-            rows = lookup(
-                rows, versions, [entity.key], spread_by=["delivery_id"], census=self._facts, counted_with=keys
-            )
-        return rows
+        tables = [Lookup(self.dimensions[e].selectExpr(e.key, *columns), e.key) for e, columns in attributes.items()]
+        small, large = [], []
+        for wanted in tables:
+            (small if fits_broadcast(wanted.table) else large).append(wanted)
+        # Attributes widen the facts, so those that can be broadcast are added after the shuffle for the others.
+        if len(large) > 1:
+            rows = chained_lookups(lookups(self._facts, large, "delivery_id"), small, "delivery_id", self._facts)
+        else:
+            rows = chained_lookups(self._facts, [*large, *small], "delivery_id", self._facts)
+        return rows.selectExpr(*self._facts.columns, *(column for table in tables for column in table.added))

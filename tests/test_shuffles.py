@@ -9,7 +9,7 @@ import pytest
 
 from parcelmart.jobs.ingest import ingest
 from parcelmart.jobs.stage import stage_day, stage_history
-from parcelmart.jobs.warehouse import Warehouse
+from parcelmart.jobs.warehouse import Warehouse, readable_facts
 from parcelmart.model.entities import DELIVERIES
 from parcelmart.operators import screen
 from parcelmart.operators.dedup import first_per_key
@@ -88,3 +88,16 @@ def test_a_day_is_staged_in_place_and_stored_densely(spark, extracts, tmp_path,
     assert [passes_screen(rows) for rows in written("/stg_delivery")] == [True]
     stored = [pq.read_metadata(path) for path in tmp_path.glob("*/*deliver*/*/*.parquet")]
     assert {part.row_group(0).column(0).compression for part in stored} == {"ZSTD"}
+
+
+@pytest.fixture(scope="module")
+def bootstrapped(spark, extracts, tmp_path_factory) -> Warehouse:
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
+    warehouse.bootstrap(extracts)
+    return warehouse
+
+
+def test_spelling_out_six_keys_shuffles_the_facts_once(bootstrapped):
+    facts = readable_facts(bootstrapped.star())
+    assert shuffles(facts, "base_cost") == 1
+    assert values(facts, "delivery_id", "package_id", "route_version") == [("1", "p", DAY_1), ("2", "p", DAY_1)]
