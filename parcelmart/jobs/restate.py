@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelmart.functions.arithmetic import money
 from parcelmart.functions.columns import named, union_all
 from parcelmart.functions.times import date_literal
+from parcelmart.jobs.facts import by_date
 from parcelmart.jobs.ingest import raw_records
 from parcelmart.jobs.warehouse import Warehouse
 from parcelmart.model.entities import DELIVERIES, DIMENSIONS
 from parcelmart.model.warehouse import FACT_DELIVERY
 from parcelmart.operators.history import new_or_changed
+from parcelmart.operators.screen import split_by_keys
 from parcelmart.plans.facts import IS_COMPLETE, complete_facts, with_current_keys
 from parcelmart.plans.staging import latest, newest
 from parcelmart.quality.freshness import BUSINESS_IDS, FACT_CONTENT
@@ -45,9 +47,10 @@ def restate_facts(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     if months := {*seen["entered"], *seen["left_behind"]}:
         warehouse.progress.mark(as_of, "restated")
         warehouse.dates.extend(looked_up.where(IS_COMPLETE), as_of)
-        unchanged = before.where(in_months(months)).join(changes, "delivery_id", "left_anti")
-        restated = unchanged.unionByName(changes.drop("stored"))
-        warehouse.facts.append(restated, warehouse.facts.loaded().highest_key, replacing=months)
+        suspects, untouched = split_by_keys(before.where(in_months(months)), changes.select("delivery_id"))
+        moving = suspects.join(changes, "delivery_id", "left_anti").unionByName(changes.drop("stored"))
+        restated = untouched.unionByName(by_date(moving))
+        warehouse.facts.append(restated, warehouse.facts.loaded().highest_key, replacing=months, in_place=True)
     return _report(before, warehouse.facts.read(), changes, looked_up.where(f"NOT {IS_COMPLETE}"))
 
 

@@ -8,12 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from parcelmart.jobs.ingest import ingest
+from parcelmart.jobs.restate import restate_facts
 from parcelmart.jobs.stage import stage_day, stage_history
 from parcelmart.jobs.warehouse import Warehouse, readable_facts
 from parcelmart.model.entities import DELIVERIES
 from parcelmart.operators import screen
 from parcelmart.operators.dedup import first_per_key
 from parcelmart.operators.lookup import Lookup, lookups
+from parcelmart.plans.staging import latest
 from parcelmart.storage import files
 from tests.records import DAY_1, DAY_2, delivery, master_data, values, write_extracts
 
@@ -101,3 +103,13 @@ def test_spelling_out_six_keys_shuffles_the_facts_once(bootstrapped):
     facts = readable_facts(bootstrapped.star())
     assert shuffles(facts, "base_cost") == 1
     assert values(facts, "delivery_id", "package_id", "route_version") == [("1", "p", DAY_1), ("2", "p", DAY_1)]
+
+
+def test_restating_leaves_unchanged_facts_unshuffled(spark, extracts, bootstrapped, tmp_path, written):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.dimensions = bootstrapped.dimensions
+    warehouse.facts.append(bootstrapped.facts.read())
+    warehouse.progress.mark(DAY_2, "finished")
+    restate_facts(warehouse, latest(extracts, DELIVERIES))
+    assert passes_screen(written("/fact_delivery")[-1])
+    assert values(warehouse.facts.read(), "delivery_id", "payment_status") == [("1", "Refunded"), ("2", "Paid")]
