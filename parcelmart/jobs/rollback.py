@@ -52,11 +52,11 @@ def roll_back(spark: SparkSession, warehouse_dir: str, first_day: date) -> DataF
 
 
 def _remove_facts(facts: FactTable, day: str) -> int:
-    """Only the months that lose a fact are written again."""
+    """Only the months that lose a fact are written again, each file by the task that reads it."""
     stored = facts.read()
     removed = dict(stored.where(f"load_date >= {day}").groupBy(F.expr(MONTH)).count().collect())
     if removed:
-        facts.append(stored.where(f"{in_months(removed)} AND load_date < {day}"), replacing=removed)
+        facts.append(stored.where(f"{in_months(removed)} AND load_date < {day}"), replacing=removed, in_place=True)
     return sum(removed.values())
 
 

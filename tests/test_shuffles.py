@@ -9,6 +9,7 @@ import pytest
 
 from parcelmart.jobs.ingest import ingest
 from parcelmart.jobs.restate import restate_facts
+from parcelmart.jobs.rollback import roll_back
 from parcelmart.jobs.stage import stage_day, stage_history
 from parcelmart.jobs.warehouse import Warehouse, readable_facts
 from parcelmart.model.entities import DELIVERIES
@@ -113,3 +114,11 @@ def test_restating_leaves_unchanged_facts_unshuffled(spark, extracts, bootstrapp
     restate_facts(warehouse, latest(extracts, DELIVERIES))
     assert passes_screen(written("/fact_delivery")[-1])
     assert values(warehouse.facts.read(), "delivery_id", "payment_status") == [("1", "Refunded"), ("2", "Paid")]
+
+
+def test_a_rollback_does_not_shuffle_the_facts_that_stay(spark, bootstrapped, tmp_path, written):
+    facts = Warehouse(spark, str(tmp_path)).facts
+    facts.append(bootstrapped.facts.read())
+    roll_back(spark, str(tmp_path), DAY_2)
+    assert shuffles(written("/fact_delivery")[-1], "base_cost") == 0
+    assert values(facts.read(), "delivery_id") == ["1"]
