@@ -78,8 +78,8 @@ class Dimension:
         last_change = max((date.fromisoformat(figures["last_change"]) for figures in commits), default=None)
         if last_change and last_change > run_day:
             raise OutOfOrderError(f"{self.spec.name} is ahead of {run_day}; work that day in as a late extract")
-        # Finding the ranges reads the changes once more. Behind a shuffle of their own, that does not repeat the join.
-        ranges = self.changes_in(snapshot).hint("rebalance").repartitionByRange(entity.id)
+        # Finding the ranges repeats the join, but not the shuffle before it, and spares a copy of all changes.
+        ranges = self.changes_in(snapshot).repartitionByRange(entity.id)
         staged_rows, (keyed, added) = together(
             self.table.spark, snapshot.count, lambda: number_ranges(ranges, [entity.id], entity.key, highest_key)
         )

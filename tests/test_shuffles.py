@@ -7,16 +7,17 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from parcelmart.jobs.dimensions import Dimension
 from parcelmart.jobs.ingest import ingest
 from parcelmart.jobs.restate import restate_facts
 from parcelmart.jobs.rollback import roll_back
 from parcelmart.jobs.stage import stage_day, stage_history
 from parcelmart.jobs.warehouse import Warehouse, readable_facts
-from parcelmart.model.entities import DELIVERIES
+from parcelmart.model.entities import DELIVERIES, PACKAGES
 from parcelmart.operators import screen
 from parcelmart.operators.dedup import first_per_key
 from parcelmart.operators.lookup import Lookup, lookups
-from parcelmart.plans.staging import latest
+from parcelmart.plans.staging import latest, staged
 from parcelmart.storage import files
 from tests.records import DAY_1, DAY_2, delivery, master_data, values, write_extracts
 
@@ -122,3 +123,10 @@ def test_a_rollback_does_not_shuffle_the_facts_that_stay(spark, bootstrapped, tm
     roll_back(spark, str(tmp_path), DAY_2)
     assert shuffles(written("/fact_delivery")[-1], "base_cost") == 0
     assert values(facts.read(), "delivery_id") == ["1"]
+
+
+def test_a_merge_shuffles_the_changes_only_to_compare_and_to_number_them(spark, extracts, tmp_path, written):
+    dimension = Dimension(spark, str(tmp_path), PACKAGES)
+    snapshot = staged(extracts, PACKAGES).localCheckpoint()
+    assert dimension.merge(snapshot, DAY_1).inserted_rows == 1
+    assert sum(shuffles(rows, "package_type") for rows in written()) == 2
