@@ -5,20 +5,24 @@ An interval runs from `start`, included, to `end`, excluded, both in seconds, an
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from parcelmart.functions.columns import named
+from parcelmart.functions.columns import all_present, named
 from parcelmart.functions.times import SECONDS_PER_DAY
 from parcelmart.operators.dedup import top_per_key
-from parcelmart.operators.lookup import lookup
+from parcelmart.operators.lookup import key_hash, lookup
 from parcelmart.operators.running import running_totals
 from parcelmart.storage.scratch import materialized, measured
 
 # A group's moments are sorted a week at a time. That is at most 604,800, however many intervals it has.
 _BUCKET_SECONDS = 7 * SECONDS_PER_DAY
 
+# A group of up to this many intervals is sorted whole by one task, which takes a single shuffle.
+MAX_SORTED_INTERVALS = 10_000
+
 
 def endpoints(intervals: DataFrame) -> DataFrame:
     """Each interval twice: with the `moment` at which it `opens` (1), and the one at which it `closes` (1)."""
@@ -31,6 +35,21 @@ def sweep(events: DataFrame, by: Sequence[str], **more_totals: str) -> DataFrame
     return running_totals(events, by, "moment", _BUCKET_SECONDS, totals)
 
 
+def _by_group_size(
+    intervals: DataFrame,
+    by: Sequence[str],
+    ordinary: Callable[[DataFrame], DataFrame],
+    crowded: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The results for the `ordinary` groups, which come partitioned by group, and for those too `crowded` for that."""
+    intervals, group = intervals.where(all_present(*by)), key_hash(*by)
+    crowds, seen = measured(intervals.groupBy(*named(_crowd=group)).count().where(f"count > {MAX_SORTED_INTERVALS}"))
+    if not seen["rows"]:
+        return ordinary(intervals.repartition(*by))
+    few, many = (intervals.join(F.broadcast(crowds), F.expr(f"{group} = _crowd"), how) for how in ("anti", "semi"))
+    return ordinary(few.repartition(*by)).unionByName(materialized(crowded(many)))
+
+
 def covered_seconds(intervals: DataFrame, by: Sequence[str], marked: str) -> DataFrame:
     """Per group, the seconds in any interval that is `marked`, those in any other, and those in one of each kind."""
     events = endpoints(intervals).selectExpr("*", f"if({marked}, opens - closes, 0) AS marked_change")
@@ -51,7 +70,13 @@ def conflicts(intervals: DataFrame, id_column: str, group: str, side: str) -> Da
     Adds how many such `conflicts` each has, and the lowest id among them as `first_conflict`. With n
     intervals that all overlap, the work is n log n, not n squared.
     """
-    conflicting = materialized(_count_conflicts(intervals, id_column, group, side))
+    counted = _by_group_size(
+        intervals,
+        [group],
+        ordinary=lambda rows: _count_conflicts_in_place(rows, group, side),
+        crowded=lambda rows: _count_conflicts(rows, id_column, group, side),
+    )
+    conflicting = materialized(counted)
     return conflicting.join(_first_conflicts(conflicting, id_column, group, side), id_column)
 
 
@@ -71,6 +96,22 @@ def _count_conflicts(intervals: DataFrame, id_column: str, group: str, side: str
     )
 
 
+def _count_conflicts_in_place(intervals: DataFrame, group: str, side: str) -> DataFrame:
+    """`_count_conflicts` for groups that lie in one partition each. At the same moment, closing comes first."""
+
+    def overlaps(*scope: str) -> str:
+        so_far = f"OVER (PARTITION BY {', '.join(scope)} ORDER BY moment, opens ROWS UNBOUNDED PRECEDING)"
+        return f"if(closes = 1, sum(opens) {so_far}, -sum(closes) {so_far})"
+
+    return (
+        endpoints(intervals)
+        .selectExpr("*", f"{overlaps(group)} - {overlaps(group, side)} AS share")
+        .groupBy(*intervals.columns)
+        .agg(*named(conflicts="sum(share)"))
+        .where("conflicts > 0")
+    )
+
+
 def _as_slots(intervals: DataFrame, id_column: str, group: str, side: str) -> DataFrame:
     """The intervals on a shorter axis, on which a moment's slot is the number of intervals that opened before it."""
     events, place = endpoints(intervals), [group, "moment"]

@@ -14,7 +14,7 @@ from parcelmart.jobs.rollback import roll_back
 from parcelmart.jobs.stage import stage_day, stage_history
 from parcelmart.jobs.warehouse import Warehouse, readable_facts
 from parcelmart.model.entities import DELIVERIES, PACKAGES
-from parcelmart.operators import screen
+from parcelmart.operators import intervals, screen
 from parcelmart.operators.dedup import first_per_key
 from parcelmart.operators.lookup import Lookup, lookups
 from parcelmart.plans.staging import latest, staged
@@ -130,3 +130,17 @@ def test_a_merge_shuffles_the_changes_only_to_compare_and_to_number_them(spark,
     snapshot = staged(extracts, PACKAGES).localCheckpoint()
     assert dimension.merge(snapshot, DAY_1).inserted_rows == 1
     assert sum(shuffles(rows, "package_type") for rows in written()) == 2
+
+
+@pytest.fixture
+def spans(spark):
+    """One owner with a hundred overlapping intervals, and five with twenty each."""
+    owner = "if(id % 2 = 0, 'busy', string(id % 10)) AS owner"
+    return spark.range(200).selectExpr("id", owner, "string(id % 3) AS side", "id % 37 AS start", "id % 37 + 3 AS end")
+
+
+def test_conflicts_are_counted_in_one_shuffle_and_alike_in_crowds(spans, monkeypatch, written):
+    whole = values(intervals.conflicts(spans, "id", group="owner", side="side"))
+    assert [shuffles(rows, "side") for rows in written() if "conflicts" in rows.columns] == [1]
+    monkeypatch.setattr(intervals, "MAX_SORTED_INTERVALS", 50)
+    assert whole and values(intervals.conflicts(spans, "id", group="owner", side="side")) == whole
