@@ -17,7 +17,6 @@ from parcelmart.jobs.warehouse import Warehouse, load_warehouse
 from parcelmart.model.entities import ENTITIES
 from parcelmart.model.marts import DEFAULT_REPORT_DATE
 from parcelmart.model.spec import MONEY_TOTAL
-from parcelmart.plans.staging import clean
 from parcelmart.session import concurrently, report_frame
 from parcelmart.sources.base import Source
 from parcelmart.sources.extracts import Extracts
@@ -78,8 +77,7 @@ def bootstrap(extracts: Extracts, locations: Locations) -> dict[str, int | None]
     """
     spark, last_day = extracts.spark, max(extracts.run_days(), default=DEFAULT_REPORT_DATE)
     staging = StagingArea(spark, locations.staging)
-    last_rows = {entity: clean(extracts.records(entity, [last_day]), entity) for entity in ENTITIES}
-    concurrently(spark, lambda entity: staging.replace(entity, last_rows[entity]), ENTITIES)
+    concurrently(spark, lambda entity: staging.stage(entity, extracts.records(entity, [last_day])), ENTITIES)
     Warehouse(spark, locations.warehouse).bootstrap(extracts)
     return build_marts(spark, locations.warehouse, locations.marts, last_day)
 

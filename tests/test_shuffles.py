@@ -9,9 +9,10 @@ import pytest
 
 from parcelmart.jobs.dimensions import Dimension
 from parcelmart.jobs.ingest import ingest
+from parcelmart.jobs.nightly import Locations, bootstrap
 from parcelmart.jobs.restate import restate_facts
 from parcelmart.jobs.rollback import roll_back
-from parcelmart.jobs.stage import stage_day, stage_history
+from parcelmart.jobs.stage import StagingArea, stage_day, stage_history
 from parcelmart.jobs.warehouse import Warehouse, readable_facts
 from parcelmart.model.entities import DELIVERIES, PACKAGES
 from parcelmart.operators import intervals, screen
@@ -144,3 +145,11 @@ def test_conflicts_are_counted_in_one_shuffle_and_alike_in_crowds(spans, monkeyp
     assert [shuffles(rows, "side") for rows in written() if "conflicts" in rows.columns] == [1]
     monkeypatch.setattr(intervals, "MAX_SORTED_INTERVALS", 50)
     assert whole and values(intervals.conflicts(spans, "id", group="owner", side="side")) == whole
+
+
+def test_a_bootstrap_stages_its_last_day_in_place(spark, tmp_path, written, monkeypatch):
+    monkeypatch.setattr(Warehouse, "bootstrap", lambda *_: None)
+    locations, records = Locations.under(f"{tmp_path}/lake"), [delivery(DAY_1, id) for id in "112"]
+    bootstrap(write_extracts(spark, tmp_path, records), locations)
+    assert [passes_screen(rows) for rows in written("/stg_delivery")] == [True]
+    assert values(StagingArea(spark, locations.staging).read(DELIVERIES), "delivery_id") == ["1", "2"]
