@@ -52,7 +52,24 @@ def _by_group_size(
 
 def covered_seconds(intervals: DataFrame, by: Sequence[str], marked: str) -> DataFrame:
     """Per group, the seconds in any interval that is `marked`, those in any other, and those in one of each kind."""
-    events = endpoints(intervals).selectExpr("*", f"if({marked}, opens - closes, 0) AS marked_change")
+
+    def events(rows: DataFrame) -> DataFrame:
+        return endpoints(rows).selectExpr("*", f"if({marked}, opens - closes, 0) AS marked_change")
+
+    def whole(rows: DataFrame) -> DataFrame:
+        # The events of one moment may come in any order, since no time passes between them.
+        so_far = f"OVER (PARTITION BY {', '.join(by)} ORDER BY moment ROWS UNBOUNDED PRECEDING)"
+        totals = {"opened": "opens", "closed": "closes", "marked_open": "marked_change"}
+        running = [f"sum({column}) {so_far} AS {name}" for name, column in totals.items()]
+        return _seconds_by_state(events(rows).selectExpr("*", *running), by)
+
+    def by_week(rows: DataFrame) -> DataFrame:
+        return _seconds_by_state(sweep(events(rows), by, marked_open="marked_change"), by)
+
+    return _by_group_size(intervals, by, whole, by_week)
+
+
+def _seconds_by_state(swept: DataFrame, by: Sequence[str]) -> DataFrame:
     other, other_change = "opened - closed - marked_open", "opens - closes - marked_change"
     states = {
         "marked_seconds": ("marked_open > marked_change", "marked_open > 0"),
@@ -61,7 +78,7 @@ def covered_seconds(intervals: DataFrame, by: Sequence[str], marked: str) -> Dat
     states["shared_seconds"] = tuple(" AND ".join(both) for both in zip(*states.values()))
     # A moment at which a state ends adds its time, and one at which it begins takes its time off.
     seconds = {name: f"sum(moment * (int({before}) - int({after})))" for name, (before, after) in states.items()}
-    return sweep(events, by, marked_open="marked_change").groupBy(*by).agg(*named(**seconds))
+    return swept.groupBy(*by).agg(*named(**seconds))
 
 
 def conflicts(intervals: DataFrame, id_column: str, group: str, side: str) -> DataFrame:

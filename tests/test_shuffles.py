@@ -153,3 +153,11 @@ def test_a_bootstrap_stages_its_last_day_in_place(spark, tmp_path, written, monk
     bootstrap(write_extracts(spark, tmp_path, records), locations)
     assert [passes_screen(rows) for rows in written("/stg_delivery")] == [True]
     assert values(StagingArea(spark, locations.staging).read(DELIVERIES), "delivery_id") == ["1", "2"]
+
+
+def test_covered_seconds_take_one_shuffle_and_are_alike_in_crowds(spans, monkeypatch):
+    whole = intervals.covered_seconds(spans, ["owner"], "side = '0'")
+    assert shuffles(whole, "owner") == 1
+    for limit in (50, 0):
+        monkeypatch.setattr(intervals, "MAX_SORTED_INTERVALS", limit)
+        assert values(intervals.covered_seconds(spans, ["owner"], "side = '0'")) == values(whole)
