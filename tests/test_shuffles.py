@@ -19,6 +19,7 @@ from parcelmart.operators import intervals, screen
 from parcelmart.operators.dedup import first_per_key
 from parcelmart.operators.lookup import Lookup, lookups
 from parcelmart.plans.staging import latest, staged
+from parcelmart.quality.freshness import stale_facts
 from parcelmart.storage import files
 from tests.records import DAY_1, DAY_2, delivery, master_data, values, write_extracts
 
@@ -161,3 +162,15 @@ def test_covered_seconds_take_one_shuffle_and_are_alike_in_crowds(spans, monkeyp
     for limit in (50, 0):
         monkeypatch.setattr(intervals, "MAX_SORTED_INTERVALS", limit)
         assert values(intervals.covered_seconds(spans, ["owner"], "side = '0'")) == values(whole)
+
+
+@pytest.fixture(scope="module")
+def without_copies(spark, tmp_path_factory):
+    deliveries = [delivery(DAY_1, "1"), delivery(DAY_2, "1", base_cost=1.0), delivery(DAY_2, "2", route_id=None)]
+    return write_extracts(spark, tmp_path_factory.mktemp("extracts"), [*master_data(DAY_1), *deliveries])
+
+
+def test_stale_facts_carry_no_details_from_dimension_to_dimension(spark, without_copies):
+    stale = stale_facts(spark, without_copies.folder)
+    assert shuffles(stale, "base_cost") == 3
+    assert values(stale, "delivery_id", "changed_columns") == [("1", "base_cost")]
