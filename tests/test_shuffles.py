@@ -7,6 +7,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from parcelmart.analytics.utilization import resource_utilization_rate
 from parcelmart.jobs.dimensions import Dimension
 from parcelmart.jobs.ingest import ingest
 from parcelmart.jobs.nightly import Locations, bootstrap
@@ -174,3 +175,9 @@ def test_stale_facts_carry_no_details_from_dimension_to_dimension(spark, without
     stale = stale_facts(spark, without_copies.folder)
     assert shuffles(stale, "base_cost") == 3
     assert values(stale, "delivery_id", "changed_columns") == [("1", "base_cost")]
+
+
+def test_utilization_shuffles_the_trips_once_for_all_dimensions(spark, without_copies, written):
+    rates = resource_utilization_rate(spark, without_copies.folder)
+    assert sum(shuffles(rows, "departure_time") for rows in written()) == 1
+    assert values(rates, "working_hours") == [1.5, 1.5]
