@@ -9,6 +9,7 @@ import pytest
 
 from parcelmart.analytics.utilization import resource_utilization_rate
 from parcelmart.jobs.dimensions import Dimension
+from parcelmart.jobs.facts import fact_rejects
 from parcelmart.jobs.ingest import ingest
 from parcelmart.jobs.nightly import Locations, bootstrap
 from parcelmart.jobs.restate import restate_facts
@@ -181,3 +182,9 @@ def test_utilization_shuffles_the_trips_once_for_all_dimensions(spark, without_c
     rates = resource_utilization_rate(spark, without_copies.folder)
     assert sum(shuffles(rows, "departure_time") for rows in written()) == 1
     assert values(rates, "working_hours") == [1.5, 1.5]
+
+
+def test_rejects_are_found_with_one_shuffle_of_whole_deliveries(spark, without_copies, written):
+    rejected = fact_rejects(spark, without_copies.folder)
+    assert [shuffles(rows, "base_cost") for rows in written() if "rejected" in rows.columns] == [1]
+    assert values(rejected) == [(DAY_2, "2", "route", 1, None)]
