@@ -188,3 +188,10 @@ def test_rejects_are_found_with_one_shuffle_of_whole_deliveries(spark, without_c
     rejected = fact_rejects(spark, without_copies.folder)
     assert [shuffles(rows, "base_cost") for rows in written() if "rejected" in rows.columns] == [1]
     assert values(rejected) == [(DAY_2, "2", "route", 1, None)]
+
+
+def test_a_bootstrap_shuffles_the_facts_only_to_key_and_to_store_them(spark, without_copies, tmp_path, written):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.bootstrap(without_copies)
+    assert [shuffles(rows, "base_cost") for rows in written("/fact_delivery")] == [2]
+    assert values(warehouse.facts.read(), "delivery_id", "load_date", "base_cost") == [("1", DAY_1, 14)]
