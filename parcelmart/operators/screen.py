@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from parcelmart.functions.columns import named
 from parcelmart.operators.dedup import first_per_key
 from parcelmart.operators.lookup import fits_broadcast, key_hash
-from parcelmart.storage.scratch import measured
+from parcelmart.storage.scratch import materialized, measured
 
 # The bitmap's size in words of 64 bits.
 SCREEN_WORDS = 1 << 19
@@ -29,18 +29,31 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
     return _split(rows, hashed, _bitmap(keys, hashed))
 
 
+def split_repeated(rows: DataFrame, key: Sequence[str], also: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their key with another or with a row of `also`, and those that certainly do not."""
+    if fits_broadcast(rows):
+        return rows, rows.limit(0)
+    hashes = _repeated(rows, key)
+    if also is not None:
+        hashes = hashes.union(also.selectExpr(key_hash(*key)))
+    return _split(rows, key_hash(*key), materialized(_bitmap(hashes, "_hash")))
+
+
 def first_per_key_in_place(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """`first_per_key` for wide rows that are cheap to read again: only those of repeated keys are shuffled."""
     if fits_broadcast(rows):
         return first_per_key(rows, key, order)
-    repeated = rows.groupBy(*named(_hash=key_hash(*key))).count().where("count > 1")
-    bitmap, seen = measured(_bitmap(repeated, "_hash"))
+    bitmap, seen = measured(_bitmap(_repeated(rows, key), "_hash"))
     if not seen["rows"]:
         return rows
     contested, single = _split(rows, key_hash(*key), bitmap)
     return single.unionByName(first_per_key(contested, key, order))
 
 
+def _repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*named(_hash=key_hash(*key))).count().where("count > 1").select("_hash")
+
+
 def _word(hashed: str) -> str:
     return f"pmod(shiftright({hashed}, 12), {SCREEN_WORDS})"
 

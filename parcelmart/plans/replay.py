@@ -11,57 +11,117 @@ from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from parcelmart.functions.columns import union_all
 from parcelmart.functions.times import END_OF_TIME
 from parcelmart.model.entities import DELIVERIES, DIMENSIONS, Entity
 from parcelmart.operators.dedup import first_per_key
-from parcelmart.operators.lookup import Lookup, key_hash, lookups
+from parcelmart.operators.lookup import Lookup, fits_broadcast, key_hash, lookups
 from parcelmart.operators.numbering import with_distinct_numbers
+from parcelmart.operators.references import unknown_references
+from parcelmart.operators.screen import split_by_keys, split_repeated
 from parcelmart.plans.dimensions import history, with_keys
 from parcelmart.plans.facts import complete_facts, with_missing
-from parcelmart.plans.staging import converted, first_seen, staged
+from parcelmart.plans.staging import as_staged, converted, first_of_day, first_seen, staged
 from parcelmart.plans.star import Attributes, Star
 from parcelmart.session import concurrently
 from parcelmart.sources.extracts import Extracts
+from parcelmart.storage.scratch import materialized
+
+# With fewer delivery records than this, the passes that set the doubtful ones apart cost more than they save.
+LONG_HISTORY_RECORDS = 50_000
 
 
 class ReplayedStar(Star):
-    """Facts that pick up keys and attributes while their ids are looked up, so that no dimension is joined twice."""
+    """Facts that pick up keys and attributes while their ids are looked up, so that no dimension is joined twice.
+
+    A long history is not joined with the dimensions that add nothing to it; its distinct ids are checked instead.
+    `records` are the delivery records to replay, by default all, and hold either all or none of a delivery's.
+    """
 
-    def __init__(self, extracts: Extracts, dimensions: Mapping[Entity, DataFrame]):
+    def __init__(self, extracts: Extracts, dimensions: Mapping[Entity, DataFrame], records: DataFrame | None = None):
         super().__init__(dimensions)
         self.extracts = extracts
+        self._given_records = records
+
+    @cached_property
+    def records(self) -> DataFrame:
+        return self.extracts.records(DELIVERIES) if self._given_records is None else self._given_records
+
+    @cached_property
+    def is_long(self) -> bool:
+        table = self.extracts.table(DELIVERIES)
+        return not fits_broadcast(table) and table.count() >= LONG_HISTORY_RECORDS
 
     @cached_property
     def deliveries(self) -> DataFrame:
         """The staged deliveries of all run days."""
-        return staged(self.extracts, DELIVERIES, in_place=True)
+        return as_staged(self._first_of_day, DELIVERIES)
+
+    @cached_property
+    def _first_of_day(self) -> DataFrame:
+        return first_of_day(self.records, DELIVERIES, in_place=True)
 
     def facts_with(self, attributes: Attributes) -> DataFrame:
         unwanted_ids = [entity.id for entity in DIMENSIONS if entity.id not in attributes.get(entity, ())]
-        facts = complete_facts(self.looked_up(attributes)).drop(*unwanted_ids)
+        parts = self._looked_up_parts(attributes, repeats_together=True)
+        facts, *single = (complete_facts(part).drop(*unwanted_ids) for part in parts)
         # Lookups in several large dimensions leave the rows partitioned by this hash.
-        return first_per_key(facts, [key_hash("delivery_id"), "delivery_id"], ["load_date"])
+        return union_all([first_per_key(facts, [key_hash("delivery_id"), "delivery_id"], ["load_date"]), *single])
 
     def looked_up(self, attributes: Attributes) -> DataFrame:
         """Every staged delivery with what its own day's load found for its ids, and what was `missing` then."""
-        tables, ends = [], {entity: f"_{entity.singular}_expiry" for entity in DIMENSIONS}
+        return union_all(self._looked_up_parts(attributes, repeats_together=False))
+
+    def _looked_up_parts(self, attributes: Attributes, repeats_together: bool) -> list[DataFrame]:
+        """`looked_up` as the rows that are joined, followed by those that need no join and so stay where they lie.
+
+        With `repeats_together`, the first part has all rows of the deliveries that are staged on several days.
+        """
+        tables, found, known, helpers = [], {}, {}, ["unknown"]
         for entity in DIMENSIONS:
             columns = [column for column in attributes.get(entity, ()) if column != entity.id]
             if entity in self.dimensions:
                 versions, columns = self.dimensions[entity], [entity.key, *columns]
             elif columns:
                 versions = history(staged(self.extracts, entity), entity)
+            elif self.is_long:
+                known[entity.id] = first_seen(self.extracts, entity)
+                exists = f"array_contains(unknown, '{entity.id}') IS NOT TRUE AND extract_date < {END_OF_TIME}"
+                found[entity] = f"if({exists}, {entity.id}, NULL)"
+                continue
             else:
                 # It is enough to know since when an id exists, which spares reading and comparing its attributes.
                 lifetime = ("first_seen AS effective_date", f"{END_OF_TIME} AS expiry_date")
                 versions = first_seen(self.extracts, entity).selectExpr(entity.id, *lifetime)
-            validity = (f"effective_date AS {entity.version}", f"expiry_date AS {ends[entity]}")
-            valid = f"{entity.version} <= extract_date AND extract_date < {ends[entity]}"
+            found[entity], end = entity.version, f"_{entity.singular}_expiry"
+            validity = (f"effective_date AS {entity.version}", f"expiry_date AS {end}")
+            valid = f"{entity.version} <= extract_date AND extract_date < {end}"
             tables.append(Lookup(versions.selectExpr(entity.id, *columns, *validity), entity.id, valid))
-        rows = lookups(self.deliveries, tables, "delivery_id", "extract_date", delivery_census(self.extracts))
-        found = {entity: entity.version for entity in DIMENSIONS}
-        return with_missing(rows, found).drop(*found.values(), *ends.values())
+            helpers += [entity.version, end]
+        census = converted(self.records, DELIVERIES)
+        parts = [lookups(self.deliveries, tables, "delivery_id", "extract_date", census)]
+        if known:
+            unknown = unknown_references(self.deliveries, known, "delivery_id", "extract_date", census)
+            unknown = materialized(unknown, dense=True)
+            parts = [_with_unknown(parts[0], unknown)] if tables else self._set_apart(unknown, repeats_together)
+        return [with_missing(part, found).drop(*helpers) for part in parts]
+
+    def _set_apart(self, unknown: DataFrame, with_repeats: bool) -> list[DataFrame]:
+        """The staged deliveries that may have `unknown` ids, and the others. Each is converted in its own part only."""
+        records, ids = self._first_of_day, unknown.select("delivery_id")
+        parts = split_repeated(records, ids.columns, also=ids) if with_repeats else split_by_keys(records, ids)
+        doubtful, plain = (as_staged(part, DELIVERIES) for part in parts)
+        return [_with_unknown(doubtful, unknown), plain.selectExpr("*", "CAST(NULL AS array<string>) AS unknown")]
+
+
+def _with_unknown(deliveries: DataFrame, unknown: DataFrame) -> DataFrame:
+    """Only the id's hash is a join key, as in `lookups`, so that one shuffle serves both and the choice of a day."""
+    marks = unknown.withColumnsRenamed({"delivery_id": "_id", "extract_date": "_day"})
+    same = "delivery_id >= _id AND delivery_id <= _id AND extract_date >= _day AND extract_date <= _day"
+    on = F.expr(f"{key_hash('delivery_id')} = {key_hash('_id')} AND {same}")
+    return deliveries.join(marks, on, "left").drop("_id", "_day")
 
 
 def delivery_census(extracts: Extracts) -> DataFrame:
@@ -78,14 +138,14 @@ def replay_dimension(extracts: Extracts, entity: Entity, attributes: bool = True
     return with_keys(versions if attributes else versions.drop(*(field.name for field in entity.attributes)), entity)
 
 
-def replay(extracts: Extracts, *entities: Entity) -> ReplayedStar:
+def replay(extracts: Extracts, *entities: Entity, records: DataFrame | None = None) -> ReplayedStar:
     """The final facts with the given entities' dimensions, as one plan. Its keys only tell versions apart."""
 
     def versions(entity: Entity) -> DataFrame:
         rows = history(staged(extracts, entity), entity)
         return with_distinct_numbers(rows, [entity.id, "effective_date"], entity.key)
 
-    return ReplayedStar(extracts, {entity: versions(entity) for entity in entities})
+    return ReplayedStar(extracts, {entity: versions(entity) for entity in entities}, records)
 
 
 def replay_with_warehouse_keys(extracts: Extracts, *entities: Entity, attributes: bool = True) -> ReplayedStar:

@@ -9,7 +9,7 @@ from parcelmart.functions.columns import labels_where, named
 from parcelmart.model.entities import DELIVERIES, DIMENSIONS
 from parcelmart.plans.facts import IS_COMPLETE
 from parcelmart.plans.replay import replay
-from parcelmart.plans.staging import latest
+from parcelmart.plans.staging import newest, relisted
 from parcelmart.plans.star import Star
 from parcelmart.sources.extracts import Extracts
 
@@ -65,7 +65,9 @@ def load_delays(looked_up: DataFrame) -> DataFrame:
 def stale_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The corrections that the marts never see, because a stored fact is not updated."""
     extracts = Extracts(spark, source_dir)
-    return corrected_since_load(replay(extracts), latest(extracts, DELIVERIES))
+    # A delivery's only record is both its fact and its latest, so the two cannot differ.
+    records = relisted(extracts, DELIVERIES)
+    return corrected_since_load(replay(extracts, records=records), newest(records, DELIVERIES))
 
 
 def fact_load_delay(spark: SparkSession, source_dir: str) -> DataFrame:
