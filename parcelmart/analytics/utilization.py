@@ -37,7 +37,7 @@ def utilization(star: Star, report_date: date) -> DataFrame:
     It is available while its version has an available status. A first version also stands for the time before
     it, back to the day of the first trip, since an extract lists deliveries that lie before its run day.
     """
-    trips = materialized(_trips(star))
+    trips = _stored(_trips(star))
     versions = union_all(
         star.dimensions[entity].select(
             *named(resource_type=described["resource_type"], resource_identifier=entity.id),
@@ -57,7 +57,7 @@ def utilization(star: Star, report_date: date) -> DataFrame:
 
 def planned_utilization(star: Star, plans: DataFrame, report_date: date) -> DataFrame:
     """The share of its planned time that each driver and vehicle worked. `plans` are as `planned_spans` gives them."""
-    return _rates(star, _trips(star), plans, "planned", report_date)
+    return _rates(star, _stored(_trips(star)), plans, "planned", report_date)
 
 
 def planned_spans(extracts: Extracts) -> DataFrame:
@@ -75,8 +75,13 @@ def _midnight(day: str) -> str:
     return f"unix_date({day}) * {SECONDS_PER_DAY}L"
 
 
+def _stored(spans: DataFrame) -> DataFrame:
+    """Each task stores a resource's spans side by side, so its id takes little room in the files and in a shuffle."""
+    return materialized(spans.sortWithinPartitions("resource_identifier", "start"), dense=True)
+
+
 def _trips(star: Star) -> DataFrame:
-    facts = star.facts_with({entity: [entity.id] for entity in RESOURCES})
+    facts = star.facts_with_ids(*RESOURCES)
     return facts.where(f"lower(delivery_status) IN {TOOK_PLACE} AND departure_time < delivery_time").selectExpr(
         "stack(2, 'DRIVER', driver_id, 'VEHICLE', vehicle_id) AS (resource_type, resource_identifier)",
         f"{epoch_seconds('departure_time')} AS start",
@@ -91,10 +96,10 @@ def _rates(star: Star, trips: DataFrame, capacity: DataFrame, kind: str, report_
         return f"CAST({ratio(f'coalesce({seconds}, 0)', '3600')} AS decimal(15,2))"
 
     closing = _midnight(date_literal(report_date + timedelta(days=1)))
-    spans = trips.selectExpr("*", "true AS is_trip").unionByName(capacity.selectExpr("*", "false AS is_trip"))
+    spans = trips.selectExpr("*", "true AS is_trip").unionByName(_stored(capacity).selectExpr("*", "false AS is_trip"))
     spans = spans.where(f"start < end AND start < {closing}")
     spans = spans.selectExpr("* EXCEPT (end)", f"least(end, {closing}) AS end")
-    covered = covered_seconds(materialized(spans), RESOURCE, marked="is_trip")
+    covered = covered_seconds(spans, RESOURCE, marked="is_trip")
     figures = {
         f"{kind}_hours": hours("other_seconds"),
         "working_hours": hours("marked_seconds"),

@@ -70,6 +70,11 @@ class ReplayedStar(Star):
         # Lookups in several large dimensions leave the rows partitioned by this hash.
         return union_all([first_per_key(facts, [key_hash("delivery_id"), "delivery_id"], ["load_date"]), *single])
 
+    def facts_with_ids(self, *entities: Entity) -> DataFrame:
+        """The records hold the ids themselves, so no version has to be found."""
+        keyless = ReplayedStar(self.extracts, {}, self.records)
+        return keyless.facts_with({entity: [entity.id] for entity in entities})
+
     def looked_up(self, attributes: Attributes) -> DataFrame:
         """Every staged delivery with what its own day's load found for its ids, and what was `missing` then."""
         return union_all(self._looked_up_parts(attributes, repeats_together=False))

@@ -30,6 +30,10 @@ class Star(ABC):
     def facts(self) -> DataFrame:
         return self.facts_with({})
 
+    def facts_with_ids(self, *entities: Entity) -> DataFrame:
+        """The facts with these entities' business ids, for a report that reads no surrogate key."""
+        return self.facts_with({entity: [entity.id] for entity in entities})
+
     def current(self, entity: Entity) -> DataFrame:
         return self.dimensions[entity].where("is_current")
 

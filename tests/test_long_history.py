@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import pytest
 
+from parcelmart.analytics.utilization import resource_utilization_rate
 from parcelmart.operators import lookup, screen
 from parcelmart.operators.references import unknown_references
 from parcelmart.plans import replay
 from parcelmart.quality.freshness import stale_facts
+from parcelmart.storage import files
 from tests.records import DAY_1, DAY_2, delivery, master_data, package, values, write_extracts
 from tests.test_definitions import compare
 
@@ -68,3 +70,18 @@ def test_stale_facts_do_not_shuffle_deliveries_that_are_listed_once(spark, extra
 @pytest.mark.parametrize("name", ["stale_facts", "mart_financial_analytics"])
 def test_a_replay_with_and_without_keys_matches_its_definition(spark, awkward_dir, name):
     compare(spark, name, awkward_dir)
+
+
+@pytest.fixture
+def writes(monkeypatch) -> list:
+    """The frames that the test writes."""
+    frames, write = [], files.overwrite
+    monkeypatch.setattr(files, "overwrite", lambda rows, *to, **how: frames.append(rows) or write(rows, *to, **how))
+    return frames
+
+
+def test_utilization_stores_ordinary_trips_once_and_unshuffled(spark, extracts, writes):
+    assert values(resource_utilization_rate(spark, extracts.folder), "working_hours") == [1.5, 1.5]
+    spans = [rows for rows in writes if "start" in rows.columns]
+    assert 0 < sum(shuffled_rows(rows, "departure_time") for rows in spans) < ORDINARY / 10
+    assert [len(rows.collect()) for rows in spans] == [2 * (ORDINARY + 1), 2]
