@@ -141,9 +141,10 @@ def fact_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     # The lookups run once, and only the rejected rows are kept whole.
     rejected = f"if({IS_COMPLETE}, NULL, struct(*)) AS rejected"
     looked_up = replay(Extracts(spark, source_dir)).looked_up({})
-    deliveries = materialized(looked_up.selectExpr("delivery_id", "extract_date", rejected))
+    deliveries = materialized(looked_up.selectExpr("delivery_id", "extract_date", rejected), dense=True)
     stored = FactTable(spark, work_folder(spark)).rejects
     stored.replace_days(rejects(deliveries.select("rejected.*")).hint("rebalance", "extract_date"))
-    loads = deliveries.where("rejected IS NULL").groupBy("delivery_id").agg(*named(load_date="min(extract_date)"))
+    complete, _ = split_by_keys(deliveries.where("rejected IS NULL"), stored.read().select("delivery_id"))
+    loads = complete.groupBy("delivery_id").agg(*named(load_date="min(extract_date)"))
     listed = stored.read().join(loads, "delivery_id", "left")
     return listed.select("extract_date", "delivery_id", "missing", "missing_count", "load_date")

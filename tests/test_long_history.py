@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from parcelmart.analytics.utilization import resource_utilization_rate
+from parcelmart.jobs.facts import fact_rejects
 from parcelmart.operators import lookup, screen
 from parcelmart.operators.references import unknown_references
 from parcelmart.plans import replay
@@ -85,3 +86,10 @@ def test_utilization_stores_ordinary_trips_once_and_unshuffled(spark, extracts,
     spans = [rows for rows in writes if "start" in rows.columns]
     assert 0 < sum(shuffled_rows(rows, "departure_time") for rows in spans) < ORDINARY / 10
     assert [len(rows.collect()) for rows in spans] == [2 * (ORDINARY + 1), 2]
+
+
+def test_rejects_do_not_shuffle_deliveries_that_were_never_rejected(spark, extracts, writes):
+    rejected = fact_rejects(spark, extracts.folder)
+    [judged] = [rows for rows in writes if "rejected" in rows.columns]
+    assert 0 < shuffled_rows(judged, "base_cost") + shuffled_rows(rejected, "delivery_id") < ORDINARY / 10
+    assert values(rejected) == [(DAY_1, "waiting", "package", 1, DAY_2)]
