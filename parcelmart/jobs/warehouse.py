@@ -26,6 +26,9 @@ log = logging.getLogger(__name__)
 
 SUMMARY_SCHEMA = "run_date date, table_name string, " + ", ".join(f"{name} bigint" for name in LoadCounts._fields)
 
+# A bootstrap's tasks write their own facts, a file for each month, unless that makes more files per task than this.
+MAX_MONTHS_IN_PLACE = 36
+
 
 class Warehouse:
     """The stored star schema.
@@ -88,7 +91,8 @@ class Warehouse:
         if not self.dates.table.exists():
             self.dates.table.commit(as_date_rows(delivery_dates(replayed.deliveries)))
         if not self.facts.table.exists():
-            self.facts.append(replayed.facts)
+            months = self.dates.read().select("year", "month").distinct()
+            self.facts.append(replayed.facts, in_place=replayed.is_long and months.count() <= MAX_MONTHS_IN_PLACE)
         self.progress.mark(last_day, "finished")
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
+from parcelmart.functions.columns import named
 from parcelmart.storage.scratch import measured
 
 # `monotonically_increasing_id` keeps a row's place within its partition in this many low bits.
@@ -40,13 +42,34 @@ def number_ranges(ranges: DataFrame, order: Sequence[str], name: str, after: int
     Each task sorts and numbers one range, and only the ranges' sizes are collected, to shift the
     numbers. Range bounds differ from run to run, so the rows are stored before they are counted.
     """
+    placed, seen = _placed(ranges, order)
+    sizes = dict(placed.groupBy("_range").count().collect()) if seen["last_range"] else {}
+    starts = accumulate((sizes.get(index, 0) for index in range(seen["last_range"])), initial=after + 1)
+    number = f"array({', '.join(f'{start}L' for start in starts)})[_range] + _place"
+    return placed.selectExpr(f"{number} AS {name}", "* EXCEPT (_range, _place)"), seen["rows"]
+
+
+def number_ranges_by_day(ranges: DataFrame, day: str, order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows from 1 by the date `day` and then by `order`, by whose ranges alone they are partitioned.
+
+    No row is shuffled. A day's rows form one run in each range, and only the runs' sizes are collected.
+    """
+    placed, seen = _placed(ranges, [day, *order])
+    day_number = f"coalesce(unix_date({day}), {-1 << 31})"
+    runs = placed.groupBy(*named(_day=day_number), "_range").agg(*named(first="min(_place)", size="count(*)"))
+    shifts, start = {}, 1
+    for run_day, index, first, size in sorted(runs.collect()):
+        shifts.setdefault(run_day, [0] * (seen["last_range"] + 1))[index] = start - first
+        start += size
+    shift = f"from_json('{json.dumps(shifts)}', 'map<string, array<bigint>>')[string({day_number})][_range]"
+    return placed.selectExpr(f"{shift} + _place AS {name}", "* EXCEPT (_range, _place)")
+
+
+def _placed(ranges: DataFrame, order: Sequence[str]) -> tuple[DataFrame, dict]:
+    """The rows, stored with their `_range` and their `_place` in it."""
     place = f"monotonically_increasing_id() & {(1 << _PLACE_BITS) - 1}"
-    placed, seen = measured(
+    return measured(
         ranges.sortWithinPartitions(*order).selectExpr("*", "spark_partition_id() AS _range", f"{place} AS _place"),
         dense=True,
         last_range="coalesce(max(_range), 0)",
     )
-    sizes = dict(placed.groupBy("_range").count().collect()) if seen["last_range"] else {}
-    starts = accumulate((sizes.get(index, 0) for index in range(seen["last_range"])), initial=after + 1)
-    number = f"array({', '.join(f'{start}L' for start in starts)})[_range] + _place"
-    return placed.selectExpr(f"{number} AS {name}", "* EXCEPT (_range, _place)"), seen["rows"]

@@ -10,7 +10,7 @@ from parcelmart.functions.times import END_OF_TIME, date_key, is_weekend
 from parcelmart.model.entities import CUSTOMERS, PACKAGES, Entity
 from parcelmart.model.warehouse import AGES, DIMENSION_TABLES
 from parcelmart.operators.history import versions
-from parcelmart.operators.numbering import number_rows
+from parcelmart.operators.numbering import number_ranges_by_day, number_rows
 from parcelmart.plans.staging import identified, staged
 from parcelmart.sources.extracts import Extracts
 
@@ -46,6 +46,13 @@ def with_keys(all_versions: DataFrame, entity: Entity) -> DataFrame:
     return number_rows(all_versions, ["effective_date", entity.id], entity.key)
 
 
+def keyed_history(snapshots: DataFrame, entity: Entity, attributes: bool = True) -> DataFrame:
+    """`history` and `with_keys` in one shuffle: ranges of business ids serve both to compare and to number."""
+    rows = history(snapshots.repartitionByRange(entity.id), entity)
+    kept = rows if attributes else rows.drop(*(field.name for field in entity.attributes))
+    return number_ranges_by_day(kept, "effective_date", [entity.id], entity.key)
+
+
 def delivery_dates(deliveries: DataFrame) -> DataFrame:
     """Each `full_date` of staged deliveries, with the first run day that shows it as `extract_date`."""
     return (

@@ -21,7 +21,7 @@ from parcelmart.operators.lookup import Lookup, fits_broadcast, key_hash, lookup
 from parcelmart.operators.numbering import with_distinct_numbers
 from parcelmart.operators.references import unknown_references
 from parcelmart.operators.screen import split_by_keys, split_repeated
-from parcelmart.plans.dimensions import history, with_keys
+from parcelmart.plans.dimensions import history, keyed_history
 from parcelmart.plans.facts import complete_facts, with_missing
 from parcelmart.plans.staging import as_staged, converted, first_of_day, first_seen, staged
 from parcelmart.plans.star import Attributes, Star
@@ -139,8 +139,7 @@ def replay_dimension(extracts: Extracts, entity: Entity, attributes: bool = True
 
     Without `attributes`, these still decide where a version starts, but are not stored with it.
     """
-    versions = history(staged(extracts, entity, in_place=True), entity)
-    return with_keys(versions if attributes else versions.drop(*(field.name for field in entity.attributes)), entity)
+    return keyed_history(staged(extracts, entity, in_place=True), entity, attributes)
 
 
 def replay(extracts: Extracts, *entities: Entity, records: DataFrame | None = None) -> ReplayedStar:

@@ -5,14 +5,18 @@ from __future__ import annotations
 import pytest
 
 from parcelmart.analytics.utilization import resource_utilization_rate
+from parcelmart.jobs import warehouse
 from parcelmart.jobs.facts import fact_rejects
+from parcelmart.model.entities import PACKAGES
 from parcelmart.operators import lookup, screen
+from parcelmart.operators.numbering import number_ranges_by_day, number_rows
 from parcelmart.operators.references import unknown_references
 from parcelmart.plans import replay
 from parcelmart.quality.freshness import stale_facts
 from parcelmart.storage import files
 from tests.records import DAY_1, DAY_2, delivery, master_data, package, values, write_extracts
 from tests.test_definitions import compare
+from tests.test_shuffles import shuffles
 
 ORDINARY = 300
 
@@ -93,3 +97,25 @@ def test_rejects_do_not_shuffle_deliveries_that_were_never_rejected(spark, extra
     [judged] = [rows for rows in writes if "rejected" in rows.columns]
     assert 0 < shuffled_rows(judged, "base_cost") + shuffled_rows(rejected, "delivery_id") < ORDINARY / 10
     assert values(rejected) == [(DAY_1, "waiting", "package", 1, DAY_2)]
+
+
+def test_numbering_ranges_by_day_equals_numbering_by_day_and_id(spark):
+    rows = spark.range(900).selectExpr("string(id DIV 3) AS id", "date_from_unix_date(int(nullif(id % 7, 6))) AS day")
+    numbered = number_ranges_by_day(rows.repartitionByRange("id"), "day", ["id"], "key")
+    assert values(numbered) == values(number_rows(rows, ["day", "id"], "key"))
+
+
+def test_versions_are_compared_and_numbered_in_one_shuffle(extracts, writes):
+    versions = replay.replay_dimension(extracts, PACKAGES)
+    assert sum(shuffles(rows, "package_type") for rows in writes) == 1
+    assert values(versions, "package_key", "package_id") == [(1, "p"), (2, "late")]
+
+
+@pytest.mark.parametrize(("most_months", "expected"), [(1, 1), (0, 2)])
+def test_a_bootstrap_lays_out_only_many_months(spark, extracts, tmp_path, writes, monkeypatch, most_months, expected):
+    monkeypatch.setattr(warehouse, "MAX_MONTHS_IN_PLACE", most_months)
+    stored = warehouse.Warehouse(spark, str(tmp_path))
+    stored.bootstrap(extracts)
+    assert sum(shuffles(rows, "base_cost") for rows in writes) == expected
+    keys = values(stored.facts.read(), "fact_delivery_id")
+    assert len(keys) == len(set(keys)) == ORDINARY + 1
